@@ -90,10 +90,10 @@ def _assign_layouts(shares: DataFrame, groups: int, seed: int) -> DataFrame:
     )
     dense = f"transform(sequence(0, {LAYOUT_DIMENSIONS - 1}), slot -> coalesce(slots[slot], 0D))"
     profiles = aggregate(hashed, PROFILE, slots="map_from_entries(collect_list(struct(slot, value)))")
-    points = materialize(profiles.selectExpr(*PROFILE, f"{dense} AS point")).select(
-        *PROFILE, array_to_vector("point").alias("features")
-    )
+    points = materialize(profiles.selectExpr(*PROFILE, f"{dense} AS point"))
     if points.isEmpty():
         return points.selectExpr(*PROFILE, "0 AS layout_id")
-    model = KMeans(k=groups, seed=seed, initSteps=4, predictionCol="layout_id").fit(points)
-    return model.transform(points).select(*PROFILE, "layout_id")
+    vectors = points.withColumn("features", array_to_vector("point"))
+    # Only the row solver copes with fewer different points than groups.
+    learner = KMeans(k=groups, seed=seed, initSteps=4, solver="row", predictionCol="layout_id")
+    return learner.fit(vectors).transform(vectors).select(*PROFILE, "layout_id")

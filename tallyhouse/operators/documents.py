@@ -160,16 +160,17 @@ def check_documents(
 
 
 def _own_paths(mappings: DataFrame) -> DataFrame:
-    """Per vendor and type, a map from ``grain.column`` to its path: one entry per known column."""
-    targets = ["header.lines"]
-    targets += [f"header.{name}" for name in header_fields(DOCUMENT_TYPES)]
-    targets += [f"line.{name}" for name in line_fields(DOCUMENT_TYPES)]
+    """Per vendor and type, a map from ``grain.column`` to a path. Unknown targets are ignored."""
+    targets = []
+    for kind in DOCUMENT_TYPES:
+        targets += [f"{kind.name}.header.{name}" for name in (*header_fields([kind]), "lines")]
+        targets += [f"{kind.name}.line.{name}" for name in line_fields([kind])]
     known = mappings.selectExpr(
         "vendor",
         "doc_type",
         "grain || '.' || target_column AS target",
         f"{variant_path('json_path')} AS path",
-    ).where(f"target IN ({_quoted(targets)})")
+    ).where(f"doc_type || '.' || target IN ({_quoted(targets)})")
     paths = "map_from_entries(collect_set(struct(target, path)))"
     return aggregate(known, ["vendor", "doc_type"], own_paths=paths)
 

@@ -21,14 +21,21 @@ T = TypeVar("T")
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which every executor can reach."""
+def shared_root(spark: SparkSession) -> str:
+    """The folder that every executor can reach: ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.split("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _single_machine_root()
-    return f"{root.rstrip('/')}/tallyhouse/{label}-{uuid.uuid4().hex}"
+    if not root and not is_single_machine(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return root or _single_machine_root()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_root(spark).rstrip('/')}/tallyhouse/{label}-{uuid.uuid4().hex}"
 
 
 @cache
