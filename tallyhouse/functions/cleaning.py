@@ -1,59 +1,67 @@
 """Turning printed values into typed ones.
 
-Each cleaner takes a VARIANT expression and gives ``struct<state, value>``. The state is ``ok``,
-``missing`` (nothing usable was printed, which an optional column tolerates) or ``bad``
-(something was printed that the column cannot hold, which rejects the document).
+A value is *ok*, *missing* (nothing usable was printed, which an optional column tolerates) or
+*bad* (something was printed that the column cannot hold, which rejects the document).
+
+The cleaners get a JSON value twice: as ``text``, the VARIANT cast to a string, and as ``raw``, the
+VARIANT itself. Reading a VARIANT is slow, so ``raw`` is evaluated only for the rare text that
+leaves the JSON type in doubt.
 """
 
-from tallyhouse.functions.variants import is_container, let, string_or_null
+from typing import NamedTuple
+
+from tallyhouse.functions.variants import is_string
 from tallyhouse.model import LINE_NUMBER
 
 # Everything that is noise in a printed number, and the remainders that mean "no number".
 NUMBER_NOISE = "[^0-9.-]"
-BLANK_NUMBERS = "'', '-', '.', 'true', 'false'"
+BLANK_NUMBERS = "'', '-', '.'"
+
+PLAIN_NUMBER = r"\A[0-9]+\.?[0-9]*\z"
+
+# How containers and floating-point numbers can look once cast to a string.
+MAYBE_NO_STRING = r"\A[\[{]|[0-9]E|Infinity"
 
 # The only accepted form of a date: year, month and day, joined by dashes or slashes.
 DATE_SHAPE = r"(?U)\A\s*([0-9]{4}[-/][0-9]{2}[-/][0-9]{2})\s*\z"
 
 
-def clean_number(raw: str, data_type: str) -> str:
-    """An exact number of ``data_type``: ``"$2,410.00"`` gives 2410.00, ``"1.2.3"`` is bad.
+class Cleaned(NamedTuple):
+    """``value`` is null unless ok. Where it is null, ``printed`` is true for bad, not missing."""
 
-    JSON numbers keep their value. Text keeps only digits, points and minus signs, so brackets
-    and ``CR`` do not negate. Halves round away from zero, but to even for line numbers.
-    """
-    stripped = f"regexp_replace({string_or_null(raw)}, '{NUMBER_NOISE}', '')"
-    digits = f"coalesce({stripped}, CAST({raw} AS STRING), '')"
-    exact = "bround(try_cast(digits AS DECIMAL(38, 27)))" if data_type == LINE_NUMBER else "digits"
-    typed = f"try_cast({exact} AS {data_type})"
-    return let("digits", digits, _judged(f"digits IN ({BLANK_NUMBERS})", typed))
+    value: str
+    printed: str
 
 
-def clean_date(raw: str) -> str:
-    """A date. Other forms than ``2025/07/04`` are missing; impossible days are bad."""
-    shaped = f"regexp_extract(CAST({raw} AS STRING), r'{DATE_SHAPE}', 1)"
-    typed = "if(startswith(iso, '0000'), NULL, try_cast(iso AS DATE))"
-    return let("iso", f"coalesce(replace({shaped}, '/', '-'), '')", _judged("iso = ''", typed))
+def clean_number(text: str, raw: str, data_type: str) -> Cleaned:
+    """An exact number of ``data_type``: ``"$2,410.00"`` gives 2410.00, and ``"1.2.3"`` is bad.
 
-
-def clean_text(raw: str, *, keep_empty: bool, default: str = "NULL") -> str:
-    """Text exactly as printed; numbers and booleans give their JSON text, containers are bad."""
-    missing = "printed IS NULL" if keep_empty else "coalesce(printed, '') = ''"
-    # The first character rules out nearly all values before the costlier look at the type.
-    container = f"substring(printed, 1, 1) IN ('{{', '[') AND {is_container(raw)}"
-    judged = f"""CASE
-        WHEN {missing} THEN {_result("'missing'", default)}
-        WHEN {container} THEN {_result("'bad'", "NULL")}
-        ELSE {_result("'ok'", "printed")}
+    JSON numbers keep their value. Strings keep only digits, points and minus signs, so brackets
+    and ``CR`` do not negate. Halves round away from zero, but to even for line numbers.
+    """
+    no_string = f"{text} RLIKE r'{MAYBE_NO_STRING}' AND NOT {is_string(raw)}"
+    digits = f"if({no_string}, {text}, regexp_replace({text}, '{NUMBER_NOISE}', ''))"
+    # A cast that fails is slow, so text without any digit is not even tried.
+    number = f"""CASE
+        WHEN {text} RLIKE r'{PLAIN_NUMBER}' THEN {text}
+        WHEN {text} RLIKE '[0-9]' THEN {digits}
     END"""
-    return let("printed", f"CAST({raw} AS STRING)", judged)
+    if data_type == LINE_NUMBER:
+        number = f"bround(try_cast({number} AS DECIMAL(38, 27)))"
+    return Cleaned(
+        f"try_cast({number} AS {data_type})", f"({text} != '' AND {digits} NOT IN ({BLANK_NUMBERS}))"
+    )
 
 
-def _judged(missing: str, typed: str) -> str:
-    converted = let("typed", typed, _result("if(typed IS NULL, 'bad', 'ok')", "typed"))
-    absent = _result("'missing'", "NULL")
-    return f"if({missing}, {absent}, {converted})"
+def clean_date(text: str) -> Cleaned:
+    """A date. Other forms than ``2025/07/04`` are missing; impossible days are bad."""
+    iso = f"replace(regexp_extract({text}, r'{DATE_SHAPE}', 1), '/', '-')"
+    real_year = f"{iso} RLIKE r'\\A(?!0000).'"
+    return Cleaned(f"if({real_year}, try_cast({iso} AS DATE), NULL)", f"({iso} != '')")
 
 
-def _result(state: str, value: str) -> str:
-    return f"named_struct('state', {state}, 'value', {value})"
+def clean_text(text: str, raw: str, *, keep_empty: bool) -> Cleaned:
+    """Text exactly as printed; numbers and booleans give their JSON text, containers are bad."""
+    printed = f"({text} IS NOT NULL)" if keep_empty else f"({text} != '')"
+    container = f"(startswith({text}, '{{') OR startswith({text}, '[')) AND NOT {is_string(raw)}"
+    return Cleaned(f"if({printed} AND NOT ({container}), {text}, NULL)", printed)

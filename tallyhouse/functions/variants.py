@@ -4,20 +4,20 @@
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and call it ``name`` in ``body``.
 
-    Spark shares no repeated subexpressions inside lambdas, where most of the cleaning happens.
+    Spark does not share repeated subexpressions inside lambdas.
     """
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def variant_path(dotted: str) -> str:
-    """Turn the text ``a.b c`` into the path ``$["a"]["b c"]``; keys need not be identifiers."""
-    quoted = """if(contains(key, '"'), "['" || key || "']", '["' || key || '"]')"""
-    return f"'$' || array_join(transform(split({dotted}, '[.]'), key -> {quoted}), '')"
+def path_steps(dotted: str) -> str:
+    """Turn the text ``a.b c`` into the steps ``["a"]["b c"]``; keys need not be identifiers."""
+    quoted = """if(contains(key, '"'), '[\\'' || key || '\\']', '["' || key || '"]')"""
+    return f"array_join(transform(split({dotted}, '[.]'), key -> {quoted}), '')"
 
 
-def string_or_null(value: str) -> str:
-    """The text of a JSON string, null for any other value: only strings cast to binary."""
-    return f"CAST(try_cast({value} AS BINARY) AS STRING)"
+def is_string(value: str) -> str:
+    """Of all JSON values, only strings cast to binary."""
+    return f"(try_cast({value} AS BINARY) IS NOT NULL)"
 
 
 def is_object(value: str) -> str:
@@ -38,7 +38,7 @@ def json_type(value: str) -> str:
         WHEN {is_object(value)} THEN 'object'
         WHEN {is_array(value)} THEN 'array'
         WHEN is_variant_null({value}) THEN 'null'
-        WHEN {string_or_null(value)} IS NOT NULL THEN 'string'
+        WHEN {is_string(value)} THEN 'string'
         WHEN CAST({value} AS STRING) IN ('true', 'false') THEN 'boolean'
         WHEN {value} IS NOT NULL THEN 'number'
     END"""

@@ -10,11 +10,13 @@ from tallyhouse.operators.stored import aggregate, lines_with_parent
 from tallyhouse.sources.tables import Tables
 from tallyhouse.workspace import materialize
 
-PHRASE_LENGTHS = (1, 2, 4, 6)
+PHRASE_LENGTHS = (3, 6)
 
 # Runs of letters or of digits, so that "48x30" and "48 x 30" read alike.
 TOKEN = r"\p{L}+|\p{Nd}+"
 
+WORDING = "xxhash64(vendor, description) AS wording"
+
 
 def propose_codes(tables: Tables, hold_out_from: str) -> DataFrame:
     """Predict a code for each uncoded line, and for coded lines held out from training.
@@ -34,38 +36,41 @@ def propose_codes(tables: Tables, hold_out_from: str) -> DataFrame:
         .selectExpr("invoice_line_id", "vendor", f"{role} AS line_role", "product_code", "description")
     )
     training, asked = lines.where("line_role = 'training'"), lines.where("line_role != 'training'")
-    text, phrase = ["vendor", "description"], ["vendor", "phrase"]
+    text = ["vendor", "description"]
 
     examples = _with_phrases(aggregate(training, [*text, "product_code"], lines="count(*)"))
     model = aggregate(
-        aggregate(examples, [*phrase, "product_code"], lines="sum(lines)"),
-        phrase,
+        aggregate(examples, ["phrase", "product_code"], lines="sum(lines)"),
+        ["phrase"],
         code="min(struct(-lines, product_code)).product_code",
         certainty="max(lines) / (sum(lines) + 1)",
     )
+    wordings = asked.select(*text).distinct().selectExpr("*", WORDING)
     votes = aggregate(
-        join_per_key(_with_phrases(asked.select(*text).distinct()), model.hint("merge"), phrase),
-        [*text, "code"],
+        join_per_key(_with_phrases(wordings).hint("merge"), model.hint("merge"), ["phrase"]),
+        ["wording", "code"],
         weight="sum(bigint(1e9 * words * pow(certainty, 2)))",
     )
-    winners = aggregate(votes, text, predicted_code="min(struct(-weight, code)).code")
-    return join_per_key(asked, winners, text, "left").select(
+    winners = aggregate(votes, ["wording"], predicted_code="min(struct(-weight, code)).code")
+    return join_per_key(asked.selectExpr("*", WORDING), winners, ["wording"], "left").select(
         "invoice_line_id", "vendor", "line_role", "product_code", "predicted_code"
     )
 
 
 def _with_phrases(rows: DataFrame) -> DataFrame:
-    """One row per distinct phrase. The empty phrase, in every text, yields the commonest code."""
+    """One row per distinct phrase, hashed with its vendor.
+
+    A short text is a phrase as a whole. The empty phrase, which is in every text and weighs
+    nothing, stands for the vendor's commonest code.
+    """
     runs = (
         f"""transform(
-            array_distinct(transform(slice(tokens, 1, greatest(size(tokens) - {n - 1}, 0)),
-                (_, start) -> xxhash64(slice(tokens, start + 1, {n})))),
+            array_distinct(transform(sequence(1, greatest(size(tokens) - {n - 1}, 1)),
+                start -> xxhash64(vendor, {n}, slice(tokens, start, {n})))),
             phrase -> named_struct('phrase', phrase, 'words', {n}))"""
         for n in PHRASE_LENGTHS
     )
+    empty = "array(named_struct('phrase', xxhash64(vendor), 'words', 0))"
     return rows.selectExpr(
         "*", f"regexp_extract_all(replace(lower(description), '×', 'x'), r'{TOKEN}', 0) AS tokens"
-    ).selectExpr(
-        "* EXCEPT (tokens)",
-        f"inline(array(named_struct('phrase', 0L, 'words', 0)) || {' || '.join(runs)})",
-    )
+    ).selectExpr("* EXCEPT (tokens)", f"inline({' || '.join([empty, *runs])})")

@@ -24,9 +24,9 @@ def overbilling(invoices: DataFrame, oas: DataFrame) -> DataFrame:
     )
     bills = invoices.select("invoice_id", *PO_KEY, "invoice_no", "total", "invoice_date")
     running = along(
-        join_per_key(bills, ceilings, PO_KEY),
+        materialize(join_per_key(bills, ceilings, PO_KEY)),
         PO_KEY,
-        [F.isnull("invoice_date"), "invoice_date", "invoice_id"],
+        ["invoice_date IS NULL", "invoice_date", "invoice_id"],
         earlier=sum_before(F.col("total")),
     )
     return running.where("total > 0 AND earlier + total > confirmed_total").selectExpr(
@@ -78,36 +78,38 @@ def allocate(tables: Tables) -> DataFrame:
             f"{kind is INVOICE} AS billed",
             f"{kind.date} AS day",
             f"{kind.line_id} AS line_id",
-            f"{kind.quantity} AS quantity",
+            f"bigint({kind.quantity} * 1000) AS thousandths",
             "net_price",
         )
         for kind in (INVOICE, OA)
     )
-    stretches = along(
-        queued,
-        [*product, "billed"],
-        [F.isnull("day"), "day", "line_id"],
-        start=sum_before(F.col("quantity")),
-    ).selectExpr("* EXCEPT (day)", "start + quantity AS stop")
-    # What was shipped beyond the acknowledged quantity overlaps one last stretch without a line.
-    uncovered = aggregate(
-        stretches,
+    laid_out = along(
+        materialize(queued),
         product,
-        start="sum(if(billed, 0, quantity))",
-        stop="sum(if(billed, quantity, 0))",
-    ).where("stop > start")
-    stretch = "struct(line_id, net_price, stop)"
-    met = along(
-        union_all([stretches.drop("quantity"), uncovered.selectExpr("*", "false AS billed")]),
-        product,
-        ["start", "billed"],
-        last_billed=last_before(F.expr(f"if(billed, {stretch}, NULL)")),
-        last_confirmed=last_before(F.expr(f"if(billed, NULL, {stretch})")),
+        ["billed", "day IS NULL", "day", "line_id"],
+        confirmed_before=sum_before(F.expr("if(billed, 0, thousandths)")),
+        billed_before=sum_before(F.expr("if(billed, thousandths, 0)")),
     )
-    overlap = "(least(shipment.stop, promise.stop) - start)"
-    variance = f"CAST({overlap} AS {QUANTITY}) * (shipment.net_price - promise.net_price)"
-    return (
-        met.selectExpr(
+    stretches = materialize(
+        laid_out.selectExpr(
+            *product,
+            *("billed", "line_id", "net_price"),
+            "if(billed, billed_before, confirmed_before) AS start",
+            "start + thousandths AS stop",
+            # Acknowledged lines came first, so for a billed line this is all that was confirmed.
+            "if(billed, stop - greatest(start, confirmed_before), 0) AS uncovered",
+        )
+    )
+    stretch = "struct(line_id, net_price, stop)"
+    overlaps = (
+        along(
+            stretches,
+            product,
+            ["start", "billed"],
+            last_billed=last_before(F.expr(f"if(billed, {stretch}, NULL)")),
+            last_confirmed=last_before(F.expr(f"if(billed, NULL, {stretch})")),
+        )
+        .selectExpr(
             *product,
             "start",
             f"if(billed, {stretch}, last_billed) AS shipment",
@@ -115,13 +117,21 @@ def allocate(tables: Tables) -> DataFrame:
         )
         .where("shipment.stop > start AND promise.stop > start")
         .selectExpr(
-            "shipment.line_id AS invoice_line_id",
+            "shipment.line_id",
             "promise.line_id AS oa_line_id",
             *product,
-            f"CAST({overlap} AS {QUANTITY}) AS allocated_qty",
-            f"CAST({variance} AS {MONEY_SUM}) AS price_variance",
+            "least(shipment.stop, promise.stop) - start AS thousandths",
+            "shipment.net_price - promise.net_price AS markup",
         )
     )
+    rests = stretches.where("uncovered > 0").withColumnRenamed("uncovered", "thousandths")
+    return union_all([overlaps, rests]).selectExpr(
+        "line_id AS invoice_line_id",
+        "oa_line_id",
+        *product,
+        f"CAST(thousandths * 0.001 AS {QUANTITY}) AS allocated_qty",
+        f"CAST(allocated_qty * markup AS {MONEY_SUM}) AS price_variance",
+    )
 
 
 def open_balances(invoices: DataFrame, oas: DataFrame, report_date: date) -> DataFrame:
@@ -209,7 +219,7 @@ def po_corrections(invoices: DataFrame, oas: DataFrame) -> DataFrame:
     offered = aggregate(unbilled, ["vendor", "plain", "total"], offer="min(struct(total, po))")
     offer = F.col("offer")
     enclosed = along(
-        union_all([asked, offered.withColumnRenamed("plain", "near")]),
+        materialize(union_all([asked, offered.withColumnRenamed("plain", "near")])),
         ["vendor", "near"],
         ["total", "po"],
         below=last_before(offer),

@@ -1,95 +1,24 @@
-"""From a parser's answer to one typed, checked row per file. Nothing here shuffles."""
+"""From a parser's answer to one typed, checked row per file. No answer is shuffled for this."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.cleaning import clean_date, clean_number, clean_text
-from tallyhouse.functions.variants import is_object, variant_path
-from tallyhouse.model import DATE, DOCUMENT_TYPES, LINE_LIST, TEXT, DocumentType, Field
+from tallyhouse.functions.variants import let
+from tallyhouse.model import DOCUMENT_TYPES, LINE_LIST, DocumentType, Field
+from tallyhouse.operators.layout import (
+    HEADER,
+    LINE,
+    LINE_LIST_TARGET,
+    Target,
+    by_type,
+    own_paths,
+    quoted,
+    targets,
+)
 from tallyhouse.operators.payloads import decode, once_per_call
-from tallyhouse.operators.stored import aggregate
-
-# A column's definition in each document type that has it, by the type's name.
-PerType = Mapping[str, Field]
-
-
-def header_fields(kinds: Iterable[DocumentType]) -> dict[str, PerType]:
-    return _by_column((kind, field) for kind in kinds for field in kind.summary.mapped)
-
-
-def line_fields(kinds: Iterable[DocumentType]) -> dict[str, PerType]:
-    return _by_column((kind, field) for kind in kinds for field in kind.lines.mapped)
-
-
-def clean_fields(
-    answers: DataFrame,
-    kinds: Sequence[DocumentType] = DOCUMENT_TYPES,
-    mappings: DataFrame | None = None,
-    wanted: Callable[[Field], bool] = lambda field: True,
-) -> DataFrame:
-    """Decode answers and clean their mapped fields, all types in one pass.
-
-    Adds ``readable``, a ``header`` struct, a ``lines`` array with ``line_pos`` and ``is_object``
-    per element, and ``bad_list`` for a line list that is no array. Every field in them is a
-    ``struct<state, value>``. ``mappings`` rows replace standard paths for single vendors.
-    """
-    answers = answers.where(f"doc_type IN ({_quoted(kind.name for kind in kinds)})")
-    remapped = mappings is not None
-    if remapped:
-        answers = answers.join(_own_paths(mappings), ["vendor", "doc_type"], "left")
-
-    def members(node: str, grain: str, fields: dict[str, PerType]) -> list[str]:
-        return [
-            f"'{name}', {_cleaned(node, grain, per_type, remapped)}"
-            for name, per_type in fields.items()
-            if all(map(wanted, per_type.values()))
-        ]
-
-    header = members("answer", "header", header_fields(kinds))
-    line = [f"'line_pos', index + 1, 'is_object', {is_object('item')}"]
-    line += members("item", "line", line_fields(kinds))
-    list_paths = {kind.name: LINE_LIST for kind in kinds}
-    items = _located("answer", "header.lines", list_paths, remapped, "array<variant>")
-    other = f"to_json({_located('answer', 'header.lines', list_paths, remapped)})"
-    return (
-        decode(answers)
-        .selectExpr("*", f"{items} AS items")
-        .selectExpr(
-            "* EXCEPT (had_bom, answer, decode_status, items)",
-            "answer IS NOT NULL AS readable",
-            f"named_struct({', '.join(header)}) AS header",
-            f"transform(coalesce(items, array()), (item, index) -> named_struct({', '.join(line)}))"
-            " AS lines",
-            f"""items IS NULL AND coalesce({other}, '{{}}') NOT IN ('{{}}', '""') AS bad_list""",
-        )
-        .drop("own_paths")
-    )
-
-
-def field_values(parsed: DataFrame, wanted: Callable[[Field], bool], as_type: str) -> DataFrame:
-    """One row per call, line position (0 for the header) and wanted column, as it is cleaned."""
-
-    def entries(node: str, position: str, fields: dict[str, PerType]) -> str:
-        own = (
-            f"""if(doc_type IN ({_quoted(per_type)}), named_struct(
-                'line_pos', {position}, 'column_name', '{name}', 'state', {node}.{name}.state,
-                'clean_value', CAST({node}.{name}.value AS {as_type})), NULL)"""
-            for name, per_type in fields.items()
-            if all(map(wanted, per_type.values()))
-        )
-        return f"array({', '.join(own)})"
-
-    header = entries("header", "0", header_fields(DOCUMENT_TYPES))
-    line = entries("line", "line.line_pos", line_fields(DOCUMENT_TYPES))
-    of_lines = f"flatten(transform(filter(lines, line -> line.is_object), line -> {line}))"
-    return (
-        once_per_call(clean_fields(parsed, wanted=wanted))
-        .where("readable")
-        .selectExpr("parse_id", f"inline(array_compact({header} || {of_lines}))")
-    )
 
 
 def check_documents(
@@ -104,39 +33,37 @@ def check_documents(
 
     - ``verdict``: the first of unreadable, bad_total, missing_field, bad_header and bad_lines
       that applies, else valid;
-    - ``doc_no`` and the header columns;
+    - ``doc_no`` and the header columns, defaults included;
     - ``lines``, the first per line number and all unnumbered ones, and ``repeated_lines``;
     - ``lines_seen`` and ``lines_stored``;
     - ``missing_fields``, ``bad_fields`` and ``first_bad_line``, which never quote a value.
     """
-    header, line = header_fields(kinds), line_fields(kinds)
-    missing = _names_where(
-        (field.name, f"doc_type = '{kind.name}' AND header.{field.name}.state = 'missing'")
+    absent = {
+        kind.name: _names_where(
+            {
+                field.name: f"header.{field.name} IS NULL"
+                for field in kind.summary.mapped
+                if field.required and not field.default
+            }
+        )
         for kind in kinds
-        for field in kind.summary.mapped
-        if field.required and field.default is None
-    )
-    bad_header = _names_where((name, f"header.{name}.state = 'bad'") for name in header)
-    line_faults = [(name, f"line.{name}.state = 'bad'") for name in line]
-    line_faults.append(("lines", "NOT line.is_object"))
-    typed_line = ", ".join(f"'{name}', line.{name}.value" for name in line if name != "line_no")
-    # Sorted by line number and position, a repeat directly follows a line with its number.
-    repeats = "coalesce(line.line_no = get(sorted_lines, index - 1).line_no, false)"
+    }
+    numbers = "array_compact(lines.line_no)"
+    # Lines sort by number and position, so that a repeat directly follows a line with its number.
+    repeats = "coalesce(line.line_no = get(clashing, index - 1).line_no, false)"
+    faults = f"bad_header || bad_lines || array(if(bad_list, '{LINE_LIST_TARGET}', NULL))"
     return (
         clean_fields(answers, kinds, mappings)
         .selectExpr(
-            "* EXCEPT (header, lines)",
-            *(f"header.{name}.value AS {name}" for name in header),
-            f"{_by_type({kind.name: f'header.{kind.number}.value' for kind in kinds})} AS doc_no",
-            f"{missing} AS missing",
-            f"{bad_header} AS bad_header",
-            f"filter(lines, line -> {' OR '.join(test for _, test in line_faults)}) AS bad_lines",
-            f"""sort_array(transform(lines, line -> named_struct(
-                'line_no', line.line_no.value, 'line_pos', line.line_pos, {typed_line})))
-                AS sorted_lines""",
+            "*",
+            f"array_except({by_type(absent)}, bad_header) AS missing",
+            "array_remove(line_faults, '') AS bad_lines",
+            f"if({numbers} != array_distinct({numbers}), sort_array(lines), NULL) AS clashing",
         )
         .selectExpr(
-            "* EXCEPT (readable, missing, bad_header, bad_list, bad_lines, sorted_lines)",
+            *(name for name in answers.columns if name not in ("payload", "parser_error")),
+            *(f"coalesce(header.{t.name}, {t.default}) AS {t.name}" for t in targets(HEADER, kinds)),
+            f"{document_number(kinds)} AS doc_no",
             """CASE
                 WHEN NOT readable THEN 'unreadable'
                 WHEN array_contains(bad_header, 'total') THEN 'bad_total'
@@ -145,77 +72,171 @@ def check_documents(
                 WHEN bad_list OR size(bad_lines) > 0 THEN 'bad_lines'
                 ELSE 'valid'
             END AS verdict""",
-            f"filter(sorted_lines, (line, index) -> NOT {repeats}) AS lines",
-            f"filter(sorted_lines, (line, index) -> {repeats}) AS repeated_lines",
-            "size(sorted_lines) AS lines_seen",
-            "if(readable, array_join(sort_array(missing), ','), NULL) AS missing_fields",
-            f"""if(readable, array_join(sort_array(array_distinct(
-                bad_header || {_names_where([("lines", "bad_list")])}
-                || flatten(transform(bad_lines, line -> {_names_where(line_faults)})))), ','), NULL)
-                AS bad_fields""",
-            "get(bad_lines, 0).line_pos AS first_bad_line",
+            f"coalesce(filter(clashing, (line, index) -> NOT {repeats}), lines) AS lines",
+            f"coalesce(filter(clashing, (line, index) -> {repeats}), array()) AS repeated_lines",
+            "size(line_faults) AS lines_seen",
+            f"if(readable, {_listed('missing')}, NULL) AS missing_fields",
+            f"if(readable, {_listed(faults)}, NULL) AS bad_fields",
+            "int(array_position(line_faults, get(bad_lines, 0))) AS first_bad_line",
         )
         .selectExpr("*", "size(lines) AS lines_stored")
     )
 
 
-def _own_paths(mappings: DataFrame) -> DataFrame:
-    """Per vendor and type, a map from ``grain.column`` to a path. Unknown targets are ignored."""
-    targets = []
-    for kind in DOCUMENT_TYPES:
-        targets += [f"{kind.name}.header.{name}" for name in (*header_fields([kind]), "lines")]
-        targets += [f"{kind.name}.line.{name}" for name in line_fields([kind])]
-    known = mappings.selectExpr(
-        "vendor",
-        "doc_type",
-        "grain || '.' || target_column AS target",
-        f"{variant_path('json_path')} AS path",
-    ).where(f"doc_type || '.' || target IN ({_quoted(targets)})")
-    paths = "map_from_entries(collect_set(struct(target, path)))"
-    return aggregate(known, ["vendor", "doc_type"], own_paths=paths)
-
-
-def _located(
-    node: str, target: str, paths: Mapping[str, str], remapped: bool, as_type: str = "variant"
-) -> str:
-    """The value at a vendor's own path for ``target`` if it has one, else at the standard path."""
-    standard = _by_type(
-        {kind: f"try_variant_get({node}, '$.{path}', '{as_type}')" for kind, path in paths.items()}
+def clean_fields(
+    answers: DataFrame,
+    kinds: Sequence[DocumentType] = DOCUMENT_TYPES,
+    mappings: DataFrame | None = None,
+    wanted: Callable[[Field], bool] = lambda field: True,
+) -> DataFrame:
+    """Decode answers and clean their ``wanted`` mapped fields, all types in one pass.
+
+    ``mappings`` rows replace standard paths for single vendors. In place of the payload come:
+
+    - ``readable``;
+    - ``header``, a struct of values that are null unless ok, and ``bad_header``, an array of names;
+    - ``lines``, such a struct with ``line_pos`` per element of the line list;
+    - ``line_faults``, per element its bad columns joined by commas, or 'lines' if it is no object;
+    - ``bad_list``, for a line list that is neither an array nor absent, {} or "".
+    """
+    carried = [name for name in answers.columns if name not in ("payload", "parser_error")]
+    header, line = ([t for t in targets(g, kinds) if wanted(t.field)] for g in (HEADER, LINE))
+    find = _Finder(remapped=mappings is not None)
+    answers = answers.where(f"doc_type IN ({quoted(kind.name for kind in kinds)})")
+    if mappings is not None:
+        answers = answers.join(own_paths(mappings), ["vendor", "doc_type"], "left")
+
+    of_header = {t.name: t.clean(f"printed.{t.name}", find.raw(t)) for t in header}
+    of_line = {t.name: t.clean(find.item_text(t), find.raw(t)) for t in line}
+    line_values = {"line_no": "int(NULL)", "line_pos": "index + 1"}
+    line_values.update({name: cleaned.value for name, cleaned in of_line.items()})
+    line_faults = [f"if(item IS NULL, '{LINE_LIST_TARGET}', NULL)"] + [
+        f"if(lines[index].{name} IS NULL AND {cleaned.printed}, '{name}', NULL)"
+        for name, cleaned in of_line.items()
+    ]
+    bad_header = {name: f"header.{name} IS NULL AND {c.printed}" for name, c in of_header.items()}
+    other_list = f"coalesce(to_json(try_variant_get(answer, {find.list_path})), '{{}}')"
+    return (
+        decode(answers)
+        .selectExpr("*", f"{find.header_texts(header)} AS printed", f"{find.items(line)} AS items")
+        .selectExpr(
+            "*",
+            f"{_struct({name: cleaned.value for name, cleaned in of_header.items()})} AS header",
+            f"{_per_item(_struct(line_values))} AS lines",
+        )
+        .selectExpr(
+            *carried,
+            "answer IS NOT NULL AS readable",
+            "header",
+            f"{_names_where(bad_header)} AS bad_header",
+            "lines",
+            _per_item(f"array_join(array({', '.join(line_faults)}), ',')") + " AS line_faults",
+            f"""items IS NULL AND {other_list} NOT IN ('{{}}', '""') AS bad_list""",
+        )
+    )
+
+
+def field_values(parsed: DataFrame, wanted: Callable[[Field], bool], as_type: str) -> DataFrame:
+    """One row per call, line position (0 for the header) and wanted column, as it is cleaned."""
+
+    def entries(grain: str, node: str) -> list[str]:
+        return [
+            f"""struct(
+                '{t.name}' AS column_name,
+                CAST({node}.{t.name} AS {as_type}) AS value,
+                CAST({t.default} AS {as_type}) AS fallback,
+                {t.applies} AS applies)"""
+            for t in targets(grain)
+            if wanted(t.field)
+        ]
+
+    of_header, of_line = (", ".join(entries(*of)) for of in ((HEADER, "header"), (LINE, "line")))
+    return (
+        once_per_call(clean_fields(parsed, wanted=wanted))
+        .where("readable")
+        .selectExpr(
+            "*", "posexplode(array(array_join(bad_header, ',')) || line_faults) AS (line_pos, faults)"
+        )
+        .where(f"faults != '{LINE_LIST_TARGET}'")
+        .selectExpr("*", "get(lines, line_pos - 1) AS line")
+        .selectExpr("*", f"inline(if(line_pos = 0, array({of_header}), array({of_line})))")
+        .where("applies")
+        .selectExpr(
+            "parse_id",
+            "line_pos",
+            "column_name",
+            """CASE
+                WHEN value IS NOT NULL THEN 'ok'
+                WHEN find_in_set(column_name, faults) > 0 THEN 'bad'
+                ELSE 'missing'
+            END AS state""",
+            "if(state = 'missing', fallback, value) AS clean_value",
+        )
     )
-    if not remapped:
-        return standard
-    own = f"own_paths['{target}']"
-    return f"if({own} IS NULL, {standard}, try_variant_get({node}, {own}, '{as_type}'))"
 
 
-def _cleaned(node: str, grain: str, per_type: PerType, remapped: bool) -> str:
-    field = next(iter(per_type.values()))
-    paths = {kind: own.path for kind, own in per_type.items()}
-    raw = _located(node, f"{grain}.{field.name}", paths, remapped)
-    if field.data_type == DATE:
-        return clean_date(raw)
-    if field.data_type != TEXT:
-        return clean_number(raw, field.data_type)
-    defaults = {kind: f"'{own.default}'" for kind, own in per_type.items() if own.default}
-    return clean_text(raw, keep_empty=grain == "line", default=_by_type(defaults))
+def document_number(kinds: Sequence[DocumentType]) -> str:
+    """SQL for the number in the ``header`` that ``clean_fields`` gives."""
+    return by_type({kind.name: f"header.{kind.number}" for kind in kinds})
+
+
+class _Finder:
+    """SQL that finds values in ``answer``, heeding the row's ``own_paths`` if it is remapped."""
+
+    def __init__(self, remapped: bool):
+        self.remapped = remapped
+        self.list_path = "'$' || " + self._steps(HEADER, LINE_LIST_TARGET, f"'.{LINE_LIST}'")
+
+    def raw(self, target: Target, root: str = "answer", as_type: str = "variant") -> str:
+        """The target's value; for a line column, that of the line at ``index``."""
+        start = "'$'" if target.grain == HEADER else f"{self.list_path} || '[' || index || ']'"
+        steps = self._steps(target.grain, target.name, target.standard("'.{}'"))
+        return f"try_variant_get({root}, {start} || {steps}, '{as_type}')"
+
+    def header_texts(self, header: Sequence[Target]) -> str:
+        """A struct of the header values as strings."""
+        standard = "try_variant_get(answer, '$.{}', 'string')"
+        return _struct({t.name: self._text(t, t.standard(standard), "answer") for t in header})
+
+    def items(self, line: Sequence[Target]) -> str:
+        """The line list as structs of strings, made in one cast; null if it is no array."""
+        keys = dict.fromkeys(f"{f.path}: string" for t in line for f in t.per_type.values() if f)
+        items = f"try_variant_get(answer, {self.list_path}, 'array<struct<{', '.join(keys)}>>')"
+        if not self.remapped:
+            return items
+        texts = _struct({t.name: self._text(t, t.standard("item.{}"), "root") for t in line})
+        # Inside a lambda, each use of a column would copy the whole answer; a variable does not.
+        per_line = f"transform({items}, (item, index) -> if(item IS NULL, NULL, {texts}))"
+        return let("root", "answer", per_line)
+
+    def item_text(self, target: Target) -> str:
+        """The target's string in ``item``, an element of ``items``."""
+        return f"item.{target.name}" if self.remapped else target.standard("item.{}")
+
+    def _text(self, target: Target, standard: str, root: str) -> str:
+        """A path that varies by row is parsed for every value, so only own paths are read so."""
+        if not self.remapped:
+            return standard
+        own = f"own_paths['{target.grain}.{target.name}']"
+        return f"if({own} IS NULL, {standard}, {self.raw(target, root, 'string')})"
+
+    def _steps(self, grain: str, name: str, standard: str) -> str:
+        return f"coalesce(own_paths['{grain}.{name}'], {standard})" if self.remapped else standard
 
 
-def _by_column(fields: Iterable[tuple[DocumentType, Field]]) -> dict[str, PerType]:
-    columns: dict[str, dict[str, Field]] = {}
-    for kind, field in fields:
-        columns.setdefault(field.name, {})[kind.name] = field
-    return columns
+def _per_item(body: str) -> str:
+    return f"transform(coalesce(items, array()), (item, index) -> {body})"
 
 
-def _by_type(values: Mapping[str, str]) -> str:
-    branches = " ".join(f"WHEN '{kind}' THEN {value}" for kind, value in values.items())
-    return f"CASE doc_type {branches} END" if values else "NULL"
+def _struct(members: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in members.items())})"
 
 
-def _names_where(tests: Iterable[tuple[str, str]]) -> str:
-    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in tests)
+def _names_where(tests: Mapping[str, str]) -> str:
+    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in tests.items())
     return f"array_compact(array({names}))"
 
 
-def _quoted(names: Iterable[str]) -> str:
-    return ", ".join(f"'{name}'" for name in names)
+def _listed(names: str) -> str:
+    """An array of names, or of comma-joined names, as one sorted list without repeats."""
+    return f"array_join(sort_array(array_distinct(split(array_join({names}, ','), ','))), ',')"

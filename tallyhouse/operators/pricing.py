@@ -9,6 +9,7 @@ from tallyhouse.model import INVOICE, OA, PRODUCT_KEY
 from tallyhouse.operators.skew import along, join_per_key, last_before, sum_before
 from tallyhouse.operators.stored import aggregate, lines_with_parent, union_all
 from tallyhouse.sources.tables import Tables
+from tallyhouse.workspace import materialize
 
 
 def daily_quotes(tables: Tables) -> DataFrame:
@@ -60,7 +61,7 @@ def list_price_departures(tables: Tables) -> DataFrame:
     )
     # A quote has no line id, which sorts it ahead of the invoice lines of its own day.
     in_force = along(
-        union_all([billed, quotes]),
+        materialize(union_all([billed, quotes])),
         PRODUCT_KEY,
         ["order_date", "invoice_line_id"],
         quote=last_before(F.col("quoted")),
@@ -81,17 +82,24 @@ def outliers(tables: Tables, percent: int = 15, min_lines: int = 5) -> DataFrame
         .where("net_price > 0 AND product_code != ''")
         .select("invoice_line_id", *product, "net_price")
     )
-    prices = along(
-        aggregate(priced, [*product, "net_price"], lines="count(*)"),
+    prices = materialize(aggregate(priced, [*product, "net_price"], lines="count(*)"))
+    # Only a product whose extreme prices are far enough apart can have an outlier at all.
+    varied = aggregate(
+        prices,
+        product,
+        group_lines="sum(lines)",
+        varied=f"(max(net_price) - min(net_price)) * 100 > min(net_price) * {percent}",
+    ).where(f"varied AND group_lines >= {min_lines}")
+    ranked = along(
+        materialize(join_per_key(prices, varied, product)),
         product,
         ["net_price"],
         cheaper=sum_before(F.col("lines")),
     )
-    sizes = aggregate(prices, product, group_lines="sum(lines)")
-    medians = (
-        join_per_key(prices, sizes.where(F.col("group_lines") >= min_lines), product)
-        .where("(group_lines + 1) DIV 2 BETWEEN cheaper + 1 AND cheaper + lines")
-        .selectExpr(*product, "net_price AS median_price", "group_lines")
+    medians = materialize(
+        ranked.where("(group_lines + 1) DIV 2 BETWEEN cheaper + 1 AND cheaper + lines").selectExpr(
+            *product, "net_price AS median_price", "group_lines"
+        )
     )
     return (
         priced.join(medians, product)

@@ -5,9 +5,9 @@ Sets meet in buckets, and every reported pair is measured on its whole sets.
 - A short set enters a bucket for each subset that lacks at most a fifth of it. Two similar short
   sets share such a subset, and any other member of the same size there is as good a partner. So
   comparing with a bucket's leaders finds a partner whenever there is one.
-- A long set enters MinHash buckets, which bring a pair at the threshold together with
-  probability 0.996. Sets that the leaders do not satisfy go through the rest of their buckets in
-  growing portions, and stop at the first portion that holds a partner.
+- A long set enters MinHash buckets: for each of 28 hashes, one for its six lowest tokens. These
+  bring a similar pair together with a probability of at least 0.996. Sets that the leaders do not
+  satisfy go through the rest of their buckets in growing portions, until one holds a partner.
 """
 
 from __future__ import annotations
@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.model import INVOICE, OA, PRODUCT_KEY
 from tallyhouse.operators.skew import join_per_key
-from tallyhouse.operators.stored import aggregate, lines_with_parent, union_all
+from tallyhouse.operators.stored import aggregate, lines_with_parent
 from tallyhouse.sources.tables import Tables
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, use_all_cores
 
 # Up to this size a fifth is at most two tokens; a partner of a longer set has at least 12.
 LONGEST_SHORT_SET = 14
 SHORTEST_LONG_SET = 12
-BANDS = 30
-HASHES_PER_BAND = 8
+BANDS = 28
+TOKENS_PER_BAND = 6
 
 WORD = r"[\p{L}\p{Nd}]+"
 
@@ -38,10 +38,9 @@ def near_duplicate_invoices(tables: Tables, min_items: int = 4) -> DataFrame:
         items,
         ["invoice_id", "vendor"],
         tokens="collect_set(xxhash64(vendor, product_code, ship_qty, net_price))",
-    ).where(f"size(tokens) >= {min_items}")
-    found = find_partners(
-        sets.selectExpr("struct(invoice_id, vendor) AS id", "tokens"), "other.invoice_id < id.invoice_id"
     )
+    owned = sets.selectExpr("struct(invoice_id, vendor) AS id", "invoice_id AS owner", "tokens")
+    found = find_partners(owned, "other_owner < owner", min_items)
     return found.selectExpr("id.*", "other.invoice_id AS earlier_invoice_id", "similarity")
 
 
@@ -57,56 +56,68 @@ def similar_products(tables: Tables, min_words: int = 3) -> DataFrame:
     )
     words = f"array_distinct(regexp_extract_all(lower(text), r'{WORD}', 0))"
     sets = usual.selectExpr(
-        "struct(vendor, product_code) AS id", f"transform({words}, word -> xxhash64(word)) AS tokens"
+        "struct(vendor, product_code) AS id",
+        "xxhash64(vendor) AS owner",
+        f"transform({words}, word -> xxhash64(word)) AS tokens",
     )
-    found = find_partners(sets.where(f"size(tokens) >= {min_words}"), "other.vendor != id.vendor")
-    return found.selectExpr(
+    return find_partners(sets, "other_owner != owner", min_words).selectExpr(
         "id.*", "other.vendor AS other_vendor", "other.product_code AS other_code", "similarity"
     )
 
 
-def find_partners(sets: DataFrame, eligible: str, portion: int = 64) -> DataFrame:
-    """For rows (``id``, ``tokens``) that have a partner: ``id``, ``other`` and ``similarity``.
+def find_partners(sets: DataFrame, eligible: str, min_size: int = 1, portion: int = 64) -> DataFrame:
+    """For rows (``id``, ``owner``, ``tokens``) with a partner: ``id``, ``other``, ``similarity``.
 
-    ``tokens`` are distinct 64-bit hashes. ``eligible`` is a SQL test on ``id`` and ``other``. If
-    it accepts any id of a group it must accept the lowest or the highest, as "an earlier one"
-    and "another vendor's" do.
+    ``tokens`` are distinct 64-bit hashes and ``owner`` is a number. ``eligible`` is a SQL test on
+    ``owner`` and ``other_owner``. If it accepts any owner in a group it must accept the lowest or
+    the highest, as "an earlier one" and "another one" do.
     """
-    sets = materialize(sets.selectExpr("*", "aggregate(tokens, 0L, (all, one) -> all ^ one) AS key"))
-    # Equal sets are searched once, and stand for their lowest and highest id.
+    keyed = sets.selectExpr("*", "aggregate(tokens, 0L, (all, one) -> all ^ one) AS key")
+    sets = materialize(keyed).where(f"size(tokens) >= {min_size}")
+    # Equal sets are searched once, and stand for their lowest and their highest owner.
     unique = materialize(
-        aggregate(sets, ["key"], id="min(id)", last_id="max(id)", tokens="first(tokens)")
+        aggregate(
+            sets,
+            ["key"],
+            low="min(struct(owner, id))",
+            high="max(struct(owner, id))",
+            tokens="first(tokens)",
+        )
     )
     posts = materialize(
-        unique.selectExpr("key", "id", "last_id", "size(tokens) AS size", f"inline({_buckets()})")
+        use_all_cores(unique, "key").selectExpr(
+            "key", "low.owner", "high.owner AS top", "size(tokens) AS size", f"inline({_buckets()})"
+        )
     )
+    crowds = aggregate(posts, ["bucket"], members="count(*)").where("members > 1")
+    members = materialize(join_per_key(posts, crowds, ["bucket"]))
+
     leaders = aggregate(
-        posts, ["bucket", "size"], low="min(struct(id, key))", high="max(struct(last_id id, key))"
+        members, ["bucket", "size"], low="min(struct(owner, key))", high="max(struct(top owner, key))"
     ).selectExpr(
-        "bucket", "size AS other_size", "inline(array_distinct(array(low, high))) AS (other, other_key)"
+        "bucket",
+        "size AS other_size",
+        "inline(array_distinct(array(low, high))) AS (other_owner, other_key)",
     )
-    found = _verified(posts.join(leaders.hint("merge"), "bucket"), unique, eligible)
-
-    banded = posts.where("banded")
-    crowds = aggregate(banded, ["bucket"], members="count(*)").where("members > 2")
-    members = materialize(join_per_key(banded, crowds, ["bucket"]))
-    done = 0
-    while not (waiting := members.where(f"members > {done}").join(found, "key", "anti")).isEmpty():
-        next_portion = members.where(
+    found = _verified(members.join(leaders, "bucket"), unique, eligible)
+
+    banded, done = members.where("banded"), 0
+    while not (waiting := banded.where(f"members > {done}").join(found, "key", "anti")).isEmpty():
+        offered = banded.where(
             f"pmod(xxhash64(key, bucket), members) BETWEEN {done} AND {portion - 1}"
         ).selectExpr(
             "bucket",
             "size AS other_size",
             "key AS other_key",
-            "explode(array_distinct(array(id, last_id))) AS other",
+            "explode(array_distinct(array(owner, top))) AS other_owner",
         )
-        found = found.unionByName(_verified(waiting.join(next_portion, "bucket"), unique, eligible))
+        found = found.unionByName(_verified(waiting.join(offered, "bucket"), unique, eligible))
         done, portion = portion, portion * 16
 
-    exact = unique.where("id != last_id").selectExpr(
-        "key", "explode(array(id, last_id)) AS other", "1D AS similarity"
+    exact = unique.where("low.owner != high.owner").selectExpr(
+        "key", "inline(array(low, high)) AS (other_owner, other)", "1D AS similarity"
     )
-    return _best(sets.join(found.unionByName(exact), "key").where(eligible), "id")
+    return _best(sets.join(found.unionByName(exact), "key").where(eligible), "id").drop("other_owner")
 
 
 def _buckets() -> str:
@@ -117,9 +128,8 @@ def _buckets() -> str:
     subsets = f"""array(key)
         || if(size(tokens) >= 5, {less_one}, array())
         || if(size(tokens) >= 10, {less_two}, array())"""
-    bands = f"""transform(sequence(1, {BANDS}), band -> xxhash64(
-        transform(sequence(1, {HASHES_PER_BAND}), seed ->
-            array_min(transform(tokens, token -> xxhash64(band, seed, token))))))"""
+    shuffled = "sort_array(transform(tokens, token -> xxhash64(band, token)))"
+    bands = f"transform(sequence(1, {BANDS}), band -> xxhash64(slice({shuffled}, 1, {TOKENS_PER_BAND})))"
     return f"""
         transform(if(size(tokens) <= {LONGEST_SHORT_SET}, {subsets}, array()),
             bucket -> named_struct('bucket', bucket, 'banded', false))
@@ -130,24 +140,26 @@ def _buckets() -> str:
 def _verified(candidates: DataFrame, unique: DataFrame, eligible: str) -> DataFrame:
     """Measure the candidate pairs and keep each set's best true partner."""
     close_in_size = "5 * least(size, other_size) >= 4 * greatest(size, other_size)"
+    others = unique.selectExpr("key AS other_key", "tokens AS other_tokens", "low", "high")
     measured = (
         candidates.where(f"key != other_key AND {close_in_size} AND {eligible}")
-        .select("key", "other", "other_key")
+        .select("key", "other_owner", "other_key")
         .distinct()
         .join(unique.select("key", "tokens"), "key")
-        .join(unique.selectExpr("key AS other_key", "tokens AS other_tokens"), "other_key")
+        .join(others, "other_key")
         .selectExpr(
             "key",
-            "other",
+            "other_owner",
+            "if(other_owner = low.owner, low.id, high.id) AS other",
             "size(array_intersect(tokens, other_tokens)) AS shared",
             "size(tokens) + size(other_tokens) AS sizes",
         )
         .where("9 * shared >= 4 * sizes")
-        .selectExpr("key", "other", "shared / (sizes - shared) AS similarity")
+        .selectExpr("*", "shared / (sizes - shared) AS similarity")
     )
     return materialize(_best(measured, "key"))
 
 
-def _best(pairs: DataFrame, owner: str) -> DataFrame:
-    best = aggregate(pairs, [owner], best="min(struct(-similarity, other, similarity))")
-    return best.select(owner, "best.other", "best.similarity")
+def _best(pairs: DataFrame, per: str) -> DataFrame:
+    best = aggregate(pairs, [per], best="min(struct(-similarity, other_owner, other, similarity))")
+    return best.select(per, "best.other_owner", "best.other", "best.similarity")

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, task_count
 
 BEFORE = (Window.unboundedPreceding, -1)
 
+# Slices land on tasks by hash, so there are several per task for their sizes to even out.
+SLICES_PER_TASK = 4
+SAMPLES_PER_SLICE = 20
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,9 +30,9 @@ def join_per_key(
     """
     key_hash = F.xxhash64(*keys)
     return (
-        rows.withColumn("key_hash", key_hash)
-        .join(per_key.withColumn("key_hash", key_hash), [*keys, "key_hash"], how)
-        .drop("key_hash")
+        rows.withColumn("_key_hash", key_hash)
+        .join(per_key.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
+        .drop("_key_hash")
     )
 
 
@@ -35,19 +41,14 @@ class Running(NamedTuple):
 
     value: Column
     accumulate: Callable[[Column], Column]
-    summarize: Callable[[Column, Column], Column]
+    of_slice: Column
     combine: Callable[[Column, Column], Column]
-    direction: int = 1
+    sort: Callable[[str], Column] = F.asc
 
 
 def sum_before(value: Column) -> Running:
     """The sum over the group's earlier rows, 0 for the first."""
-    return Running(
-        value,
-        F.sum,
-        lambda part, _: F.sum(part),
-        lambda own, handed: F.coalesce(own + handed, own, handed, F.lit(0)),
-    )
+    return Running(value, F.sum, F.sum(value), lambda a, b: F.coalesce(a + b, a, b, F.lit(0)))
 
 
 def rows_before() -> Running:
@@ -57,53 +58,70 @@ def rows_before() -> Running:
 
 def last_before(value: Column) -> Running:
     """The nearest non-null value among the group's earlier rows."""
-    return Running(
-        value,
-        lambda part: F.last(part, ignorenulls=True),
-        lambda part, place: F.max_by(part, F.when(part.isNotNull(), place)),
-        F.coalesce,
-    )
+    return _nearest(value, F.max_by, F.asc)
 
 
 def first_after(value: Column) -> Running:
     """The nearest non-null value among the group's later rows."""
-    return last_before(value)._replace(direction=-1)
+    return _nearest(value, F.min_by, F.desc)
 
 
-def along(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **carried: Running
-) -> DataFrame:
+def _nearest(value: Column, pick: Callable, sort: Callable[[str], Column]) -> Running:
+    outermost = pick(value, F.when(value.isNotNull(), F.col("_turn")))
+    return Running(value, partial(F.last, ignorenulls=True), outermost, F.coalesce, sort)
+
+
+def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **carried: Running) -> DataFrame:
     """Add running columns per group of non-null ``keys``, like a window ordered by ``order``.
 
-    A window would sort a whole group in one task. Here the rows are cut into even ranges of
-    (keys, order), so a hot group spans many slices. Each slice runs its own window and starts
-    from what the group's earlier slices hand over. ``order`` should be unique within a group,
-    since ties cannot be cut apart.
+    A plain window would sort a whole group in one task. Here a sample finds the large groups and
+    cuts them into even slices. Each slice runs its own window, starting from what the group's
+    earlier slices hand over, so the rows are still shuffled only once. The sample decides where
+    the cuts fall, never the result.
+
+    ``order`` is SQL and should be unique within a group, since ties cannot be cut apart. ``rows``
+    is read several times, so materialize anything costlier than a scan.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS place")
-    )
-    summaries, handovers, results = [], [], []
+    terms = ", ".join(f"{term} AS term_{index}" for index, term in enumerate(order))
+    turns = rows.selectExpr("*", f"struct({terms}) AS _turn")
+    slices = task_count(rows.sparkSession) * SLICES_PER_TASK
+    # Both broadcasts below hold about one entry per slice, however many rows there are.
+    cuts = F.broadcast(_cuts(turns, keys, slices))
+
+    handovers, results = [], []
     for name, running in carried.items():
-        place = F.expr(f"{running.direction} * place")
-        across = Window.partitionBy(*keys).orderBy(F.expr(f"{running.direction} * slice"))
-        within = Window.partitionBy(*keys, "slice").orderBy(place)
-        handed = f"handed_{name}"
-        summaries.append(running.summarize(running.value, place).alias(name))
-        handovers.append(
-            running.accumulate(F.col(name)).over(across.rowsBetween(*BEFORE)).alias(handed)
-        )
-        own = running.accumulate(running.value).over(within.rowsBetween(*BEFORE))
-        results.append(running.combine(own, F.col(handed)).alias(name))
-
-    # Only one group can cross each slice boundary, so this has at most two rows per slice.
-    crossing = (
-        sliced.groupBy(*keys, "slice")
-        .agg(*summaries)
-        .select(*keys, "slice", *handovers)
-        .where(" OR ".join(f"handed_{name} IS NOT NULL" for name in carried))
+        across = Window.partitionBy(*keys).orderBy(running.sort("_slice")).rowsBetween(*BEFORE)
+        within = Window.partitionBy(*keys, "_slice").orderBy(running.sort("_turn")).rowsBetween(*BEFORE)
+        handovers.append(running.accumulate(F.col(name)).over(across).alias(f"_handed_{name}"))
+        own = running.accumulate(running.value).over(within)
+        results.append(running.combine(own, F.col(f"_handed_{name}")).alias(name))
+    handed = (
+        _with_slice(turns.join(cuts, list(keys)), slices)
+        .groupBy(*keys, "_slice")
+        .agg(*(running.of_slice.alias(name) for name, running in carried.items()))
+        .select(*keys, "_slice", *handovers)
+    )
+    return (
+        _with_slice(turns.join(cuts, list(keys), "left"), slices)
+        .join(F.broadcast(handed), [*keys, "_slice"], "left")
+        .select(*rows.columns, *results)
     )
-    joined = sliced.join(F.broadcast(crossing), [*keys, "slice"], "left")
-    return joined.select(*rows.columns, *results)
+
+
+def _cuts(turns: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
+    """For each group that is larger than a slice, the turns at which to cut it, ascending."""
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(turns.count(), 1))
+    spaced = f"filter(sort_array(collect_list(_turn)), (_, i) -> (i + 1) % {SAMPLES_PER_SLICE} = 0)"
+    sampled = turns.select(*keys, "_turn").sample(fraction, seed=0)
+    return materialize(sampled.groupBy(*keys).agg(F.expr(f"{spaced} AS _cuts")).where("size(_cuts) > 0"))
+
+
+def _with_slice(rows: DataFrame, slices: int) -> DataFrame:
+    """Replace ``_cuts`` by the number of them before the row's turn: an unrolled binary search."""
+    steps = [2**power for power in range(slices.bit_length(), -1, -1)]
+    search = [f"0 AS _at_{steps[0]}"] + [
+        f"_at_{wider} + if(get(_cuts, _at_{wider} + {step - 1}) < _turn, {step}, 0) AS _at_{step}"
+        for wider, step in pairwise(steps)
+    ]
+    kept = [name for name in rows.columns if name != "_cuts"]
+    return rows.selectExpr("*", *search).selectExpr(*kept, "_at_1 AS _slice")

@@ -121,9 +121,10 @@ def _pair_by_amount(lines: DataFrame, bills: DataFrame, reach: int) -> DataFrame
             (bills, False, "invoice_date", "invoice_id"),
         )
     )
-    ranked = along(members.dropna(), [*group, "is_line", "day"], ["id"], rank=rows_before())
+    members = materialize(members.dropna())
+    ranked = along(members, [*group, "is_line", "day"], ["id"], rank=rows_before())
     calendars = aggregate(
-        aggregate(ranked, [*group, "is_line", "day"], members="count(*)"),
+        aggregate(members, [*group, "is_line", "day"], members="count(*)"),
         group,
         line_days="collect_list(if(is_line, array(day, members), NULL))",
         invoice_days="collect_list(if(is_line, NULL, array(day, members)))",

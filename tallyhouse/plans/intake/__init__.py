@@ -18,13 +18,12 @@ from tallyhouse.workspace import materialize
 def scan_documents(spark: SparkSession, source: str, tree: str | None = None) -> DataFrame:
     """List the waiting documents with their folder's vendor and type, in processing order."""
     if tree:
-        listing = materialize(list_tree(spark.range(1), tree))
+        listing = list_tree(spark.range(1), tree)
     else:
         files = open_tables(spark, source).read(DROP_FILES)
         listing = files.selectExpr("file_path", "bigint(length(content)) AS size_bytes")
-    return extraction.processing_order(
-        route(listing).select("file_path", "vendor", "doc_type", "source_file", "size_bytes")
-    )
+    found = route(listing).select("file_path", "vendor", "doc_type", "source_file", "size_bytes")
+    return extraction.processing_order(materialize(found))
 
 
 def extract_documents(

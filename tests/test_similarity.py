@@ -65,8 +65,8 @@ def test_similar_products(spark, source):
 @pytest.mark.parametrize(
     ("condition", "eligible"),
     [
-        ("other < id", lambda own, other: other < own),
-        ("other.owner != id.owner", lambda own, other: own[0] != other[0]),
+        ("other_owner < owner", lambda own, other: other[0] < own[0]),
+        ("other_owner != owner", lambda own, other: own[0] != other[0]),
     ],
 )
 def test_families_around_the_threshold(spark, condition, eligible):
@@ -80,7 +80,7 @@ def test_families_around_the_threshold(spark, condition, eligible):
     rows = spark.createDataFrame(
         [(key, list(items)) for key, items in sets.items()],
         "id struct<owner: int, n: int>, items array<int>",
-    ).selectExpr("id", "transform(items, item -> xxhash64(item)) AS tokens")
+    ).selectExpr("id", "id.owner", "transform(items, item -> xxhash64(item)) AS tokens")
     partners = find_partners(rows, condition, portion=2).collect()
     found = {tuple(row.id): (tuple(row.other), row.similarity) for row in partners}
     assert len(found) == len(partners)

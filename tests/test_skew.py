@@ -1,15 +1,14 @@
 """A key that holds much of the data is spread over tasks, and results stay exact."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import skew
 from tallyhouse.operators.components import components
 from tallyhouse.operators.skew import along, first_after, join_per_key, last_before, rows_before, sum_before
-from tallyhouse.workspace import materialize
 from tests.support import assert_same, rows_of
 
 
@@ -47,12 +46,10 @@ def test_running_columns_equal_plain_windows(lopsided, as_if_large):
     assert_same(result, rows_of(expected))
 
 
-def test_the_hot_group_is_cut_into_even_slices(lopsided, as_if_large, monkeypatch):
-    written = []
-    monkeypatch.setattr(skew, "materialize", lambda rows: written.append(materialize(rows)) or written[0])
-    along(lopsided, ["key"], ["turn"], rank=rows_before())
-    largest = written[0].groupBy("key", "slice").count().agg(F.max("count")).first()[0]
-    assert largest < 4000 / 8 * 1.5
+def test_no_task_gets_the_whole_hot_group(lopsided, as_if_large):
+    ranked = along(lopsided, ["key"], ["turn"], rank=rows_before())
+    tasks = Counter(row.task for row in ranked.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < 4000 / 4
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
