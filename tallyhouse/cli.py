@@ -33,6 +33,8 @@ OPTIONS = {
     "tree": (str, "folder holding data/<vendor>/<invoices|oas>, instead of the drop_files table"),
     "parser": (pkgutil.resolve_name, "module:function that turns a file's bytes into JSON bytes"),
     "kinds": (document_types, "invoice, oa, or both with a comma between"),
+    "mappings": (str, "Parquet table of vendors' own field paths"),
+    "cutoffs": (lambda days: days.split(","), "days, as yyyy-mm-dd with commas between"),
     "max_calls": (int, "most parser calls at a time"),
     "url": (str, "JDBC URL of the database"),
     "properties": (json_file, "JSON file of JDBC properties, such as user and password"),

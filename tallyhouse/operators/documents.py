@@ -94,6 +94,7 @@ def clean_fields(
     ``mappings`` rows replace standard paths for single vendors. In place of the payload come:
 
     - ``readable``;
+    - ``printed`` and ``items``, the header's and the lines' values as uncleaned strings;
     - ``header``, a struct of values that are null unless ok, and ``bad_header``, an array of names;
     - ``lines``, such a struct with ``line_pos`` per element of the line list;
     - ``line_faults``, per element its bad columns joined by commas, or 'lines' if it is no object;
@@ -127,7 +128,7 @@ def clean_fields(
         .selectExpr(
             *carried,
             "answer IS NOT NULL AS readable",
-            "header",
+            *("printed", "items", "header"),
             f"{_names_where(bad_header)} AS bad_header",
             "lines",
             _per_item(f"array_join(array({', '.join(line_faults)}), ',')") + " AS line_faults",

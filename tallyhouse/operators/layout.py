@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.cleaning import Cleaned, clean_date, clean_number, clean_text
 from tallyhouse.functions.variants import path_steps
-from tallyhouse.model import DATE, DOCUMENT_TYPES, TEXT, DocumentType, Field
+from tallyhouse.model import DATE, DOCUMENT_TYPES, LINE_LIST, TEXT, DocumentType, Field
 from tallyhouse.operators.stored import aggregate
 
 HEADER, LINE = "header", "line"
@@ -64,6 +64,17 @@ def targets(grain: str, kinds: Sequence[DocumentType] = DOCUMENT_TYPES) -> list[
     return [Target(grain, per_type) for per_type in columns.values()]
 
 
+def standard_paths(kind: DocumentType) -> list[str]:
+    """The key paths, such as ``lineItems[].qty``, that the standard layout loads."""
+    header = [field.path for field in kind.summary.mapped]
+    return header + [f"{LINE_LIST}[].{field.path}" for field in kind.lines.mapped]
+
+
+def mapped_key_paths() -> str:
+    """SQL for the ``standard_paths`` of the row's document type."""
+    return by_type({kind.name: f"array({quoted(standard_paths(kind))})" for kind in DOCUMENT_TYPES})
+
+
 def own_paths(mappings: DataFrame) -> DataFrame:
     """Per vendor and type, a map from ``grain.column`` to path steps. Other targets are ignored."""
     known = [f"{kind.name}.{HEADER}.{LINE_LIST_TARGET}" for kind in DOCUMENT_TYPES]

@@ -1,10 +1,10 @@
-"""Things that belong together: documents of one case, codes of one product, companion products."""
+"""Things that belong together: the documents of one case, and the codes of one product."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.model import INVOICE, MONEY_SUM, OA, ORDER_KEY, PO_KEY, PRODUCT_KEY
+from tallyhouse.model import INVOICE, MONEY_SUM, OA, ORDER_KEY, PO_KEY
 from tallyhouse.operators.components import components
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.stored import DOCUMENT_ID, aggregate, documents, lines_with_parent
@@ -65,61 +65,3 @@ def code_families(tables: Tables) -> DataFrame:
         .join(codes, ["vendor", "node"])
         .selectExpr("vendor", "node AS product_code", "family_code", "family_size", "substitutions")
     )
-
-
-def companion_products(tables: Tables, min_orders: int = 5, min_percent: int = 50) -> DataFrame:
-    """Products that come with another on ``min_orders`` and ``min_percent`` of its orders.
-
-    Pairing all codes of every order would be quadratic in long orders. But a companion that must
-    be on ``needed`` of a product's orders is on one of them even if ``needed - 1`` are set aside.
-    So each product sets its longest orders aside and takes candidates from the rest. Only those
-    that can still reach ``needed`` are looked up in the orders set aside. The result is exact.
-    """
-    held = lines_with_parent(tables, OA, "vendor").where("product_code != ''")
-    held = materialize(held.select("oa_id", *PRODUCT_KEY).distinct())
-    needed = f"greatest({int(min_orders)}, (count(*) * {int(min_percent)} + 99) DIV 100)"
-    common = aggregate(held, PRODUCT_KEY, orders="count(*)", needed=needed).where("orders >= needed")
-    items = join_per_key(held, common, PRODUCT_KEY)
-    items = materialize(join_per_key(items, aggregate(items, ["oa_id"], size="count(*)"), ["oa_id"]))
-
-    # One row per product and order size, so this window is small however popular a product is.
-    longest_first = "OVER (PARTITION BY vendor, product_code ORDER BY size DESC)"
-    sizes = aggregate(items, [*PRODUCT_KEY, "size"], n="count(*)", needed="max(needed)").selectExpr(
-        "*", f"sum(n) {longest_first} < needed AS aside"
-    )
-    cuts = aggregate(
-        sizes, PRODUCT_KEY, searched_size="max(if(aside, 0, size))", spare="sum(if(aside, n, 0))"
-    )
-    planned = join_per_key(items, cuts, PRODUCT_KEY)
-
-    pair = [*PRODUCT_KEY, "companion_code"]
-    others = items.selectExpr("oa_id", "product_code AS companion_code", "orders AS companion_orders")
-    candidates = materialize(
-        aggregate(
-            planned.where("size <= searched_size")
-            .join(others, "oa_id")
-            .where("companion_code != product_code AND companion_orders >= needed"),
-            [*pair, "orders", "companion_orders", "needed", "spare"],
-            found="count(*)",
-        ).where("found + spare >= needed")
-    )
-    looked_up = aggregate(
-        planned.where("size > searched_size")
-        .join(candidates.select(*pair), PRODUCT_KEY)
-        .join(others, ["oa_id", "companion_code"], "left_semi"),
-        pair,
-        found_aside="count(*)",
-    )
-    vendors = aggregate(held, ["vendor"], vendor_orders="count(DISTINCT oa_id)")
-    rules = (
-        candidates.join(looked_up, pair, "left")
-        .selectExpr("*", "found + coalesce(found_aside, 0) AS orders_with_both")
-        .where("orders_with_both >= needed")
-    )
-    return join_per_key(rules, vendors, ["vendor"]).selectExpr(
-        *pair,
-        "orders_with_both",
-        "orders AS orders_with_product",
-        "orders_with_both / orders AS confidence",
-        "(orders_with_both / orders) / (companion_orders / vendor_orders) AS lift",
-    )

@@ -1,8 +1,9 @@
-"""Changing the four stored tables: setting them up, loading documents and deleting them."""
+"""Loading documents into the four stored tables, each exactly once and whole."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.model import DOCUMENT_KEY, DOCUMENT_TYPES, ID, INSTANT, TEXT, DocumentType, Table
 from tallyhouse.operators.documents import check_documents
-from tallyhouse.operators.outcomes import BY_NAME, decide
-from tallyhouse.operators.stored import documents, lines, union_all
+from tallyhouse.operators.extraction import DIGEST
+from tallyhouse.operators.outcomes import BY_NAME, BY_PATH, NOT_PARSED_AGAIN, decide, status_totals
+from tallyhouse.operators.stored import aggregate, documents, sorted_by_po, union_all
 from tallyhouse.sources.tables import Change, Tables, TableStore
 from tallyhouse.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 LOAD_OUTCOMES = Table.of(
     "load_outcomes",
     parse_id=ID,
@@ -36,38 +40,6 @@ LOAD_OUTCOMES = Table.of(
 )
 
 
-def clone_tables(
-    source: Tables, output: str | None = None, kinds: Sequence[DocumentType] = DOCUMENT_TYPES
-) -> TableStore:
-    """The store at ``output``, given a copy of each of ``source``'s document tables that it lacks.
-
-    A copy shares the source's files until its table is rewritten, so setting it up moves no
-    data. The source is never written to.
-    """
-
-    def share(change: Change) -> None:
-        absent = _absent(change, kinds)
-        change.folders.update({t.name: source.paths(t) for kind in absent for t in kind.tables})
-        _reserve_ids(change, absent)
-
-    store = TableStore(source.spark, output)
-    store.update(share)
-    return store
-
-
-def copy_tables(source: Tables, output: str | None = None) -> TableStore:
-    """Like ``clone_tables``, but with files of its own. A missing required value fails it whole."""
-
-    def copy(change: Change) -> None:
-        absent = _absent(change, DOCUMENT_TYPES)
-        change.replace({t: _by_po(source.read(t)) for kind in absent for t in kind.tables})
-        _reserve_ids(change, absent)
-
-    store = TableStore(source.spark, output)
-    store.update(copy)
-    return store
-
-
 @dataclass(frozen=True)
 class Batch:
     """Files that are checked and typed, but not yet compared with what is stored.
@@ -94,8 +66,12 @@ def prepare_batch(
     mappings: DataFrame | None = None,
 ) -> Batch:
     """Read the answers, the only time a load does, and keep their mapped fields."""
+    return _slotted(check_documents(answers, kinds, mappings), kinds, order)
+
+
+def _slotted(checked: DataFrame, kinds: Sequence[DocumentType], order: Sequence[str]) -> Batch:
     files = materialize(
-        check_documents(answers, kinds, mappings).selectExpr(
+        checked.selectExpr(
             "* EXCEPT (repeated_lines)",
             "spark_partition_id() AS part",
             "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) AS place",
@@ -131,8 +107,8 @@ def new_rows(change: Change, batch: Batch, outcomes: DataFrame) -> dict[Table, D
         own = batch.files.where(f"doc_type = '{kind.name}' AND verdict = 'valid'")
         stored = own.join(winners.withColumnRenamed("doc_id", kind.doc_id), "slot")
         items = stored.selectExpr(kind.doc_id, "po", "slot", "inline(lines)")
-        rows[kind.summary] = _by_po(stored)
-        rows[kind.lines] = _by_po(items.selectExpr("*", f"{line_id} AS {kind.line_id}"))
+        rows[kind.summary] = sorted_by_po(stored)
+        rows[kind.lines] = sorted_by_po(items.selectExpr("*", f"{line_id} AS {kind.line_id}"))
     return rows
 
 
@@ -152,7 +128,10 @@ def load_batch(store: TableStore, batch: Batch) -> Tables:
     stop, and to run beside other loads. One that loses a race decides again from its checked
     files, without reading an answer twice.
     """
-    return store.update(lambda change: append_batch(change, batch))
+    added = store.update(lambda change: append_batch(change, batch))
+    if log.isEnabledFor(logging.INFO):
+        log.info("files per status: %s", status_totals(added.read(LOAD_OUTCOMES)))
+    return added
 
 
 def load_documents(
@@ -166,47 +145,28 @@ def load_documents(
     return load_batch(store, prepare_batch(answers, kinds, order, mappings))
 
 
-def named_documents(tables: Tables, requests: DataFrame) -> DataFrame:
-    """The stored documents that ``requests`` name by (doc_type, vendor, doc_no).
-
-    They are materialized: with their size known, a few are broadcast past the large tables.
-    """
-    named = documents(tables).join(requests.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY)
-    return materialize(named.select(*DOCUMENT_KEY, "doc_id", "po", "total", "source_file"))
-
-
-def delete_documents(change: Change, requests: DataFrame) -> None:
-    """Rewrite the tables without the requested documents and their lines.
+def load_files(
+    store: TableStore,
+    files: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    kinds: Sequence[DocumentType] = DOCUMENT_TYPES,
+    mappings: DataFrame | None = None,
+) -> Tables:
+    """Load routed files, which ``parse`` turns into answers, and return the rows added.
 
-    Lines that had no parent before stay, and deleted ids are never handed out again.
+    Parsing is paid for. So content that an earlier load traced to a document which is still
+    stored is not sent again, and is recorded as a duplicate. Rejected files are tried anew.
     """
-    tables = change.result()
-    doomed = named_documents(tables, requests)
-    if doomed.isEmpty():
-        return
-    remaining = {}
-    for kind in DOCUMENT_TYPES:
-        ids = doomed.where(f"doc_type = '{kind.name}'").selectExpr(f"doc_id AS {kind.doc_id}")
-        for table in kind.tables:
-            remaining[table] = tables.read(table).join(ids, kind.doc_id, "left_anti")
-    change.replace(remaining)
-
-
-def _by_po(rows: DataFrame) -> DataFrame:
-    """Sorted files let a lookup by PO skip most pages on their statistics."""
-    return rows.sortWithinPartitions("po")
-
-
-def _absent(change: Change, kinds: Sequence[DocumentType]) -> list[DocumentType]:
-    return [kind for kind in kinds if kind.summary.name not in change.folders]
-
-
-def _reserve_ids(change: Change, kinds: Sequence[DocumentType]) -> None:
-    """Move the id counters past the copied rows, and past the missing parents of orphaned lines."""
-    if not kinds:
-        return
-    tables = change.result()
-    ids = union_all([lines(tables, kinds), documents(tables, kinds).select("doc_id")])
-    highest = ids.selectExpr("max(doc_id) AS last_doc_id", "max(line_id) AS last_line_id").first()
-    for counter, value in highest.asDict().items():
-        change.notes[counter] = max(value or 0, change.notes.get(counter, 0))
+    tables, parts = store.latest(), []
+    if tables.paths(LOAD_OUTCOMES):
+        content = ["vendor", "doc_type", "content_sha256"]
+        traced = tables.read(LOAD_OUTCOMES).where("status IN ('stored', 'duplicate')")
+        settled = aggregate(traced, content, doc_no="max_by(doc_no, loaded_at)").join(
+            documents(tables, kinds), DOCUMENT_KEY, "left_semi"
+        )
+        hashed = files.selectExpr("* EXCEPT (content)", DIGEST)
+        known = materialize(hashed.join(settled, content))
+        parts.append(known.selectExpr("*", f"'{NOT_PARSED_AGAIN}' AS verdict"))
+        files = files.join(known, "file_path", "left_anti")
+    parts.append(check_documents(parse(files), kinds, mappings))
+    return load_batch(store, _slotted(union_all(parts), kinds, BY_PATH))

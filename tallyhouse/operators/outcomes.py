@@ -12,6 +12,9 @@ from tallyhouse.operators.stored import aggregate, union_all
 
 STATUSES = ("stored", "duplicate", "skipped", "error")
 
+# The verdict of a file whose document is known to be stored without asking the parser.
+NOT_PARSED_AGAIN = "not_parsed_again"
+
 # Orders in which files take their turn. The last column identifies a file.
 BY_NAME = ("source_file", "parse_id")
 BY_PATH = ("source_file", "file_path")
@@ -35,7 +38,7 @@ def decide(
     is read several times and should be materialized.
     """
     turn = f"struct({', '.join(order)})"
-    sound_header = "verdict IN ('valid', 'bad_lines')"
+    sound_header = f"verdict IN ('valid', 'bad_lines', '{NOT_PARSED_AGAIN}')"
     # While a batch is small Spark broadcasts its keys, and the history is never shuffled.
     asked = checked.where(sound_header).select(*DOCUMENT_KEY).distinct()
     known = stored.join(asked, DOCUMENT_KEY, "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.variants import is_container, is_object, json_type, let
 from tallyhouse.model import DOCUMENT_TYPES, LINE_LIST, DocumentType
+from tallyhouse.operators.layout import mapped_key_paths
 from tallyhouse.operators.stored import aggregate
 
 ANSWERED = "(parser_error IS NULL AND payload IS NOT NULL)"
@@ -70,8 +71,8 @@ def describe_decoding(parsed: DataFrame) -> DataFrame:
 def leaves(answer: str) -> str:
     """SQL for all scalars in an object, as ``array<struct<key_path, text>>``; null for others.
 
-    The tree is opened one level per step. JSON nests at most 1,000 deep in Spark, so 32 rounds
-    of 32 steps reach every leaf, and a finished tree skips the remaining rounds.
+    The tree is opened one level per step. JSON nests at most 1,000 deep in Spark, so 32 laps
+    of 32 steps reach every leaf, and a finished tree skips the remaining laps.
     """
     members = """transform(
         map_entries(try_cast({node} AS MAP<STRING, VARIANT>)),
@@ -117,18 +118,8 @@ def once_per_call(rows: DataFrame) -> DataFrame:
     return aggregate(rows, ["parse_id"], **others)
 
 
-def standard_paths(kind: DocumentType) -> list[str]:
-    """The key paths that the standard layout loads."""
-    header = [field.path for field in kind.summary.mapped]
-    return header + [f"{LINE_LIST}[].{field.path}" for field in kind.lines.mapped]
-
-
 def key_profile(parsed: DataFrame) -> DataFrame:
     """Per vendor, type and key path: how many answers carry it, fill it, and since when."""
-    mapped = " OR ".join(
-        f"doc_type = '{kind.name}' AND key_path IN {tuple(standard_paths(kind))}"
-        for kind in DOCUMENT_TYPES
-    )
     seen = key_paths(parsed).selectExpr(
         "vendor",
         "doc_type",
@@ -144,7 +135,7 @@ def key_profile(parsed: DataFrame) -> DataFrame:
         filled_files="count_if(filled)",
         first_seen="min(parsed_at)",
         last_seen="max(parsed_at)",
-    ).selectExpr("*", f"{mapped} AS mapped")
+    ).selectExpr("*", f"array_contains({mapped_key_paths()}, key_path) AS mapped")
 
 
 def cut_to_mapped_fields(parsed: DataFrame) -> DataFrame:

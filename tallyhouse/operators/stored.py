@@ -85,3 +85,8 @@ def with_line_figures(docs: DataFrame, doc_lines: DataFrame, *names: str) -> Dat
 def documents_with(tables: Tables, *names: str) -> DataFrame:
     """All documents, each with some of ``LINE_FIGURES``."""
     return with_line_figures(documents(tables), lines(tables), *names)
+
+
+def sorted_by_po(rows: DataFrame) -> DataFrame:
+    """Sorted files let a lookup by PO skip most pages on their statistics."""
+    return rows.sortWithinPartitions("po")

@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import DATE, DOCUMENT_KEY, ID, PARSED_FILES, TEXT, Table
-from tallyhouse.operators import outcomes, payloads
+from tallyhouse.operators import misreadings, outcomes, payloads
 from tallyhouse.operators.documents import check_documents, field_values
-from tallyhouse.operators.stored import documents
+from tallyhouse.operators.stored import aggregate, documents
 from tallyhouse.plans.inputs import parser_answers
 from tallyhouse.sources.tables import TableStore, open_tables
 from tallyhouse.workspace import materialize
@@ -73,6 +73,16 @@ def payload_key_profile(spark: SparkSession, source: str) -> DataFrame:
     return payloads.key_profile(parser_answers(spark, source))
 
 
+def field_coverage_drops(spark: SparkSession, source: str, min_files: int = 5) -> DataFrame:
+    """Warn when a vendor's answers stop filling a mapped key, as after a silent renaming."""
+    return misreadings.coverage_drops(parser_answers(spark, source), min_files)
+
+
+def misread_amounts(spark: SparkSession, source: str) -> DataFrame:
+    """Flag amounts that load with the wrong sign or size, such as "(100.00)" or "1.234,56"."""
+    return misreadings.misread_amounts(parser_answers(spark, source))
+
+
 def exclude_banking_fields(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Archive the answers cut down to their mapped fields, so that no bank detail is kept."""
     # Not spread over cores first: even a shuffle file should never hold a whole answer.
@@ -88,6 +98,18 @@ def ingest_outcomes(spark: SparkSession, source: str, output: str | None = None)
     return written
 
 
+def load_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Total a load's files, lines and outcomes per vendor, to see whose documents cause trouble."""
+    decided = outcomes.decide(_checked(spark, source), documents(open_tables(spark, source)))
+    return aggregate(
+        decided,
+        ["vendor", "doc_type", "status", "reason"],
+        files="count(*)",
+        lines_seen="sum(lines_seen)",
+        lines_stored="sum(lines_stored)",
+    )
+
+
 def quarantine_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Set rejected files aside, naming the fields that a person has to fix."""
     checked = _checked(spark, source, "missing_fields", "bad_fields", "first_bad_line")

@@ -48,6 +48,11 @@ def incomplete_documents(spark: SparkSession, source: str) -> DataFrame:
     return quality.documents_with_gaps(open_tables(spark, source))
 
 
+def derive_uncaptured_amounts(spark: SparkSession, source: str) -> DataFrame:
+    """Work out each document's added charges and list total, which the parser leaves out."""
+    return quality.uncaptured_amounts(open_tables(spark, source))
+
+
 def review_sample(spark: SparkSession, source: str, percent: int = 2, seed: int = 0) -> DataFrame:
     """Draw a repeatable sample from every vendor and document type for checking by hand."""
     return quality.stratified_sample(open_tables(spark, source), percent, seed)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import INVOICE_SUMMARY
-from tallyhouse.operators import linking, similarity, spend
+from tallyhouse.operators import companions, similarity, spend
 from tallyhouse.plans.inputs import summaries
 from tallyhouse.sources.tables import open_tables
 
@@ -40,7 +40,14 @@ def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def products_ordered_together(spark: SparkSession, source: str) -> DataFrame:
     """Find products that usually come together, so that a missing companion stands out."""
-    return linking.companion_products(open_tables(spark, source))
+    return companions.companion_rules(companions.ordered_products(open_tables(spark, source)))
+
+
+def missing_companion_lines(spark: SparkSession, source: str, min_percent: int = 80) -> DataFrame:
+    """Find acknowledgements that lack an accessory which nearly always comes with a product."""
+    held = companions.ordered_products(open_tables(spark, source))
+    rules = companions.companion_rules(held, min_percent=min_percent)
+    return companions.missing_companions(held, rules)
 
 
 def similar_products(spark: SparkSession, source: str) -> DataFrame:

@@ -21,9 +21,8 @@ from tallyhouse.model import (
     STATEMENT_LINES,
     DocumentType,
 )
-from tallyhouse.operators import loading
+from tallyhouse.operators import loading, maintenance
 from tallyhouse.operators.extraction import extract
-from tallyhouse.operators.outcomes import BY_PATH
 from tallyhouse.operators.reconciliation import PO_STATUS, refresh_po_status
 from tallyhouse.operators.statements import STATEMENTS, load_statements
 from tallyhouse.operators.stored import aggregate, documents, documents_with, union_all
@@ -65,10 +64,17 @@ def ingest_drop_folders(
     kinds: Sequence[DocumentType] = DOCUMENT_TYPES,
     max_calls: int | None = None,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
+    mappings: str | None = None,
 ) -> DataFrame:
-    """Find, parse, check and store the waiting files, and return the documents that were added."""
-    answers = extract(route(waiting_files(spark, source, tree), kinds), parser, max_calls, timeout)
-    added = loading.load_documents(_target(spark, source, output), answers, kinds, BY_PATH)
+    """Find, parse, check and store the waiting files, and return the documents that were added.
+
+    The files are those of the folder ``tree``, or else of ``drop_files``. All are read by the
+    standard layout, unless ``mappings`` names a Parquet table of vendors' own paths.
+    """
+    files = route(waiting_files(spark, source, tree), kinds)
+    parse = partial(extract, parser=parser, max_calls=max_calls, timeout=timeout)
+    layouts = spark.read.schema(FIELD_MAPPINGS.schema).parquet(mappings) if mappings else None
+    added = loading.load_files(_target(spark, source, output), files, parse, kinds, layouts)
     figures = ("line_count", "line_total")
     return documents_with(added, *figures).select(
         *DOCUMENT_KEY, "po", "doc_date", "total", "source_file", *figures
@@ -180,11 +186,11 @@ def ingest_statements(spark: SparkSession, source: str, output: str | None = Non
 
 
 def _target(spark: SparkSession, source: str, output: str | None) -> TableStore:
-    return loading.clone_tables(open_tables(spark, source), output)
+    return maintenance.clone_tables(open_tables(spark, source), output)
 
 
 def _load(spark: SparkSession, source: str, output: str | None, kind: DocumentType) -> Tables:
-    store = loading.clone_tables(open_tables(spark, source), output, [kind])
+    store = maintenance.clone_tables(open_tables(spark, source), output, [kind])
     return loading.load_documents(store, parser_answers(spark, source), [kind])
 
 

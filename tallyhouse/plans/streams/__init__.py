@@ -18,7 +18,7 @@ from tallyhouse.model import (
     PARSED_FILES,
     STATEMENT_LINES,
 )
-from tallyhouse.operators.loading import clone_tables
+from tallyhouse.operators.maintenance import clone_tables
 from tallyhouse.operators.stored import documents_with
 from tallyhouse.sources.parsers import Parser, embedded_answer
 from tallyhouse.sources.tables import TableStore, open_tables

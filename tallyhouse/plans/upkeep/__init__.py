@@ -16,7 +16,7 @@ from tallyhouse.model import (
     TEXT,
     Table,
 )
-from tallyhouse.operators import loading, quality
+from tallyhouse.operators import loading, maintenance, quality
 from tallyhouse.operators.reconciliation import matched_invoices
 from tallyhouse.operators.stored import (
     DOCUMENT_ID,
@@ -39,7 +39,7 @@ HELD_BACK_LINES = Table.of(
 
 def create_document_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Copy the four tables into a new store, name them for SQL, and describe what was written."""
-    created = loading.copy_tables(open_tables(spark, source), output).latest()
+    created = maintenance.copy_tables(open_tables(spark, source), output).latest()
     created.register_views(DOCUMENT_TABLES)
     return quality.column_census(created)
 
@@ -47,9 +47,9 @@ def create_document_tables(spark: SparkSession, source: str, output: str | None
 def cascade_delete(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Delete the requested documents with their lines, and count what went and what is left."""
     tables = open_tables(spark, source)
-    store, requests = loading.clone_tables(tables, output), tables.read(DELETE_REQUESTS)
+    store, requests = maintenance.clone_tables(tables, output), tables.read(DELETE_REQUESTS)
     before = store.latest()
-    store.update(lambda change: loading.delete_documents(change, requests))
+    store.update(lambda change: maintenance.delete_documents(change, requests))
     gone = _requested(before, requests).selectExpr("doc_type", "vendor", "line_count AS lines_gone")
     return aggregate(
         union_all([gone, documents_with(store.latest(), "line_count")]),
@@ -65,12 +65,12 @@ def cascade_delete(spark: SparkSession, source: str, output: str | None = None)
 def replace_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Delete the requested documents and load the waiting answers in one step; show each change."""
     tables = open_tables(spark, source)
-    store, requests = loading.clone_tables(tables, output), tables.read(DELETE_REQUESTS)
+    store, requests = maintenance.clone_tables(tables, output), tables.read(DELETE_REQUESTS)
     before = store.latest()
     batch = loading.prepare_batch(parser_answers(spark, source))
 
     def replace(change: Change) -> None:
-        loading.delete_documents(change, requests)
+        maintenance.delete_documents(change, requests)
         loading.append_batch(change, batch)
 
     store.update(replace)
@@ -149,5 +149,5 @@ def export_validated(
 
 def _requested(tables: Tables, requests: DataFrame) -> DataFrame:
     """The documents that ``requests`` name, with their line counts."""
-    named = loading.named_documents(tables, requests)
+    named = maintenance.named_documents(tables, requests)
     return with_line_figures(named, lines(tables).join(named, DOCUMENT_ID, "semi"), "line_count")

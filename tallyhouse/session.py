@@ -8,6 +8,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load has more stages than the default cache holds, and a stream repeats them every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every Column operation costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,12 +19,6 @@ class Location:
     def __str__(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The entries of this folder; none if it does not exist."""
-        if not self._fs.exists(self._path):
-            return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -43,6 +43,9 @@ class Tables:
     def paths(self, table: Table) -> list[str]:
         return self.folders.get(table.name, [])
 
+    def has(self, table: Table) -> bool:
+        return bool(self.paths(table))
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
         paths = self.paths(table)
@@ -80,12 +83,18 @@ class PlainTables(Tables):
     def paths(self, table: Table) -> list[str]:
         return [f"{self.root}/{table.name}.parquet"]
 
+    def has(self, table: Table) -> bool:
+        return Location(self.spark, self.paths(table)[0]).exists()
+
 
 def open_tables(spark: SparkSession, source: str) -> Tables:
     """The latest version of a table store, or else a folder of plain Parquet tables."""
+    root = Location(spark, source)
+    if not root.exists():
+        raise FileNotFoundError(f"no tables at {source}")
     if Location(spark, f"{source}/versions").exists():
         return TableStore(spark, source).latest()
-    return PlainTables(spark, root=str(source))
+    return PlainTables(spark, root=str(root))
 
 
 class TableStore:
@@ -128,6 +137,7 @@ class TableStore:
             change = self.begin()
             write(change)
             if change.publish():
+                log.info("tables are up to date in %s", self.root)
                 return change.result().since(change.base)
             log.info("%s moved past version %d; trying again", self.root, change.base.version)
             change.discard()

@@ -160,7 +160,7 @@ def settle_unbilled(store: TableStore) -> None:
 
 def _raise_alerts(change: Change, awaited: DataFrame, clock: str) -> None:
     due = f"(unix_micros(deadline) < {change.notes.get(clock, 'NULL')}) IS TRUE"
-    # A late invoice brings its order round again, though it has had its alert.
+    # A late invoice brings its order up again, though it has had its alert.
     fresh = awaited.where(due).join(change.base.read(UNBILLED_ALERTS), "oa_id", "left_anti")
     change.append({UNBILLED_ALERTS: fresh})
     change.replace({AWAITED_ORDERS: awaited.where(f"NOT ({due})")})

@@ -2,17 +2,18 @@
 
 import json
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from tallyhouse import model
+from tallyhouse.operators.layout import standard_paths
 from tallyhouse.operators.outcomes import status_totals
-from tallyhouse.operators.payloads import standard_paths
 from tallyhouse.plans import answers, audits
 from tests import brute_force
 from tests.brute_force import BAD, KINDS, distinct_calls, key_path, leaves, object_answers
-from tests.support import answer, assert_same, call, invoice, rows_of, write_tables
+from tests.support import NEW_YEAR, answer, assert_same, call, invoice, rows_of, write_tables
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
@@ -123,6 +124,52 @@ def test_outcomes(spark, source):
     assert status_totals(outcomes) == Counter(file.status for file in files)
 
 
+def test_load_totals(spark, awkward):
+    groups = defaultdict(list)
+    for row in (file.record() for file in brute_force.load_source(awkward)):
+        groups[row["vendor"], row["doc_type"], row["status"], row["reason"]].append(row)
+    expected = []
+    for rows in groups.values():
+        counted = ("lines_seen", "lines_stored") if rows[0]["status"] == "stored" else ()
+        expected.append(rows[0] | {"files": len(rows)} | {n: sum(r[n] for r in rows) for n in counted})
+    assert_same(answers.load_totals(spark, awkward), expected)
+
+
+def test_misread_amounts(spark, tmp_path):
+    forms = {
+        "(1,100.00)": "negative_in_brackets",
+        "100.00 CR": "credit_mark",
+        "−5.00": "typographic_minus",
+        "1.234,56": "decimal_comma",
+        "12,5 €": "decimal_comma",
+        "1e3": "digits_run_together",
+        "2 x 10": "digits_run_together",
+    }
+    harmless = ["$1,234.56", "1,234", "-5", "5 EA", "1 234.00", "(n/a)", "(1.2.3)", 1e-7, None]
+    lines = tuple({"netPrice": text} for text in [*forms, *harmless])
+    rows = [call(1, answer(total="(5)", lines=lines))] * 2 + [call(2, answer(lines=None))]
+    found = answers.misread_amounts(spark, write_tables(tmp_path, parsed_files=rows)).collect()
+    assert sorted((row.line_pos, row.column_name, row.form) for row in found) == [
+        (0, "total", "negative_in_brackets"),
+        *((n, "net_price", form) for n, form in enumerate(forms.values(), start=1)),
+    ]
+
+
+def test_a_renamed_key_shows_as_a_coverage_drop(spark, tmp_path):
+    rows = [
+        call(
+            day,
+            answer(customField={"slm" if day < 59 else "salesRep": "007", "freight": "x"[: day % 9]}),
+            parsed_at=NEW_YEAR + timedelta(days=day),
+        )
+        for day in range(92)
+    ]
+    drops = answers.field_coverage_drops(spark, write_tables(tmp_path, parsed_files=rows * 2))
+    assert list(map(tuple, drops.collect())) == [
+        ("ACME", "invoice", "customField.slm", date(2026, 3, 1), 31, 0.0, 1.0)
+    ]
+
+
 def test_outcome_rules_and_their_precedence(spark, tmp_path):
     bad_line, bad_subtotal = ({"shipQty": "1.2.3"},), {"subtotal": "1.2.3"}
     cases = [

@@ -10,9 +10,10 @@ import pytest
 from tallyhouse import model
 from tallyhouse.operators.extraction import extract
 from tallyhouse.operators.loading import LOAD_OUTCOMES
+from tallyhouse.operators.maintenance import delete_documents
 from tallyhouse.plans import intake, loads
 from tallyhouse.sources.parsers import IsolatedParser, embedded_answer
-from tallyhouse.sources.tables import open_tables
+from tallyhouse.sources.tables import TableStore, open_tables
 from tests import brute_force
 from tests.support import answer, assert_same, frame, pdf, plant, read_rows, rows_of, write_tables
 
@@ -77,6 +78,37 @@ def test_loading_one_type_from_a_tree_then_both(spark, tmp_path):
     assert load() == [("oa", "2.pdf", 2)]
 
 
+def test_a_second_load_pays_only_for_files_that_are_not_settled(spark, tmp_path):
+    log, output = tmp_path / "calls", tmp_path / "store"
+    contents = {"a": pdf(answer("A")), "b": pdf(answer("B")), "no-po": pdf(answer("C", po=""))}
+    tree = plant(tmp_path / "tree", {f"data/acme/oas/{n}.pdf": c for n, c in contents.items()})
+
+    def recording(content):
+        with log.open("a") as calls:
+            calls.write(next(f"{name} " for name in contents if contents[name] == content))
+        return embedded_answer(content)
+
+    def load():
+        log.write_text("")
+        added = loads.ingest_drop_folders(spark, tree, output, tree, recording).collect()
+        return sorted(log.read_text().split()), sorted(row.doc_no for row in added)
+
+    assert load() == (["a", "b", "no-po"], ["A", "B"])
+    plant(tree, {"data/acme/oas/renamed.pdf": contents["a"]})
+    request = frame(spark, model.DELETE_REQUESTS, [{"vendor": "ACME", "doc_type": "oa", "doc_no": "B"}])
+    store = TableStore(spark, output)
+    store.update(lambda change: delete_documents(change, request))
+    before = store.latest()
+    assert load() == (["b", "no-po"], ["B"])
+    outcomes = store.latest().since(before).read(LOAD_OUTCOMES).collect()
+    assert sorted((row.source_file, row.doc_no, row.status) for row in outcomes) == [
+        ("a.pdf", "A", "duplicate"),
+        ("b.pdf", "B", "stored"),
+        ("no-po.pdf", "C", "skipped"),
+        ("renamed.pdf", "A", "duplicate"),
+    ]
+
+
 def test_a_parser_can_hang_crash_or_raise_without_harming_other_files():
     def moody(content):
         if content == b"hang":

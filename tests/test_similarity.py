@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tallyhouse.operators.similarity import LONGEST_SHORT_SET, find_partners
@@ -15,12 +16,20 @@ def jaccard(a, b):
     return len(a & b) / len(a | b)
 
 
+def similar_pairs(sets):
+    keys, tokens = list(sets), list(set().union(*sets.values()))
+    holds = np.array([[token in sets[key] for token in tokens] for key in keys], np.float32)
+    shared, sizes = holds @ holds.T, holds.sum(axis=1)
+    close = 5 * shared >= 4 * (sizes[:, None] + sizes - shared)
+    return [(keys[a], keys[b]) for a, b in zip(*np.nonzero(close))]
+
+
 def check(found, sets, eligible):
     """``found`` maps ids to (partner, similarity). It must be true, and nearly complete."""
     for own, (other, similarity) in found.items():
         assert eligible(own, other)
         assert similarity == jaccard(sets[own], sets[other]) >= 0.8
-    pairs = [(a, b) for a in sets for b in sets if eligible(a, b) and jaccard(sets[a], sets[b]) >= 0.8]
+    pairs = [(a, b) for a, b in similar_pairs(sets) if eligible(a, b)]
     certain = {
         a
         for a, b in pairs

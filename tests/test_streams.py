@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import model
-from tallyhouse.operators.loading import LOAD_OUTCOMES, clone_tables
+from tallyhouse.operators.loading import LOAD_OUTCOMES
+from tallyhouse.operators.maintenance import clone_tables
 from tallyhouse.operators.outcomes import BY_ARRIVAL
 from tallyhouse.operators.stored import documents_with
 from tallyhouse.plans import streams
