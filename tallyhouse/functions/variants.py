@@ -25,7 +25,7 @@ def is_object(value: str) -> str:
 
 
 def is_array(value: str) -> str:
-    return f"(try_cast({value} AS ARRAY<VARIANT>) IS NOT NULL)"
+    return f"(try_variant_get({value}, '$', 'array<struct<>>') IS NOT NULL)"
 
 
 def is_container(value: str) -> str:
@@ -42,3 +42,34 @@ def json_type(value: str) -> str:
         WHEN CAST({value} AS STRING) IN ('true', 'false') THEN 'boolean'
         WHEN {value} IS NOT NULL THEN 'number'
     END"""
+
+
+def leaves(value: str) -> str:
+    """All scalars in an object, as ``array<struct<key_path, text>>``; null for other values.
+
+    A key path joins keys with '.' and adds '[]' per array, as in ``lineItems[].qty``. The tree is
+    opened one level per step. Steps come in growing laps, of which a finished tree skips the
+    rest; together they exceed 1,000, the deepest nesting that Spark parses.
+    """
+
+    def node(key_path: str, content: str) -> str:
+        return f"struct({key_path} key_path, {content} content, {is_container(content)} has_more)"
+
+    def members(content: str, prefix: str) -> str:
+        entries = f"map_entries(try_cast({content} AS MAP<STRING, VARIANT>))"
+        return f"transform({entries}, entry -> {node(prefix + ' || entry.key', 'entry.value')})"
+
+    of_object = members("parent.content", "parent.key_path || '.'")
+    element = node("parent.key_path || '[]'", "item")
+    of_array = f"transform(try_cast(parent.content AS ARRAY<VARIANT>), item -> {element})"
+    children = f"flatten(transform(tree.open, parent -> coalesce({of_object}, {of_array})))"
+    sorted_out = """named_struct(
+        'open', filter(found, one -> one.has_more),
+        'done', {} filter(found, one -> NOT one.has_more))"""
+    start = let("found", members(value, "''"), sorted_out.format(""))
+    step = let("found", children, sorted_out.format("tree.done ||"))
+
+    while_open = "aggregate({}, {}, (tree, steps) -> if(array_size(tree.open) > 0, {}, tree))"
+    lap = while_open.format("sequence(1, steps)", "tree", step)
+    walked = while_open.format("array(2, 6, 30, 1000)", start, lap)
+    return f"transform({walked}.done, leaf -> struct(leaf.key_path, string(leaf.content) AS text))"

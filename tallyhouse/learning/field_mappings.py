@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.cleaning import DATE_SHAPE, NUMBER_NOISE
+from tallyhouse.functions.variants import leaves
 from tallyhouse.model import DATE, DOCUMENT_TYPES, LINE_LIST, TEXT, Field
-from tallyhouse.operators.payloads import decode, leaves, once_per_call
+from tallyhouse.operators.layout import HEADER, LINE, LINE_LIST_TARGET, mapped_key_paths
+from tallyhouse.operators.payloads import decode, once_per_call
 from tallyhouse.operators.stored import aggregate, union_all
 from tallyhouse.sources.tables import Tables
 from tallyhouse.workspace import materialize
@@ -17,6 +19,9 @@ COLUMN = ["doc_type", "grain", "target_column"]
 # Paths that are never proposed, whatever their values look like.
 BANKING_PATH = r"(^|\.)(bankingInformation|remitTo)($|[.\[])"
 
+# A number with nothing around it but a sign, a currency symbol or spaces.
+PRINTED_NUMBER = r"\A[^\p{L}0-9.]{0,3}[0-9][0-9,]*(\.[0-9]+)?[^\p{L}0-9.-]{0,3}\z"
+
 
 def suggest_mappings(parsed: DataFrame, tables: Tables, min_score: float = 0.1) -> DataFrame:
     """Rows for the mapping table, each with a ``score`` from 0 to 1 and the path's ``coverage``.
@@ -29,38 +34,7 @@ def suggest_mappings(parsed: DataFrame, tables: Tables, min_score: float = 0.1)
     """
     looks = materialize(_answer_looks(parsed))
     files = looks.where("key_path IS NULL").selectExpr(*PROFILE, "n AS files")
-    carried = (
-        looks.where("key_path IS NOT NULL AND look IS NULL")
-        .join(files, PROFILE)
-        .selectExpr(
-            *PROFILE,
-            "key_path",
-            "n / files AS coverage",
-            r"split(key_path, r'\[\]\.?') AS steps",
-        )
-        .where("coverage >= 0.5 AND size(steps) <= 2 AND element_at(steps, -1) != ''")
-        .where(f"key_path NOT RLIKE r'{BANKING_PATH}'")
-    )
-    # The line list is the standard array if there is one, else the array with the most keys.
-    lists = aggregate(
-        aggregate(
-            carried.where("size(steps) = 2").selectExpr("*", "steps[0] AS list_path"),
-            [*PROFILE, "list_path"],
-            keys="count(*)",
-            coverage="max(coverage)",
-        ),
-        PROFILE,
-        list=f"max(struct(list_path = '{LINE_LIST}', keys, list_path, coverage))",
-    )
-    paths = materialize(
-        carried.join(lists, PROFILE, "left")
-        .where("size(steps) = 1 OR steps[0] = list.list_path")
-        .selectExpr(
-            "* EXCEPT (steps)",
-            "if(size(steps) = 1, 'header', 'line') AS grain",
-            "element_at(steps, -1) AS json_path",
-        )
-    )
+    paths = materialize(_usual_paths(looks, files))
 
     place = ["doc_type", "grain", "json_path"]
     layout = _standard_layout(tables)
@@ -70,10 +44,12 @@ def suggest_mappings(parsed: DataFrame, tables: Tables, min_score: float = 0.1)
         .join(aggregate(files, ["doc_type"], vendors="count(*)"), "doc_type")
         .where("carriers > greatest(vendors / 2, 2)")
     )
-    spare = paths.join(union_all([layout, widespread]), place, "left_anti")
-    offered = spare.join(looks.where("look IS NOT NULL"), [*PROFILE, "key_path"]).selectExpr(
-        "*",
-        "n / sum(if(look LIKE 'text%', n, 0)) OVER (PARTITION BY vendor, doc_type, key_path) AS share",
+    # Every value has exactly one text look, so those count a path's values.
+    values = "sum(if(look LIKE 'text%', n, 0)) OVER (PARTITION BY vendor, doc_type, key_path)"
+    offered = (
+        paths.join(union_all([layout, widespread]), place, "left_anti")
+        .join(looks.where("look IS NOT NULL"), [*PROFILE, "key_path"])
+        .selectExpr("*", f"n / {values} AS share")
     )
     scores = aggregate(
         wanted.drop("json_path")
@@ -82,22 +58,55 @@ def suggest_mappings(parsed: DataFrame, tables: Tables, min_score: float = 0.1)
         ["vendor", *COLUMN, "json_path", "coverage"],
         score="round(sum(sqrt(share * stored_share)), 4)",
     )
-    best = "row_number() OVER (PARTITION BY vendor, doc_type, grain, {} ORDER BY score DESC, {}) = 1"
-    mutual = f"{best.format('target_column', 'json_path')} AND {best.format('json_path', 'target_column')}"
-    columns = scores.selectExpr("*", f"{mutual} AS mutual").where(f"mutual AND score >= {min_score}")
-    other_lists = (
-        paths.where(f"list.list_path != '{LINE_LIST}'")
+    other_lists = paths.where(f"list.list_path != '{LINE_LIST}'").selectExpr(
+        *PROFILE,
+        f"'{HEADER}' AS grain",
+        f"'{LINE_LIST_TARGET}' AS target_column",
+        "list.list_path AS json_path",
+        "list.coverage",
+        "1D AS score",
+    )
+    proposals = [_mutual_best(scores).where(f"score >= {min_score}"), other_lists.distinct()]
+    return union_all(proposals).select("vendor", *COLUMN, "json_path", "score", "coverage")
+
+
+def _usual_paths(looks: DataFrame, files: DataFrame) -> DataFrame:
+    """The header and line paths in at least half of a profile's answers.
+
+    Its line ``list`` is the standard array if it has one, else the array with the most keys.
+    """
+    carried = (
+        looks.where("key_path IS NOT NULL AND look IS NULL")
+        .join(files, PROFILE)
+        .selectExpr(
+            *PROFILE, "key_path", "n / files AS coverage", r"split(key_path, r'\[\]\.?') AS steps"
+        )
+        .where("coverage >= 0.5 AND size(steps) <= 2 AND element_at(steps, -1) != ''")
+        .where(f"key_path NOT RLIKE r'{BANKING_PATH}'")
+    )
+    arrays = aggregate(
+        carried.where("size(steps) = 2").selectExpr("*", "steps[0] AS list_path"),
+        [*PROFILE, "list_path"],
+        keys="count(*)",
+        coverage="max(coverage)",
+    )
+    likeliest = f"max(struct(list_path = '{LINE_LIST}', keys, list_path, coverage))"
+    return (
+        carried.join(aggregate(arrays, PROFILE, list=likeliest), PROFILE, "left")
+        .where("size(steps) = 1 OR steps[0] = list.list_path")
         .selectExpr(
-            *PROFILE,
-            "'header' AS grain",
-            "'lines' AS target_column",
-            "list.list_path AS json_path",
-            "list.coverage",
-            "1D AS score",
+            "* EXCEPT (steps)",
+            f"if(size(steps) = 1, '{HEADER}', '{LINE}') AS grain",
+            "element_at(steps, -1) AS json_path",
         )
-        .distinct()
     )
-    return union_all([columns, other_lists]).select("vendor", *COLUMN, "json_path", "score", "coverage")
+
+
+def _mutual_best(scores: DataFrame) -> DataFrame:
+    first = "row_number() OVER (PARTITION BY vendor, doc_type, grain, {} ORDER BY -score, {}) = 1"
+    sides = ("target_column", "json_path")
+    mutual = f"{first.format(*sides)} AND {first.format(*reversed(sides))}"
+    return scores.selectExpr("*", f"{mutual} AS mutual").where("mutual")
 
 
 def _text_look(value: str) -> str:
@@ -108,26 +117,32 @@ def _text_look(value: str) -> str:
 
 def _number_look(number: str) -> str:
     magnitude = f"floor(2 * log10(abs(double({number})) + 1))"
-    decimals = f"if({number} % 1 = 0, 'whole', if({number} % 0.01 = 0, 'cents', 'finer'))"
+    finest = f"bigint(rint(double({number}) * 10000))"
+    decimals = f"if({finest} % 10000 = 0, 'whole', if({finest} % 100 = 0, 'cents', 'finer'))"
     return f"'number ' || {magnitude} || ' ' || {decimals}"
 
 
 def _answer_looks(parsed: DataFrame) -> DataFrame:
-    """Counts ``n`` per profile, path and look. A null look counts files with the path, and a
-    null path all files."""
-    found = decode(parsed).selectExpr("parse_id", *PROFILE, f"{leaves('answer')} AS leaves")
-    no_text = "CAST(NULL AS STRING)"
-    rows = f"""filter(leaves, leaf -> leaf.text != '') || transform(
+    """Counts ``n`` of values per profile, unmapped path and look.
+
+    A row with a null look counts the files that have the path, and one with a null path all files.
+    """
+    unmapped = f"leaf.text != '' AND NOT array_contains({mapped_key_paths()}, leaf.key_path)"
+    sightings = f"""filter(leaves, leaf -> {unmapped}) || transform(
         array_append(array_distinct(leaves.key_path), NULL),
-        path -> named_struct('key_path', path, 'text', {no_text}))"""
-    digits = f"regexp_replace(text, '{NUMBER_NOISE}', '')"
-    numeric = r"text RLIKE r'\A[^\p{L}0-9.]{0,3}[0-9][0-9,]*(\.[0-9]+)?[^\p{L}0-9.-]{0,3}\z'"
-    readings = f"""array_compact(array(
-        {_text_look("text")}, {_number_look("number")}, if(text RLIKE r'{DATE_SHAPE}', 'date', NULL)))"""
+        path -> named_struct('key_path', path, 'text', string(NULL)))"""
+    found = (
+        decode(parsed)
+        .selectExpr("parse_id", *PROFILE, f"{leaves('answer')} AS leaves")
+        .selectExpr("parse_id", *PROFILE, f"{sightings} AS sightings")
+    )
+    digits = f"if(text RLIKE r'{PRINTED_NUMBER}', regexp_replace(text, '{NUMBER_NOISE}', ''), NULL)"
+    as_date = f"if(text RLIKE r'{DATE_SHAPE}', 'date', NULL)"
+    readings = f"array_compact(array({_text_look('text')}, {_number_look('number')}, {as_date}))"
     seen = (
         once_per_call(found)
-        .selectExpr(*PROFILE, f"inline({rows})")
-        .selectExpr("*", f"if({numeric}, try_cast({digits} AS DECIMAL(18, 4)), NULL) AS number")
+        .selectExpr(*PROFILE, "inline(sightings)")
+        .selectExpr("*", f"try_cast({digits} AS DECIMAL(18, 4)) AS number")
         .selectExpr(*PROFILE, "key_path", f"explode_outer({readings}) AS look")
     )
     return aggregate(seen, [*PROFILE, "key_path", "look"], n="count(*)")
@@ -143,7 +158,7 @@ def _column_looks(tables: Tables) -> DataFrame:
 
     parts = []
     for kind in DOCUMENT_TYPES:
-        for grain, table in (("header", kind.summary), ("line", kind.lines)):
+        for grain, table in zip((HEADER, LINE), kind.tables):
             pairs = ", ".join(f"'{field.name}', {look(field)}" for field in table.mapped)
             parts.append(
                 tables.read(table).selectExpr(
@@ -161,7 +176,7 @@ def _standard_layout(tables: Tables) -> DataFrame:
     rows = ", ".join(
         repr((kind.name, grain, field.name, field.path))
         for kind in DOCUMENT_TYPES
-        for grain, table in (("header", kind.summary), ("line", kind.lines))
+        for grain, table in zip((HEADER, LINE), kind.tables)
         for field in table.mapped
     )
     return tables.spark.sql(f"VALUES {rows} AS layout(doc_type, grain, target_column, json_path)")

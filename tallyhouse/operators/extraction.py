@@ -13,7 +13,7 @@ from tallyhouse.operators.payloads import ANSWERED
 from tallyhouse.operators.skew import along, join_per_key, rows_before
 from tallyhouse.operators.stored import aggregate, union_all
 from tallyhouse.sources.parsers import DEFAULT_TIMEOUT_SECONDS, IsolatedParser, Parser
-from tallyhouse.workspace import task_count
+from tallyhouse.workspace import materialize, task_count
 
 CONTENT = ["content_sha256"]
 DIGEST = "sha2(content, 256) AS content_sha256"
@@ -58,7 +58,7 @@ def extract(
 
 def plan_extractions(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per file: ``reuse`` an earlier answer, ``copy`` another waiting file's, or ``extract``."""
-    waiting = files.selectExpr("file_path", DIGEST)
+    waiting = materialize(files.selectExpr("file_path", DIGEST))
     answered = parsed.where(ANSWERED).select(*CONTENT, "parse_id")
     sources = aggregate(
         union_all([waiting, answered]),
@@ -81,7 +81,7 @@ def plan_extractions(files: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def calls(parsed: DataFrame) -> DataFrame:
-    """Each parser call once, with ``answered`` in place of its payload. Also takes a stream."""
+    """Each parser call once, with ``answered`` in place of its payload."""
     slim = parsed.selectExpr("* EXCEPT (payload)", f"{ANSWERED} AS answered")
     return slim.dropDuplicates(["parse_id"])
 
@@ -110,7 +110,7 @@ def never_answered(parsed: DataFrame) -> DataFrame:
 
 def monthly_usage(parsed: DataFrame) -> DataFrame:
     """Calls per vendor and UTC month, with those that failed or repeated an answered content."""
-    made = calls(parsed).selectExpr("*", "struct(parsed_at, parse_id) AS turn")
+    made = materialize(calls(parsed)).selectExpr("*", "struct(parsed_at, parse_id) AS turn")
     first_answers = aggregate(made.where("answered"), CONTENT, first_answer="min(turn)")
     dated = join_per_key(made, first_answers, CONTENT, "left").selectExpr(
         "*", f"trunc({utc_day('parsed_at')}, 'month') AS month_start"

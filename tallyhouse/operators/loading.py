@@ -158,7 +158,7 @@ def load_files(
     stored is not sent again, and is recorded as a duplicate. Rejected files are tried anew.
     """
     tables, parts = store.latest(), []
-    if tables.paths(LOAD_OUTCOMES):
+    if tables.has(LOAD_OUTCOMES):
         content = ["vendor", "doc_type", "content_sha256"]
         traced = tables.read(LOAD_OUTCOMES).where("status IN ('stored', 'duplicate')")
         settled = aggregate(traced, content, doc_no="max_by(doc_no, loaded_at)").join(

@@ -69,7 +69,7 @@ def explain(
         arrangements="sum(arrangements)",
         ids="min(struct(size(ids), ids)).ids",
     )
-    return lines.join(sums, [*STATEMENT, "cents"]).selectExpr(
+    return join_per_key(lines, sums, [*STATEMENT, "cents"]).selectExpr(
         "statement_line_id",
         *PO_KEY,
         "amount",

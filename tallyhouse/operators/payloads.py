@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.variants import is_container, is_object, json_type, let
+from tallyhouse.functions.variants import is_container, is_object, json_type, leaves, let
 from tallyhouse.model import DOCUMENT_TYPES, LINE_LIST, DocumentType
 from tallyhouse.operators.layout import mapped_key_paths
 from tallyhouse.operators.stored import aggregate
@@ -68,36 +68,6 @@ def describe_decoding(parsed: DataFrame) -> DataFrame:
     )
 
 
-def leaves(answer: str) -> str:
-    """SQL for all scalars in an object, as ``array<struct<key_path, text>>``; null for others.
-
-    The tree is opened one level per step. JSON nests at most 1,000 deep in Spark, so 32 laps
-    of 32 steps reach every leaf, and a finished tree skips the remaining laps.
-    """
-    members = """transform(
-        map_entries(try_cast({node} AS MAP<STRING, VARIANT>)),
-        member -> named_struct('key_path', {prefix} || member.key, 'node', member.value))"""
-    children = f"""coalesce(
-        {members.format(node="parent.node", prefix="parent.key_path || '.'")},
-        transform(
-            try_cast(parent.node AS ARRAY<VARIANT>),
-            item -> named_struct('key_path', parent.key_path || '[]', 'node', item)))"""
-    step = let(
-        "opened",
-        f"transform(tree.open, parent -> named_struct('parent', parent, 'children', {children}))",
-        """named_struct(
-            'open', flatten(filter(opened.children, found -> found IS NOT NULL)),
-            'closed', tree.closed || filter(opened, one -> one.children IS NULL).parent)""",
-    )
-    walked = f"""named_struct(
-        'open', {members.format(node=answer, prefix="''")},
-        'closed', CAST(array() AS ARRAY<STRUCT<key_path: STRING, node: VARIANT>>))"""
-    loop = "aggregate(sequence(1, 32), {0}, (tree, _) -> if(array_size(tree.open) > 0, {1}, tree))"
-    closed = f"{loop.format(walked, loop.format('tree', step))}.closed"
-    as_text = "named_struct('key_path', leaf.key_path, 'text', CAST(leaf.node AS STRING))"
-    return f"if({is_object(answer)}, transform({closed}, leaf -> {as_text}), NULL)"
-
-
 def key_paths(parsed: DataFrame) -> DataFrame:
     """Per call whose answer is an object: its distinct ``key_paths`` and ``filled_paths``."""
     found = (

@@ -85,7 +85,7 @@ def find_partners(sets: DataFrame, eligible: str, min_size: int = 1, portion: in
         )
     )
     posts = materialize(
-        use_all_cores(unique, "key").selectExpr(
+        use_all_cores(unique).selectExpr(
             "key", "low.owner", "high.owner AS top", "size(tokens) AS size", f"inline({_buckets()})"
         )
     )

@@ -130,8 +130,8 @@ def _pair_by_amount(lines: DataFrame, bills: DataFrame, reach: int) -> DataFrame
         invoice_days="collect_list(if(is_line, NULL, array(day, members)))",
     ).where("size(line_days) > 0 AND size(invoice_days) > 0")
 
-    @F.arrow_udf("array<array<bigint>>", F.ArrowUDFType.SCALAR)
-    def settle(line_days, invoice_days):
+    @F.arrow_udf("array<array<bigint>>")
+    def settle(line_days: pa.Array, invoice_days: pa.Array) -> pa.Array:
         sides = zip(line_days.to_pylist(), invoice_days.to_pylist())
         runs = [greedy_runs(dict(ours), dict(theirs), reach) for ours, theirs in sides]
         return pa.array(runs, pa.list_(pa.list_(pa.int64())))

@@ -10,7 +10,7 @@ from tallyhouse.workspace import use_all_cores
 
 def parser_answers(spark: SparkSession, source: str) -> DataFrame:
     """``parsed_files``, ready for the CPU-heavy work of decoding."""
-    return use_all_cores(open_tables(spark, source).read(PARSED_FILES), "parse_id")
+    return use_all_cores(open_tables(spark, source).read(PARSED_FILES))
 
 
 def waiting_files(spark: SparkSession, source: str, tree: str | None) -> DataFrame:

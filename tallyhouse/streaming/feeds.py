@@ -103,9 +103,9 @@ def _cut_into_batches(
     cuts = times.approxQuantile("at", [step / batches for step in range(1, batches)], 0.01)
     batch = " + ".join(["0", *(f"int({micros} > {int(cut)}L)" for cut in cuts)])
     waiting = f"{folder}/waiting/{uuid.uuid4().hex}"
-    writes = (
-        partial(rows.selectExpr("*", f"{batch} AS batch").write.parquet, f"{waiting}/{feed}", partitionBy="batch")
-        for feed, rows in enumerate(history)
-    )
-    concurrently(history[0].sparkSession, writes)
+
+    def write(feed: int, rows: DataFrame) -> None:
+        rows.selectExpr("*", f"{batch} AS batch").write.parquet(f"{waiting}/{feed}", partitionBy="batch")
+
+    concurrently(history[0].sparkSession, (partial(write, *feed) for feed in enumerate(history)))
     return waiting

@@ -98,9 +98,8 @@ def watch_tree(root: str, store: TableStore, checkpoint: str, parser: Parser, **
 
 def _unrecorded(batch: DataFrame, tables: Tables, record: Table, key: str) -> DataFrame:
     """The batch without the rows that ``record`` lists already."""
-    batch = use_all_cores(batch, key)
-    if not tables.paths(record):
-        return batch
+    if not tables.has(record):
+        return use_all_cores(batch)
     # The few repeats are found from keys alone; leaving them out then moves no payload.
     repeats = materialize(tables.read(record).select(key).join(batch.select(key).distinct(), key))
-    return batch.join(repeats, key, "left_anti")
+    return use_all_cores(batch).join(repeats, key, "left_anti")

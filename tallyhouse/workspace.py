@@ -81,10 +81,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. A large one is left alone."""
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Even out a scan with too few splits to keep all cores busy. A large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
 def task_count(spark: SparkSession) -> int:
