@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
@@ -13,7 +15,7 @@ from tallyhouse.functions.dates import utc_midnight
 from tallyhouse.operators.payloads import key_paths
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.stored import aggregate
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import concurrently, materialize
 
 PROFILE = ["vendor", "doc_type"]
 
@@ -21,6 +23,9 @@ PROFILE = ["vendor", "doc_type"]
 TYPE_FEATURES = 2**14
 LAYOUT_DIMENSIONS = 1024
 
+# One start can end in a poor local optimum, so several run side by side.
+KMEANS_STARTS = 3
+
 
 def score_document_types(parsed: DataFrame, train_before: str) -> DataFrame:
     """Rate the answers from ``train_before`` on as invoices, going by the earlier ones' folders.
@@ -95,5 +100,10 @@ def _assign_layouts(shares: DataFrame, groups: int, seed: int) -> DataFrame:
         return points.selectExpr(*PROFILE, "0 AS layout_id")
     vectors = points.withColumn("features", array_to_vector("point"))
     # Only the row solver copes with fewer different points than groups.
-    learner = KMeans(k=groups, seed=seed, initSteps=4, solver="row", predictionCol="layout_id")
-    return learner.fit(vectors).transform(vectors).select(*PROFILE, "layout_id")
+    learners = [
+        KMeans(k=groups, seed=seed + start, solver="row", predictionCol="layout_id")
+        for start in range(KMEANS_STARTS)
+    ]
+    models = concurrently(shares.sparkSession, (partial(one.fit, vectors) for one in learners))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(vectors).select(*PROFILE, "layout_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
 
 import pyarrow as pa
@@ -18,6 +18,9 @@ from tallyhouse.workspace import materialize, task_count
 CONTENT = ["content_sha256"]
 DIGEST = "sha2(content, 256) AS content_sha256"
 
+# ``extract`` with its parser and limits filled in.
+Parse = Callable[[DataFrame], DataFrame]
+
 
 def processing_order(files: DataFrame) -> DataFrame:
     """Number the routed files of each vendor and type from 1, by name in code point order."""

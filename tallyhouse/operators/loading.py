@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.model import DOCUMENT_KEY, DOCUMENT_TYPES, ID, INSTANT, TEXT, DocumentType, Table
 from tallyhouse.operators.documents import check_documents
-from tallyhouse.operators.extraction import DIGEST
+from tallyhouse.operators.extraction import DIGEST, Parse
 from tallyhouse.operators.outcomes import BY_NAME, BY_PATH, NOT_PARSED_AGAIN, decide, status_totals
 from tallyhouse.operators.stored import aggregate, documents, sorted_by_po, union_all
 from tallyhouse.sources.tables import Change, Tables, TableStore
@@ -148,7 +148,7 @@ def load_documents(
 def load_files(
     store: TableStore,
     files: DataFrame,
-    parse: Callable[[DataFrame], DataFrame],
+    parse: Parse,
     kinds: Sequence[DocumentType] = DOCUMENT_TYPES,
     mappings: DataFrame | None = None,
 ) -> Tables:

@@ -57,7 +57,7 @@ def misread_amounts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def coverage_drops(parsed: DataFrame, min_files: int = 5, min_drop: float = 0.3) -> DataFrame:
+def coverage_drops(parsed: DataFrame, min_files: int = 5, min_drop: float = 0.6) -> DataFrame:
     """Months in which a vendor's answers fill a mapped key far less often than the month before.
 
     Months with under ``min_files`` answers are passed over. The window has one row per month.

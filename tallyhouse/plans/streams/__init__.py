@@ -18,9 +18,10 @@ from tallyhouse.model import (
     PARSED_FILES,
     STATEMENT_LINES,
 )
+from tallyhouse.operators.extraction import extract
 from tallyhouse.operators.maintenance import clone_tables
 from tallyhouse.operators.stored import documents_with
-from tallyhouse.sources.parsers import Parser, embedded_answer
+from tallyhouse.sources.parsers import DEFAULT_TIMEOUT_SECONDS, Parser, embedded_answer
 from tallyhouse.sources.tables import TableStore, open_tables
 from tallyhouse.streaming import intake, orders, parser_calls
 from tallyhouse.streaming.feeds import replay, stream_in_place
@@ -50,14 +51,17 @@ def stream_drop_folders(
     output: str | None = None,
     tree: str | None = None,
     parser: Parser = embedded_answer,
+    max_calls: int | None = None,
+    timeout: float = DEFAULT_TIMEOUT_SECONDS,
 ) -> DataFrame:
     """Parse and judge each file as it lands, and return the ledger of what is fit to load."""
     store = TableStore(spark, output)
+    parse = partial(extract, parser=parser, max_calls=max_calls, timeout=timeout)
     if tree:
-        query = intake.watch_tree(tree, store, _checkpoint(store, "tree_ledger"), parser)
+        query = intake.watch_tree(tree, store, _checkpoint(store, "tree_ledger"), parse)
     else:
         files = stream_in_place(open_tables(spark, source), DROP_FILES)
-        query = intake.keep_ledger(files, store, _checkpoint(store, "file_ledger"), parser)
+        query = intake.keep_ledger(files, store, _checkpoint(store, "file_ledger"), parse)
     query.awaitTermination()
     return store.latest().read(intake.FILE_LEDGER)
 

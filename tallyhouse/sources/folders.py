@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +19,7 @@ from tallyhouse.model import DOCUMENT_TYPES, DocumentType
 from tallyhouse.workspace import task_count
 
 TOP_FOLDER = "data"
+LIST_BATCH_ROWS = 10_000
 READ_BATCH_BYTES = 32 * 1024 * 1024
 
 
@@ -48,17 +50,20 @@ def list_tree(polls: DataFrame, root: str) -> DataFrame:
 
     def vendor_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(len(batch) for batch in batches):
-            vendors = _entries(location, TOP_FOLDER, fs.FileType.Directory)
-            found = [f"{TOP_FOLDER}/{v.base_name}/{k.folder}" for v in vendors for k in DOCUMENT_TYPES]
+            vendors = [name for name, size in _entries(location, TOP_FOLDER) if size is None]
+            found = [f"{TOP_FOLDER}/{name}/{kind.folder}" for name in vendors for kind in DOCUMENT_TYPES]
             yield pa.record_batch({"folder": pa.array(found, pa.string())})
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                found = _entries(location, folder, fs.FileType.File)
-                paths = pa.array([f"{folder}/{entry.base_name}" for entry in found], pa.string())
-                sizes = pa.array([entry.size for entry in found], pa.int64())
-                yield from pa.table({"file_path": paths, "size_bytes": sizes}).to_batches(10_000)
+        found = (
+            {"file_path": f"{folder}/{name}", "size_bytes": size}
+            for batch in batches
+            for folder in batch["folder"].to_pylist()
+            for name, size in _entries(location, folder)
+            if size is not None
+        )
+        while rows := list(islice(found, LIST_BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(rows)
 
     return (
         polls.mapInArrow(vendor_folders, "folder string")
@@ -107,9 +112,17 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), location
 
 
-def _entries(location: str, folder: str, kind: fs.FileType) -> list[fs.FileInfo]:
+def _entries(location: str, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The names in a folder, with a size for files and None for folders."""
     system, base = _resolve(location)
     if system.get_file_info(base).type != fs.FileType.Directory:
         raise FileNotFoundError(f"{location} is not a folder")
-    listed = system.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
-    return [entry for entry in listed if entry.type == kind]
+    path = f"{base}/{folder}"
+    if system.get_file_info(path).type != fs.FileType.Directory:
+        return
+    if isinstance(system, fs.LocalFileSystem):
+        # Arrow returns a listing whole; a mount can be streamed, however full its folder is.
+        with os.scandir(path) as listing:
+            yield from ((one.name, one.stat().st_size if one.is_file() else None) for one in listing)
+    else:
+        yield from ((one.base_name, one.size) for one in system.get_file_info(fs.FileSelector(path)))

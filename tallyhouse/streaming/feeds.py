@@ -14,7 +14,7 @@ from tallyhouse.model import Table
 from tallyhouse.operators.stored import union_all
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import Tables
-from tallyhouse.workspace import concurrently
+from tallyhouse.workspace import concurrently, task_count
 
 # State here grows with the history, so it is kept on disk rather than on the executors' heaps.
 # No job emits anything on a watermark alone, so batches without data would be wasted.
@@ -34,13 +34,15 @@ def start(
 ) -> StreamingQuery:
     """Start or resume a stream. It polls ``every`` so often, or else stops once it has caught up.
 
-    ``STREAM_DEFAULTS`` apply to this stream alone, and only where the session sets nothing.
+    ``STREAM_DEFAULTS``, and one state partition per core, apply to this stream alone and only
+    where the session sets nothing.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, STREAM_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         for key in unset:

@@ -6,18 +6,15 @@ tables themselves say what is done, which also makes a batch that is delivered a
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import MONEY, TEXT, Table
 from tallyhouse.operators.documents import check_documents
-from tallyhouse.operators.extraction import extract
+from tallyhouse.operators.extraction import Parse
 from tallyhouse.operators.loading import LOAD_OUTCOMES, load_documents
 from tallyhouse.operators.outcomes import BY_ARRIVAL
 from tallyhouse.sources.folders import list_tree, read_contents, route
-from tallyhouse.sources.parsers import DEFAULT_TIMEOUT_SECONDS, Parser
 from tallyhouse.sources.tables import Tables, TableStore
 from tallyhouse.streaming.feeds import start
 from tallyhouse.workspace import materialize, scratch_scope, use_all_cores
@@ -47,59 +44,57 @@ def load_continuously(
     def load(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope():
             new = _unrecorded(batch, store.latest(), LOAD_OUTCOMES, "parse_id")
-            load_documents(store, new, order=BY_ARRIVAL, mappings=mappings)
+            load_documents(store, use_all_cores(new), order=BY_ARRIVAL, mappings=mappings)
 
     return start(store.spark, answers.writeStream.foreachBatch(load), checkpoint, every)
 
 
 def keep_ledger(
-    files: DataFrame,
-    store: TableStore,
-    checkpoint: str,
-    parser: Parser,
-    max_calls: int | None = None,
-    timeout: float = DEFAULT_TIMEOUT_SECONDS,
-    every: str | None = None,
-    fetch: Callable[[DataFrame], DataFrame] = lambda arrived: arrived,
+    files: DataFrame, store: TableStore, checkpoint: str, parse: Parse, every: str | None = None
 ) -> StreamingQuery:
-    """Parse and judge each arriving file once, and record its verdict in the ledger.
-
-    ``files`` has ``file_path``, and ``content`` unless ``fetch`` supplies that for new files.
-    """
-    if_valid = ("doc_no", "po", "total", "lines_seen")
+    """Judge each file in a stream of ``file_path`` and ``content`` once, and record its verdict."""
 
     def record(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope():
-            new = route(fetch(_unrecorded(batch, store.latest(), FILE_LEDGER, "file_path")))
-            judged = check_documents(extract(new, parser, max_calls, timeout)).selectExpr(
-                *(name for name in FILE_LEDGER.columns if name not in if_valid),
-                *(f"if(verdict = 'valid', {name}, NULL) AS {name}" for name in if_valid),
-            )
-            entries = materialize(judged)
-            if not entries.isEmpty():
-                store.update(lambda change: change.append({FILE_LEDGER: entries}))
+            _judge(_unrecorded(batch, store.latest(), FILE_LEDGER, "file_path"), store, parse)
 
     return start(store.spark, files.writeStream.foreachBatch(record), checkpoint, every)
 
 
-def watch_tree(root: str, store: TableStore, checkpoint: str, parser: Parser, **options) -> StreamingQuery:
-    """``keep_ledger`` over a real, growing folder tree, which each batch lists anew.
+def watch_tree(
+    root: str, store: TableStore, checkpoint: str, parse: Parse, every: str | None = None
+) -> StreamingQuery:
+    """Like ``keep_ledger``, over a real, growing folder tree that each batch lists anew.
 
     Files should be moved into the tree whole: one that is still being copied is judged as it is.
     """
     polls = store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    arrivals = route(list_tree(polls, root)).select("file_path")
 
-    def fetch(new: DataFrame) -> DataFrame:
-        return read_contents(materialize(new), root)
+    def record(listing: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            new = listing.join(store.latest().read(FILE_LEDGER), "file_path", "left_anti")
+            _judge(read_contents(materialize(new), root), store, parse)
+
+    writer = route(list_tree(polls, root)).writeStream.foreachBatch(record)
+    return start(store.spark, writer, checkpoint, every)
+
 
-    return keep_ledger(arrivals, store, checkpoint, parser, fetch=fetch, **options)
+def _judge(files: DataFrame, store: TableStore, parse: Parse) -> None:
+    if_valid = ("doc_no", "po", "total", "lines_seen")
+    entries = materialize(
+        check_documents(parse(route(files))).selectExpr(
+            *(name for name in FILE_LEDGER.columns if name not in if_valid),
+            *(f"if(verdict = 'valid', {name}, NULL) AS {name}" for name in if_valid),
+        )
+    )
+    if not entries.isEmpty():
+        store.update(lambda change: change.append({FILE_LEDGER: entries}))
 
 
 def _unrecorded(batch: DataFrame, tables: Tables, record: Table, key: str) -> DataFrame:
     """The batch without the rows that ``record`` lists already."""
     if not tables.has(record):
-        return use_all_cores(batch)
+        return batch
     # The few repeats are found from keys alone; leaving them out then moves no payload.
     repeats = materialize(tables.read(record).select(key).join(batch.select(key).distinct(), key))
-    return use_all_cores(batch).join(repeats, key, "left_anti")
+    return batch if repeats.isEmpty() else batch.join(repeats, key, "left_anti")

@@ -89,7 +89,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to cut work into when its cost cannot be told from its size in bytes."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(configured, spark.sparkContext.defaultParallelism)
 
 

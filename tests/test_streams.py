@@ -4,12 +4,14 @@ import os
 import random
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import model
+from tallyhouse.operators.extraction import extract
 from tallyhouse.operators.loading import LOAD_OUTCOMES
 from tallyhouse.operators.maintenance import clone_tables
 from tallyhouse.operators.outcomes import BY_ARRIVAL
@@ -131,6 +133,22 @@ def test_a_growing_tree_is_parsed_once_per_file(spark, tmp_path):
     assert (tmp_path / "calls").read_text() == "+++"
 
 
+def test_a_running_watcher_picks_up_files_as_they_land(spark, tmp_path):
+    store, tree = TableStore(spark, tmp_path / "store"), tmp_path / "tree"
+    (tree / "data/acme/oas").mkdir(parents=True)
+    parse = partial(extract, parser=embedded_answer)
+    query = intake.watch_tree(tree, store, str(tmp_path / "checkpoint"), parse, every="1 second")
+    try:
+        (tmp_path / "a.pdf").write_bytes(pdf(answer("A")))
+        (tmp_path / "a.pdf").rename(tree / "data/acme/oas/a.pdf")
+        for _ in range(120):
+            if store.latest().version or query.awaitTermination(1):
+                break
+    finally:
+        query.stop()
+    assert [row.doc_no for row in store.latest().read(intake.FILE_LEDGER).collect()] == ["A"]
+
+
 def expected_health(source):
     days = defaultdict(list)
     for row in brute_force.distinct_calls(source):
