@@ -23,7 +23,7 @@ def document_cases(tables: Tables) -> DataFrame:
     shared = aggregate(cited, ORDER_KEY, a="min(po)", several="min(po) != max(po)").where("several")
     labels = components(join_per_key(cited, shared, ORDER_KEY).withColumnRenamed("po", "b"))
     case = ["vendor", "component"]
-    members = docs.join(labels.withColumnRenamed("node", "po"), PO_KEY, "left").selectExpr(
+    members = join_per_key(docs, labels.withColumnRenamed("node", "po"), PO_KEY, "left").selectExpr(
         *DOCUMENT_ID, *PO_KEY, "total", "coalesce(component, po) AS component"
     )
     cases = aggregate(

@@ -13,9 +13,10 @@ from tallyhouse.model import DOCUMENT_KEY, DOCUMENT_TYPES, ID, INSTANT, TEXT, Do
 from tallyhouse.operators.documents import check_documents
 from tallyhouse.operators.extraction import DIGEST, Parse
 from tallyhouse.operators.outcomes import BY_NAME, BY_PATH, NOT_PARSED_AGAIN, decide, status_totals
+from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.stored import aggregate, documents, sorted_by_po, union_all
 from tallyhouse.sources.tables import Change, Tables, TableStore
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -142,7 +143,8 @@ def load_documents(
     mappings: DataFrame | None = None,
 ) -> Tables:
     """Check the parser's answers and load them: ``prepare_batch``, then ``load_batch``."""
-    return load_batch(store, prepare_batch(answers, kinds, order, mappings))
+    with scratch_scope():
+        return load_batch(store, prepare_batch(answers, kinds, order, mappings))
 
 
 def load_files(
@@ -158,15 +160,18 @@ def load_files(
     stored is not sent again, and is recorded as a duplicate. Rejected files are tried anew.
     """
     tables, parts = store.latest(), []
-    if tables.has(LOAD_OUTCOMES):
-        content = ["vendor", "doc_type", "content_sha256"]
-        traced = tables.read(LOAD_OUTCOMES).where("status IN ('stored', 'duplicate')")
-        settled = aggregate(traced, content, doc_no="max_by(doc_no, loaded_at)").join(
-            documents(tables, kinds), DOCUMENT_KEY, "left_semi"
-        )
-        hashed = files.selectExpr("* EXCEPT (content)", DIGEST)
-        known = materialize(hashed.join(settled, content))
-        parts.append(known.selectExpr("*", f"'{NOT_PARSED_AGAIN}' AS verdict"))
-        files = files.join(known, "file_path", "left_anti")
-    parts.append(check_documents(parse(files), kinds, mappings))
-    return load_batch(store, _slotted(union_all(parts), kinds, BY_PATH))
+    with scratch_scope():
+        if tables.has(LOAD_OUTCOMES):
+            parts.append(materialize(_settled(files, tables)))
+            files = files.join(parts[0], "file_path", "left_anti")
+        parts.append(check_documents(parse(files), kinds, mappings))
+        return load_batch(store, _slotted(union_all(parts), kinds, BY_PATH))
+
+
+def _settled(files: DataFrame, tables: Tables) -> DataFrame:
+    content = ["vendor", "doc_type", "content_sha256"]
+    traced = tables.read(LOAD_OUTCOMES).where("status IN ('stored', 'duplicate')")
+    numbers = aggregate(traced, content, doc_no="max_by(doc_no, loaded_at)")
+    still_stored = numbers.join(documents(tables), DOCUMENT_KEY, "left_semi")
+    hashed = files.selectExpr("* EXCEPT (content)", DIGEST, f"'{NOT_PARSED_AGAIN}' AS verdict")
+    return join_per_key(hashed, still_stored, content)

@@ -14,7 +14,7 @@ from tallyhouse.workspace import materialize, task_count
 
 BEFORE = (Window.unboundedPreceding, -1)
 
-# Slices land on tasks by hash, so there are several per task for their sizes to even out.
+# Slices are cut from a sample, so there are several per task for their sizes to even out.
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 
@@ -84,16 +84,17 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **carried:
     """
     terms = ", ".join(f"{term} AS term_{index}" for index, term in enumerate(order))
     turns = rows.selectExpr("*", f"struct({terms}) AS _turn")
-    slices = task_count(rows.sparkSession) * SLICES_PER_TASK
+    tasks = task_count(rows.sparkSession)
+    slices = tasks * SLICES_PER_TASK
     # Both broadcasts below hold about one entry per slice, however many rows there are.
     cuts = F.broadcast(_cuts(turns, keys, slices))
 
     handovers, results = [], []
     for name, running in carried.items():
         across = Window.partitionBy(*keys).orderBy(running.sort("_slice")).rowsBetween(*BEFORE)
-        within = Window.partitionBy(*keys, "_slice").orderBy(running.sort("_turn")).rowsBetween(*BEFORE)
+        within = Window.partitionBy(*keys, "_slice", "_task").orderBy(running.sort("_turn"))
         handovers.append(running.accumulate(F.col(name)).over(across).alias(f"_handed_{name}"))
-        own = running.accumulate(running.value).over(within)
+        own = running.accumulate(running.value).over(within.rowsBetween(*BEFORE))
         results.append(running.combine(own, F.col(f"_handed_{name}")).alias(name))
     handed = (
         _with_slice(turns.join(cuts, list(keys)), slices)
@@ -103,6 +104,9 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **carried:
     )
     return (
         _with_slice(turns.join(cuts, list(keys), "left"), slices)
+        # A group's slices go to consecutive tasks; hashing them would pile some up by chance.
+        .withColumn("_task", F.expr(f"int(pmod(bigint(hash({', '.join(keys)})) + _slice, {tasks}))"))
+        .repartitionById(tasks, "_task")
         .join(F.broadcast(handed), [*keys, "_slice"], "left")
         .select(*rows.columns, *results)
     )

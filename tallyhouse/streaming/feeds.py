@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -28,6 +29,9 @@ STREAM_DEFAULTS = {
 
 BYTES_PER_CORE_AND_BATCH = 256 * 1024 * 1024
 
+# A stream copies the session's settings as it starts, so two must not start at once.
+_settings_lock = threading.Lock()
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
@@ -39,14 +43,15 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _settings_lock:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def watch(

@@ -4,6 +4,8 @@ import hashlib
 import json
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallyhouse import model
+from tallyhouse.plans.catalog import all_jobs
 
 INPUT_TABLES = (
     *model.DOCUMENT_TABLES,
@@ -35,6 +38,42 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# Plan as on big data: no broadcast joins, and no merging of small partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def session_settings(spark, values):
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def run_selected_jobs(request, spark, source):
+    """Futures of (columns, rows) for the jobs that the requesting fixture's tests name.
+
+    Small jobs mostly wait for planning, so running them side by side is several times faster.
+    """
+
+    def run(name):
+        result = all_jobs()[name](spark, source)
+        return result.columns, rows_of(result)
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in {t.callspec.params["name"] for t in tests}}
+
 
 def arrow_table(table, rows):
     """Rows given as dicts; a column left out is null, and decimals may be ints or text."""

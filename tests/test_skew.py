@@ -50,6 +50,8 @@ def test_no_task_gets_the_whole_hot_group(lopsided, as_if_large):
     ranked = along(lopsided, ["key"], ["turn"], rank=rows_before())
     tasks = Counter(row.task for row in ranked.withColumn("task", F.spark_partition_id()).collect())
     assert max(tasks.values()) < 4000 / 4
+    above_the_broadcasts = ranked._jdf.queryExecution().executedPlan().toString().split("BroadcastEx")[0]
+    assert above_the_broadcasts.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

@@ -3,24 +3,35 @@
 import pytest
 
 from tallyhouse.plans.catalog import all_jobs, stated_sql
-from tests.support import assert_same, run_sql
+from tests.support import AS_IF_LARGE, assert_same, run_selected_jobs, run_sql, session_settings
 
 STATED = {name: job for name, job in all_jobs().items() if stated_sql(job)}
 
 
-def check(spark, source, job):
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    return run_selected_jobs(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_selected_jobs(request, spark, awkward)
+
+
+def check(outcome, source, job):
     expected = run_sql(source, stated_sql(job))
-    result = job(spark, source)
+    columns, rows = outcome.result()
     assert expected, "the tables should give this job something to find"
-    assert result.columns == list(expected[0])
-    assert_same(result, expected)
+    assert columns == list(expected[0])
+    assert_same(rows, expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample, name):
-    check(spark, sample, STATED[name])
+def test_on_the_sample(on_sample, sample, name):
+    check(on_sample[name], sample, STATED[name])
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_over_many_partitions(spark, awkward, as_if_large, name):
-    check(spark, awkward, STATED[name])
+def test_on_awkward_rows_over_many_partitions(on_awkward, awkward, name):
+    check(on_awkward[name], awkward, STATED[name])
