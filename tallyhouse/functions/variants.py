@@ -9,6 +9,19 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def without_lone_surrogates(json_text: str) -> str:
+    """JSON text in which half a surrogate pair has become the replacement character.
+
+    Spark would turn such halves into '?' only after ordering an object's keys, and fail later on.
+    """
+    high, low = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+    # Escaped backslashes are respelled first, so that every backslash left starts an escape.
+    respelled = rf"replace({json_text}, r'\\', r'\u005c')"
+    mended = rf"regexp_replace({respelled}, r'{high}(?!{low})|(?<!{high}){low}', r'\\ufffd')"
+    suspect = rf"contains({json_text}, r'\ud') OR contains({json_text}, r'\uD')"
+    return f"if({suspect}, {mended}, {json_text})"
+
+
 def path_steps(dotted: str) -> str:
     """Turn the text ``a.b c`` into the steps ``["a"]["b c"]``; keys need not be identifiers."""
     quoted = """if(contains(key, '"'), '[\\'' || key || '\\']', '["' || key || '"]')"""

@@ -156,10 +156,13 @@ def field_values(parsed: DataFrame, wanted: Callable[[Field], bool], as_type: st
         once_per_call(clean_fields(parsed, wanted=wanted))
         .where("readable")
         .selectExpr(
-            "*", "posexplode(array(array_join(bad_header, ',')) || line_faults) AS (line_pos, faults)"
+            "*",
+            "array(NULL) || lines AS line",
+            "array(array_join(bad_header, ',')) || line_faults AS faults",
         )
+        .selectExpr("parse_id", "doc_type", "header", "inline(arrays_zip(line, faults))")
         .where(f"faults != '{LINE_LIST_TARGET}'")
-        .selectExpr("*", "get(lines, line_pos - 1) AS line")
+        .selectExpr("*", "coalesce(line.line_pos, 0) AS line_pos")
         .selectExpr("*", f"inline(if(line_pos = 0, array({of_header}), array({of_line})))")
         .where("applies")
         .selectExpr(
@@ -188,16 +191,17 @@ class _Finder:
         self.remapped = remapped
         self.list_path = "'$' || " + self._steps(HEADER, LINE_LIST_TARGET, f"'.{LINE_LIST}'")
 
-    def raw(self, target: Target, root: str = "answer", as_type: str = "variant") -> str:
-        """The target's value; for a line column, that of the line at ``index``."""
-        start = "'$'" if target.grain == HEADER else f"{self.list_path} || '[' || index || ']'"
+    def raw(self, target: Target, as_type: str = "variant") -> str:
+        """The target's value. A line column's is for use inside ``_per_item``."""
         steps = self._steps(target.grain, target.name, target.standard("'.{}'"))
-        return f"try_variant_get({root}, {start} || {steps}, '{as_type}')"
+        if target.grain == HEADER:
+            return f"try_variant_get(answer, '$' || {steps}, '{as_type}')"
+        return f"try_variant_get(root, {self.list_path} || '[' || index || ']' || {steps}, '{as_type}')"
 
     def header_texts(self, header: Sequence[Target]) -> str:
         """A struct of the header values as strings."""
         standard = "try_variant_get(answer, '$.{}', 'string')"
-        return _struct({t.name: self._text(t, t.standard(standard), "answer") for t in header})
+        return _struct({t.name: self._text(t, t.standard(standard)) for t in header})
 
     def items(self, line: Sequence[Target]) -> str:
         """The line list as structs of strings, made in one cast; null if it is no array."""
@@ -205,28 +209,30 @@ class _Finder:
         items = f"try_variant_get(answer, {self.list_path}, 'array<struct<{', '.join(keys)}>>')"
         if not self.remapped:
             return items
-        texts = _struct({t.name: self._text(t, t.standard("item.{}"), "root") for t in line})
-        # Inside a lambda, each use of a column would copy the whole answer; a variable does not.
-        per_line = f"transform({items}, (item, index) -> if(item IS NULL, NULL, {texts}))"
-        return let("root", "answer", per_line)
+        texts = _struct({t.name: self._text(t, t.standard("item.{}")) for t in line})
+        return _per_item(f"if(item IS NULL, NULL, {texts})", items)
 
     def item_text(self, target: Target) -> str:
         """The target's string in ``item``, an element of ``items``."""
         return f"item.{target.name}" if self.remapped else target.standard("item.{}")
 
-    def _text(self, target: Target, standard: str, root: str) -> str:
+    def _text(self, target: Target, standard: str) -> str:
         """A path that varies by row is parsed for every value, so only own paths are read so."""
         if not self.remapped:
             return standard
         own = f"own_paths['{target.grain}.{target.name}']"
-        return f"if({own} IS NULL, {standard}, {self.raw(target, root, 'string')})"
+        return f"if({own} IS NULL, {standard}, {self.raw(target, 'string')})"
 
     def _steps(self, grain: str, name: str, standard: str) -> str:
         return f"coalesce(own_paths['{grain}.{name}'], {standard})" if self.remapped else standard
 
 
-def _per_item(body: str) -> str:
-    return f"transform(coalesce(items, array()), (item, index) -> {body})"
+def _per_item(body: str, items: str = "coalesce(items, array())") -> str:
+    """``body`` for each ``item`` and its ``index``, with the whole answer at hand as ``root``.
+
+    Each use of the ``answer`` column itself would copy it, which is quadratic in a long document.
+    """
+    return let("root", "answer", f"transform({items}, (item, index) -> {body})")
 
 
 def _struct(members: Mapping[str, str]) -> str:

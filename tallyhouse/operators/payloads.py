@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.variants import is_container, is_object, json_type, leaves, let
+from tallyhouse.functions.variants import (
+    is_container,
+    is_object,
+    json_type,
+    leaves,
+    let,
+    without_lone_surrogates,
+)
 from tallyhouse.model import DOCUMENT_TYPES, LINE_LIST, DocumentType
 from tallyhouse.operators.layout import mapped_key_paths
 from tallyhouse.operators.stored import aggregate
@@ -30,7 +37,7 @@ def decode(answers: DataFrame) -> DataFrame:
     text = f"try_validate_utf8(CAST(if({had_bom}, substring(payload, 4), payload) AS STRING))"
     # Spark stops reading after the first JSON value and would accept '{} junk'. So the text is
     # parsed as [text, seal], with a seal that the text cannot contain: its own hash.
-    sealed = "try_parse_json('[' || text || ',' || xxhash64(text) || ']')"
+    sealed = f"try_parse_json('[' || {without_lone_surrogates('text')} || ',' || xxhash64(text) || ']')"
     intact = "answered AND try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(text)"
     return (
         answers.selectExpr(

@@ -10,7 +10,7 @@ from tallyhouse.operators.documents import check_documents, field_values
 from tallyhouse.operators.stored import aggregate, documents
 from tallyhouse.plans.inputs import parser_answers
 from tallyhouse.sources.tables import TableStore, open_tables
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, use_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -85,8 +85,7 @@ def misread_amounts(spark: SparkSession, source: str) -> DataFrame:
 
 def exclude_banking_fields(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Archive the answers cut down to their mapped fields, so that no bank detail is kept."""
-    # Not spread over cores first: even a shuffle file should never hold a whole answer.
-    answers = open_tables(spark, source).read(PARSED_FILES)
+    answers = use_all_cores(open_tables(spark, source).read(PARSED_FILES), confidential="payload")
     return TableStore(spark, output).save(ANSWER_ARCHIVE, payloads.cut_to_mapped_fields(answers))
 
 

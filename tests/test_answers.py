@@ -61,6 +61,25 @@ def test_field_values(spark, source, job, types):
     assert_same(job(spark, source), expected)
 
 
+def test_hostile_answers_fail_no_job(spark, tmp_path):
+    # Made-up corruption: halves of surrogate pairs as keys, absurd nesting and absurd numbers.
+    halves = {"\ud800": 1, "a": 2, "\udc01": 3, "\\ud800\udc00": 4, "\\ud800\udc01": 5}
+    cases = [
+        (answer("\\ud800 \U0001f4ba \ud800", **halves), None),
+        (b"[" * 5000 + b"]" * 5000, "unreadable"),
+        (b'{"paymentDetails": {"total": 1e999999999}}', "bad_total"),
+        (answer("tiny", total="0." + "0" * 3000 + "1"), None),
+        (answer("long", lines=({"description": "[x]", "netPrice": 1e-7},) * 5000), None),
+        (answer("huge", lines=({"lineNo": 1e300},)), "bad_lines"),
+    ]
+    source = write_tables(tmp_path, parsed_files=[call(n, case[0]) for n, case in enumerate(cases)])
+    outcomes = sorted(answers.ingest_outcomes(spark, source).collect())
+    assert [row.reason for row in outcomes] == [reason for _, reason in cases]
+    assert outcomes[0].doc_no == "\\ud800 \U0001f4ba \ufffd"
+    for job in (answers.decode_payloads, answers.payload_key_profile, answers.exclude_banking_fields):
+        assert job(spark, source).collect()
+
+
 def test_key_profile(spark, source):
     sightings = defaultdict(list)
     for row, root in object_answers(source):

@@ -6,8 +6,11 @@ import pytest
 
 from tallyhouse.model import FIELD_MAPPINGS, PARSED_FILES
 from tallyhouse.operators.documents import check_documents
+from tallyhouse.operators.payloads import cut_to_mapped_fields
 from tallyhouse.plans import answers, audits, insights, matching
 from tallyhouse.sources.tables import open_tables
+from tallyhouse.workspace import use_all_cores
+from tests.support import assert_same, rows_of
 
 
 @pytest.fixture
@@ -40,6 +43,17 @@ def test_no_filter_makes_an_answer_be_parsed_twice(spark, sample, plan_of, job):
     assert plan_of(job(spark, sample)).count("parseJson") == 1
 
 
+def test_a_confidential_column_is_shuffled_only_encrypted(spark, awkward, plan_of):
+    scan = open_tables(spark, awkward).read(PARSED_FILES)
+    spread = use_all_cores(scan, confidential="payload")
+    assert re.findall("aesDecrypt|Exchange|aesEncrypt", plan_of(cut_to_mapped_fields(spread)))[-3:] == [
+        "aesDecrypt",
+        "Exchange",
+        "aesEncrypt",
+    ]
+    assert_same(spread, rows_of(scan))
+
+
 def test_totals_are_matched_in_one_shuffle_of_few_columns(spark, sample, plan_of):
     plan = plan_of(matching.reconcile_totals(spark, sample))
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "Join" not in plan
