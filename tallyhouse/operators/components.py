@@ -1,66 +1,42 @@
-"""Connected components, for tying together POs or product codes within a vendor."""
+"""Connected components of a graph of any size and shape."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.stored import aggregate
 from tallyhouse.workspace import materialize
 
-# A graph with no more edges than this fits into a task's memory, however it is distributed.
-TASK_EDGES = 500_000
 
-
-def components(edges: DataFrame, task_edges: int = TASK_EDGES, depth: int = 0) -> DataFrame:
-    """Label the nodes of (``vendor``, ``a``, ``b``) edges: (``vendor``, ``node``, ``component``).
+def components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Label the nodes of (``a``, ``b``) edges: (``node``, ``component``), per group of ``within``.
 
     The label is some node of the component. Nodes that only link to themselves get no row.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into its
     neighbour with the lowest hash, which shrinks any graph, long chains and large stars
-    included, by a constant share per step. Once few edges are left, union-find ends the job.
+    included, by a constant share per step, until no edge is left.
     """
-    edges = materialize(
-        edges.where("a != b").selectExpr("vendor", "least(a, b) a", "greatest(a, b) b").distinct()
-    )
-    if edges.count() <= task_edges:
-        labels = "vendor string, node string, component string"
-        return materialize(edges.repartition("vendor").mapInArrow(_union_find, labels))
 
-    options = edges.selectExpr("vendor", "stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
-    merged = materialize(
-        aggregate(
-            options, ["vendor", "node"], best=f"min(struct(xxhash64({depth}, option), option))"
-        ).selectExpr("vendor", "node", "best.option AS target")
-    )
-    contracted = (
-        edges.join(merged.toDF("vendor", "a", "new_a"), ["vendor", "a"])
-        .join(merged.toDF("vendor", "b", "new_b"), ["vendor", "b"])
-        .selectExpr("vendor", "new_a AS a", "new_b AS b")
-    )
-    above = components(contracted, task_edges, depth + 1).withColumnRenamed("node", "target")
-    return materialize(
-        merged.join(above, ["vendor", "target"], "left").selectExpr(
-            "vendor", "node", "coalesce(component, target) AS component"
+    def tidy(links: DataFrame) -> DataFrame:
+        ordered = links.where("a != b").selectExpr(*within, "least(a, b) a", "greatest(a, b) b")
+        return materialize(ordered.distinct())
+
+    edges, merges = tidy(edges), []
+    while not edges.isEmpty():
+        options = edges.selectExpr(*within, "stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
+        lowest = f"min_by(option, xxhash64({len(merges)}, option))"
+        merges.append(materialize(aggregate(options, [*within, "node"], target=lowest)))
+        edges = tidy(
+            edges.join(merges[-1].toDF(*within, "a", "new_a"), [*within, "a"])
+            .join(merges[-1].toDF(*within, "b", "new_b"), [*within, "b"])
+            .selectExpr(*within, "new_a AS a", "new_b AS b")
         )
-    )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[tuple[str, str], tuple[str, str]] = {}
-
-    def root(node: tuple[str, str]) -> tuple[str, str]:
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
 
-    for batch in batches:
-        for vendor, a, b in zip(*(column.to_pylist() for column in batch.columns)):
-            parent[root((vendor, a))] = root((vendor, b))
-    if parent:
-        vendors, nodes = zip(*parent)
-        labels = [root(node)[1] for node in parent]
-        yield pa.record_batch({"vendor": vendors, "node": nodes, "component": labels})
+    labels = edges.toDF(*within, "node", "component")
+    for merged in reversed(merges):
+        labels = merged.join(labels.withColumnRenamed("node", "target"), [*within, "target"], "left")
+        labels = labels.selectExpr(*within, "node", "coalesce(component, target) AS component")
+    return materialize(labels)

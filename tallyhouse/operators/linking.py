@@ -21,7 +21,7 @@ def document_cases(tables: Tables) -> DataFrame:
     docs = documents(tables)
     cited = docs.where("order_no IS NOT NULL").select(*ORDER_KEY, "po")
     shared = aggregate(cited, ORDER_KEY, a="min(po)", several="min(po) != max(po)").where("several")
-    labels = components(join_per_key(cited, shared, ORDER_KEY).withColumnRenamed("po", "b"))
+    labels = components(join_per_key(cited, shared, ORDER_KEY).withColumnRenamed("po", "b"), ["vendor"])
     case = ["vendor", "component"]
     members = join_per_key(docs, labels.withColumnRenamed("node", "po"), PO_KEY, "left").selectExpr(
         *DOCUMENT_ID, *PO_KEY, "total", "coalesce(component, po) AS component"
@@ -57,7 +57,7 @@ def code_families(tables: Tables) -> DataFrame:
         ["vendor", "node"],
         substitutions="sum(n)",
     )
-    labels = components(swaps)
+    labels = components(swaps, ["vendor"])
     family = ["vendor", "component"]
     families = aggregate(labels, family, family_code="min(node)", family_size="count(*)")
     return (

@@ -97,13 +97,13 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **carried:
         own = running.accumulate(running.value).over(within.rowsBetween(*BEFORE))
         results.append(running.combine(own, F.col(f"_handed_{name}")).alias(name))
     handed = (
-        _with_slice(turns.join(cuts, list(keys)), slices)
+        with_slice(turns.join(cuts, list(keys)), slices)
         .groupBy(*keys, "_slice")
         .agg(*(running.of_slice.alias(name) for name, running in carried.items()))
         .select(*keys, "_slice", *handovers)
     )
     return (
-        _with_slice(turns.join(cuts, list(keys), "left"), slices)
+        with_slice(turns.join(cuts, list(keys), "left"), slices)
         # A group's slices go to consecutive tasks; hashing them would pile some up by chance.
         .withColumn("_task", F.expr(f"int(pmod(bigint(hash({', '.join(keys)})) + _slice, {tasks}))"))
         .repartitionById(tasks, "_task")
@@ -120,8 +120,8 @@ def _cuts(turns: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
     return materialize(sampled.groupBy(*keys).agg(F.expr(f"{spaced} AS _cuts")).where("size(_cuts) > 0"))
 
 
-def _with_slice(rows: DataFrame, slices: int) -> DataFrame:
-    """Replace ``_cuts`` by the number of them before the row's turn: an unrolled binary search."""
+def with_slice(rows: DataFrame, slices: int) -> DataFrame:
+    """Replace ``_cuts`` by ``_slice``, the number of them before ``_turn``: an unrolled binary search."""
     steps = [2**power for power in range(slices.bit_length(), -1, -1)]
     search = [f"0 AS _at_{steps[0]}"] + [
         f"_at_{wider} + if(get(_cuts, _at_{wider} + {step - 1}) < _turn, {step}, 0) AS _at_{step}"

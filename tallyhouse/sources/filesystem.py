@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path through which a Python task reaches a location, spelled as for Spark."""
+    local = re.sub(r"\Afile:(//)?", "", location)
+    if "://" not in local:
+        return fs.LocalFileSystem(use_mmap=True), local
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
+
+
 class Location:
     """A path, resolved with the session's Hadoop configuration."""
 

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import secrets
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,14 +19,25 @@ from tallyhouse.sources.filesystem import Location
 T = TypeVar("T")
 
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
+_local_root: str | None = None
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``."""
+    """The folder that every executor can reach: ``spark.checkpoint.dir``.
+
+    A cluster must name it. A local session that does not works in the folder given to
+    ``set_local_root``, or else in its warehouse.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and not is_single_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return root or _single_machine_root()
+    return root or _local_root or spark.conf.get("spark.sql.warehouse.dir")
+
+
+def set_local_root(folder: str) -> None:
+    """Name the working folder of local sessions that were started without a checkpoint folder."""
+    global _local_root
+    _local_root = folder
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -40,11 +49,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/tallyhouse/{label}-{uuid.uuid4().hex}"
 
 
-@cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="tallyhouse-")
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder, removed when the current ``scratch_scope`` or the application ends."""
     folder = new_folder(spark, label)

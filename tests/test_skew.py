@@ -69,8 +69,7 @@ def test_adaptive_execution_splits_a_join_to_an_aggregate(lopsided, as_if_large,
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
-def test_components_of_chains_stars_and_scraps(spark, task_edges):
+def test_components_of_chains_stars_and_scraps(spark):
     draw = random.Random(3)
     chain = [f"c{n:03d}" for n in range(200)]
     groups = [("A", chain), ("B", chain[:100]), ("B", chain[100:]), ("A", ["hub", *map(str, range(300))])]
@@ -79,7 +78,7 @@ def test_components_of_chains_stars_and_scraps(spark, task_edges):
     for vendor, nodes in groups:
         starts = ["hub"] * len(nodes) if nodes[0] == "hub" else nodes
         edges += [(vendor, *draw.sample(pair, 2)) for pair in zip(starts, nodes[1:]) for _ in range(2)]
-    labels = components(spark.createDataFrame(edges, "vendor string, a string, b string"), task_edges)
+    labels = components(spark.createDataFrame(edges, "vendor string, a string, b string"), ["vendor"])
     found = labels.groupBy("vendor", "component").agg(F.collect_list("node").alias("nodes")).collect()
     assert sorted((row.vendor, sorted(row.nodes)) for row in found) == sorted(
         (vendor, sorted(nodes)) for vendor, nodes in groups
