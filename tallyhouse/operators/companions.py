@@ -8,12 +8,12 @@ from tallyhouse.model import OA, PRODUCT_KEY
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.stored import aggregate, lines_with_parent
 from tallyhouse.sources.tables import Tables
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, task_count
 
 PAIR = [*PRODUCT_KEY, "companion_code"]
 
-# Up to this many codes, going through an order is cheaper than looking candidates up in it.
-SHORT_ORDER = 24
+# An order is paired up in blocks of this many codes, which go to different tasks.
+BLOCK_CODES = 64
 
 
 def ordered_products(tables: Tables) -> DataFrame:
@@ -35,11 +35,14 @@ def companion_rules(held: DataFrame, min_orders: int = 5, min_percent: int = 50)
     common = join_per_key(held, products.where("orders >= needed"), PRODUCT_KEY)
     items = materialize(join_per_key(common, aggregate(held, ["oa_id"], size="count(*)"), ["oa_id"]))
     planned = join_per_key(items, _orders_set_aside(items), PRODUCT_KEY, "left").fillna({"spare": 0})
-    others = items.selectExpr("oa_id", "product_code AS companion_code", "orders AS its_orders")
+    others = items.selectExpr("oa_id", "size", "product_code AS companion_code", "orders AS its_orders")
 
+    blocks, tile = f"ceil(size / {BLOCK_CODES})", ["oa_id", "block"]
     met = (
         planned.where("(size >= aside_from) IS NOT TRUE")
-        .join(others, "oa_id")
+        .selectExpr("* EXCEPT (size)", f"pmod(xxhash64(product_code), {blocks}) AS block")
+        .repartition(task_count(held.sparkSession), *tile)
+        .join(others.selectExpr("*", f"explode(sequence(0L, {blocks} - 1)) AS block").hint("merge"), tile)
         .where("companion_code != product_code AND its_orders >= needed")
     )
     counted = aggregate(met, [*PAIR, "orders", "its_orders", "needed", "spare"], found="count(*)")
@@ -70,7 +73,7 @@ def _orders_set_aside(items: DataFrame) -> DataFrame:
     Setting aside no more than half of ``needed``, or a handful, keeps the candidates few: the
     look-ups then cost no more than the search did. The window has one row per order size.
     """
-    sizes = aggregate(items.where(f"size > {SHORT_ORDER}"), [*PRODUCT_KEY, "needed", "size"], n="count(*)")
+    sizes = aggregate(items, [*PRODUCT_KEY, "needed", "size"], n="count(*)")
     longer = "sum(n) OVER (PARTITION BY vendor, product_code ORDER BY size DESC) AS this_long"
     aside = sizes.selectExpr("*", longer).where(
         "this_long < needed AND this_long <= greatest(needed DIV 2, 4)"

@@ -1,13 +1,15 @@
 """Near copies: for each set of tokens, one other set with a Jaccard similarity of 0.8 or more.
 
-Sets meet in buckets, and every reported pair is measured on its whole sets.
+The search is exact. Sets meet in buckets, and every reported pair is measured on its whole sets.
 
 - A short set enters a bucket for each subset that lacks at most a fifth of it. Two similar short
-  sets share such a subset, and any other member of the same size there is as good a partner. So
-  comparing with a bucket's leaders finds a partner whenever there is one.
-- A long set enters MinHash buckets: for each of 28 hashes, one for its six lowest tokens. These
-  bring a similar pair together with a probability of at least 0.996. Sets that the leaders do not
-  satisfy go through the rest of their buckets in growing portions, until one holds a partner.
+  sets share such a subset, and any other member of the same size there is as good a partner.
+- A long set enters a bucket for each token in its rarest fifth, where the rarest token that it shares
+  with a partner must lie (Xiao et al., 2008). They cannot share more than the tokens from there on.
+
+Sets of one size and one such limit form a *shelf* of the bucket, and shelves that cannot be similar
+never meet. A set first tries a shelf's leaders, and then the rest in growing portions until it has
+a partner, so neither a large family nor many sets with a common core cost all their pairs.
 """
 
 from __future__ import annotations
@@ -16,15 +18,13 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.model import INVOICE, OA, PRODUCT_KEY
 from tallyhouse.operators.skew import join_per_key
-from tallyhouse.operators.stored import aggregate, lines_with_parent
+from tallyhouse.operators.stored import aggregate, lines_with_parent, union_all
 from tallyhouse.sources.tables import Tables
-from tallyhouse.workspace import materialize, use_all_cores
+from tallyhouse.workspace import materialize, task_count
 
 # Up to this size a fifth is at most two tokens; a partner of a longer set has at least 12.
 LONGEST_SHORT_SET = 14
 SHORTEST_LONG_SET = 12
-BANDS = 28
-TOKENS_PER_BAND = 6
 
 WORD = r"[\p{L}\p{Nd}]+"
 
@@ -84,34 +84,41 @@ def find_partners(sets: DataFrame, eligible: str, min_size: int = 1, portion: in
             tokens="first(tokens)",
         )
     )
-    posts = materialize(
-        use_all_cores(unique).selectExpr(
-            "key", "low.owner", "high.owner AS top", "size(tokens) AS size", f"inline({_buckets()})"
-        )
-    )
+    posts = materialize(union_all([_subsets(unique), _rare_tokens(unique)]))
     crowds = aggregate(posts, ["bucket"], members="count(*)").where("members > 1")
-    members = materialize(join_per_key(posts, crowds, ["bucket"]))
-
-    leaders = aggregate(
-        members, ["bucket", "size"], low="min(struct(owner, key))", high="max(struct(top owner, key))"
-    ).selectExpr(
-        "bucket",
-        "size AS other_size",
-        "inline(array_distinct(array(low, high))) AS (other_owner, other_key)",
+    members = materialize(
+        join_per_key(posts, crowds, ["bucket"], "left_semi").selectExpr("*", "struct(bucket, size, most) AS shelf")
     )
-    found = _verified(members.join(leaders, "bucket"), unique, eligible)
-
-    banded, done = members.where("banded"), 0
-    while not (waiting := banded.where(f"members > {done}").join(found, "key", "anti")).isEmpty():
-        offered = banded.where(
-            f"pmod(xxhash64(key, bucket), members) BETWEEN {done} AND {portion - 1}"
-        ).selectExpr(
-            "bucket",
-            "size AS other_size",
-            "key AS other_key",
-            "explode(array_distinct(array(owner, top))) AS other_owner",
+    shelves = aggregate(
+        members, ["shelf"], members="count(*)", low="min(struct(owner, key))", high="max(struct(top owner, key))"
+    )
+    neighbours = join_per_key(
+        shelves.selectExpr("shelf.bucket", "shelf"),
+        shelves.selectExpr("shelf.bucket", "shelf AS other_shelf", "members", "array(low, high) AS leaders"),
+        ["bucket"],
+    ).where("9 * least(shelf.most, other_shelf.most) >= 4 * (shelf.size + other_shelf.size)")
+    # A shelf with no eligible leader has no eligible member.
+    visits = materialize(
+        members.join(neighbours, "shelf")
+        .selectExpr("*", "inline(array_distinct(leaders)) AS (other_owner, other_key)")
+        .where(eligible)
+        .select("key", "owner", "by_token", "other_shelf", "members", "other_owner", "other_key")
+    )
+    found = _verified(visits, unique, eligible)
+
+    open_visits = visits.where("by_token AND members > 1").drop("other_owner", "other_key")
+    done = 0
+    while not (waiting := open_visits.where(f"members > {done}").join(found, "key", "anti")).isEmpty():
+        offered = (
+            join_per_key(members.where("by_token"), shelves.select("shelf", "members"), ["shelf"])
+            .where(f"pmod(xxhash64(key, bucket), members) BETWEEN {done} AND {portion - 1}")
+            .selectExpr(
+                "shelf AS other_shelf",
+                "key AS other_key",
+                "explode(array_distinct(array(owner, top))) AS other_owner",
+            )
         )
-        found = found.unionByName(_verified(waiting.join(offered, "bucket"), unique, eligible))
+        found = found.unionByName(_verified(waiting.join(offered, "other_shelf"), unique, eligible))
         done, portion = portion, portion * 16
 
     exact = unique.where("low.owner != high.owner").selectExpr(
@@ -120,29 +127,42 @@ def find_partners(sets: DataFrame, eligible: str, min_size: int = 1, portion: in
     return _best(sets.join(found.unionByName(exact), "key").where(eligible), "id").drop("other_owner")
 
 
-def _buckets() -> str:
+def _subsets(unique: DataFrame) -> DataFrame:
     """A set's ``key`` is the XOR of its tokens, so XOR-ing one again gives the key without it."""
     less_one = "transform(tokens, one -> key ^ one)"
     less_two = """flatten(transform(tokens, (one, i) ->
         transform(slice(tokens, 1, i), two -> key ^ one ^ two)))"""
-    subsets = f"""array(key)
-        || if(size(tokens) >= 5, {less_one}, array())
-        || if(size(tokens) >= 10, {less_two}, array())"""
-    shuffled = "sort_array(transform(tokens, token -> xxhash64(band, token)))"
-    bands = f"transform(sequence(1, {BANDS}), band -> xxhash64(slice({shuffled}, 1, {TOKENS_PER_BAND})))"
-    return f"""
-        transform(if(size(tokens) <= {LONGEST_SHORT_SET}, {subsets}, array()),
-            bucket -> named_struct('bucket', bucket, 'banded', false))
-        || transform(if(size(tokens) >= {SHORTEST_LONG_SET}, {bands}, array()),
-            bucket -> named_struct('bucket', bucket, 'banded', true))"""
+    by_lack = f"array(array(key), if(size >= 5, {less_one}, array()), if(size >= 10, {less_two}, array()))"
+    return (
+        _described(unique)
+        .where(f"size <= {LONGEST_SHORT_SET}")
+        .repartition(task_count(unique.sparkSession), "key")
+        .selectExpr("* EXCEPT (tokens)", f"posexplode({by_lack}) AS (lacking, buckets)")
+        .selectExpr("* EXCEPT (lacking)", "size - lacking AS most", "false AS by_token")
+        .selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
+    )
+
+
+def _rare_tokens(unique: DataFrame) -> DataFrame:
+    long = _described(unique).where(f"size >= {SHORTEST_LONG_SET}")
+    held = long.selectExpr("* EXCEPT (tokens)", "explode(tokens) AS bucket")
+    place = "row_number() OVER (PARTITION BY key ORDER BY holders, bucket)"
+    return (
+        join_per_key(held, aggregate(held, ["bucket"], holders="count(*)"), ["bucket"])
+        .selectExpr("* EXCEPT (holders)", f"size + 1 - {place} AS most", "true AS by_token")
+        .where("5 * most >= 4 * size")
+    )
+
+
+def _described(unique: DataFrame) -> DataFrame:
+    return unique.selectExpr("key", "low.owner", "high.owner AS top", "size(tokens) AS size", "tokens")
 
 
 def _verified(candidates: DataFrame, unique: DataFrame, eligible: str) -> DataFrame:
     """Measure the candidate pairs and keep each set's best true partner."""
-    close_in_size = "5 * least(size, other_size) >= 4 * greatest(size, other_size)"
     others = unique.selectExpr("key AS other_key", "tokens AS other_tokens", "low", "high")
     measured = (
-        candidates.where(f"key != other_key AND {close_in_size} AND {eligible}")
+        candidates.where(f"key != other_key AND {eligible}")
         .select("key", "other_owner", "other_key")
         .distinct()
         .join(unique.select("key", "tokens"), "key")

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tallyhouse.operators.similarity import LONGEST_SHORT_SET, find_partners
+from tallyhouse.operators import similarity
+from tallyhouse.operators.similarity import find_partners
 from tallyhouse.plans import billing, insights
 from tests.support import run_sql
 
@@ -25,19 +26,13 @@ def similar_pairs(sets):
 
 
 def check(found, sets, eligible):
-    """``found`` maps ids to (partner, similarity). It must be true, and nearly complete."""
+    """``found`` maps ids to (partner, similarity). It must be true, and complete."""
     for own, (other, similarity) in found.items():
         assert eligible(own, other)
         assert similarity == jaccard(sets[own], sets[other]) >= 0.8
     pairs = [(a, b) for a, b in similar_pairs(sets) if eligible(a, b)]
-    certain = {
-        a
-        for a, b in pairs
-        if sets[a] == sets[b] or max(len(sets[a]), len(sets[b])) <= LONGEST_SHORT_SET
-    }
     assert pairs
-    assert certain <= set(found)
-    assert len(found) >= int(0.98 * len({own for own, _ in pairs}))
+    assert set(found) == {own for own, _ in pairs}
 
 
 def test_near_duplicate_invoices(spark, sample):
@@ -94,3 +89,18 @@ def test_families_around_the_threshold(spark, condition, eligible):
     found = {tuple(row.id): (tuple(row.other), row.similarity) for row in partners}
     assert len(found) == len(partners)
     check(found, sets, eligible)
+
+
+@pytest.mark.parametrize(("common", "with_partner"), [(16, 0), (18, 99_999)])
+def test_many_sets_with_a_common_core_give_few_candidates(spark, monkeypatch, common, with_partner):
+    candidates, verified = [], similarity._verified
+
+    def counting(pairs, *arguments):
+        candidates.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    tokens = f"transform(sequence(1, 20), item -> xxhash64(item, if(item <= {common}, -1, id))) AS tokens"
+    sets = spark.range(100_000).selectExpr("id", "id AS owner", tokens)
+    assert find_partners(sets, "other_owner < owner").count() == with_partner
+    assert sum(candidates) <= 2 * 100_000
