@@ -27,18 +27,20 @@ def suggest_mappings(parsed: DataFrame, tables: Tables, min_score: float = 0.1)
     """Rows for the mapping table, each with a ``score`` from 0 to 1 and the path's ``coverage``.
 
     A column needs a path where most of a vendor's answers lack the standard one. Candidates are
-    the unused paths that most of its answers carry and most other vendors' do not. Values are
-    reduced to looks, such as "letters, dash, digits" or "hundreds, with cents". A path scores the
-    overlap (Bhattacharyya coefficient) of its looks with those of the stored column, and is
-    proposed where column and path are each other's best match. No value is written or returned.
+    its unused paths, however rare, that most other vendors do not have. Values are reduced to looks,
+    such as "letters, dash, digits" or "hundreds, with cents". A path scores the overlap
+    (Bhattacharyya coefficient) of its looks with those of the stored column, times the root of its
+    coverage, and is proposed where column and path are each other's best match. No value is
+    written or returned.
     """
     looks = materialize(_answer_looks(parsed))
     files = looks.where("key_path IS NULL").selectExpr(*PROFILE, "n AS files")
-    paths = materialize(_usual_paths(looks, files))
+    paths = materialize(_mappable_paths(looks, files))
 
     place = ["doc_type", "grain", "json_path"]
     layout = _standard_layout(tables)
-    wanted = files.join(layout, "doc_type").join(paths, ["vendor", *place], "left_anti")
+    usual = paths.where("coverage >= 0.5")
+    wanted = files.join(layout, "doc_type").join(usual, ["vendor", *place], "left_anti")
     widespread = (
         aggregate(paths, place, carriers="count(*)")
         .join(aggregate(files, ["doc_type"], vendors="count(*)"), "doc_type")
@@ -56,7 +58,7 @@ def suggest_mappings(parsed: DataFrame, tables: Tables, min_score: float = 0.1)
         .join(offered, [*PROFILE, "grain"])
         .join(_column_looks(tables), [*COLUMN, "look"]),
         ["vendor", *COLUMN, "json_path", "coverage"],
-        score="round(sum(sqrt(share * stored_share)), 4)",
+        score="round(sum(sqrt(share * stored_share * coverage)), 4)",
     )
     other_lists = paths.where(f"list.list_path != '{LINE_LIST}'").selectExpr(
         *PROFILE,
@@ -64,16 +66,16 @@ def suggest_mappings(parsed: DataFrame, tables: Tables, min_score: float = 0.1)
         f"'{LINE_LIST_TARGET}' AS target_column",
         "list.list_path AS json_path",
         "list.coverage",
-        "1D AS score",
+        "round(sqrt(list.coverage), 4) AS score",
     )
-    proposals = [_mutual_best(scores).where(f"score >= {min_score}"), other_lists.distinct()]
-    return union_all(proposals).select("vendor", *COLUMN, "json_path", "score", "coverage")
+    proposals = union_all([_mutual_best(scores), other_lists.distinct()]).where(f"score >= {min_score}")
+    return proposals.select("vendor", *COLUMN, "json_path", "score", "coverage")
 
 
-def _usual_paths(looks: DataFrame, files: DataFrame) -> DataFrame:
-    """The header and line paths in at least half of a profile's answers.
+def _mappable_paths(looks: DataFrame, files: DataFrame) -> DataFrame:
+    """A profile's header and line paths. A mapping cannot lead into other or nested arrays.
 
-    Its line ``list`` is the standard array if it has one, else the array with the most keys.
+    Its line ``list`` is the standard array if most answers have it, else the array with the most values.
     """
     carried = (
         looks.where("key_path IS NOT NULL AND look IS NULL")
@@ -81,16 +83,16 @@ def _usual_paths(looks: DataFrame, files: DataFrame) -> DataFrame:
         .selectExpr(
             *PROFILE, "key_path", "n / files AS coverage", r"split(key_path, r'\[\]\.?') AS steps"
         )
-        .where("coverage >= 0.5 AND size(steps) <= 2 AND element_at(steps, -1) != ''")
+        .where("size(steps) <= 2 AND element_at(steps, -1) != ''")
         .where(f"key_path NOT RLIKE r'{BANKING_PATH}'")
     )
     arrays = aggregate(
         carried.where("size(steps) = 2").selectExpr("*", "steps[0] AS list_path"),
         [*PROFILE, "list_path"],
-        keys="count(*)",
+        keys="sum(coverage)",
         coverage="max(coverage)",
     )
-    likeliest = f"max(struct(list_path = '{LINE_LIST}', keys, list_path, coverage))"
+    likeliest = f"max(struct(list_path = '{LINE_LIST}' AND coverage >= 0.5, keys, list_path, coverage))"
     return (
         carried.join(aggregate(arrays, PROFILE, list=likeliest), PROFILE, "left")
         .where("size(steps) = 1 OR steps[0] = list.list_path")
@@ -111,8 +113,9 @@ def _mutual_best(scores: DataFrame) -> DataFrame:
 
 def _text_look(value: str) -> str:
     classes = rf"regexp_replace(regexp_replace({value}, r'\p{{L}}+', 'a'), '[0-9]+', '9')"
-    shape = f"if(length({value}) > 24, 'long', {classes} || ' ' || length({value}))"
-    return f"'text ' || {shape}"
+    # Shapes and lengths are told apart ever more coarsely, so that long texts share their looks.
+    parts, size = f"floor(log2(length({classes}) + 1))", f"floor(8 * ln(length({value}) + 1))"
+    return f"'text ' || left({classes}, 4) || ' ' || {parts} || ' ' || {size}"
 
 
 def _number_look(number: str) -> str:

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_midnight
 from tallyhouse.operators.payloads import key_paths
@@ -19,10 +16,6 @@ from tallyhouse.workspace import concurrently, materialize
 
 PROFILE = ["vendor", "doc_type"]
 
-# Key paths are hashed, which fixes the models' sizes however many different keys turn up.
-TYPE_FEATURES = 2**14
-LAYOUT_DIMENSIONS = 1024
-
 # One start can end in a poor local optimum, so several run side by side.
 KMEANS_STARTS = 3
 
@@ -30,9 +23,9 @@ KMEANS_STARTS = 3
 def score_document_types(parsed: DataFrame, train_before: str) -> DataFrame:
     """Rate the answers from ``train_before`` on as invoices, going by the earlier ones' folders.
 
-    Naive Bayes on which keys are filled takes one pass and shrugs off a few misfiled examples.
+    Naive Bayes on which keys are filled takes one pass and shrugs off a few misfiled examples. The
+    model is a table with a row per key, so there is no limit to the number of keys.
     """
-    hashing = HashingTF(inputCol="filled_paths", outputCol="features", numFeatures=TYPE_FEATURES)
     answers = materialize(
         key_paths(parsed).selectExpr(
             "parse_id",
@@ -43,23 +36,32 @@ def score_document_types(parsed: DataFrame, train_before: str) -> DataFrame:
         )
     )
     training, scored = answers.where("known"), answers.where("NOT known")
-    share = training.selectExpr("coalesce(avg(label), 0.5D)").first()[0]
-    if 0 < share < 1 and not training.isEmpty():
-        scored = NaiveBayes().fit(hashing.transform(training)).transform(hashing.transform(scored))
-        score = vector_to_array("probability")[1]
-    else:
-        score = F.lit(share)
+    seen = training.selectExpr("label", "explode(array_append(filled_paths, NULL)) AS key_path")
+    counts = materialize(aggregate(seen, ["key_path"], invoices="sum(label)", oas="sum(1 - label)"))
+    # The row with a null path counts the answers themselves.
+    share, invoice_keys, oa_keys = counts.selectExpr(
+        "coalesce(max(if(key_path IS NULL, invoices / (invoices + oas), NULL)), 0.5D)",
+        *(f"coalesce(sum({kind} + 1) FILTER (WHERE key_path IS NOT NULL), 1D)" for kind in ("invoices", "oas")),
+    ).first()
+    weight = f"ln((invoices + 1) / {invoice_keys}D) - ln((oas + 1) / {oa_keys}D)"
+    weights = counts.selectExpr("key_path", f"CAST({weight} AS DECIMAL(18, 12)) AS weight")
+    keys = scored.selectExpr("parse_id", *PROFILE, "explode_outer(filled_paths) AS key_path")
+    rated = aggregate(keys.join(weights, "key_path", "left"), ["parse_id", *PROFILE], evidence="sum(weight)")
+    by_keys = "(1 + tanh(coalesce(evidence, 0) / 2)) / 2"
+    score = f"{share}D * by_keys / ({share}D * by_keys + {1 - share}D * (1 - by_keys))"
     predicted = "if(invoice_score >= 0.5, 'invoice', 'oa')"
-    return scored.select("parse_id", *PROFILE, score.alias("invoice_score")).selectExpr(
-        "*", f"{predicted} AS predicted_type", f"{predicted} != doc_type AS suspect"
+    return (
+        rated.selectExpr("*", f"{by_keys} AS by_keys")
+        .selectExpr("parse_id", *PROFILE, f"{score if 0 < share < 1 else f'{share}D'} AS invoice_score")
+        .selectExpr("*", f"{predicted} AS predicted_type", f"{predicted} != doc_type AS suspect")
     )
 
 
 def cluster_layouts(parsed: DataFrame, groups: int = 10, seed: int = 0) -> DataFrame:
     """Group vendors' document types by the share of their answers that carry each key.
 
-    K-means runs on hashed profiles. ``distance``, to the group's mean, is then measured on the
-    true ones, and so needs only the keys that a profile has.
+    K-means has a dimension for every key that profiles share. ``distance``, to the group's mean, is
+    measured from the keys that a profile has.
     """
     seen = key_paths(parsed).selectExpr(*PROFILE, "explode(array_append(key_paths, NULL)) key_path")
     counts = materialize(aggregate(seen, [*PROFILE, "key_path"], n="count(*)"))
@@ -88,14 +90,18 @@ def cluster_layouts(parsed: DataFrame, groups: int = 10, seed: int = 0) -> DataF
 
 
 def _assign_layouts(shares: DataFrame, groups: int, seed: int) -> DataFrame:
-    hashed = aggregate(
-        shares.selectExpr("*", f"pmod(hash(key_path), {LAYOUT_DIMENSIONS}) AS slot"),
-        [*PROFILE, "slot"],
-        value="double(sum(CAST(share AS DECIMAL(18, 16))))",
+    # Keys that a single profile has lie along one direction, so one dimension holds them without loss.
+    carriers = aggregate(shares, ["key_path"], carriers="count(*)")
+    axis = "if(carriers = 1, xxhash64(vendor, doc_type), xxhash64(key_path)) AS axis"
+    placed = aggregate(
+        join_per_key(shares, carriers, ["key_path"], "left").selectExpr("*", axis),
+        [*PROFILE, "axis"],
+        value="sqrt(sum(CAST(share * share AS DECIMAL(18, 16))))",
     )
-    dense = f"transform(sequence(0, {LAYOUT_DIMENSIONS - 1}), slot -> coalesce(slots[slot], 0D))"
-    profiles = aggregate(hashed, PROFILE, slots="map_from_entries(collect_list(struct(slot, value)))")
-    points = materialize(profiles.selectExpr(*PROFILE, f"{dense} AS point"))
+    axes = placed.selectExpr("sort_array(collect_set(axis))").scalar()
+    profiles = aggregate(placed, PROFILE, own="map_from_entries(collect_list(struct(axis, value)))")
+    dense = "transform(axes, axis -> coalesce(own[axis], 0D)) AS point"
+    points = materialize(profiles.withColumn("axes", axes).selectExpr(*PROFILE, dense))
     if points.isEmpty():
         return points.selectExpr(*PROFILE, "0 AS layout_id")
     vectors = points.withColumn("features", array_to_vector("point"))

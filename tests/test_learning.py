@@ -1,7 +1,7 @@
 """Models reach their accuracy on held-out rows, and see nothing that they should not."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from statistics import mean, median
 
 import numpy as np
@@ -10,7 +10,7 @@ import pytest
 from tallyhouse import model
 from tallyhouse.plans import forecasts
 from tests.brute_force import key_path, leaves, object_answers
-from tests.support import answer, assert_same, call, read_rows, rows_of, run_sql, write_tables
+from tests.support import answer, assert_same, call, invoice, read_rows, rows_of, run_sql, write_tables
 
 MARCH = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
@@ -89,6 +89,22 @@ def test_suggested_mappings_recover_the_known_ones(spark, large):
     assert len(known & suggested) >= 0.75 * len(suggested), suggested - known
 
 
+def test_a_sparse_field_is_proposed_too(spark, tmp_path):
+    calls = [call(n, answer(str(n), **({"rep": f"R-{n:03d}"} if n % 5 == 0 else {}))) for n in range(50)]
+    stored = [invoice(n, salesman=f"S-{n:03d}") for n in range(20)]
+    source = write_tables(tmp_path, parsed_files=calls, invoice_summary=stored)
+    proposed = forecasts.suggest_field_mappings(spark, source).collect()
+    assert [(row.target_column, row.json_path, row.coverage) for row in proposed] == [("salesman", "rep", 0.2)]
+
+
+def test_keys_stay_apart_however_many_there_are(spark, tmp_path):
+    kinds, later = ("invoice", "oa"), MARCH + timedelta(days=9)
+    known = [call(n, {f"{kind}{k}": 1 for k in range(10_000)}, doc_type=kind) for n, kind in enumerate(kinds)]
+    asked = [call(n, {f"{kinds[n % 2]}{n}": 1}, parsed_at=later) for n in range(2, 100)]
+    rated = forecasts.detect_misfiled_documents(spark, write_tables(tmp_path, parsed_files=known + asked)).collect()
+    assert sorted(row.parse_id for row in rated if row.suspect) == list(range(3, 100, 2))
+
+
 def test_product_codes(spark, sample):
     lines = run_sql(sample, LINE_ROLES)
     trained = {(row["vendor"], row["product_code"]) for row in lines if not row["line_role"]}
