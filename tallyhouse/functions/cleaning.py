@@ -5,12 +5,12 @@ A value is *ok*, *missing* (nothing usable was printed, which an optional column
 
 The cleaners get a JSON value twice: as ``text``, the VARIANT cast to a string, and as ``raw``, the
 VARIANT itself. Reading a VARIANT is slow, so ``raw`` is evaluated only for the rare text that
-leaves the JSON type in doubt.
+leaves the JSON type in doubt. A string that starts with ``NUMBER_MARK`` is a JSON number as printed.
 """
 
 from typing import NamedTuple
 
-from tallyhouse.functions.variants import is_string
+from tallyhouse.functions.variants import NUMBER_MARK, is_string
 from tallyhouse.model import LINE_NUMBER
 
 # Everything that is noise in a printed number, and the remainders that mean "no number".
@@ -41,9 +41,11 @@ def clean_number(text: str, raw: str, data_type: str) -> Cleaned:
     """
     no_string = f"{text} RLIKE r'{MAYBE_NO_STRING}' AND NOT {is_string(raw)}"
     digits = f"if({no_string}, {text}, regexp_replace({text}, '{NUMBER_NOISE}', ''))"
+    json_number = f"if({text} RLIKE '[eE]', string(try_cast({_unmarked(text)} AS DOUBLE)), {_unmarked(text)})"
     # A cast that fails is slow, so text without any digit is not even tried.
     number = f"""CASE
         WHEN {text} RLIKE r'{PLAIN_NUMBER}' THEN {text}
+        WHEN startswith({text}, '{NUMBER_MARK}') THEN {json_number}
         WHEN {text} RLIKE '[0-9]' THEN {digits}
     END"""
     if data_type == LINE_NUMBER:
@@ -64,4 +66,8 @@ def clean_text(text: str, raw: str, *, keep_empty: bool) -> Cleaned:
     """Text exactly as printed; numbers and booleans give their JSON text, containers are bad."""
     printed = f"({text} IS NOT NULL)" if keep_empty else f"({text} != '')"
     container = f"(startswith({text}, '{{') OR startswith({text}, '[')) AND NOT {is_string(raw)}"
-    return Cleaned(f"if({printed} AND NOT ({container}), {text}, NULL)", printed)
+    return Cleaned(f"if({printed} AND NOT ({container}), {_unmarked(text)}, NULL)", printed)
+
+
+def _unmarked(text: str) -> str:
+    return f"replace({text}, '{NUMBER_MARK}', '')"

@@ -1,5 +1,13 @@
 """Looking into parsed JSON (Spark's VARIANT type) without ever raising an error."""
 
+# Starts a string that stands for a JSON number. Both characters are reserved for such internal use.
+NUMBER_MARK = "\ufdd0\ufdd1"
+
+# The longest string that Spark's JSON reader takes is 20 million UTF-16 units; a character may need two.
+MAX_STRING_CHARS = 10_000_000
+
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and call it ``name`` in ``body``.
@@ -22,10 +30,39 @@ def without_lone_surrogates(json_text: str) -> str:
     return f"if({suspect}, {mended}, {json_text})"
 
 
+def with_printed_numbers(json_text: str) -> str:
+    """JSON text in which each number but a plain integer has become ``NUMBER_MARK`` and its spelling.
+
+    Parsing would lose the difference between ``4711.10`` and ``4711.1``. Invalid text stays invalid.
+    """
+    skipped = rf'(?:{JSON_STRING}|[^"0-9-]++|(?:0|-?[1-9][0-9]{{0,17}}+)(?![0-9.eE]))*+'
+    number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+(?:[,\]}]|\z))"
+    return rf"""regexp_replace({json_text}, r'\G({skipped})({number})', '$1"{NUMBER_MARK}$2"')"""
+
+
+def without_huge_strings(json_text: str) -> str:
+    """JSON text in which each string of over ``MAX_STRING_CHARS`` has become ``[""]``.
+
+    The rest of the answer can then be read, and a column that wants such a string finds it bad.
+    """
+    character = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+    skipped = rf'(?:[^"]++|"{character}{{0,{MAX_STRING_CHARS}}}+")*+'
+    mended = rf"""regexp_replace({json_text}, r'\G({skipped})"{character}++"', '$1[""]')"""
+    return f"if(octet_length({json_text}) > {MAX_STRING_CHARS}, {mended}, {json_text})"
+
+
 def path_steps(dotted: str) -> str:
-    """Turn the text ``a.b c`` into the steps ``["a"]["b c"]``; keys need not be identifiers."""
-    quoted = """if(contains(key, '"'), '[\\'' || key || '\\']', '["' || key || '"]')"""
-    return f"array_join(transform(split({dotted}, '[.]'), key -> {quoted}), '')"
+    """Turn the text ``a.b[c]`` into the steps ``.a["b[c]"]``; keys need not be identifiers.
+
+    Steps have no escapes, so a key with both kinds of quote and a bracket gets one that finds nothing.
+    """
+    step = f"""CASE
+        WHEN NOT contains(key, '"') THEN '["' || key || '"]'
+        WHEN NOT contains(key, '\\'') THEN '[\\'' || key || '\\']'
+        WHEN NOT contains(key, '[') THEN '.' || key
+        ELSE '[{2**31 - 1}]'
+    END"""
+    return f"array_join(transform(split({dotted}, '[.]'), key -> {step}), '')"
 
 
 def is_string(value: str) -> str:

@@ -19,13 +19,17 @@ QUANTITY_SUM = "decimal(22,3)"
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``path`` is its dotted place in the standard answer layout, if it has one."""
+    """A column. ``path`` is its dotted place in the standard answer layout, if it has one.
+
+    A column that is ``on_request`` has none, and stays null unless a mapping says where to find it.
+    """
 
     name: str
     data_type: str
     path: str | None = None
     required: bool = False
     default: str | None = None
+    on_request: bool = False
 
 
 @dataclass(frozen=True)
@@ -53,6 +57,10 @@ class Table:
     def mapped(self) -> list[Field]:
         return [field for field in self.fields if field.path]
 
+    @property
+    def on_request(self) -> list[Field]:
+        return [field for field in self.fields if field.on_request]
+
 
 @dataclass(frozen=True)
 class DocumentType:
@@ -93,9 +101,9 @@ INVOICE_SUMMARY = Table(
         Field("terms", TEXT, "paymentDetails.paymentTerms"),
         Field("freight_terms", TEXT, "customField.freight"),
         Field("subtotal", MONEY, "paymentDetails.subtotal"),
-        Field("freight", MONEY),
-        Field("misc", MONEY),
-        Field("tax", MONEY),
+        Field("freight", MONEY, on_request=True),
+        Field("misc", MONEY, on_request=True),
+        Field("tax", MONEY, on_request=True),
         Field("less_prepaid_deposit", MONEY, "customField.lessPrepaidDeposit"),
         Field("total", MONEY, "paymentDetails.total", required=True),
         Field("currency", TEXT, "customField.currency", required=True, default="USD"),
@@ -141,9 +149,9 @@ OA_SUMMARY = Table(
         Field("freight_terms", TEXT, "customField.freight"),
         Field("fob", TEXT, "customField.fob"),
         Field("subtotal", MONEY, "paymentDetails.subtotal"),
-        Field("freight", MONEY),
+        Field("freight", MONEY, on_request=True),
         Field("total", MONEY, "paymentDetails.total", required=True),
-        Field("retail_extension_total", MONEY),
+        Field("retail_extension_total", MONEY, on_request=True),
         Field("source_file", TEXT),
         Field("ingested_at", INSTANT, required=True),
     ),

@@ -14,9 +14,9 @@ from tallyhouse.operators.layout import (
     LINE_LIST_TARGET,
     Target,
     by_type,
-    own_paths,
     quoted,
     targets,
+    with_own_paths,
 )
 from tallyhouse.operators.payloads import decode, once_per_call
 
@@ -48,6 +48,7 @@ def check_documents(
         )
         for kind in kinds
     }
+    header = targets(HEADER, kinds, remapped=mappings is not None)
     numbers = "array_compact(lines.line_no)"
     # Lines sort by number and position, so that a repeat directly follows a line with its number.
     repeats = "coalesce(line.line_no = get(clashing, index - 1).line_no, false)"
@@ -62,7 +63,7 @@ def check_documents(
         )
         .selectExpr(
             *(name for name in answers.columns if name not in ("payload", "parser_error")),
-            *(f"coalesce(header.{t.name}, {t.default}) AS {t.name}" for t in targets(HEADER, kinds)),
+            *(f"coalesce(header.{t.name}, {t.default}) AS {t.name}" for t in header),
             f"{document_number(kinds)} AS doc_no",
             """CASE
                 WHEN NOT readable THEN 'unreadable'
@@ -101,11 +102,11 @@ def clean_fields(
     - ``bad_list``, for a line list that is neither an array nor absent, {} or "".
     """
     carried = [name for name in answers.columns if name not in ("payload", "parser_error")]
-    header, line = ([t for t in targets(g, kinds) if wanted(t.field)] for g in (HEADER, LINE))
     find = _Finder(remapped=mappings is not None)
+    header, line = ([t for t in targets(g, kinds, find.remapped) if wanted(t.field)] for g in (HEADER, LINE))
     answers = answers.where(f"doc_type IN ({quoted(kind.name for kind in kinds)})")
     if mappings is not None:
-        answers = answers.join(own_paths(mappings), ["vendor", "doc_type"], "left")
+        answers = with_own_paths(answers, mappings)
 
     of_header = {t.name: t.clean(f"printed.{t.name}", find.raw(t)) for t in header}
     of_line = {t.name: t.clean(find.item_text(t), find.raw(t)) for t in line}
@@ -118,7 +119,7 @@ def clean_fields(
     bad_header = {name: f"header.{name} IS NULL AND {c.printed}" for name, c in of_header.items()}
     other_list = f"coalesce(to_json(try_variant_get(answer, {find.list_path})), '{{}}')"
     return (
-        decode(answers)
+        decode(answers, numbers_as_printed=True)
         .selectExpr("*", f"{find.header_texts(header)} AS printed", f"{find.items(line)} AS items")
         .selectExpr(
             "*",

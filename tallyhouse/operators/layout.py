@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -45,7 +45,7 @@ class Target:
 
     def standard(self, template: str) -> str:
         """SQL that fills ``template`` with the standard path for the row's document type."""
-        return by_type({k: f and template.format(f.path) for k, f in self.per_type.items()})
+        return by_type({k: f and f.path and template.format(f.path) for k, f in self.per_type.items()})
 
     def clean(self, text: str, raw: str) -> Cleaned:
         if self.field.data_type == DATE:
@@ -55,11 +55,17 @@ class Target:
         return clean_number(text, raw, self.field.data_type)
 
 
-def targets(grain: str, kinds: Sequence[DocumentType] = DOCUMENT_TYPES) -> list[Target]:
-    """The mapped columns of one grain. Types that share a column's name share its data type."""
+def targets(
+    grain: str, kinds: Sequence[DocumentType] = DOCUMENT_TYPES, remapped: bool = False
+) -> list[Target]:
+    """The mapped columns of one grain, and if ``remapped`` also those that only a mapping fills.
+
+    Types that share a column's name share its data type.
+    """
     columns: dict[str, dict[str, Field | None]] = {}
     for kind in kinds:
-        for field in (kind.summary if grain == HEADER else kind.lines).mapped:
+        table = kind.summary if grain == HEADER else kind.lines
+        for field in table.mapped + (table.on_request if remapped else []):
             columns.setdefault(field.name, dict.fromkeys(k.name for k in kinds))[kind.name] = field
     return [Target(grain, per_type) for per_type in columns.values()]
 
@@ -75,23 +81,50 @@ def mapped_key_paths() -> str:
     return by_type({kind.name: f"array({quoted(standard_paths(kind))})" for kind in DOCUMENT_TYPES})
 
 
-def own_paths(mappings: DataFrame) -> DataFrame:
-    """Per vendor and type, a map from ``grain.column`` to path steps. Other targets are ignored."""
+def with_own_paths(
+    rows: DataFrame, mappings: DataFrame, spelled: Callable[[str], str] = path_steps
+) -> DataFrame:
+    """Add ``own_paths``, a map from ``grain.column`` to its path for the row's vendor and type.
+
+    A mapping without a vendor holds for all that have none of their own for its column. Mappings
+    that name no column of their grain are ignored.
+    """
     known = [f"{kind.name}.{HEADER}.{LINE_LIST_TARGET}" for kind in DOCUMENT_TYPES]
     known += [
         f"{kind.name}.{grain}.{target.name}"
         for kind in DOCUMENT_TYPES
         for grain in (HEADER, LINE)
-        for target in targets(grain, [kind])
+        for target in targets(grain, [kind], remapped=True)
     ]
     usable = mappings.selectExpr(
-        "vendor",
-        "doc_type",
-        "grain || '.' || target_column AS target",
-        f"{path_steps('json_path')} AS steps",
+        "vendor", "doc_type", "grain || '.' || target_column AS target", f"{spelled('json_path')} AS path"
     ).where(f"doc_type || '.' || target IN ({quoted(known)})")
-    paths = "map_from_entries(collect_set(struct(target, steps)))"
-    return aggregate(usable, ["vendor", "doc_type"], own_paths=paths)
+    paths = "map_from_entries(collect_set(struct(target, path)))"
+    merged = "map_zip_with(of_vendor, of_all, (target, own, common) -> coalesce(own, common))"
+    return (
+        rows.join(aggregate(usable, ["vendor", "doc_type"], of_vendor=paths), ["vendor", "doc_type"], "left")
+        .join(aggregate(usable.where("vendor IS NULL"), ["doc_type"], of_all=paths), "doc_type", "left")
+        .selectExpr("* EXCEPT (of_vendor, of_all)", f"coalesce({merged}, of_vendor, of_all) AS own_paths")
+    )
+
+
+def with_loaded_paths(rows: DataFrame, mappings: DataFrame | None) -> DataFrame:
+    """Add ``loaded_paths``: the ``standard_paths`` of the row's type, as its vendor's mappings change them."""
+    if mappings is None:
+        return rows.selectExpr("*", f"{mapped_key_paths()} AS loaded_paths")
+
+    def own(grain: str, name: str, standard: str) -> str:
+        return f"coalesce(own_paths['{grain}.{name}'], {standard})"
+
+    prefix = {HEADER: "''", LINE: own(HEADER, LINE_LIST_TARGET, f"'{LINE_LIST}'") + " || '[].'"}
+    paths = ", ".join(
+        prefix[grain] + " || " + own(grain, target.name, target.standard("'{}'"))
+        for grain in (HEADER, LINE)
+        for target in targets(grain, remapped=True)
+    )
+    return with_own_paths(rows, mappings, spelled=str).selectExpr(
+        "* EXCEPT (own_paths)", f"array_distinct(array_compact(array({paths}))) AS loaded_paths"
+    )
 
 
 def by_type(values: Mapping[str, str | None]) -> str:

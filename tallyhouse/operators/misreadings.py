@@ -5,27 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import utc_day
+from tallyhouse.functions.variants import NUMBER_MARK
 from tallyhouse.model import Field
 from tallyhouse.operators.documents import clean_fields
-from tallyhouse.operators.layout import HEADER, LINE, mapped_key_paths, targets
+from tallyhouse.operators.layout import HEADER, LINE, targets, with_loaded_paths
 from tallyhouse.operators.payloads import key_paths
 from tallyhouse.operators.stored import aggregate
 
-# Ways of printing a number whose meaning is lost when only digits, '.' and '-' are kept.
+# A number with regular digit groups, and around it at most a sign and a currency or unit.
+WELL_FORMED = (
+    r"(?U)\A\s*[-+]?[\p{L}\p{Sc}\s#]*[-+]?"
+    r"(?:[0-9]*|[1-9][0-9]{0,2}(?:,[0-9]{2})*(?:[,\s\x27’][0-9]{3})++)(?:\.[0-9]*)?"
+    r"[\p{L}\p{Sc}\s%/]*\z"
+)
+
+# Names for ways of printing a number whose meaning is lost when only digits, '.' and '-' are kept.
 LOSSY_FORMS = {
     "negative_in_brackets": r"\(.*[0-9].*\)",
-    "credit_mark": r"(?i)[0-9]\W*CR\b",
+    "credit_mark": r"(?i)(?<!\p{L})(?:CR|credit)(?!\p{L})",
     "typographic_minus": r"[−–—]\D*[0-9]",
-    "decimal_comma": r"[0-9],[0-9]{1,2}\D*$|\.[0-9]{3},[0-9]",
+    "abbreviation_point": r"\p{L}\.\s*[0-9]",
+    "decimal_comma": r"[0-9],(?:[0-9]{1,2}|[0-9]{4,})\D*$|\.[0-9]{3},[0-9]",
     "digits_run_together": r"[0-9]\s*[A-Za-z/+]+\s*[0-9]",
+    "scale_suffix": r"(?i)[0-9]\s*(?:k|m|mio|bn|thousand|million)(?!\p{L})",
 }
 
-# How Spark spells a JSON number that had an exponent. Its value is kept, so nothing is lost.
-JSON_EXPONENT = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
-
 
 def misread_amounts(parsed: DataFrame) -> DataFrame:
-    """Amounts that clean without error although their printed form means another sign or size."""
+    """Amounts that clean without error although their printed form may mean another sign or size.
+
+    The ``form`` is one of ``LOSSY_FORMS``, or ``irregular`` for anything else that is not well formed.
+    """
 
     def is_amount(field: Field) -> bool:
         return field.data_type.startswith("decimal")
@@ -43,6 +53,7 @@ def misread_amounts(parsed: DataFrame) -> DataFrame:
     in_header = suspects("0", "header", {t.name: f"printed.{t.name}" for t in header})
     in_line = suspects("index + 1", "lines[index]", {t.name: t.standard("item.{}") for t in line})
     forms = " ".join(f"WHEN printed RLIKE r'{form}' THEN '{n}'" for n, form in LOSSY_FORMS.items())
+    forms += f" WHEN printed NOT RLIKE r'{WELL_FORMED}' THEN 'irregular'"
     return (
         clean_fields(parsed, wanted=is_amount)
         .selectExpr(
@@ -50,30 +61,44 @@ def misread_amounts(parsed: DataFrame) -> DataFrame:
             f"""inline({in_header}
                 || flatten(transform(coalesce(items, array()), (item, index) -> {in_line})))""",
         )
-        .where(f"printed NOT RLIKE r'{JSON_EXPONENT}'")
+        .where(f"NOT startswith(printed, '{NUMBER_MARK}')")
         .selectExpr("* EXCEPT (printed)", f"CASE {forms} END AS form")
         .where("form IS NOT NULL")
         .distinct()
     )
 
 
-def coverage_drops(parsed: DataFrame, min_files: int = 5, min_drop: float = 0.6) -> DataFrame:
-    """Months in which a vendor's answers fill a mapped key far less often than the month before.
+def coverage_drops(
+    parsed: DataFrame,
+    mappings: DataFrame | None = None,
+    min_files: int = 5,
+    min_drop: float = 0.6,
+    look_back: int = 6,
+) -> DataFrame:
+    """The months from which a vendor's answers fill a loaded key far less often than they used to.
 
-    Months with under ``min_files`` answers are passed over. The window has one row per month.
+    A month is compared with the best of the ``look_back`` months with answers before it, so a fall
+    that is spread over two months counts. A month with under ``min_files`` answers is pooled with
+    as many earlier ones as it takes. The windows have one row per month.
     """
-    checked = key_paths(parsed).selectExpr(
-        "*",
-        f"trunc({utc_day('parsed_at')}, 'month') AS month_start",
-        f"explode({mapped_key_paths()}) AS key_path",
+    checked = with_loaded_paths(key_paths(parsed), mappings).selectExpr(
+        "*", f"trunc({utc_day('parsed_at')}, 'month') AS month_start", "explode(loaded_paths) AS key_path"
     )
+    key = ["vendor", "doc_type", "key_path"]
     monthly = aggregate(
-        checked,
-        ["vendor", "doc_type", "key_path", "month_start"],
-        files="count(*)",
-        filled_share="count_if(array_contains(filled_paths, key_path)) / count(*)",
-    ).where(f"files >= {min_files}")
-    before = "lag(filled_share) OVER (PARTITION BY vendor, doc_type, key_path ORDER BY month_start)"
-    return monthly.selectExpr("*", f"{before} AS previous_share").where(
-        f"previous_share - filled_share >= {float(min_drop)}D"
+        checked, [*key, "month_start"], own="count(*)", filled="count_if(array_contains(filled_paths, key_path))"
+    )
+    of_key = f"PARTITION BY {', '.join(key)}"
+    by_month = f"{of_key} ORDER BY month_start"
+    pool = f"{of_key} ORDER BY so_far RANGE {max(min_files - 1, 0)} PRECEDING"
+    earlier = f"{by_month} ROWS BETWEEN {look_back} PRECEDING AND 1 PRECEDING"
+    return (
+        monthly.selectExpr("*", f"sum(own) OVER ({by_month}) AS so_far")
+        .selectExpr("*", f"sum(own) OVER ({pool}) AS files", f"sum(filled) OVER ({pool}) AS pooled")
+        .selectExpr(*key, "month_start", "files", "pooled / files AS filled_share")
+        .selectExpr("*", f"max(if(files >= {min_files}, filled_share, NULL)) OVER ({earlier}) AS previous_share")
+        .selectExpr("*", f"(round(previous_share - filled_share, 9) >= {float(min_drop)}D) IS TRUE AS low")
+        .selectExpr("*", f"lag(low, 1, false) OVER ({by_month}) AS was_low")
+        .where("low AND NOT was_low")
+        .drop("low", "was_low")
     )

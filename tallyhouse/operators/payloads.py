@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.variants import (
+    JSON_STRING,
     is_container,
     is_object,
     json_type,
     leaves,
     let,
+    with_printed_numbers,
+    without_huge_strings,
     without_lone_surrogates,
 )
 from tallyhouse.model import DOCUMENT_TYPES, LINE_LIST, DocumentType
@@ -19,25 +22,27 @@ from tallyhouse.operators.stored import aggregate
 ANSWERED = "(parser_error IS NULL AND payload IS NOT NULL)"
 BYTE_ORDER_MARK = "X'EFBBBF'"
 
-# Patterns over compact JSON text: a key that holds bank details, any string, and any leaf once
-# keys are gone and strings are emptied.
+# Patterns over compact JSON text: a key that holds bank details, and any leaf once keys are gone
+# and strings are emptied.
 BANKING_KEY = r'[{,]"(?:bankingInformation|remitTo)":'
-JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 JSON_LEAF = r"[^\[\]{},]+"
 
 
-def decode(answers: DataFrame) -> DataFrame:
+def decode(answers: DataFrame, numbers_as_printed: bool = False) -> DataFrame:
     """Replace ``payload`` and ``parser_error`` by ``had_bom``, ``answer`` and ``decode_status``.
 
     ``answer`` is the parsed JSON, or null unless the status is ``ok``. No input fails a task.
-    Where an object repeats a key the last value counts, which takes a session setting.
+    Where an object repeats a key the last value counts, which takes a session setting. With
+    ``numbers_as_printed``, numbers are marked strings, which only the cleaners understand.
     """
     answers.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     had_bom = f"coalesce(substring(payload, 1, 3) = {BYTE_ORDER_MARK}, false)"
     text = f"try_validate_utf8(CAST(if({had_bom}, substring(payload, 4), payload) AS STRING))"
     # Spark stops reading after the first JSON value and would accept '{} junk'. So the text is
     # parsed as [text, seal], with a seal that the text cannot contain: its own hash.
-    sealed = f"try_parse_json('[' || {without_lone_surrogates('text')} || ',' || xxhash64(text) || ']')"
+    body = without_huge_strings("mended")
+    body = with_printed_numbers(body) if numbers_as_printed else body
+    sealed = f"try_parse_json('[' || {body} || ',' || xxhash64(text) || ']')"
     intact = "answered AND try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(text)"
     return (
         answers.selectExpr(
@@ -46,7 +51,8 @@ def decode(answers: DataFrame) -> DataFrame:
             f"{had_bom} AS had_bom",
             f"{text} AS text",
         )
-        .selectExpr("*", f"{sealed} AS sealed")
+        .selectExpr("*", f"{without_lone_surrogates('text')} AS mended")
+        .selectExpr("* EXCEPT (mended)", f"{sealed} AS sealed")
         .selectExpr("* EXCEPT (sealed)", f"if({intact}, variant_get(sealed, '$[0]'), NULL) AS answer")
         .selectExpr(
             "* EXCEPT (answered, text)",
