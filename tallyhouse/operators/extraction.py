@@ -2,24 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import closing
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
+from tallyhouse.model import DOCUMENT_TYPES, TEXT, Table
+from tallyhouse.operators.layout import quoted, standard_paths, with_loaded_paths
 from tallyhouse.operators.payloads import ANSWERED
 from tallyhouse.operators.skew import along, join_per_key, rows_before
 from tallyhouse.operators.stored import aggregate, union_all
-from tallyhouse.sources.parsers import DEFAULT_TIMEOUT_SECONDS, IsolatedParser, Parser
-from tallyhouse.workspace import materialize, task_count
+from tallyhouse.sources.folders import WaitingFiles, contents_of, sha256_of
+from tallyhouse.sources.parsers import (
+    DEFAULT_TIMEOUT_SECONDS,
+    IsolatedParser,
+    Parser,
+    embedded_answer,
+    trimmed_answer,
+)
+from tallyhouse.sources.tables import TableStore
+from tallyhouse.workspace import materialize
 
 CONTENT = ["content_sha256"]
-DIGEST = "sha2(content, 256) AS content_sha256"
 
-# ``extract`` with its parser and limits filled in.
-Parse = Callable[[DataFrame], DataFrame]
+NOT_READ = "file could not be read"
+
+# Answers that were paid for, trimmed to the standard paths of all types and to ``extra_paths``.
+SAVED_ANSWERS = Table.of("saved_answers", content_sha256=TEXT, extra_paths="array<string>", answer="binary")
+
+_STANDARD_PATHS = sorted({path for kind in DOCUMENT_TYPES for path in standard_paths(kind)})
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """A parser, how many calls of it may run at a time, and how many seconds one may take."""
+
+    parser: Parser = embedded_answer
+    max_calls: int | None = None
+    timeout: float = DEFAULT_TIMEOUT_SECONDS
+
+    def call(self, files: WaitingFiles, chosen: DataFrame) -> DataFrame:
+        """Parse the ``chosen`` files, given as ``file_path``, ``content_sha256`` and ``extra_paths``.
+
+        The task that reads a file also parses it and trims the ``answer``, so neither the file nor
+        the raw answer goes any further. Every action on the result calls the parser anew.
+        """
+        parser, timeout, root = self.parser, self.timeout, files.root
+        returns = f"""sent_path string, {SAVED_ANSWERS.schema},
+            payload_bytes bigint, payload_sha256 string, parser_error string"""
+        results = pa.schema(
+            {
+                "answer": pa.binary(),
+                "payload_bytes": pa.int64(),
+                "payload_sha256": pa.string(),
+                "parser_error": pa.string(),
+            }
+        )
+
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(IsolatedParser(parser, timeout)) as isolated:
+                for batch in batches:
+                    asked = batch.select(["content_sha256", "extra_paths"])
+                    rows = zip(contents_of(batch, root), asked.to_pylist())
+                    got = pa.RecordBatch.from_pylist([_call(isolated, c, **row) for c, row in rows], results)
+                    columns = [batch["file_path"], *asked.columns, *got.columns]
+                    yield pa.record_batch(columns, ["sent_path", *asked.schema.names, *results.names])
+
+        wanted = chosen.select("file_path", *CONTENT, "extra_paths")
+        return files.for_reading(wanted, self.max_calls).mapInArrow(parse, returns)
+
+
+def _call(parser: IsolatedParser, content: bytes | None, content_sha256: str, extra_paths: list[str]) -> dict:
+    """A file that has changed since it was hashed is left for the next run."""
+    payload, error = parser.call(content) if sha256_of(content) == content_sha256 else (None, NOT_READ)
+    if payload is None:
+        return {"parser_error": error}
+    answer = trimmed_answer(payload, _STANDARD_PATHS + extra_paths)
+    return {"answer": answer, "payload_bytes": len(payload), "payload_sha256": sha256_of(payload)}
 
 
 def processing_order(files: DataFrame) -> DataFrame:
@@ -28,40 +91,89 @@ def processing_order(files: DataFrame) -> DataFrame:
     return numbered.selectExpr("* EXCEPT (rank)", "rank + 1 AS run_order")
 
 
-def extract(
-    files: DataFrame,
-    parser: Parser,
-    max_calls: int | None = None,
-    timeout: float = DEFAULT_TIMEOUT_SECONDS,
+def extraction_report(files: WaitingFiles, extractor: Extractor) -> DataFrame:
+    """Parse each distinct content once, and give per file its answer's size and digest, or the error."""
+    figures = materialize(extractor.call(files, _contents(files, None)).drop("answer"))
+    return files.catalog.join(figures, CONTENT, "left").selectExpr(
+        "file_path",
+        "content_sha256",
+        "if(payload_bytes IS NULL, 'failed', 'ok') AS status",
+        "payload_bytes",
+        "payload_sha256",
+        f"if(payload_bytes IS NULL, coalesce(parser_error, '{NOT_READ}'), NULL) AS error_text",
+    )
+
+
+def answers_for(
+    files: WaitingFiles,
+    extractor: Extractor,
+    store: TableStore,
+    mappings: DataFrame | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace each file's ``content`` by ``content_sha256``, ``payload`` and ``parser_error``.
+    """The catalog with a trimmed ``payload`` or a ``parser_error``, never paying twice for an answer.
 
-    Equal content is parsed once, and at most ``max_calls`` calls run at a time. Every action on
-    the result calls the parser anew, so reduce it to what may be stored and write that, once.
+    ``answer_from`` is the first that applies: ``history`` if a past call in that table was answered,
+    ``earlier_run`` if the store has saved an answer with all paths that are needed now, ``parser``
+    for the first file of its content, and else ``copy``. New answers are saved at once, whatever
+    they hold. A failure is no answer, and is tried again by the next run.
     """
-    schema = pa.schema(
-        {"content_sha256": pa.string(), "payload": pa.binary(), "parser_error": pa.string()}
+    waiting, found = _contents(files, mappings), []
+    if history is not None:
+        found.append(materialize(_from_history(waiting, history)))
+        waiting = waiting.join(found[-1], CONTENT, "left_anti")
+    if (tables := store.latest()).has(SAVED_ANSWERS):
+        found.append(materialize(_from_saved(waiting, tables.read(SAVED_ANSWERS))))
+        waiting = waiting.join(found[-1], CONTENT, "left_anti")
+
+    new = materialize(extractor.call(files, waiting))
+    if not (paid_for := new.where("answer IS NOT NULL")).isEmpty():
+        store.update(lambda change: change.append({SAVED_ANSWERS: paid_for}))
+
+    answers = union_all([*found, new.selectExpr("*", "'parser' AS answer_from")])
+    return files.catalog.join(answers, CONTENT, "left").selectExpr(
+        *files.catalog.columns,
+        "if(answer_from = 'parser' AND file_path != sent_path, 'copy', answer_from) AS answer_from",
+        "answer AS payload",
+        f"if(content_sha256 IS NULL, '{NOT_READ}', parser_error) AS parser_error",
+    )
+
+
+def _contents(files: WaitingFiles, mappings: DataFrame | None) -> DataFrame:
+    """Each distinct content, its first file, and the paths beyond the standard that its files are read by."""
+    readable = with_loaded_paths(files.catalog.where("content_sha256 IS NOT NULL"), mappings)
+    extra = f"array_except(loaded_paths, array({quoted(_STANDARD_PATHS)}))"
+    return aggregate(
+        readable,
+        CONTENT,
+        file_path="min(file_path)",
+        extra_paths=f"sort_array(array_distinct(flatten(collect_set({extra}))))",
     )
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(IsolatedParser(parser, timeout)) as isolated:
-            for batch in filter(len, batches):
-                payloads, errors = zip(*(isolated.call(one.as_py()) for one in batch["content"]))
-                yield pa.record_batch([batch["content_sha256"], payloads, errors], schema)
-
-    hashed = files.selectExpr("*", DIGEST)
-    answers = (
-        aggregate(hashed.where("content IS NOT NULL"), CONTENT, content="first(content)")
-        .repartition(max_calls or task_count(files.sparkSession), *CONTENT)
-        .mapInArrow(parse, "content_sha256 string, payload binary, parser_error string")
+
+def _from_history(waiting: DataFrame, history: DataFrame) -> DataFrame:
+    @F.arrow_udf("binary")
+    def trim(payloads: pa.Array, extra_paths: pa.Array) -> pa.Array:
+        rows = zip(payloads, extra_paths.to_pylist())
+        return pa.array([trimmed_answer(p.as_py(), _STANDARD_PATHS + extra) for p, extra in rows], pa.binary())
+
+    answered = history.where(ANSWERED)
+    first_calls = materialize(aggregate(answered, CONTENT, parse_id="min(parse_id)").join(waiting, CONTENT))
+    reused = answered.select("parse_id", "payload").join(first_calls, "parse_id")
+    trimmed = reused.select(*CONTENT, trim("payload", "extra_paths").alias("answer"))
+    return aggregate(trimmed, CONTENT, answer="first(answer)", answer_from="'history'")
+
+
+def _from_saved(waiting: DataFrame, saved: DataFrame) -> DataFrame:
+    usable = saved.join(waiting.withColumnRenamed("extra_paths", "needed"), CONTENT).where(
+        "size(array_except(needed, extra_paths)) = 0"
     )
-    # The size of the answers cannot be estimated from the files, so they are never broadcast.
-    return hashed.drop("content").join(answers.hint("merge"), CONTENT, "left")
+    return aggregate(usable, CONTENT, answer="first(answer)", answer_from="'earlier_run'")
 
 
-def plan_extractions(files: DataFrame, parsed: DataFrame) -> DataFrame:
+def plan_extractions(files: WaitingFiles, parsed: DataFrame) -> DataFrame:
     """Per file: ``reuse`` an earlier answer, ``copy`` another waiting file's, or ``extract``."""
-    waiting = materialize(files.selectExpr("file_path", DIGEST))
+    waiting = files.catalog.select("file_path", *CONTENT)
     answered = parsed.where(ANSWERED).select(*CONTENT, "parse_id")
     sources = aggregate(
         union_all([waiting, answered]),

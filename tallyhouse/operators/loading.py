@@ -8,13 +8,14 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.model import DOCUMENT_KEY, DOCUMENT_TYPES, ID, INSTANT, TEXT, DocumentType, Table
+from tallyhouse.model import DOCUMENT_TYPES, ID, INSTANT, TEXT, DocumentType, Table
 from tallyhouse.operators.documents import check_documents
-from tallyhouse.operators.extraction import DIGEST, Parse
-from tallyhouse.operators.outcomes import BY_NAME, BY_PATH, NOT_PARSED_AGAIN, decide, status_totals
-from tallyhouse.operators.skew import join_per_key
-from tallyhouse.operators.stored import aggregate, documents, sorted_by_po, union_all
+from tallyhouse.operators.extraction import Extractor, answers_for
+from tallyhouse.operators.outcomes import BY_NAME, BY_PATH, SOUND_HEADER, decide, status_totals
+from tallyhouse.operators.stored import DOCUMENT_ID, aggregate, documents, sorted_by_po, union_all
+from tallyhouse.sources.folders import WaitingFiles
 from tallyhouse.sources.tables import Change, Tables, TableStore
 from tallyhouse.workspace import materialize, scratch_scope
 
@@ -28,6 +29,7 @@ LOAD_OUTCOMES = Table.of(
     doc_type=TEXT,
     source_file=TEXT,
     content_sha256=TEXT,
+    answer_from=TEXT,
     doc_no=TEXT,
     doc_id=ID,
     status=TEXT,
@@ -67,10 +69,11 @@ def prepare_batch(
     mappings: DataFrame | None = None,
 ) -> Batch:
     """Read the answers, the only time a load does, and keep their mapped fields."""
-    return _slotted(check_documents(answers, kinds, mappings), kinds, order)
+    return checked_batch(check_documents(answers, kinds, mappings), kinds, order)
 
 
-def _slotted(checked: DataFrame, kinds: Sequence[DocumentType], order: Sequence[str]) -> Batch:
+def checked_batch(checked: DataFrame, kinds: Sequence[DocumentType], order: Sequence[str]) -> Batch:
+    """A batch of rows that ``check_documents`` gave."""
     files = materialize(
         checked.selectExpr(
             "* EXCEPT (repeated_lines)",
@@ -149,29 +152,68 @@ def load_documents(
 
 def load_files(
     store: TableStore,
-    files: DataFrame,
-    parse: Parse,
+    files: WaitingFiles,
+    extractor: Extractor,
     kinds: Sequence[DocumentType] = DOCUMENT_TYPES,
     mappings: DataFrame | None = None,
+    history: DataFrame | None = None,
 ) -> Tables:
-    """Load routed files, which ``parse`` turns into answers, and return the rows added.
+    """Load waiting files, parsing only what ``answers_for`` has no answer to, and return the rows added."""
+    with scratch_scope():
+        answers = answers_for(files, extractor, store, mappings, history)
+        return load_documents(store, answers, kinds, BY_PATH, mappings)
+
 
-    Parsing is paid for. So content that an earlier load traced to a document which is still
-    stored is not sent again, and is recorded as a duplicate. Rejected files are tried anew.
+def fill_from_duplicates(change: Change, batch: Batch) -> DataFrame:
+    """Fill the empty on-request columns of stored documents from files that repeat them.
+
+    A document takes the values of its first such file that has exactly its PO and total. Nothing
+    else about it changes. Returns the ``doc_type`` and ``doc_id`` of the documents that gained a value.
     """
-    tables, parts = store.latest(), []
-    with scratch_scope():
-        if tables.has(LOAD_OUTCOMES):
-            parts.append(materialize(_settled(files, tables)))
-            files = files.join(parts[0], "file_path", "left_anti")
-        parts.append(check_documents(parse(files), kinds, mappings))
-        return load_batch(store, _slotted(union_all(parts), kinds, BY_PATH))
-
-
-def _settled(files: DataFrame, tables: Tables) -> DataFrame:
-    content = ["vendor", "doc_type", "content_sha256"]
-    traced = tables.read(LOAD_OUTCOMES).where("status IN ('stored', 'duplicate')")
-    numbers = aggregate(traced, content, doc_no="max_by(doc_no, loaded_at)")
-    still_stored = numbers.join(documents(tables), DOCUMENT_KEY, "left_semi")
-    hashed = files.selectExpr("* EXCEPT (content)", DIGEST, f"'{NOT_PARSED_AGAIN}' AS verdict")
-    return join_per_key(hashed, still_stored, content)
+    tables, filled = change.result(), []
+    for kind in batch.kinds:
+        names = [field.name for field in kind.summary.on_request]
+        same = ["vendor", kind.number, "po", "total"]
+        offers = aggregate(
+            batch.files.where(f"doc_type = '{kind.name}' AND {SOUND_HEADER}"),
+            same,
+            offer=f"min_by(struct({', '.join(names)}), struct({', '.join(batch.order)}))",
+        )
+        gains = " OR ".join(f"({name} IS NULL AND offer.{name} IS NOT NULL)" for name in names)
+        stored = tables.read(kind.summary)
+        taken = materialize(stored.join(offers, same).where(gains).select(kind.doc_id, "offer"))
+        if not taken.isEmpty():
+            values = {name: F.coalesce(name, f"offer.{name}") for name in names}
+            rows = stored.join(taken, kind.doc_id, "left").withColumns(values)
+            change.replace({kind.summary: sorted_by_po(rows)})
+        filled.append(taken.selectExpr(f"'{kind.name}' AS doc_type", f"{kind.doc_id} AS doc_id"))
+    return union_all(filled)
+
+
+def load_and_backfill(store: TableStore, answers: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Load answers whose ``mappings`` capture further columns, and fill those in on old documents too.
+
+    Both happen in one step. Returns the documents concerned, with the ``action`` added or filled.
+    """
+    batch, attempts = prepare_batch(answers, mappings=mappings), []
+
+    def write(change: Change) -> None:
+        attempts.append(fill_from_duplicates(change, batch))
+        append_batch(change, batch)
+
+    outcomes = store.update(write).read(LOAD_OUTCOMES)
+    actions = union_all(
+        [
+            outcomes.where("status = 'stored'").selectExpr(*DOCUMENT_ID, "'added' AS action"),
+            attempts[-1].selectExpr(*DOCUMENT_ID, "'filled' AS action"),
+        ]
+    )
+    return documents(store.latest()).join(actions, DOCUMENT_ID)
+
+
+def final_outcomes(tables: Tables) -> DataFrame:
+    """One outcome per file, however many loads saw it: the one that stored it, else the first that read it."""
+    rank = "struct(status != 'stored', reason <=> 'unreadable', loaded_at)"
+    final = f"min_by(struct({', '.join(LOAD_OUTCOMES.columns)}), {rank})"
+    file = ["parse_id", "file_path", "content_sha256"]
+    return aggregate(tables.read(LOAD_OUTCOMES), file, final=final).select("final.*")

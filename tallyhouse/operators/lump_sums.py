@@ -4,19 +4,15 @@ The unit of search is a *pool*: the invoices of one order within reach of one st
 Invoices with equal totals become one entry with a count, so copies cost nothing. Every pool also
 gets an entry of zero that stands for "no third invoice", which makes pairs a kind of triple.
 
-A pool has a handful of entries as a rule. Its few sums are then listed and meet the statement
-lines in an equi-join, so the thousands of orders under a standing order stay linear. A wide pool
-is cut into blocks of bounded size, and tasks search three blocks each for the stated amounts.
+Pools are cut into blocks, and the sums of two entries are built once, spread by block pair. The
+third entry joins whichever side of ``a + b + c = amount`` is cheaper: the pairs, where a pool is
+small next to its statement, as under a standing order; otherwise the amounts. Both sides then meet
+in an equi-join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.model import PO_KEY
 from tallyhouse.operators.skew import join_per_key
@@ -26,19 +22,17 @@ from tallyhouse.workspace import materialize, task_count
 
 STATEMENT = [*PO_KEY, "statement_date"]
 POOL = [*STATEMENT, "order_no"]
-SLOTS = ("a", "b", "c")
 
 
 def explain(
     statement_lines: DataFrame,
     invoices: DataFrame,
     reach: int = STATEMENT_REACH_DAYS,
-    narrow: int = 10,
-    block_size: int = 1024,
+    block_size: int = 128,
 ) -> DataFrame:
     """Per unnumbered line that some invoices add up to: how many such sets exist, and the first.
 
-    ``narrow`` and ``block_size`` only steer how the work is cut; the result does not change.
+    ``block_size`` only steers how the work is cut; the result does not change.
     """
     lines = (
         statement_lines.where("invoice_no IS NULL")
@@ -46,10 +40,20 @@ def explain(
         .dropna()
         .distinct()
     )
-    blocks = materialize(_blocks(_pool_entries(lines, invoices, reach), max(block_size, narrow)))
-    is_narrow = F.col("width") <= narrow
+    amounts = lines.select(*STATEMENT, "cents").distinct()
+    stated = aggregate(amounts, STATEMENT, amounts="count(*)")
+    blocks = _blocks(_pool_entries(lines, invoices, reach), block_size)
+    blocks = materialize(join_per_key(blocks, stated, STATEMENT))
+    # A pool has width³/6 triples, and width remainders for each amount.
+    few_triples = "width * width <= 6 * amounts"
     triples = union_all(
-        [_all_triples(blocks.where(is_narrow)), _searched(blocks.where(~is_narrow), lines, block_size)]
+        [
+            _combinations(blocks.where(few_triples), "abc"),
+            _combinations(blocks.where(f"NOT {few_triples}"), "ab")
+            .selectExpr("*", "a.cents + b.cents AS remainder")
+            .join(_remainders(blocks.where(f"NOT {few_triples}"), amounts, block_size), [*POOL, "remainder"])
+            .where("b <= c"),
+        ]
     )
 
     # Equal entries are adjacent in a triple. Each repeat leaves one invoice fewer to pick from,
@@ -106,61 +110,42 @@ def _blocks(entries: DataFrame, block_size: int) -> DataFrame:
     pools = aggregate(entries, POOL, width="count(*)", invoices="sum(copies)").where("invoices > 1")
     zeros = pools.selectExpr("*", "0L AS cents", "1L AS copies", "CAST(array() AS ARRAY<LONG>) ids")
     dealt = union_all([join_per_key(entries, pools, POOL), zeros]).selectExpr(
-        "*", f"pmod(xxhash64(cents), ceil(width / {block_size})) AS block"
+        "*", f"ceil(width / {block_size}) AS blocks", "pmod(xxhash64(cents), blocks) AS block"
     )
     return aggregate(
-        dealt, [*POOL, "width", "block"], entries="collect_list(struct(cents, copies, ids))"
-    )
-
-
-def _all_triples(pools: DataFrame) -> DataFrame:
-    return (
-        pools.selectExpr("*", "posexplode(entries) AS (i, a)")
-        .selectExpr("*", "posexplode(slice(entries, i + 1, size(entries))) AS (j, b)")
-        .selectExpr(*STATEMENT, "a", "b", "explode(slice(entries, i + j + 1, size(entries))) AS c")
+        dealt, [*POOL, "width", "blocks", "block"], entries="collect_list(struct(block, cents, copies, ids))"
     )
 
 
-def _searched(blocks: DataFrame, lines: DataFrame, block_size: int) -> DataFrame:
-    """The triples of wide pools that hit a stated amount."""
-    stated = lines.join(blocks, STATEMENT, "left_semi").select(*STATEMENT, "cents").distinct()
-    dealt = join_per_key(stated, aggregate(stated, STATEMENT, n="count(*)"), STATEMENT).selectExpr(
-        "*", f"pmod(xxhash64(cents), ceil(n / {block_size})) AS part"
-    )
-    amounts = aggregate(dealt, [*STATEMENT, "part"], amounts="collect_list(cents)")
-    a, b, c = (blocks.selectExpr(*POOL, f"block AS {s}_block", f"entries AS {s}") for s in SLOTS)
-    tasks = task_count(blocks.sparkSession)
+def _combinations(blocks: DataFrame, slots: str) -> DataFrame:
+    """Each ascending choice of one entry per slot. A task gets whole tiles: one block for each slot."""
+    tiles = blocks.selectExpr(*POOL, "blocks", "block", f"entries AS {slots[0]}")
+    for slot in slots[1:]:
+        tiles = tiles.selectExpr("* EXCEPT (block)", "explode(sequence(block, blocks - 1)) AS block").join(
+            blocks.selectExpr(*POOL, "block", f"entries AS {slot}"), [*POOL, "block"]
+        )
+    tile = f"xxhash64({', '.join([*POOL, *(f'{slot}[0].block' for slot in slots)])}) AS tile"
+    chosen = tiles.selectExpr(*POOL, *slots, tile).repartition(task_count(blocks.sparkSession), "tile")
+    for earlier, slot in zip([None, *slots], slots):
+        chosen = chosen.selectExpr(f"* EXCEPT ({slot})", f"explode({slot}) AS {slot}")
+        chosen = chosen.where(f"{earlier} <= {slot}") if earlier else chosen
+    return chosen.drop("tile")
+
+
+def _remainders(blocks: DataFrame, amounts: DataFrame, block_size: int) -> DataFrame:
+    """For each entry ``c`` and each amount on its statement, what the other two must add up to."""
+    parts = f"ceil(amounts / {block_size})"
+    sizes = aggregate(blocks, STATEMENT, amounts="first(amounts)")
+    dealt = join_per_key(amounts, sizes, STATEMENT).selectExpr("*", f"pmod(xxhash64(cents), {parts}) AS part")
+    stated = aggregate(dealt, [*STATEMENT, "part"], stated="collect_list(cents)")
     tiles = (
-        a.join(b, POOL)
-        .where("a_block <= b_block")
-        .join(c, POOL)
-        .where("b_block <= c_block")
-        .join(amounts, STATEMENT)
-        .repartition(tasks, *POOL, "a_block", "b_block", "c_block", "part")
-        .select(*STATEMENT, *SLOTS, "amounts")
+        blocks.selectExpr(*POOL, "block", "entries", f"explode(sequence(0L, {parts} - 1)) AS part")
+        .transform(join_per_key, stated, [*STATEMENT, "part"])
+        .repartition(task_count(blocks.sparkSession), *POOL, "block", "part")
+    )
+    # Written down, so that Spark knows when they are few enough to spare the pairs a shuffle.
+    return materialize(
+        tiles.selectExpr(*POOL, "stated", "explode(entries) AS c").selectExpr(
+            *POOL, "c", "explode(transform(stated, cents -> cents - c.cents)) AS remainder"
+        )
     )
-    return tiles.mapInArrow(_search_tiles, _all_triples(blocks).schema.toNullable())
-
-
-def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Meet in the middle: sort the sums of two blocks, then look up what the third lacks."""
-    for batch in batches:
-        for row in range(len(batch)):
-            entries = [batch[slot][row].values for slot in SLOTS]
-            a, b, c = (block.field("cents").to_numpy() for block in entries)
-            # Blocks share no total, so equal first totals mean the same block, taken in order.
-            i, j = np.triu_indices(len(a), 0 if a[0] == b[0] else -len(a), len(b))
-            by_sum = np.argsort(a[i] + b[j])
-            i, j = i[by_sum], j[by_sum]
-            sums = a[i] + b[j]
-            for amount in batch["amounts"][row].as_py():
-                start, stop = (np.searchsorted(sums, amount - c, side) for side in ("left", "right"))
-                k = np.repeat(np.arange(len(c)), stop - start)
-                pair = np.arange(len(k)) - np.searchsorted(k, k) + start[k]
-                if b[0] == c[0]:
-                    in_order = j[pair] <= k
-                    pair, k = pair[in_order], k[in_order]
-                if len(k):
-                    hits = {name: pa.repeat(batch[name][row], len(k)) for name in STATEMENT}
-                    picked = map(pa.Array.take, entries, (i[pair], j[pair], k))
-                    yield pa.record_batch(hits | dict(zip(SLOTS, picked)))

@@ -18,12 +18,12 @@ def clone_tables(
     """The store at ``output``, given a copy of each of ``source``'s document tables that it lacks.
 
     A copy shares the source's files until its table is rewritten, so setting it up moves no
-    data. The source is never written to.
+    data. The source is never written to, and files that it gains later are not seen.
     """
 
     def share(change: Change) -> None:
         absent = _to_copy(source, change, kinds)
-        change.folders.update({t.name: source.paths(t) for kind in absent for t in kind.tables})
+        change.folders.update({t.name: source.pinned_paths(t) for kind in absent for t in kind.tables})
         _reserve_ids(change, absent)
 
     store = TableStore(source.spark, output)
@@ -54,16 +54,15 @@ def named_documents(tables: Tables, requests: DataFrame) -> DataFrame:
 
 
 def delete_documents(change: Change, requests: DataFrame) -> None:
-    """Rewrite the tables without the requested documents and their lines.
+    """Rewrite the tables that hold requested documents, without them and their lines.
 
     Lines that had no parent before stay, and deleted ids are never handed out again.
     """
     tables = change.result()
     doomed = named_documents(tables, requests)
-    if doomed.isEmpty():
-        return
+    affected = {row.doc_type for row in doomed.select("doc_type").distinct().collect()}
     remaining = {}
-    for kind in DOCUMENT_TYPES:
+    for kind in (kind for kind in DOCUMENT_TYPES if kind.name in affected):
         ids = doomed.where(f"doc_type = '{kind.name}'").selectExpr(f"doc_id AS {kind.doc_id}")
         for table in kind.tables:
             remaining[table] = tables.read(table).join(ids, kind.doc_id, "left_anti")

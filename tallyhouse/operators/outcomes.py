@@ -12,8 +12,7 @@ from tallyhouse.operators.stored import aggregate, union_all
 
 STATUSES = ("stored", "duplicate", "skipped", "error")
 
-# The verdict of a file whose document is known to be stored without asking the parser.
-NOT_PARSED_AGAIN = "not_parsed_again"
+SOUND_HEADER = "verdict IN ('valid', 'bad_lines')"
 
 # Orders in which files take their turn. The last column identifies a file.
 BY_NAME = ("source_file", "parse_id")
@@ -38,9 +37,8 @@ def decide(
     is read several times and should be materialized.
     """
     turn = f"struct({', '.join(order)})"
-    sound_header = f"verdict IN ('valid', 'bad_lines', '{NOT_PARSED_AGAIN}')"
     # While a batch is small Spark broadcasts its keys, and the history is never shuffled.
-    asked = checked.where(sound_header).select(*DOCUMENT_KEY).distinct()
+    asked = checked.where(SOUND_HEADER).select(*DOCUMENT_KEY).distinct()
     known = stored.join(asked, DOCUMENT_KEY, "left_semi")
     claims = union_all(
         [
@@ -52,7 +50,7 @@ def decide(
     )
     holder = f"min(struct({', '.join(['in_batch', 'turn', *kept_columns])}))"
     status = f"""CASE
-        WHEN {sound_header} AND (NOT holder.in_batch OR holder.turn < {turn}) THEN 'duplicate'
+        WHEN {SOUND_HEADER} AND (NOT holder.in_batch OR holder.turn < {turn}) THEN 'duplicate'
         WHEN verdict = 'valid' THEN 'stored'
         WHEN verdict = 'missing_field' THEN 'skipped'
         ELSE 'error'

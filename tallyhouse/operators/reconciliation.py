@@ -43,6 +43,17 @@ PO_STATUS = Table.of(
     status=TEXT,
 )
 
+MISMATCH_REPORT = Table.of(
+    "mismatch_report",
+    check_level=TEXT,
+    vendor=TEXT,
+    po=TEXT,
+    product_code=TEXT,
+    status=TEXT,
+    expected="decimal(24,4)",
+    actual="decimal(24,4)",
+)
+
 COMPARABLE = "(invoice_count > 0 AND oa_count > 0 AND NOT mixed_currencies)"
 
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model import DATE, ID, MONEY_SUM, PO_KEY, STATEMENT_LINES, TEXT, Field, Table
 from tallyhouse.operators.skew import along, join_per_key, rows_before
 from tallyhouse.operators.stored import aggregate, union_all
-from tallyhouse.sources.tables import Change, TableStore
+from tallyhouse.sources.tables import Change, Tables, TableStore
 from tallyhouse.workspace import materialize
 
 STATEMENT_KEY = ["vendor", "statement_no"]
@@ -36,6 +36,15 @@ STATEMENTS = Table.of(
 STATEMENT_REACH_DAYS = 60
 
 
+def read_statement_lines(tables: Tables) -> DataFrame:
+    """The statement lines of plain tables, or all that were loaded into a store, set-aside ones included."""
+    if tables.has(STATEMENT_LINES):
+        return tables.read(STATEMENT_LINES)
+    if not tables.has(ACCEPTED_LINES):
+        raise FileNotFoundError("the source has no statements; load them with ingest_statements first")
+    return tables.read(ACCEPTED_LINES).union(tables.read(REJECTED_LINES).select(*STATEMENT_LINES.columns))
+
+
 def load_statements(store: TableStore, statement_lines: DataFrame) -> None:
     """Store or set aside each line not seen before, and restate the statements it belongs to."""
     missing = """concat_ws(',',
@@ -48,7 +57,7 @@ def load_statements(store: TableStore, statement_lines: DataFrame) -> None:
         seen = union_all(change.base.read(table) for table in both)
         unseen = statement_lines.distinct().join(seen, "statement_line_id", "left_anti")
         new = materialize(unseen.selectExpr("*", f"{missing} AS missing_fields"))
-        if new.isEmpty():
+        if new.isEmpty() and change.base.has(ACCEPTED_LINES):
             return
         change.append(
             {
@@ -137,9 +146,17 @@ def _pair_by_amount(lines: DataFrame, bills: DataFrame, reach: int) -> DataFrame
         return pa.array(runs, pa.list_(pa.list_(pa.int64())))
 
     parts = ("day", "days_apart", "first_line", "first_invoice", "pairs")
-    runs = calendars.select(
+    # With one day on each side, as nearly always, nothing competes and no Python is needed.
+    simple, gap = "size(line_days) = 1 AND size(invoice_days) = 1", "line_days[0][0] - invoice_days[0][0]"
+    direct = calendars.where(f"{simple} AND {gap} BETWEEN 0 AND {reach}").selectExpr(
+        *group, f"array(line_days[0][0], {gap}, 0, 0, least(line_days[0][1], invoice_days[0][1])) AS run"
+    )
+    contested = calendars.where(f"NOT ({simple})").select(
         *group, F.explode_outer(settle("line_days", "invoice_days")).alias("run")
-    ).selectExpr(*group, *(f"run[{index}] AS {part}" for index, part in enumerate(parts)))
+    )
+    runs = union_all([direct, contested]).selectExpr(
+        *group, *(f"run[{index}] AS {part}" for index, part in enumerate(parts))
+    )
     wanted = (
         join_per_key(ranked.where("is_line"), runs, [*group, "day"])
         .where("rank >= first_line AND rank < first_line + pairs")

@@ -4,13 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import DATE, DOCUMENT_KEY, ID, PARSED_FILES, TEXT, Table
+from tallyhouse.model import DATE, DOCUMENT_KEY, FIELD_MAPPINGS, ID, TEXT, Table
 from tallyhouse.operators import misreadings, outcomes, payloads
 from tallyhouse.operators.documents import check_documents, field_values
 from tallyhouse.operators.stored import aggregate, documents
-from tallyhouse.plans.inputs import parser_answers
+from tallyhouse.plans.inputs import own_layouts, parser_answers
 from tallyhouse.sources.tables import TableStore, open_tables
-from tallyhouse.workspace import materialize, use_all_cores
+from tallyhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,9 @@ def payload_key_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def field_coverage_drops(spark: SparkSession, source: str, min_files: int = 5) -> DataFrame:
     """Warn when a vendor's answers stop filling a mapped key, as after a silent renaming."""
-    return misreadings.coverage_drops(parser_answers(spark, source), min_files)
+    tables = open_tables(spark, source)
+    mappings = tables.read(FIELD_MAPPINGS) if tables.has(FIELD_MAPPINGS) else None
+    return misreadings.coverage_drops(parser_answers(spark, source), mappings, min_files)
 
 
 def misread_amounts(spark: SparkSession, source: str) -> DataFrame:
@@ -85,13 +87,15 @@ def misread_amounts(spark: SparkSession, source: str) -> DataFrame:
 
 def exclude_banking_fields(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Archive the answers cut down to their mapped fields, so that no bank detail is kept."""
-    answers = use_all_cores(open_tables(spark, source).read(PARSED_FILES), confidential="payload")
-    return TableStore(spark, output).save(ANSWER_ARCHIVE, payloads.cut_to_mapped_fields(answers))
+    archive = payloads.cut_to_mapped_fields(parser_answers(spark, source))
+    return TableStore(spark, output).save(ANSWER_ARCHIVE, archive)
 
 
-def ingest_outcomes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def ingest_outcomes(
+    spark: SparkSession, source: str, output: str | None = None, mappings: str | None = None
+) -> DataFrame:
     """Record whether a load stores, skips or rejects each file, and log the totals per status."""
-    checked, stored = _checked(spark, source), documents(open_tables(spark, source))
+    checked, stored = _checked(spark, source, mappings=mappings), documents(open_tables(spark, source))
     written = TableStore(spark, output).save(FILE_OUTCOMES, outcomes.decide(checked, stored))
     log.info("files per status: %s", outcomes.status_totals(written))
     return written
@@ -109,9 +113,11 @@ def load_totals(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def quarantine_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def quarantine_documents(
+    spark: SparkSession, source: str, output: str | None = None, mappings: str | None = None
+) -> DataFrame:
     """Set rejected files aside, naming the fields that a person has to fix."""
-    checked = _checked(spark, source, "missing_fields", "bad_fields", "first_bad_line")
+    checked = _checked(spark, source, "missing_fields", "bad_fields", "first_bad_line", mappings=mappings)
     decided = outcomes.decide(checked, documents(open_tables(spark, source)))
     return TableStore(spark, output).save(QUARANTINE, outcomes.rejected(decided))
 
@@ -130,7 +136,8 @@ def dropped_duplicate_lines(spark: SparkSession, source: str) -> DataFrame:
     return outcomes.dropped_lines(checked, decided)
 
 
-def _checked(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+def _checked(spark: SparkSession, source: str, *columns: str, mappings: str | None = None) -> DataFrame:
     """The checked files, materialized with only what deciding needs and ``columns``."""
     needed = ("parse_id", "source_file", *DOCUMENT_KEY, "verdict", "lines_seen", "lines_stored")
-    return materialize(check_documents(parser_answers(spark, source)).selectExpr(*needed, *columns))
+    checked = check_documents(parser_answers(spark, source), mappings=own_layouts(spark, mappings))
+    return materialize(checked.selectExpr(*needed, *columns))

@@ -1,21 +1,39 @@
 """Reading the inputs that several jobs share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import DROP_FILES, INVOICE_SUMMARY, OA_SUMMARY, PARSED_FILES
-from tallyhouse.sources.folders import read_tree
+from tallyhouse.model import (
+    DOCUMENT_TYPES,
+    DROP_FILES,
+    FIELD_MAPPINGS,
+    INVOICE_SUMMARY,
+    OA_SUMMARY,
+    PARSED_FILES,
+    DocumentType,
+)
+from tallyhouse.sources.folders import WaitingFiles, list_tree
 from tallyhouse.sources.tables import open_tables
-from tallyhouse.workspace import use_all_cores
 
 
 def parser_answers(spark: SparkSession, source: str) -> DataFrame:
-    """``parsed_files``, ready for the CPU-heavy work of decoding."""
-    return use_all_cores(open_tables(spark, source).read(PARSED_FILES))
+    """``parsed_files``. Raw answers may hold bank details, so they are decoded where they are read."""
+    return open_tables(spark, source).read(PARSED_FILES)
 
 
-def waiting_files(spark: SparkSession, source: str, tree: str | None) -> DataFrame:
+def waiting_files(
+    spark: SparkSession, source: str, tree: str | None, kinds: Sequence[DocumentType] = DOCUMENT_TYPES
+) -> WaitingFiles:
     """The files of the real folder ``tree`` if there is one, else those in ``drop_files``."""
-    return read_tree(spark, tree) if tree else open_tables(spark, source).read(DROP_FILES)
+    if tree:
+        return WaitingFiles.of_tree(list_tree(spark.range(1), tree), tree, kinds)
+    return WaitingFiles.of_table(open_tables(spark, source).read(DROP_FILES), kinds)
+
+
+def own_layouts(spark: SparkSession, mappings: str | None) -> DataFrame | None:
+    """The Parquet table of vendors' own paths, if a job was given one."""
+    return spark.read.schema(FIELD_MAPPINGS.schema).parquet(str(mappings)) if mappings else None
 
 
 def summaries(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:

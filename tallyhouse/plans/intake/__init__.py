@@ -35,21 +35,13 @@ def extract_documents(
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
 ) -> DataFrame:
     """Run each waiting file through the parser, and report its answer's digest or its failure."""
-    files = route(waiting_files(spark, source, tree))
-    report = extraction.extract(files, parser, max_calls, timeout).selectExpr(
-        "file_path",
-        "content_sha256",
-        "if(payload IS NULL, 'failed', 'ok') AS status",
-        "bigint(length(payload)) AS payload_bytes",
-        "sha2(payload, 256) AS payload_sha256",
-        "if(payload IS NULL, coalesce(parser_error, 'file could not be read'), NULL) AS error_text",
-    )
-    return materialize(report)
+    extractor = extraction.Extractor(parser, max_calls, timeout)
+    return extraction.extraction_report(waiting_files(spark, source, tree), extractor)
 
 
 def plan_extractions(spark: SparkSession, source: str, tree: str | None = None) -> DataFrame:
     """Say which waiting files need a paid parser call, and which can borrow another's answer."""
-    files = route(waiting_files(spark, source, tree))
+    files = waiting_files(spark, source, tree)
     return extraction.plan_extractions(files, open_tables(spark, source).read(PARSED_FILES))
 
 

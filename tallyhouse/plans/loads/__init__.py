@@ -17,17 +17,18 @@ from tallyhouse.model import (
     INVOICE,
     MONEY_SUM,
     OA,
+    PARSED_FILES,
     PO_KEY,
     STATEMENT_LINES,
     DocumentType,
 )
-from tallyhouse.operators import loading, maintenance
-from tallyhouse.operators.extraction import extract
+from tallyhouse.operators import loading, maintenance, review
+from tallyhouse.operators.extraction import Extractor
 from tallyhouse.operators.reconciliation import PO_STATUS, refresh_po_status
 from tallyhouse.operators.statements import STATEMENTS, load_statements
 from tallyhouse.operators.stored import aggregate, documents, documents_with, union_all
-from tallyhouse.plans.inputs import parser_answers, waiting_files
-from tallyhouse.sources.folders import route
+from tallyhouse.plans.inputs import own_layouts, parser_answers, waiting_files
+from tallyhouse.sources.exports import export_matched
 from tallyhouse.sources.parsers import DEFAULT_TIMEOUT_SECONDS, Parser, embedded_answer
 from tallyhouse.sources.tables import Tables, TableStore, open_tables
 from tallyhouse.workspace import concurrently
@@ -71,16 +72,46 @@ def ingest_drop_folders(
     The files are those of the folder ``tree``, or else of ``drop_files``. All are read by the
     standard layout, unless ``mappings`` names a Parquet table of vendors' own paths.
     """
-    files = route(waiting_files(spark, source, tree), kinds)
-    parse = partial(extract, parser=parser, max_calls=max_calls, timeout=timeout)
-    layouts = spark.read.schema(FIELD_MAPPINGS.schema).parquet(mappings) if mappings else None
-    added = loading.load_files(_target(spark, source, output), files, parse, kinds, layouts)
+    store, files = _target(spark, source, output), waiting_files(spark, source, tree, kinds)
+    extractor = Extractor(parser, max_calls, timeout)
+    added = loading.load_files(store, files, extractor, kinds, own_layouts(spark, mappings))
     figures = ("line_count", "line_total")
     return documents_with(added, *figures).select(
         *DOCUMENT_KEY, "po", "doc_date", "total", "source_file", *figures
     )
 
 
+def ingest_without_reparsing(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    tree: str | None = None,
+    parser: Parser = embedded_answer,
+    max_calls: int | None = None,
+    timeout: float = DEFAULT_TIMEOUT_SECONDS,
+    mappings: str | None = None,
+    cutoffs: Sequence[str] = ("2026-04-08",),
+) -> DataFrame:
+    """Load a growing folder tree, paying for no answer twice, and say where each file's answer came from.
+
+    There is a run for the files changed before each cutoff day, and one for all. Besides the store's
+    saved answers, those in the source's ``parsed_files`` are reused.
+    """
+    tables, store = open_tables(spark, source), _target(spark, source, output)
+    files, extractor = waiting_files(spark, source, tree), Extractor(parser, max_calls, timeout)
+    load = partial(
+        loading.load_files,
+        mappings=own_layouts(spark, mappings),
+        history=tables.read(PARSED_FILES) if tables.has(PARSED_FILES) else None,
+    )
+    runs = [files.where(f"modified_at < {utc_midnight(day)}") for day in cutoffs] + [files]
+    reported = ("file_path", "vendor", "doc_type", "answer_from", "doc_no", "status", "reason")
+    return union_all(
+        load(store, seen, extractor).read(loading.LOAD_OUTCOMES).selectExpr(f"{run_no} AS run_no", *reported)
+        for run_no, seen in enumerate(runs, start=1)
+    )
+
+
 def vendor_mappings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load all vendors into the same tables, each read by its own rows in ``field_mappings``."""
     mappings = open_tables(spark, source).read(FIELD_MAPPINGS)
@@ -92,11 +123,25 @@ def vendor_mappings(spark: SparkSession, source: str, output: str | None = None)
     )
 
 
+def capture_extra_columns(
+    spark: SparkSession, source: str, output: str | None = None, mappings: str | None = None
+) -> DataFrame:
+    """Load with mappings for freight and other empty columns, and fill those in on stored documents too.
+
+    The mappings are those of ``field_mappings``, unless another table is named.
+    """
+    layouts = own_layouts(spark, mappings) or open_tables(spark, source).read(FIELD_MAPPINGS)
+    changed = loading.load_and_backfill(_target(spark, source, output), parser_answers(spark, source), layouts)
+    captured = dict.fromkeys(field.name for kind in DOCUMENT_TYPES for field in kind.summary.on_request)
+    return changed.select(*DOCUMENT_KEY, "action", "source_file", "total", *captured)
+
+
 def incremental_ingest(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     cutoffs: Sequence[str] = ("2026-02-01", "2026-03-01"),
+    mappings: str | None = None,
 ) -> DataFrame:
     """Load a backlog as it grew: once up to each cutoff day, then whole.
 
@@ -104,7 +149,7 @@ def incremental_ingest(
     with the number of the run that stored them.
     """
     store, answers = _target(spark, source, output), parser_answers(spark, source)
-    backlog = loading.prepare_batch(answers)
+    backlog = loading.prepare_batch(answers, mappings=own_layouts(spark, mappings))
     runs = [backlog.where(f"parsed_at < {utc_midnight(day)}") for day in cutoffs] + [backlog]
     return union_all(
         documents_with(loading.load_batch(store, batch), "line_count").selectExpr(
@@ -159,12 +204,14 @@ def resume_interrupted_ingest(
     )
 
 
-def ingest_and_reconcile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def ingest_and_reconcile(
+    spark: SparkSession, source: str, output: str | None = None, mappings: str | None = None
+) -> DataFrame:
     """Load a batch, bring the saved PO statuses up to date, and show how the affected POs moved."""
     store = _target(spark, source, output)
     refresh_po_status(store)
     before = store.latest().read(PO_STATUS)
-    added = loading.load_documents(store, parser_answers(spark, source))
+    added = loading.load_documents(store, parser_answers(spark, source), mappings=own_layouts(spark, mappings))
     refresh_po_status(store)
     gained = aggregate(
         documents(added),
@@ -185,6 +232,30 @@ def ingest_statements(spark: SparkSession, source: str, output: str | None = Non
     return store.latest().read(STATEMENTS)
 
 
+def cross_validate_backlog(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    tree: str | None = None,
+    parser: Parser = embedded_answer,
+    max_calls: int | None = None,
+    timeout: float = DEFAULT_TIMEOUT_SECONDS,
+) -> DataFrame:
+    """Run the whole chain on one store: load everything, match three ways, report, and export.
+
+    Answers load first, then the waiting files, both by ``field_mappings``, and then the statements.
+    Returns where each PO stands.
+    """
+    tables, store = open_tables(spark, source), _target(spark, source, output)
+    mappings, extractor = tables.read(FIELD_MAPPINGS), Extractor(parser, max_calls, timeout)
+    loading.load_documents(store, parser_answers(spark, source), mappings=mappings)
+    loading.load_files(store, waiting_files(spark, source, tree), extractor, mappings=mappings)
+    load_statements(store, tables.read(STATEMENT_LINES))
+    store.update(review.write_review_tables)
+    loaded = store.latest()
+    return review.po_overview(loaded, export_matched(loaded, store.root))
+
+
 def _target(spark: SparkSession, source: str, output: str | None) -> TableStore:
     return maintenance.clone_tables(open_tables(spark, source), output)
 

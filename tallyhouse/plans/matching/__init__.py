@@ -4,24 +4,14 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import INVOICE_SUMMARY, PO_KEY, STATEMENT_LINES, TEXT, Table
-from tallyhouse.operators import billing, linking, lump_sums, reconciliation, statements
+from tallyhouse.model import INVOICE_SUMMARY, PO_KEY
+from tallyhouse.operators import billing, linking, lump_sums, reconciliation, statements, unlisted
+from tallyhouse.operators.reconciliation import MISMATCH_REPORT
 from tallyhouse.plans.inputs import summaries
 from tallyhouse.sources.tables import TableStore, open_tables
 
 EXACT = Decimal(0)
 
-MISMATCH_REPORT = Table.of(
-    "mismatch_report",
-    check_level=TEXT,
-    vendor=TEXT,
-    po=TEXT,
-    product_code=TEXT,
-    status=TEXT,
-    expected="decimal(24,4)",
-    actual="decimal(24,4)",
-)
-
 
 def reconcile_totals(spark: SparkSession, source: str, tolerance: Decimal = EXACT) -> DataFrame:
     """Check for each PO whether the invoices billed what the acknowledgements confirmed."""
@@ -79,16 +69,24 @@ def product_code_families(spark: SparkSession, source: str) -> DataFrame:
 
 def pair_statement_lines(spark: SparkSession, source: str) -> DataFrame:
     """Tick off statement lines against invoices one to one, with or without an invoice number."""
-    tables = open_tables(spark, source)
-    return statements.pair_with_invoices(tables.read(STATEMENT_LINES), tables.read(INVOICE_SUMMARY))
+    return statements.pair_with_invoices(*_lines_and_invoices(spark, source))
 
 
 def explain_lump_sums(spark: SparkSession, source: str) -> DataFrame:
     """Explain statement lines that bill two or three invoices of one order as a single amount."""
+    return lump_sums.explain(*_lines_and_invoices(spark, source))
+
+
+def unlisted_invoices(spark: SparkSession, source: str) -> DataFrame:
+    """Find invoices that no statement accounts for, although their vendor has sent a later one."""
+    return unlisted.unlisted_invoices(*_lines_and_invoices(spark, source))
+
+
+def _lines_and_invoices(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     tables = open_tables(spark, source)
-    return lump_sums.explain(tables.read(STATEMENT_LINES), tables.read(INVOICE_SUMMARY))
+    return statements.read_statement_lines(tables), tables.read(INVOICE_SUMMARY)
 
 
 def _three_ways(spark: SparkSession, source: str, tolerance: Decimal) -> DataFrame:
-    listed = open_tables(spark, source).read(STATEMENT_LINES)
+    listed = statements.read_statement_lines(open_tables(spark, source))
     return reconciliation.match_three_ways(*summaries(spark, source), listed, tolerance)

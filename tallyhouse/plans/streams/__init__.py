@@ -1,46 +1,42 @@
 """Jobs that run a stream over the source's rows until it has caught up, and return its table.
 
-Where arrival order matters the rows are replayed in that order; otherwise the source's own files
-are the stream. ``tallyhouse.streaming`` runs the same work on live feeds.
+Rows of stored tables, and rows whose order matters, are replayed; otherwise the source's own files
+are the stream. Run again with the same ``output``, a job resumes and takes up what the source has
+gained. ``tallyhouse.streaming`` runs the same work on live feeds.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import (
-    DOCUMENT_KEY,
-    DOCUMENT_TYPES,
-    DROP_FILES,
-    INVOICE_SUMMARY,
-    OA_SUMMARY,
-    ORDER_KEY,
-    PARSED_FILES,
-    STATEMENT_LINES,
-)
-from tallyhouse.operators.extraction import extract
+from tallyhouse.model import DOCUMENT_KEY, DOCUMENT_TYPES, DROP_FILES, ORDER_KEY, PARSED_FILES, PO_KEY
+from tallyhouse.operators.documents import check_documents
+from tallyhouse.operators.extraction import Extractor
 from tallyhouse.operators.maintenance import clone_tables
-from tallyhouse.operators.stored import documents_with
+from tallyhouse.operators.statements import read_statement_lines
+from tallyhouse.operators.stored import documents, lines, with_line_figures
+from tallyhouse.plans.inputs import own_layouts, parser_answers, summaries
 from tallyhouse.sources.parsers import DEFAULT_TIMEOUT_SECONDS, Parser, embedded_answer
 from tallyhouse.sources.tables import TableStore, open_tables
 from tallyhouse.streaming import intake, orders, parser_calls
 from tallyhouse.streaming.feeds import replay, stream_in_place
-from tallyhouse.workspace import scratch_folder, scratch_scope
+from tallyhouse.workspace import materialize, scratch_scope
 
 
 def stream_ingest_documents(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = 3
+    spark: SparkSession, source: str, output: str | None = None, batches: int = 3, mappings: str | None = None
 ) -> DataFrame:
-    """Load the answers in the order of their arrival, and return the documents that were added."""
-    tables = open_tables(spark, source)
-    store = clone_tables(tables, output)
-    before = store.latest()
-    # Raw answers may hold bank details, so their batches are not kept beside the tables.
+    """Load the answers in the order of their arrival, and return all documents added since its first start."""
+    store = clone_tables(open_tables(spark, source), output)
+    store.update(lambda c: c.notes.setdefault("streamed_after_doc_id", c.notes.get("last_doc_id", 0)))
+    # Raw answers may hold bank details, so only their checked, mapped fields are staged.
+    checked = check_documents(parser_answers(spark, source), mappings=own_layouts(spark, mappings))
     with scratch_scope():
-        job = partial(intake.load_continuously, store=store)
-        replay([tables.read(PARSED_FILES)], "parsed_at", scratch_folder(spark, "replay"), job, batches)
-    figures = ("line_count", "line_total")
-    return documents_with(store.latest().since(before), *figures).select(
+        job = partial(intake.load_checked, store=store)
+        replay([materialize(checked)], "parsed_at", _checkpoint(store, "documents"), job, batches)
+    tables, figures = store.latest(), ("line_count", "line_total")
+    added = f"doc_id > {tables.notes['streamed_after_doc_id']}L"
+    return with_line_figures(documents(tables).where(added), lines(tables).where(added), *figures).select(
         *DOCUMENT_KEY, "source_file", "po", "total", *figures
     )
 
@@ -53,15 +49,16 @@ def stream_drop_folders(
     parser: Parser = embedded_answer,
     max_calls: int | None = None,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
+    mappings: str | None = None,
 ) -> DataFrame:
     """Parse and judge each file as it lands, and return the ledger of what is fit to load."""
     store = TableStore(spark, output)
-    parse = partial(extract, parser=parser, max_calls=max_calls, timeout=timeout)
+    reading = Extractor(parser, max_calls, timeout), own_layouts(spark, mappings)
     if tree:
-        query = intake.watch_tree(tree, store, _checkpoint(store, "tree_ledger"), parse)
+        query = intake.watch_tree(tree, store, _checkpoint(store, "tree_ledger"), *reading)
     else:
         files = stream_in_place(open_tables(spark, source), DROP_FILES)
-        query = intake.keep_ledger(files, store, _checkpoint(store, "file_ledger"), parse)
+        query = intake.keep_ledger(files, store, _checkpoint(store, "file_ledger"), *reading)
     query.awaitTermination()
     return store.latest().read(intake.FILE_LEDGER)
 
@@ -82,11 +79,19 @@ def stream_repeat_uploads(spark: SparkSession, source: str, output: str | None =
     return store.latest().read(parser_calls.REPEAT_UPLOADS)
 
 
-def stream_reconcile_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_reconcile_orders(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = 1
+) -> DataFrame:
     """Keep each PO's three-way match current as documents and statement lines arrive."""
-    tables, store = open_tables(spark, source), TableStore(spark, output)
-    feeds = (stream_in_place(tables, t) for t in (INVOICE_SUMMARY, OA_SUMMARY, STATEMENT_LINES))
-    orders.track_order_status(*feeds, store, _checkpoint(store, "order_status")).awaitTermination()
+    store, (invoices, oas) = TableStore(spark, output), summaries(spark, source)
+    listed = read_statement_lines(open_tables(spark, source))
+    feeds = [
+        invoices.select("invoice_id", *PO_KEY, "total", "currency", "ingested_at"),
+        oas.select("oa_id", *PO_KEY, "total", "ship_date", "ingested_at"),
+        listed.selectExpr("statement_line_id", *PO_KEY, "amount", "received_at AS ingested_at"),
+    ]
+    job = partial(orders.track_order_status, store=store)
+    replay(feeds, "ingested_at", _checkpoint(store, "order_status"), job, batches)
     return store.latest().read(orders.ORDER_STATUS)
 
 
@@ -95,10 +100,9 @@ def stream_match_invoices(
 ) -> DataFrame:
     """Pair each invoice with its order's acknowledgement as soon as both have been loaded."""
     store = TableStore(spark, output)
-    pairs = f"{store.root}/{orders.INVOICE_MATCHES.name}"
-    job = partial(orders.match_arrivals, output=pairs)
+    job = partial(orders.match_arrivals, store=store)
     replay(_arrivals(spark, source), "ingested_at", _checkpoint(store, "matches"), job, batches)
-    return spark.read.schema(orders.INVOICE_MATCHES.schema).parquet(pairs)
+    return store.latest().read(orders.INVOICE_MATCHES)
 
 
 def stream_unbilled_orders(

@@ -1,23 +1,22 @@
 """Jobs that set up, correct, mirror and export the stored tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import utc_midnight
 from tallyhouse.model import (
     DELETE_REQUESTS,
     DOCUMENT_KEY,
     DOCUMENT_TABLES,
     DOCUMENT_TYPES,
     ID,
-    INVOICE_LINES,
     MONEY,
     MONEY_SUM,
     TEXT,
     Table,
 )
 from tallyhouse.operators import loading, maintenance, quality
-from tallyhouse.operators.reconciliation import matched_invoices
 from tallyhouse.operators.stored import (
     DOCUMENT_ID,
     aggregate,
@@ -26,11 +25,10 @@ from tallyhouse.operators.stored import (
     union_all,
     with_line_figures,
 )
-from tallyhouse.plans.inputs import parser_answers, summaries
-from tallyhouse.sources import exports
+from tallyhouse.plans.inputs import own_layouts, parser_answers
+from tallyhouse.sources import deliveries, exports
 from tallyhouse.sources.database import Database, mirror
 from tallyhouse.sources.tables import Change, Tables, TableStore, open_tables
-from tallyhouse.workspace import materialize
 
 HELD_BACK_LINES = Table.of(
     "held_back_lines", doc_type=TEXT, line_id=ID, doc_id=ID, po=TEXT, line_no="int", extension=MONEY
@@ -62,12 +60,14 @@ def cascade_delete(spark: SparkSession, source: str, output: str | None = None)
     )
 
 
-def replace_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def replace_documents(
+    spark: SparkSession, source: str, output: str | None = None, mappings: str | None = None
+) -> DataFrame:
     """Delete the requested documents and load the waiting answers in one step; show each change."""
     tables = open_tables(spark, source)
     store, requests = maintenance.clone_tables(tables, output), tables.read(DELETE_REQUESTS)
     before = store.latest()
-    batch = loading.prepare_batch(parser_answers(spark, source))
+    batch = loading.prepare_batch(parser_answers(spark, source), mappings=own_layouts(spark, mappings))
 
     def replace(change: Change) -> None:
         maintenance.delete_documents(change, requests)
@@ -136,15 +136,38 @@ def export_validated(
     scale: int = 2,
 ) -> DataFrame:
     """Export the invoices of matched POs for the business system, and read the lines back."""
-    headers = materialize(matched_invoices(*summaries(spark, source)))
-    items = open_tables(spark, source).read(INVOICE_LINES).drop("po").join(headers, "invoice_id")
-    parts = {
-        "export_headers": exports.for_export(headers, header_columns, scale),
-        "export_lines": exports.for_export(items, line_columns, scale),
-    }
-    store = TableStore(spark, output)
-    exports.write_export(store, parts, file_format)
-    return exports.read_export(store, "export_lines", parts["export_lines"].schema, file_format)
+    tables, root = open_tables(spark, source), TableStore(spark, output).root
+    return exports.export_matched(tables, root, file_format, line_columns, header_columns, scale)
+
+
+def feed_business_system(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    receiver: deliveries.Receiver | None = None,
+    line_columns: Mapping[str, str] = exports.LINE_COLUMNS,
+    header_columns: Mapping[str, str] = exports.HEADER_COLUMNS,
+    scale: int = 2,
+    max_calls: int | None = None,
+    cutoffs: Sequence[str] = ("2025-01-01", "2025-07-01"),
+    retries: int = 0,
+) -> DataFrame:
+    """Send each validated invoice to the business system once, and return the ledger of deliveries.
+
+    There is a run for the documents loaded before each cutoff day, and one for all. On an existing
+    ledger, the latest run only catches up with new invoices; ``retries`` further runs then send the
+    refused ones again. Without a ``receiver`` this is a rehearsal.
+    """
+    tables, store = open_tables(spark, source), TableStore(spark, output)
+    receiver = receiver or deliveries.trial_receiver(header_columns, line_columns)
+    feed = deliveries.Feed(receiver, header_columns, line_columns, scale, max_calls)
+    finished = deliveries.last_run(store)
+    for run_no, day in list(enumerate(cutoffs, start=1))[finished:]:
+        feed.run(store, tables, run_no, f"ingested_at < {utc_midnight(day)}")
+    latest = max(finished, len(cutoffs) + 1)
+    for run_no in range(latest, latest + retries + 1):
+        feed.run(store, tables, run_no)
+    return store.latest().read(deliveries.DELIVERIES).drop("last_run", "reference", "refusal")
 
 
 def _requested(tables: Tables, requests: DataFrame) -> DataFrame:

@@ -6,12 +6,15 @@ import uuid
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType
 
-from tallyhouse.sources.tables import Change, TableStore
-from tallyhouse.workspace import concurrently
+from tallyhouse.model import INVOICE_LINES, INVOICE_SUMMARY, OA_SUMMARY
+from tallyhouse.operators.reconciliation import matched_invoices
+from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.tables import Tables
+from tallyhouse.workspace import concurrently, materialize
 
 # Stored columns and what the business system calls them.
 DOCUMENT_COLUMNS = {
@@ -47,7 +50,7 @@ FORMATS = {
 }
 
 
-def for_export(rows: DataFrame, columns: Mapping[str, str], scale: int = 2) -> DataFrame:
+def exported_columns(rows: DataFrame, columns: Mapping[str, str], scale: int = 2) -> list[Column]:
     """Pick and rename ``columns``, rounding finer decimals to ``scale``, halves away from zero."""
     types = {field.name: field.dataType for field in rows.schema}
     picked = []
@@ -56,29 +59,42 @@ def for_export(rows: DataFrame, columns: Mapping[str, str], scale: int = 2) -> D
         if isinstance(kind, DecimalType) and kind.scale > scale:
             value = value.cast(DecimalType(kind.precision, scale))
         picked.append(value.alias(exported))
-    return rows.select(*picked)
+    return picked
 
 
-def write_export(
-    store: TableStore, parts: Mapping[str, DataFrame], file_format: str = "csv"
-) -> dict[str, str]:
-    """Write each part as a folder and make them the current export together. Returns the folders."""
-    options = FORMATS[file_format]
-
-    def write(change: Change) -> None:
-        change.folders.update({name: [change.new_path(name)] for name in parts})
-        saves = (
-            partial(rows.write.options(**options).save, change.folders[name][0], file_format)
-            for name, rows in parts.items()
-        )
-        concurrently(store.spark, saves)
+def export_matched(
+    tables: Tables,
+    root: str,
+    file_format: str = "csv",
+    line_columns: Mapping[str, str] = LINE_COLUMNS,
+    header_columns: Mapping[str, str] = HEADER_COLUMNS,
+    scale: int = 2,
+) -> DataFrame:
+    """Export the ``headers`` and ``lines`` of the invoices of matched POs, and read the lines back."""
+    headers = materialize(matched_invoices(tables.read(INVOICE_SUMMARY), tables.read(OA_SUMMARY)))
+    items = tables.read(INVOICE_LINES).drop("po").join(headers, "invoice_id")
+    parts = {
+        "headers": headers.select(exported_columns(headers, header_columns, scale)),
+        "lines": items.select(exported_columns(items, line_columns, scale)),
+    }
+    folder = write_export(root, parts, file_format)
+    # Unless null is given a spelling that no value has, Spark reads a quoted '' as null too.
+    reader = tables.spark.read.options(**FORMATS[file_format], nullValue=uuid.uuid4().hex)
+    return reader.load(f"{folder}/lines", file_format, parts["lines"].schema)
 
-    written = store.update(write)
-    return {name: written.folders[name][0] for name in parts}
 
+def write_export(root: str, parts: Mapping[str, DataFrame], file_format: str = "csv") -> str:
+    """Make the parts the only content of ``<root>/export``, and return that folder.
 
-def read_export(store: TableStore, part: str, schema: StructType, file_format: str = "csv") -> DataFrame:
-    """Read one part of the current export."""
-    # Unless null is given a spelling that no value has, Spark reads a quoted '' as null too.
-    reader = store.spark.read.options(**FORMATS[file_format], nullValue=uuid.uuid4().hex)
-    return reader.load(store.latest().folders[part], file_format, schema)
+    They are written elsewhere and take its place by a rename, so that a reader never meets half an
+    export or two mixed. The previous export is kept in ``<root>/earlier_exports``.
+    """
+    spark, run = next(iter(parts.values())).sparkSession, uuid.uuid4().hex
+    draft, current = (Location(spark, f"{root}/{name}") for name in (f"export_drafts/{run}", "export"))
+    writers = {name: rows.write.options(**FORMATS[file_format]) for name, rows in parts.items()}
+    concurrently(spark, (partial(w.save, f"{draft}/{name}", file_format) for name, w in writers.items()))
+    if current.exists():
+        Location(spark, f"{root}/earlier_exports").make_folder()
+        current.move_to(Location(spark, f"{root}/earlier_exports/{run}"))
+    draft.move_to(current)
+    return str(current)

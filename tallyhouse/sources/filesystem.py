@@ -10,11 +10,14 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
-def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path through which a Python task reaches a location, spelled as for Spark."""
+def arrow_path(location: str, mapped: bool = False) -> tuple[fs.FileSystem, str]:
+    """The file system and path through which a Python task reaches a location, spelled as for Spark.
+
+    Local files can be ``mapped`` into memory instead of being read.
+    """
     local = re.sub(r"\Afile:(//)?", "", location)
     if "://" not in local:
-        return fs.LocalFileSystem(use_mmap=True), local
+        return fs.LocalFileSystem(use_mmap=mapped), local
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
 
 

@@ -7,8 +7,10 @@ hides empty files and names that start with ``.`` or ``_``, which must get an ou
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import pyarrow as pa
@@ -16,11 +18,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import DOCUMENT_TYPES, DocumentType
-from tallyhouse.workspace import task_count
+from tallyhouse.sources.filesystem import arrow_path
+from tallyhouse.workspace import materialize, task_count
 
 TOP_FOLDER = "data"
 LIST_BATCH_ROWS = 10_000
-READ_BATCH_BYTES = 32 * 1024 * 1024
 
 
 def route(files: DataFrame, kinds: Sequence[DocumentType] = DOCUMENT_TYPES) -> DataFrame:
@@ -36,13 +38,75 @@ def route(files: DataFrame, kinds: Sequence[DocumentType] = DOCUMENT_TYPES) -> D
     )
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` and ``content`` of the documents under ``root``, which holds ``data``."""
-    return read_contents(route(list_tree(spark.range(1), root)), root)
+@dataclass(frozen=True)
+class WaitingFiles:
+    """Documents waiting to be parsed. Jobs work on the small ``catalog``, and leave the bytes in place.
+
+    The catalog is materialized. It has the columns of ``route``, ``modified_at``, and
+    ``content_sha256``, which is null for a file that could not be read. The bytes are in ``table``,
+    or else in real files under ``root``.
+    """
+
+    catalog: DataFrame
+    table: DataFrame | None = None
+    root: str | None = None
+
+    @classmethod
+    def of_table(cls, table: DataFrame, kinds: Sequence[DocumentType] = DOCUMENT_TYPES) -> WaitingFiles:
+        """The documents among rows of ``file_path``, ``modified_at`` and ``content``."""
+        hashed = route(table, kinds).selectExpr("* EXCEPT (content)", "sha2(content, 256) AS content_sha256")
+        return cls(materialize(hashed), table=table)
+
+    @classmethod
+    def of_tree(
+        cls, listing: DataFrame, root: str, kinds: Sequence[DocumentType] = DOCUMENT_TYPES
+    ) -> WaitingFiles:
+        """The documents in a ``list_tree`` of ``root``."""
+        location = _absolute(root)
+
+        def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                digests = pa.array(map(sha256_of, contents_of(batch, location)), pa.string())
+                yield batch.append_column("content_sha256", digests)
+
+        paths = route(listing.select("file_path", "modified_at"), kinds).select("file_path", "modified_at")
+        hashed = paths.repartition(task_count(listing.sparkSession), "file_path").mapInArrow(
+            digest, "file_path string, modified_at timestamp, content_sha256 string"
+        )
+        return cls(materialize(route(hashed, kinds)), root=location)
+
+    def where(self, condition: str) -> WaitingFiles:
+        return replace(self, catalog=self.catalog.where(condition))
+
+    def for_reading(self, chosen: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Rows with a ``file_path``, in at most ``tasks`` partitions whose batches suit ``contents_of``."""
+        if self.table is None:
+            return chosen.repartition(tasks or task_count(chosen.sparkSession), "file_path")
+        rows = self.table.select("file_path", "content").join(materialize(chosen), "file_path")
+        return rows.coalesce(tasks) if tasks else rows
+
+
+def contents_of(batch: pa.RecordBatch, root: str | None) -> Iterator[bytes | None]:
+    """In a task, each row's bytes in turn, from ``content`` or from under ``root``; None if unreadable."""
+    if root is None:
+        yield from (content.as_py() for content in batch["content"])
+        return
+    system, base = arrow_path(root)
+    for path in batch["file_path"].to_pylist():
+        try:
+            with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                content = stream.read()
+        except OSError:
+            content = None
+        yield content
+
+
+def sha256_of(content: bytes | None) -> str | None:
+    return None if content is None else hashlib.sha256(content).hexdigest()
 
 
 def list_tree(polls: DataFrame, root: str) -> DataFrame:
-    """The ``file_path`` and ``size_bytes`` of the files in the vendors' document folders.
+    """The ``file_path``, ``size_bytes`` and ``modified_at`` of the files in the vendors' document folders.
 
     The tree is listed once per row of ``polls``: one row for a batch, or a stream of ticks.
     """
@@ -50,16 +114,16 @@ def list_tree(polls: DataFrame, root: str) -> DataFrame:
 
     def vendor_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(len(batch) for batch in batches):
-            vendors = [name for name, size in _entries(location, TOP_FOLDER) if size is None]
+            vendors = [name for name, size, _ in _entries(location, TOP_FOLDER) if size is None]
             found = [f"{TOP_FOLDER}/{name}/{kind.folder}" for name in vendors for kind in DOCUMENT_TYPES]
             yield pa.record_batch({"folder": pa.array(found, pa.string())})
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (
-            {"file_path": f"{folder}/{name}", "size_bytes": size}
+            {"file_path": f"{folder}/{name}", "size_bytes": size, "nanos": nanos}
             for batch in batches
             for folder in batch["folder"].to_pylist()
-            for name, size in _entries(location, folder)
+            for name, size, nanos in _entries(location, folder)
             if size is not None
         )
         while rows := list(islice(found, LIST_BATCH_ROWS)):
@@ -68,37 +132,8 @@ def list_tree(polls: DataFrame, root: str) -> DataFrame:
     return (
         polls.mapInArrow(vendor_folders, "folder string")
         .repartition(task_count(polls.sparkSession), "folder")
-        .mapInArrow(files, "file_path string, size_bytes bigint")
-    )
-
-
-def read_contents(listing: DataFrame, root: str) -> DataFrame:
-    """The ``content`` of each listed ``file_path``; null if the file cannot be read."""
-    location = _absolute(root)
-    schema = pa.schema({"file_path": pa.string(), "content": pa.binary()})
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _resolve(location)
-        rows, held = [], 0
-        for batch in batches:
-            for path in batch["file_path"].to_pylist():
-                try:
-                    with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                        content = stream.read()
-                except OSError:
-                    content = None
-                rows.append({"file_path": path, "content": content})
-                held += len(content or b"")
-                if held >= READ_BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema)
-            rows, held = [], 0
-
-    return (
-        listing.select("file_path")
-        .repartition(task_count(listing.sparkSession), "file_path")
-        .mapInArrow(read, "file_path string, content binary")
+        .mapInArrow(files, "file_path string, size_bytes bigint, nanos bigint")
+        .selectExpr("* EXCEPT (nanos)", "timestamp_micros(nanos DIV 1000) AS modified_at")
     )
 
 
@@ -106,15 +141,9 @@ def _absolute(root: str) -> str:
     return str(root) if "://" in str(root) else os.path.abspath(root)
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    if "://" in location:
-        return fs.FileSystem.from_uri(location)
-    return fs.LocalFileSystem(), location
-
-
-def _entries(location: str, folder: str) -> Iterator[tuple[str, int | None]]:
-    """The names in a folder, with a size for files and None for folders."""
-    system, base = _resolve(location)
+def _entries(location: str, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """The names in a folder, with size and time of change for files, and no size for folders."""
+    system, base = arrow_path(location)
     if system.get_file_info(base).type != fs.FileType.Directory:
         raise FileNotFoundError(f"{location} is not a folder")
     path = f"{base}/{folder}"
@@ -123,6 +152,9 @@ def _entries(location: str, folder: str) -> Iterator[tuple[str, int | None]]:
     if isinstance(system, fs.LocalFileSystem):
         # Arrow returns a listing whole; a mount can be streamed, however full its folder is.
         with os.scandir(path) as listing:
-            yield from ((one.name, one.stat().st_size if one.is_file() else None) for one in listing)
+            for one in listing:
+                status = one.stat() if one.is_file() else None
+                yield one.name, status and status.st_size, status and status.st_mtime_ns
     else:
-        yield from ((one.base_name, one.size) for one in system.get_file_info(fs.FileSelector(path)))
+        found = system.get_file_info(fs.FileSelector(path))
+        yield from ((one.base_name, one.size, one.mtime_ns) for one in found)

@@ -1,9 +1,10 @@
-"""Calling a document parser so that a bad file harms nothing but itself."""
+"""Calling a document parser so that a bad file harms nothing but itself, and trimming its answer."""
 
 from __future__ import annotations
 
+import json
 import multiprocessing
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from multiprocessing.connection import Connection
 
 # From a file's bytes to the JSON answer's bytes. Any exception means failure for that file.
@@ -21,6 +22,39 @@ def embedded_answer(content: bytes) -> bytes:
     return answer
 
 
+def trimmed_answer(payload: bytes, key_paths: Iterable[str]) -> bytes:
+    """An answer with nothing but ``key_paths``, from which a load reads exactly what it would from the whole.
+
+    Numbers keep their spelling, and a wrong shape stays wrong without keeping its content. An answer
+    that is no JSON becomes empty, which is none either.
+    """
+
+    def refuse(word: str) -> None:
+        raise ValueError(word)
+
+    try:
+        text = payload.decode().removeprefix("\ufeff")
+        root = json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return b""
+    return _trimmed(root, [path.replace("[].", ".[].").split(".") for path in key_paths]).encode()
+
+
+def _trimmed(node: object, paths: list[list[str]]) -> str:
+    below: dict[str, list[list[str]]] = {}
+    for step, *rest in filter(None, paths):
+        below.setdefault(step, []).append(rest)
+    if isinstance(node, dict):
+        members = [f"{json.dumps(key)}:{_trimmed(node[key], below[key])}" for key in below if key in node]
+        # In place of a line list, only an empty object means "no lines".
+        return "{" + ",".join(members or ['"":null'] * bool(node and "[]" in below)) + "}"
+    if isinstance(node, list):
+        return "[" + ",".join(_trimmed(item, below["[]"]) for item in node if "[]" in below) + "]"
+    if [] not in paths and node != "":
+        return "null"
+    return node.decode() if isinstance(node, bytes) else json.dumps(node)
+
+
 class IsolatedParser:
     """Runs a parser in a child process, one call at a time.
 

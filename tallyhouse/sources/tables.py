@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,9 @@ log = logging.getLogger(__name__)
 # Readers merge the folders of an upserted table, so it is rewritten once it has this many.
 MAX_UPSERT_FOLDERS = 16
 
+# ``merge_small_folders`` turns this many folders of one generation into one of the next.
+FOLDERS_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -46,6 +51,10 @@ class Tables:
     def has(self, table: Table) -> bool:
         return bool(self.paths(table))
 
+    def pinned_paths(self, table: Table) -> list[str]:
+        """Paths that will always hold just the table's present rows. A store's folders never change."""
+        return self.paths(table)
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
         paths = self.paths(table)
@@ -86,6 +95,9 @@ class PlainTables(Tables):
     def has(self, table: Table) -> bool:
         return Location(self.spark, self.paths(table)[0]).exists()
 
+    def pinned_paths(self, table: Table) -> list[str]:
+        return sorted(map(unquote, self.read(table).inputFiles()))
+
 
 def open_tables(spark: SparkSession, source: str) -> Tables:
     """The latest version of a table store, or else a folder of plain Parquet tables."""
@@ -151,6 +163,27 @@ class TableStore:
         chosen = tuple(tables)
         self.update(lambda c: c.replace({t: c.base.read(t).hint("rebalance") for t in chosen}))
 
+    def merge_small_folders(self, tables: Iterable[Table]) -> None:
+        """Keep appended tables at a number of folders that is logarithmic in the number of appends.
+
+        A row is rewritten once per generation, and files shared with a source are left alone.
+        """
+        for table in tables:
+            generation = 0
+            while len(self._generation(self.latest(), table, generation)) >= FOLDERS_PER_MERGE:
+                self.update(partial(self._merge, table, generation))
+                generation += 1
+
+    def _generation(self, tables: Tables, table: Table, generation: int) -> list[str]:
+        own = re.escape(f"{self.root}/data/{table.name}/") + "[0-9a-f]+" + "-merged" * generation
+        return [path for path in tables.paths(table) if re.fullmatch(own, path)]
+
+    def _merge(self, table: Table, generation: int, change: Change) -> None:
+        small = self._generation(change.base, table, generation)
+        merged = change.new_path(table.name, "-merged" * (generation + 1))
+        Tables(self.spark, {table.name: small}).read(table).write.parquet(merged)
+        change.folders[table.name] = [*(p for p in change.base.paths(table) if p not in small), merged]
+
 
 class Change:
     """Writes on top of the version ``base`` that stay invisible until they are published.
@@ -165,9 +198,9 @@ class Change:
         self.notes = dict(base.notes)
         self._made: list[str] = []
 
-    def new_path(self, name: str) -> str:
+    def new_path(self, name: str, suffix: str = "") -> str:
         """A folder for this change alone to write to."""
-        path = f"{self.store.root}/data/{name}/{uuid.uuid4().hex}"
+        path = f"{self.store.root}/data/{name}/{uuid.uuid4().hex}{suffix}"
         self._made.append(path)
         return path
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import threading
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import count
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,8 +17,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.model import Table
 from tallyhouse.operators.stored import union_all
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.tables import Tables
-from tallyhouse.workspace import concurrently, task_count
+from tallyhouse.sources.tables import Change, Tables, TableStore
+from tallyhouse.workspace import concurrently, materialize, scratch_scope, task_count
+
+T = TypeVar("T")
 
 # State here grows with the history, so it is kept on disk rather than on the executors' heaps.
 # No job emits anything on a watermark alone, so batches without data would be wasted.
@@ -54,6 +59,38 @@ def start(
                 spark.conf.unset(key)
 
 
+def once_per_batch(
+    store: TableStore,
+    checkpoint: str,
+    prepare: Callable[[DataFrame], T],
+    write: Callable[[Change, T], object],
+    appended: Sequence[Table],
+) -> Callable[[DataFrame, int], None]:
+    """A function for ``foreachBatch`` that publishes what ``write`` makes of each prepared batch.
+
+    The batch's id is published with its rows, so one that is delivered again adds nothing, without
+    a look at the history. The small folders that batches add to ``appended`` are merged as they pile up.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        stream = json.loads(Location(store.spark, f"{checkpoint}/metadata").read_text())["id"]
+        note = f"last_batch_of_{stream}"
+
+        def publish(change: Change) -> None:
+            if change.notes.get(note, -1) < batch_id:
+                write(change, prepared)
+                if change.folders != change.base.folders:
+                    change.notes[note] = batch_id
+
+        with scratch_scope():
+            # Even a repeated batch has to be read, for Spark to save the stream's state.
+            prepared = prepare(batch)
+            store.update(publish)
+        store.merge_small_folders(appended)
+
+    return apply
+
+
 def watch(
     spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
@@ -65,11 +102,12 @@ def watch(
 
 
 def stream_in_place(tables: Tables, table: Table) -> DataFrame:
-    """A table's own files as a stream, in no particular order and in batches of bounded size."""
+    """A plain table's own files as a stream, in no particular order and in batches of bounded size."""
+    if len(paths := tables.paths(table)) != 1:
+        raise FileNotFoundError(f"the source has no plain table {table.name}")
     batch_bytes = BYTES_PER_CORE_AND_BATCH * tables.spark.sparkContext.defaultParallelism
     # A stream's path must be a folder or a pattern, and a table may be a single file.
-    patterns = (f"{path[:-1]}[{path[-1]}]" for path in tables.paths(table))
-    return union_all(watch(tables.spark, pattern, table.schema, batch_bytes) for pattern in patterns)
+    return watch(tables.spark, f"{paths[0][:-1]}[{paths[0][-1]}]", table.schema, batch_bytes)
 
 
 def replay(
@@ -79,35 +117,56 @@ def replay(
     job: Callable[..., StreamingQuery],
     batches: int = 3,
 ) -> None:
-    """Backfill a streaming job: feed it stored rows in the order in which they once arrived.
+    """Feed a streaming job the stored rows that it has not had yet, in the order in which they arrived.
 
-    The rows are cut by ``arrived_at`` into about equal batches, which move from
-    ``folder/waiting`` to ``folder/arrived`` one at a time. For each, ``job(*streams,
-    checkpoint=...)`` catches up. Run again with the same folder, a replay resumes.
+    The first column of each table identifies its rows. New rows are cut by ``arrived_at`` into about
+    equal batches, which move from ``folder/waiting`` to ``folder/arrived`` one at a time. For each,
+    ``job(*streams, checkpoint=...)`` catches up. Run again with the same folder, a replay first
+    finishes what a stop left over, and then delivers whatever the tables have gained.
     """
-    spark = history[0].sparkSession
-    ready = Location(spark, f"{folder}/ready")
-    if not ready.exists():
-        ready.create_once(_cut_into_batches(history, arrived_at, folder, batches))
-    waiting = ready.read_text()
-    streams = []
+    spark, streams = history[0].sparkSession, []
     for feed, rows in enumerate(history):
         Location(spark, f"{folder}/arrived/{feed}").make_folder()
         streams.append(watch(spark, f"{folder}/arrived/{feed}/*", rows.schema))
-    for batch in range(batches):
-        for feed in range(len(history)):
-            due = Location(spark, f"{waiting}/{feed}/batch={batch}")
-            if due.exists():
-                due.move_to(Location(spark, f"{folder}/arrived/{feed}/{batch}"))
+
+    def plan_of(run: int) -> Location:
+        return Location(spark, f"{folder}/runs/{run}.json")
+
+    def deliver(run: int) -> None:
+        waiting, total = json.loads(plan_of(run).read_text())
+        for batch in range(total):
+            due = {feed: Location(spark, f"{waiting}/{feed}/batch={batch}") for feed in range(len(history))}
+            if due := {feed: part for feed, part in due.items() if part.exists()}:
+                for feed, part in due.items():
+                    part.move_to(Location(spark, f"{folder}/arrived/{feed}/{run}-{batch}"))
+                catch_up()
+
+    def catch_up() -> None:
         job(*streams, checkpoint=f"{folder}/checkpoint").awaitTermination()
 
+    run = next(run for run in count() if not plan_of(run).exists())
+    with scratch_scope():
+        new = history
+        if run:
+            deliver(run - 1)
+            catch_up()
+            new = [_undelivered(rows, f"{folder}/arrived/{feed}") for feed, rows in enumerate(history)]
+        plan_of(run).create_once(json.dumps([_cut_into_batches(new, arrived_at, folder, batches), batches]))
+    deliver(run)
+
+
+def _undelivered(rows: DataFrame, arrived: str) -> DataFrame:
+    delivered = rows.sparkSession.read.schema(rows.schema).parquet(arrived, recursiveFileLookup=True)
+    return materialize(rows.join(delivered, rows.columns[0], "left_anti"))
+
 
 def _cut_into_batches(
     history: Sequence[DataFrame], arrived_at: str, folder: str, batches: int
 ) -> str:
     micros = f"unix_micros({arrived_at})"
     times = union_all(rows.selectExpr(f"{micros} AS at") for rows in history)
-    cuts = times.approxQuantile("at", [step / batches for step in range(1, batches)], 0.01)
+    shares = [step / batches for step in range(1, batches)]
+    cuts = times.approxQuantile("at", shares, 0.01) if shares else []
     batch = " + ".join(["0", *(f"int({micros} > {int(cut)}L)" for cut in cuts)])
     waiting = f"{folder}/waiting/{uuid.uuid4().hex}"
 

@@ -1,23 +1,26 @@
 """Loading answers and checking files as they arrive.
 
 A copy can come years after its original, so no watermark bounds what must be remembered. The
-tables themselves say what is done, which also makes a batch that is delivered again harmless.
+tables themselves say what is done.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.model import MONEY, TEXT, Table
+from tallyhouse.model import DOCUMENT_TABLES, DOCUMENT_TYPES, MONEY, TEXT, Table
 from tallyhouse.operators.documents import check_documents
-from tallyhouse.operators.extraction import Parse
-from tallyhouse.operators.loading import LOAD_OUTCOMES, load_documents
+from tallyhouse.operators.extraction import NOT_READ, SAVED_ANSWERS, Extractor, answers_for
+from tallyhouse.operators.loading import LOAD_OUTCOMES, Batch, append_batch, checked_batch
 from tallyhouse.operators.outcomes import BY_ARRIVAL
-from tallyhouse.sources.folders import list_tree, read_contents, route
-from tallyhouse.sources.tables import Tables, TableStore
-from tallyhouse.streaming.feeds import start
-from tallyhouse.workspace import materialize, scratch_scope, use_all_cores
+from tallyhouse.sources.folders import WaitingFiles, list_tree, route
+from tallyhouse.sources.tables import Change, Tables, TableStore
+from tallyhouse.streaming.feeds import once_per_batch, start
+from tallyhouse.workspace import materialize
 
 FILE_LEDGER = Table.of(
     "file_ledger",
@@ -40,61 +43,80 @@ def load_continuously(
     every: str | None = None,
 ) -> StreamingQuery:
     """Load a stream of parser answers. The first valid arrival of each document is stored."""
+    return load_checked(check_documents(answers, mappings=mappings), store, checkpoint, every)
+
+
+def load_checked(
+    files: DataFrame, store: TableStore, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Like ``load_continuously``, for a stream of rows that ``check_documents`` gave."""
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope():
-            new = _unrecorded(batch, store.latest(), LOAD_OUTCOMES, "parse_id")
-            load_documents(store, use_all_cores(new), order=BY_ARRIVAL, mappings=mappings)
+    def prepare(rows: DataFrame) -> Batch:
+        return _without_recorded_calls(checked_batch(rows, DOCUMENT_TYPES, BY_ARRIVAL), store.latest())
 
-    return start(store.spark, answers.writeStream.foreachBatch(load), checkpoint, every)
+    load = once_per_batch(store, checkpoint, prepare, append_batch, [LOAD_OUTCOMES, *DOCUMENT_TABLES])
+    return start(store.spark, files.writeStream.foreachBatch(load), checkpoint, every)
 
 
 def keep_ledger(
-    files: DataFrame, store: TableStore, checkpoint: str, parse: Parse, every: str | None = None
+    files: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    extractor: Extractor,
+    mappings: DataFrame | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Judge each file in a stream of ``file_path`` and ``content`` once, and record its verdict."""
+    """Judge each file in a stream of ``file_path`` and ``content``, and record its verdict."""
 
-    def record(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope():
-            _judge(_unrecorded(batch, store.latest(), FILE_LEDGER, "file_path"), store, parse)
+    def judge(batch: DataFrame) -> DataFrame:
+        return _judged(WaitingFiles.of_table(batch), store, extractor, mappings)
 
+    record = once_per_batch(store, checkpoint, judge, _record, [FILE_LEDGER, SAVED_ANSWERS])
     return start(store.spark, files.writeStream.foreachBatch(record), checkpoint, every)
 
 
 def watch_tree(
-    root: str, store: TableStore, checkpoint: str, parse: Parse, every: str | None = None
+    root: str,
+    store: TableStore,
+    checkpoint: str,
+    extractor: Extractor,
+    mappings: DataFrame | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Like ``keep_ledger``, over a real, growing folder tree that each batch lists anew.
 
-    Files should be moved into the tree whole: one that is still being copied is judged as it is.
+    A file that cannot be read just now waits for the next batch. Files should be moved into the tree
+    whole: one whose copying has stalled is judged as it is.
     """
     polls = store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
 
-    def record(listing: DataFrame, _batch_id: int) -> None:
-        with scratch_scope():
-            new = listing.join(store.latest().read(FILE_LEDGER), "file_path", "left_anti")
-            _judge(read_contents(materialize(new), root), store, parse)
+    def judge(listing: DataFrame) -> DataFrame:
+        new = listing.join(store.latest().read(FILE_LEDGER), "file_path", "left_anti")
+        return _judged(WaitingFiles.of_tree(new, root), store, extractor, mappings)
 
-    writer = route(list_tree(polls, root)).writeStream.foreachBatch(record)
-    return start(store.spark, writer, checkpoint, every)
+    record = once_per_batch(store, checkpoint, judge, _record, [FILE_LEDGER, SAVED_ANSWERS])
+    return start(store.spark, route(list_tree(polls, root)).writeStream.foreachBatch(record), checkpoint, every)
 
 
-def _judge(files: DataFrame, store: TableStore, parse: Parse) -> None:
+def _judged(files: WaitingFiles, store: TableStore, extractor: Extractor, mappings: DataFrame | None) -> DataFrame:
+    answers = answers_for(files, extractor, store, mappings).where(f"NOT parser_error <=> '{NOT_READ}'")
     if_valid = ("doc_no", "po", "total", "lines_seen")
-    entries = materialize(
-        check_documents(parse(route(files))).selectExpr(
+    return materialize(
+        check_documents(answers, mappings=mappings).selectExpr(
             *(name for name in FILE_LEDGER.columns if name not in if_valid),
             *(f"if(verdict = 'valid', {name}, NULL) AS {name}" for name in if_valid),
         )
     )
+
+
+def _record(change: Change, entries: DataFrame) -> None:
     if not entries.isEmpty():
-        store.update(lambda change: change.append({FILE_LEDGER: entries}))
+        change.append({FILE_LEDGER: entries})
 
 
-def _unrecorded(batch: DataFrame, tables: Tables, record: Table, key: str) -> DataFrame:
-    """The batch without the rows that ``record`` lists already."""
-    if not tables.has(record):
+def _without_recorded_calls(batch: Batch, tables: Tables) -> Batch:
+    """A call's row may come again in a later batch. Ids rise, so their range skips most of the history."""
+    if not (batch.slots and tables.has(LOAD_OUTCOMES)):
         return batch
-    # The few repeats are found from keys alone; leaving them out then moves no payload.
-    repeats = materialize(tables.read(record).select(key).join(batch.select(key).distinct(), key))
-    return batch if repeats.isEmpty() else batch.join(repeats, key, "left_anti")
+    ids = F.col("parse_id").between(*batch.files.selectExpr("min(parse_id)", "max(parse_id)").first())
+    return replace(batch, files=batch.files.join(tables.read(LOAD_OUTCOMES).where(ids), "parse_id", "left_anti"))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import whole_days
-from tallyhouse.model import ID, INSTANT, MONEY, MONEY_SUM, ORDER_KEY, TEXT, Table
+from tallyhouse.model import ID, INSTANT, MONEY, MONEY_SUM, ORDER_KEY, TEXT, Field, Table
 from tallyhouse.operators.reconciliation import Tolerance, match_three_ways
 from tallyhouse.operators.stored import aggregate, union_all
-from tallyhouse.sources.tables import Change, TableStore
-from tallyhouse.streaming.feeds import start
+from tallyhouse.sources.tables import Change, Tables, TableStore
+from tallyhouse.streaming.feeds import once_per_batch, start
 from tallyhouse.streaming.sinks import upsert_into
-from tallyhouse.workspace import materialize, scratch_scope
+from tallyhouse.workspace import materialize
 
 ORDER_STATUS = Table.of(
     "order_status",
@@ -44,7 +44,17 @@ INVOICE_MATCHES = Table.of(
 UNBILLED_ALERTS = Table.of(
     "unbilled_alerts", oa_id=ID, vendor=TEXT, order_no=TEXT, po=TEXT, total=MONEY, deadline=INSTANT
 )
-AWAITED_ORDERS = Table("awaited_orders", UNBILLED_ALERTS.fields)
+
+# What the streams remember is appended with a time in ``micros``, by which later batches skip most of it.
+SEEN_ARRIVALS = Table.of(
+    "seen_arrivals", invoice_id=ID, oa_id=ID, vendor=TEXT, order_no=TEXT, po=TEXT, total=MONEY, micros=ID
+)
+ORDER_DEADLINES = Table(
+    "order_deadlines", (*UNBILLED_ALERTS.fields, Field("billed", "boolean"), Field("micros", ID))
+)
+
+DAY_MICROS = 24 * 3600 * 10**6
+NEVER = -(2**62)
 
 
 def track_order_status(
@@ -64,44 +74,42 @@ def track_order_status(
 def match_arrivals(
     invoices: DataFrame,
     oas: DataFrame,
-    output: str,
+    store: TableStore,
     checkpoint: str,
     days_before: int = 30,
     days_after: int = 120,
-    shards: int = 4,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append a row to the Parquet folder ``output`` once an invoice and its order have both come.
+    """Append a row to ``INVOICE_MATCHES`` once an invoice and its order have both come.
 
-    Each stream must arrive in ``ingested_at`` order, to within a day; Spark then forgets rows that
-    can no longer pair. An order's invoices are spread over ``shards`` state keys, each with a copy
-    of the acknowledgement. Raise it where single orders draw a large share of all invoices.
+    Each batch is joined with itself and with the earlier arrivals that lie near enough in time. So
+    no row is ever too late, and adaptive execution splits an order that draws many of the invoices.
     """
-    billed = invoices.selectExpr(
-        *ORDER_KEY,
-        f"pmod(hash(invoice_id), {shards}) AS shard",
-        "invoice_id",
-        "po AS invoice_po",
-        "total AS invoice_total",
-        "ingested_at AS billed_at",
-    ).withWatermark("billed_at", "1 day")
-    confirmed = oas.selectExpr(
-        "vendor AS oa_vendor",
-        "order_no AS oa_order_no",
-        f"explode(sequence(0, {shards - 1})) AS oa_shard",
-        "oa_id",
-        "po AS oa_po",
-        "total AS oa_total",
-        "ingested_at AS confirmed_at",
-    ).withWatermark("confirmed_at", "1 day")
-    belongs = f"""vendor = oa_vendor AND order_no = oa_order_no AND shard = oa_shard
-        AND billed_at >= confirmed_at - {whole_days(days_before)}
-        AND billed_at <= confirmed_at + {whole_days(days_after)}"""
-    pairs = billed.join(confirmed, F.expr(belongs)).selectExpr(
-        "*", "invoice_po = oa_po AS same_po", "greatest(billed_at, confirmed_at) AS matched_at"
-    )
-    writer = pairs.select(*INVOICE_MATCHES.columns).writeStream.format("parquet").option("path", output)
-    return start(invoices.sparkSession, writer, checkpoint, every)
+    shared = (*ORDER_KEY, "po", "total", "unix_micros(ingested_at) AS micros")
+    arrivals = union_all([invoices.selectExpr("invoice_id", *shared), oas.selectExpr("oa_id", *shared)])
+
+    def match(change: Change, new: DataFrame) -> None:
+        earlier = _near_in_time(change.base, SEEN_ARRIVALS, new, max(days_before, days_after))
+        known = union_all([new.selectExpr("*", "true AS new"), earlier])
+        billed, confirmed = (
+            known.where(f"{side}_id IS NOT NULL").selectExpr(
+                *ORDER_KEY, f"{side}_id", *(f"{name} AS {side}_{name}" for name in ("po", "total", "micros", "new"))
+            )
+            for side in ("invoice", "oa")
+        )
+        lag = F.col("invoice_micros") - F.col("oa_micros")
+        pairs = (
+            billed.join(confirmed, ORDER_KEY)
+            .where("invoice_new OR oa_new")
+            .where(lag.between(-days_before * DAY_MICROS, days_after * DAY_MICROS))
+            .selectExpr("*", "invoice_po = oa_po AS same_po")
+            .selectExpr("*", "timestamp_micros(greatest(invoice_micros, oa_micros)) AS matched_at")
+        )
+        change.append({INVOICE_MATCHES: pairs, SEEN_ARRIVALS: new.sortWithinPartitions("micros")})
+
+    apply = once_per_batch(store, checkpoint, materialize, match, [INVOICE_MATCHES, SEEN_ARRIVALS])
+    writer = arrivals.where("order_no IS NOT NULL").writeStream.foreachBatch(apply)
+    return start(store.spark, writer, checkpoint, every)
 
 
 def watch_unbilled(
@@ -116,7 +124,8 @@ def watch_unbilled(
 
     An unbilled order waits in a table until the invoice stream has moved past its deadline. Only
     then is it sure that no timely invoice is still on its way, however far apart the two streams
-    run. When both have caught up, ``settle_unbilled`` lets the later of them count instead.
+    run. A batch reads only the orders that it makes due. When both have caught up,
+    ``settle_unbilled`` lets the later of them count instead.
     """
     arrivals = union_all(
         [
@@ -140,27 +149,39 @@ def watch_unbilled(
         for name, micros in clocks.first().asDict().items():
             if micros is not None:
                 change.notes[name] = max(micros, change.notes.get(name, micros))
-        unchanged = change.base.read(AWAITED_ORDERS).join(changed, ORDER_KEY, "left_anti")
-        unbilled = changed.where("oa_id IS NOT NULL AND (first_billed_at <= deadline) IS NOT TRUE")
-        _raise_alerts(change, union_all([unchanged, unbilled]), "invoice_clock")
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope():
-            changed = materialize(batch)
-            store.update(lambda change: advance(change, changed))
+        confirmed = changed.where("oa_id IS NOT NULL").selectExpr(
+            "*", "(first_billed_at <= deadline) IS TRUE AS billed", "unix_micros(deadline) AS micros"
+        )
+        # An order can arrive with its deadline long past. A late invoice brings one up again, too.
+        overdue = confirmed.where(f"NOT billed AND micros < {change.notes.get('alerted_until', NEVER)}L")
+        unseen = overdue.join(_near_in_time(change.base, ORDER_DEADLINES, overdue), "oa_id", "left_anti")
+        change.append({ORDER_DEADLINES: confirmed.sortWithinPartitions("micros")})
+        change.append({UNBILLED_ALERTS: union_all([unseen, _newly_due(change, "invoice_clock")])})
 
-    writer = orders.writeStream.outputMode("update").foreachBatch(apply)
-    return start(store.spark, writer, checkpoint, every)
+    apply = once_per_batch(store, checkpoint, materialize, advance, [ORDER_DEADLINES, UNBILLED_ALERTS])
+    return start(store.spark, orders.writeStream.outputMode("update").foreachBatch(apply), checkpoint, every)
 
 
 def settle_unbilled(store: TableStore) -> None:
     """Raise the alerts due by the latest arrival of either kind. Both streams must be drained."""
-    store.update(lambda c: _raise_alerts(c, c.base.read(AWAITED_ORDERS), "latest_arrival"))
+
+    def settle(change: Change) -> None:
+        if change.notes.get("latest_arrival", NEVER) > change.notes.get("alerted_until", NEVER):
+            change.append({UNBILLED_ALERTS: _newly_due(change, "latest_arrival")})
+
+    store.update(settle)
+
+
+def _newly_due(change: Change, clock: str) -> DataFrame:
+    """Move the alerts on to ``clock``, and give the unbilled orders whose deadlines that passes."""
+    since = change.notes.get("alerted_until", NEVER)
+    until = change.notes["alerted_until"] = max(since, change.notes.get(clock, NEVER))
+    due = change.result().read(ORDER_DEADLINES).where(f"micros >= {since}L AND micros < {until}L")
+    return aggregate(due, UNBILLED_ALERTS.columns, billed="bool_or(billed)").where("NOT billed")
 
 
-def _raise_alerts(change: Change, awaited: DataFrame, clock: str) -> None:
-    due = f"(unix_micros(deadline) < {change.notes.get(clock, 'NULL')}) IS TRUE"
-    # A late invoice brings its order up again, though it has had its alert.
-    fresh = awaited.where(due).join(change.base.read(UNBILLED_ALERTS), "oa_id", "left_anti")
-    change.append({UNBILLED_ALERTS: fresh})
-    change.replace({AWAITED_ORDERS: awaited.where(f"NOT ({due})")})
+def _near_in_time(tables: Tables, table: Table, rows: DataFrame, days: int = 0) -> DataFrame:
+    """The part of a table whose ``micros`` lie within ``days`` of the span of ``rows``."""
+    margin = days * DAY_MICROS
+    span = rows.selectExpr(f"min(micros) - {margin}L", f"max(micros) + {margin}L").first()
+    return tables.read(table).where(F.col("micros").between(*span))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import secrets
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +11,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.sources.filesystem import Location
 
@@ -87,26 +85,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def use_all_cores(scan: DataFrame, confidential: str | None = None) -> DataFrame:
-    """Even out a scan with too few splits to keep all cores busy. A large one is left alone.
-
-    A ``confidential`` binary column crosses the shuffle files encrypted with a throw-away key.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= 2 * cores:
-        return scan
-    if confidential is None:
-        return scan.repartition(cores)
-    key = f"X'{secrets.token_hex(16)}'"
-    # The nonce follows from the value, so that a retried task shuffles the very same bytes.
-    nonce = f"substring(unhex(sha2({confidential}, 256)), 1, 12)"
-    return (
-        scan.withColumn(confidential, F.expr(f"aes_encrypt({confidential}, {key}, 'GCM', 'NONE', {nonce})"))
-        .repartition(cores)
-        .withColumn(confidential, F.expr(f"aes_decrypt({confidential}, {key})"))
-    )
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks to cut work into when its cost cannot be told from its size in bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)

@@ -10,7 +10,7 @@ import pytest
 from tallyhouse import model
 from tallyhouse.operators.layout import standard_paths
 from tallyhouse.operators.outcomes import status_totals
-from tallyhouse.plans import answers, audits
+from tallyhouse.plans import answers, audits, loads
 from tests import brute_force
 from tests.brute_force import BAD, KINDS, distinct_calls, key_path, leaves, object_answers
 from tests.support import NEW_YEAR, answer, assert_same, call, invoice, rows_of, write_tables
@@ -163,8 +163,14 @@ def test_misread_amounts(spark, tmp_path):
         "12,5 €": "decimal_comma",
         "1e3": "digits_run_together",
         "2 x 10": "digits_run_together",
+        "Rs. 100": "abbreviation_point",
+        "CR 100.00": "credit_mark",
+        "927,8500": "decimal_comma",
+        "1.2k": "scale_suffix",
+        "12 5": "irregular",
+        "<5": "irregular",
     }
-    harmless = ["$1,234.56", "1,234", "-5", "5 EA", "1 234.00", "(n/a)", "(1.2.3)", 1e-7, None]
+    harmless = ["$1,234.56", "1,234", "-5", "5 EA", "1 234.00", "USD -.5", "1,23,456", "(n/a)", "(1.2.3)", 1e-7, None]
     lines = tuple({"netPrice": text} for text in [*forms, *harmless])
     rows = [call(1, answer(total="(5)", lines=lines))] * 2 + [call(2, answer(lines=None))]
     found = answers.misread_amounts(spark, write_tables(tmp_path, parsed_files=rows)).collect()
@@ -189,6 +195,48 @@ def test_a_renamed_key_shows_as_a_coverage_drop(spark, tmp_path):
     ]
 
 
+def test_a_renaming_is_reported_on_any_day_and_for_mapped_and_small_vendors(spark, tmp_path):
+    def renamed(vendor, on_day, days, key="slm"):
+        return [
+            {"vendor": vendor, "parsed_at": NEW_YEAR + timedelta(days=day), "key": key if day < on_day else "new"}
+            for day in days
+        ]
+
+    seen = [row for day in range(31, 59) for row in renamed(f"DAY{day}", day, range(90))]
+    seen += renamed("MAPPED", 45, range(90), key="rep") + renamed("SMALL", 200, range(0, 360, 30))
+    seen += renamed("STEADY", 999, range(0, 360, 7))
+    rows = [call(n, answer(customField={row.pop("key"): "007"}), **row) for n, row in enumerate(seen)]
+    rule = {"vendor": "MAPPED", "doc_type": "invoice", "grain": "header", "target_column": "salesman"}
+    source = write_tables(tmp_path, parsed_files=rows, field_mappings=[rule | {"json_path": "customField.rep"}])
+    assert sorted((row.vendor, row.key_path) for row in answers.field_coverage_drops(spark, source).collect()) == [
+        *((f"DAY{day}", "customField.slm") for day in range(31, 59)),
+        ("MAPPED", "customField.rep"),
+        ("SMALL", "customField.slm"),
+    ]
+
+
+def test_numbers_in_text_fields_stay_as_printed_and_amounts_keep_their_value(spark, tmp_path):
+    tokens = ["4711.10", "4711.1", "100.0", "12e3", "1.50E+2", "-0", "0.0000001"]
+    template = json.dumps(answer("TOKEN", total="TOKEN", note='" 1.50'), indent=1, sort_keys=True)
+    # Made-up corruption, which quoting the numbers must not turn into valid JSON.
+    broken = ["{1.5: 2}", "[01.5]", "[1.]", "[+1.5]", "[1.5 2.5]", "[1.5.5]"]
+    texts = [*(template.replace('"TOKEN"', token) for token in tokens), *broken]
+    source = write_tables(tmp_path, parsed_files=[call(n, text.encode()) for n, text in enumerate(texts)])
+    stored = loads.ingest_invoices(spark, source).collect()
+    assert {row.invoice_no: row.total for row in stored} == {token: round(Decimal(token), 2) for token in tokens}
+    assert answers.ingest_outcomes(spark, source).where("reason = 'unreadable'").count() == len(broken)
+
+
+def test_a_huge_note_costs_a_document_only_in_a_mapped_field(spark, tmp_path):
+    note = "x" * 21_000_000
+    rows = [call(0, answer("A", note=note)), call(1, answer("B", paymentDetails={"paymentTerms": note}))]
+    source = write_tables(tmp_path, parsed_files=rows)
+    assert {row.status for row in answers.decode_payloads(spark, source).collect()} == {"ok"}
+    assert [(row.parse_id, row.bad_fields) for row in answers.quarantine_documents(spark, source).collect()] == [
+        (1, "terms")
+    ]
+
+
 def test_outcome_rules_and_their_precedence(spark, tmp_path):
     bad_line, bad_subtotal = ({"shipQty": "1.2.3"},), {"subtotal": "1.2.3"}
     cases = [

@@ -1,18 +1,22 @@
 """Real folder trees, and parsers that fail in every way."""
 
 import hashlib
+import json
 import os
 import time
 from contextlib import closing
+from dataclasses import replace
 
 import pytest
 
 from tallyhouse import model
-from tallyhouse.operators.extraction import extract
+from tallyhouse.operators.extraction import Extractor, extraction_report
+from tallyhouse.operators.layout import standard_paths
 from tallyhouse.operators.loading import LOAD_OUTCOMES
 from tallyhouse.operators.maintenance import delete_documents
 from tallyhouse.plans import intake, loads
-from tallyhouse.sources.parsers import IsolatedParser, embedded_answer
+from tallyhouse.sources.folders import WaitingFiles
+from tallyhouse.sources.parsers import IsolatedParser, embedded_answer, trimmed_answer
 from tallyhouse.sources.tables import TableStore, open_tables
 from tests import brute_force
 from tests.support import answer, assert_same, frame, pdf, plant, read_rows, rows_of, write_tables
@@ -78,9 +82,9 @@ def test_loading_one_type_from_a_tree_then_both(spark, tmp_path):
     assert load() == [("oa", "2.pdf", 2)]
 
 
-def test_a_second_load_pays_only_for_files_that_are_not_settled(spark, tmp_path):
+def test_a_second_load_pays_only_for_files_that_got_no_answer(spark, tmp_path):
     log, output = tmp_path / "calls", tmp_path / "store"
-    contents = {"a": pdf(answer("A")), "b": pdf(answer("B")), "no-po": pdf(answer("C", po=""))}
+    contents = {"a": pdf(answer("A")), "b": pdf(answer("B")), "no-po": pdf(answer("C", po="")), "cut": b"%PDF"}
     tree = plant(tmp_path / "tree", {f"data/acme/oas/{n}.pdf": c for n, c in contents.items()})
 
     def recording(content):
@@ -93,22 +97,46 @@ def test_a_second_load_pays_only_for_files_that_are_not_settled(spark, tmp_path)
         added = loads.ingest_drop_folders(spark, tree, output, tree, recording).collect()
         return sorted(log.read_text().split()), sorted(row.doc_no for row in added)
 
-    assert load() == (["a", "b", "no-po"], ["A", "B"])
+    assert load() == (["a", "b", "cut", "no-po"], ["A", "B"])
     plant(tree, {"data/acme/oas/renamed.pdf": contents["a"]})
     request = frame(spark, model.DELETE_REQUESTS, [{"vendor": "ACME", "doc_type": "oa", "doc_no": "B"}])
     store = TableStore(spark, output)
     store.update(lambda change: delete_documents(change, request))
     before = store.latest()
-    assert load() == (["b", "no-po"], ["B"])
+    assert load() == (["cut"], ["B"])
     outcomes = store.latest().since(before).read(LOAD_OUTCOMES).collect()
     assert sorted((row.source_file, row.doc_no, row.status) for row in outcomes) == [
         ("a.pdf", "A", "duplicate"),
         ("b.pdf", "B", "stored"),
+        ("cut.pdf", None, "error"),
         ("no-po.pdf", "C", "skipped"),
         ("renamed.pdf", "A", "duplicate"),
     ]
 
 
+def test_a_new_mapping_pays_again_only_where_saved_answers_lack_its_path(spark, tmp_path):
+    files = {f"data/{name}/oas/1.pdf": pdf(answer(name, po="", order={"ref": "PO-9"})) for name in ("acme", "bolt")}
+    rule = {"vendor": "ACME", "doc_type": "oa", "grain": "header", "target_column": "po", "json_path": "order.ref"}
+    source, tree = write_tables(tmp_path / "tables", field_mappings=[rule]), plant(tmp_path / "tree", files)
+
+    def load(**options):
+        runs = loads.ingest_without_reparsing(spark, source, tmp_path / "store", tree, cutoffs=(), **options)
+        return [(row.answer_from, row.status) for row in runs.sort("vendor").collect()]
+
+    assert load() == [("parser", "skipped")] * 2
+    assert load(mappings=f"{source}/field_mappings.parquet") == [("parser", "stored"), ("earlier_run", "skipped")]
+
+
+def test_a_trimmed_answer_reads_like_the_whole_one(source):
+    paths = [path for kind in model.DOCUMENT_TYPES for path in standard_paths(kind)]
+    for row in brute_force.distinct_calls(source):
+        if row["payload"] is not None:
+            trimmed = row | {"payload": trimmed_answer(row["payload"], paths)}
+            assert replace(brute_force.read_file(trimmed), row=row) == brute_force.read_file(row)
+            kept = brute_force.leaves(json.loads(trimmed["payload"] or "null"))
+            assert all(brute_force.key_path(trail) in paths for trail, value in kept if value)
+
+
 def test_a_parser_can_hang_crash_or_raise_without_harming_other_files():
     def moody(content):
         if content == b"hang":
@@ -136,11 +164,11 @@ def test_equal_content_is_parsed_once_and_calls_are_limited(spark, tmp_path):
             calls.write(f"{started} {time.time()}\n")
         return content
 
-    rows = [{"file_path": f"{n}.pdf", "content": bytes([n % 12])} for n in range(200)]
-    answers = extract(frame(spark, model.DROP_FILES, rows).repartition(8), recording, max_calls=2)
+    rows = [{"file_path": f"data/acme/oas/{n}.pdf", "content": bytes([n % 12])} for n in range(200)]
+    files = WaitingFiles.of_table(frame(spark, model.DROP_FILES, rows).repartition(8))
     assert_same(
-        answers.selectExpr("file_path", "payload AS content"),
-        rows,
+        extraction_report(files, Extractor(recording, max_calls=2)).select("file_path", "payload_sha256"),
+        (row | {"payload_sha256": hashlib.sha256(row["content"]).hexdigest()} for row in rows),
     )
     spans = [tuple(map(float, line.split())) for line in (tmp_path / "calls").read_text().splitlines()]
     assert len(spans) == 12

@@ -11,7 +11,7 @@ from tallyhouse import model
 from tallyhouse.operators import lump_sums
 from tallyhouse.operators.quality import rows_under_pos
 from tallyhouse.operators.statements import ACCEPTED_LINES, REJECTED_LINES, STATEMENTS, load_statements
-from tallyhouse.plans import insights, loads, matching
+from tallyhouse.plans import insights, loads, matching, streams, upkeep
 from tallyhouse.plans.catalog import stated_sql
 from tallyhouse.sources.tables import TableStore, open_tables
 from tests.support import acknowledgement, assert_same, invoice, read_rows, run_sql, write_tables
@@ -104,8 +104,8 @@ def explain(spark, source, **options):
     )
 
 
-@pytest.mark.parametrize(("narrow", "block_size"), [(1, 4), (10, 1024), (100, 1024)])
-def test_lump_sums_do_not_depend_on_how_pools_are_cut(spark, tmp_path, narrow, block_size):
+@pytest.mark.parametrize("block_size", [4, 11, 1024])
+def test_lump_sums_do_not_depend_on_how_pools_are_cut(spark, tmp_path, block_size):
     draw = random.Random(6)
     source = write_tables(
         tmp_path,
@@ -124,7 +124,7 @@ def test_lump_sums_do_not_depend_on_how_pools_are_cut(spark, tmp_path, narrow, b
         ],
     )
     expected = run_sql(source, stated_sql(matching.explain_lump_sums))
-    assert_same(explain(spark, source, narrow=narrow, block_size=block_size), expected)
+    assert_same(explain(spark, source, block_size=block_size), expected)
 
 
 def test_copies_of_an_invoice_are_counted_rather_than_listed(spark, tmp_path):
@@ -139,6 +139,70 @@ def test_copies_of_an_invoice_are_counted_rather_than_listed(spark, tmp_path):
     ]
 
 
+def test_one_wide_pool_is_searched_exactly(spark, tmp_path, as_if_large):
+    source = write_tables(
+        tmp_path,
+        invoice_summary=[invoice(n, order_no="S", total=n, invoice_date=MONTH_END) for n in range(1, 1001)],
+        statement_lines=[statement_line(1, amount=999), statement_line(2, amount=2997), statement_line(3, amount=2998)],
+    )
+    pairs, triples = 499, sum((999 - a - 1) // 2 - a for a in range(1, 333))
+    assert [tuple(row)[4:] for row in sorted(explain(spark, source).collect())] == [
+        (pairs + triples, 1, 998, None),
+        (1, 998, 999, 1000),
+    ]
+
+
+def unlisted_by_hand(source):
+    lines = greedy_pairs(source)
+    unpaired = {line["statement_line_id"] for line in lines if line["invoice_id"] is None}
+    accounted = {line["invoice_id"] for line in lines}
+    for row in run_sql(source, stated_sql(matching.explain_lump_sums)):
+        if row["statement_line_id"] in unpaired:
+            accounted |= {row[f"{place}_invoice_id"] for place in ("first", "second", "third")}
+    for bill in read_rows(source, model.INVOICE_SUMMARY):
+        own = [line for line in lines if line["vendor"] == bill["vendor"]]
+        dates = {line["statement_date"] for line in own if line["statement_date"]}
+        later = {day for day in dates if day > (bill["invoice_date"] or date.max)}
+        cited = any(line["invoice_no"] == bill["invoice_no"] for line in own)
+        if later and not cited and bill["invoice_id"] not in accounted:
+            yield bill | {"later_statements": len(later), "first_statement_date": min(later)}
+
+
+def test_unlisted_invoices(spark, source):
+    assert_same(matching.unlisted_invoices(spark, source), unlisted_by_hand(source))
+
+
+def test_each_way_of_being_accounted_for(spark, tmp_path):
+    june, july = date(2025, 6, 1), date(2025, 7, 31)
+    totals = {1: 99, 2: 10, 3: 30, 4: 40, 5: 3, 6: 7}
+    source = write_tables(
+        tmp_path,
+        invoice_summary=[
+            *(invoice(n, total=total, order_no="S", invoice_date=june) for n, total in totals.items()),
+            invoice(7, total=0, invoice_date=MONTH_END),
+            invoice(8, total=1, invoice_date=july),
+            invoice(9, total=1),
+        ],
+        statement_lines=[
+            statement_line(1, invoice_no="I1", po=None, amount=None, statement_date=july),
+            statement_line(2, amount=10),
+            statement_line(3, amount=70),
+        ],
+    )
+    found = matching.unlisted_invoices(spark, source).select("invoice_id", "later_statements", "first_statement_date")
+    assert sorted(map(tuple, found.collect())) == [(5, 2, MONTH_END), (6, 2, MONTH_END), (7, 1, july)]
+
+
+def test_statements_loaded_into_a_store_match_as_the_plain_ones_do(spark, awkward, tmp_path):
+    upkeep.create_document_tables(spark, awkward, tmp_path)
+    with pytest.raises(FileNotFoundError, match="no statements"):
+        matching.reconcile_statements(spark, tmp_path)
+    loads.ingest_statements(spark, awkward, tmp_path)
+    assert any(row["amount"] is None and row["po"] for row in read_rows(awkward, model.STATEMENT_LINES))
+    for job in (matching.reconcile_statements, matching.mismatch_report, streams.stream_reconcile_orders):
+        assert_same(job(spark, tmp_path), run_sql(awkward, stated_sql(job)))
+
+
 def test_po_suggestions_among_many_spellings(spark, tmp_path, as_if_large):
     draw = random.Random(8)
 

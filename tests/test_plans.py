@@ -3,14 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.model import FIELD_MAPPINGS, PARSED_FILES
 from tallyhouse.operators.documents import check_documents
-from tallyhouse.operators.payloads import cut_to_mapped_fields
-from tallyhouse.plans import answers, audits, insights, matching
+from tallyhouse.plans import answers, audits, insights, intake, loads, matching
 from tallyhouse.sources.tables import open_tables
-from tallyhouse.workspace import use_all_cores
-from tests.support import assert_same, rows_of
+from tests.support import answer, pdf, plant
 
 
 @pytest.fixture
@@ -43,15 +42,43 @@ def test_no_filter_makes_an_answer_be_parsed_twice(spark, sample, plan_of, job):
     assert plan_of(job(spark, sample)).count("parseJson") == 1
 
 
-def test_a_confidential_column_is_shuffled_only_encrypted(spark, awkward, plan_of):
-    scan = open_tables(spark, awkward).read(PARSED_FILES)
-    spread = use_all_cores(scan, confidential="payload")
-    assert re.findall("aesDecrypt|Exchange|aesEncrypt", plan_of(cut_to_mapped_fields(spread)))[-3:] == [
-        "aesDecrypt",
-        "Exchange",
-        "aesEncrypt",
-    ]
-    assert_same(spread, rows_of(scan))
+@pytest.fixture
+def written_steps(monkeypatch, settings):
+    """The name and the columns of every physical operator behind the tables that are written."""
+    settings({"spark.sql.adaptive.enabled": "false"})
+    steps, write = [], DataFrameWriter.parquet
+
+    def visit(node):
+        steps.append((node.nodeName(), set(node.schema().fieldNames())))
+        for index in range(node.children().size()):
+            visit(node.children().apply(index))
+
+    def recording(writer, *arguments, **options):
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return steps
+
+
+def exchanged_columns(steps):
+    return set().union(*(columns for name, columns in steps if "Exchange" in name))
+
+
+@pytest.mark.parametrize("job", [loads.ingest_drop_folders, intake.extract_documents])
+def test_a_tree_is_listed_once_and_no_file_or_raw_answer_moves(spark, tmp_path, as_if_large, written_steps, job):
+    tree = plant(tmp_path, {f"data/acme/oas/{n}.pdf": pdf(answer(str(n % 3))) for n in range(9)})
+    job(spark, tree, tree=tree)
+    assert written_steps.count(("MapInArrow", {"folder"})) == 1
+    assert "file_path" in exchanged_columns(written_steps)
+    assert not {"content", "payload"} & exchanged_columns(written_steps)
+
+
+@pytest.mark.parametrize("job", [loads.ingest_invoices, answers.exclude_banking_fields])
+def test_no_raw_answer_is_shuffled_however_few_the_splits(spark, awkward, as_if_large, written_steps, job):
+    job(spark, awkward)
+    assert "parse_id" in exchanged_columns(written_steps)
+    assert not {"payload", "answer"} & exchanged_columns(written_steps)
 
 
 def test_totals_are_matched_in_one_shuffle_of_few_columns(spark, sample, plan_of):

@@ -11,6 +11,7 @@ import pytest
 
 from tallyhouse import model
 from tallyhouse.model import DOCUMENT_TABLES, DOCUMENT_TYPES, INVOICE, Table
+from tallyhouse.operators.maintenance import clone_tables
 from tallyhouse.plans import audits, matching, upkeep
 from tallyhouse.sources import tables as storage
 from tallyhouse.sources.database import Database, mirror, table_statements
@@ -79,6 +80,36 @@ def test_compacting_keeps_the_rows(spark, tmp_path):
     assert store.latest().read(LOG).count() == 12
 
 
+def test_many_appends_leave_few_folders_and_old_rows_are_seldom_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "FOLDERS_PER_MERGE", 3)
+    store, folders = TableStore(spark, tmp_path), []
+    for entry in range(12):
+        store.update(lambda change, n=entry: change.append({LOG: spark.range(n, n + 1).toDF("entry")}))
+        store.merge_small_folders([LOG])
+        folders.append(store.latest().paths(LOG))
+    assert list(map(len, folders)) == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
+    assert folders[8][0] == folders[11][0]
+    assert sorted(row.entry for row in store.latest().read(LOG).collect()) == list(range(12))
+
+
+def test_a_copy_does_not_change_when_its_source_grows(spark, tmp_path):
+    source = tmp_path / "100% plain"
+    for table, rows in ((INVOICE.summary, [invoice(1)]), (INVOICE.lines, [])):
+        frame(spark, table, rows).write.parquet(f"{source}/{table.name}.parquet")
+    store = clone_tables(open_tables(spark, source), tmp_path / "store")
+    frame(spark, INVOICE.summary, [invoice(2)]).write.parquet(f"{source}/invoice_summary.parquet", "append")
+    assert [row.invoice_id for row in store.latest().read(INVOICE.summary).collect()] == [1]
+
+
+def test_a_type_that_loses_no_document_is_not_rewritten(spark, tmp_path):
+    request = {"vendor": "ACME", "doc_type": "invoice", "doc_no": "I1"}
+    source = write_tables(
+        tmp_path / "tables", invoice_summary=[invoice(1)], oa_summary=[acknowledgement(1)], delete_requests=[request]
+    )
+    upkeep.cascade_delete(spark, source, tmp_path / "store")
+    assert {path.name for path in (tmp_path / "store/data").iterdir()} == {t.name for t in INVOICE.tables}
+
+
 def test_a_scope_removes_only_its_own_scratch(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():
@@ -161,21 +192,22 @@ def test_text_survives_the_export(spark, difficult, tmp_path, file_format):
     assert {(row.quantity, row.unit_cost) for row in rows} == {(Decimal("-0.13"), Decimal(10**8))}
 
 
-def test_other_tools_read_the_csv_under_chosen_names_and_scale(spark, difficult, tmp_path):
+def test_other_tools_find_just_the_latest_csv_under_chosen_names_and_scale(spark, sample, difficult, tmp_path):
     names = {"invoice_line_id": "n", "description": "the text", "ship_qty": "units"}
+    assert not upkeep.export_validated(spark, sample, tmp_path / "export").isEmpty()
     upkeep.export_validated(spark, difficult, tmp_path / "export", line_columns=names, scale=1)
 
     def read(part):
         rows = []
-        for path in (tmp_path / "export").glob(f"data/{part}/*/*.csv"):
+        for path in (tmp_path / "export").glob(f"export/{part}/*.csv"):
             with path.open(newline="", encoding="utf-8") as file:
                 rows += csv.DictReader(file)
         return rows
 
-    assert sorted(read("export_lines"), key=lambda row: int(row["n"])) == [
+    assert sorted(read("lines"), key=lambda row: int(row["n"])) == [
         {"n": str(n), "the text": text or "", "units": "-0.1"} for n, text in enumerate(DIFFICULT_TEXTS)
     ]
-    assert sorted(row["document_number"] for row in read("export_headers")) == ["I1", "I1 "]
+    assert sorted(row["document_number"] for row in read("headers")) == ["I1", "I1 "]
 
 
 def test_the_mirror_completes_a_partial_load_and_keeps_values_intact(spark, difficult, tmp_path):

@@ -4,14 +4,14 @@ import os
 import random
 from collections import defaultdict
 from datetime import timedelta
-from functools import partial
+from statistics import median_low
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import model
-from tallyhouse.operators.extraction import extract
+from tallyhouse.operators.extraction import Extractor
 from tallyhouse.operators.loading import LOAD_OUTCOMES
 from tallyhouse.operators.maintenance import clone_tables
 from tallyhouse.operators.outcomes import BY_ARRIVAL
@@ -23,12 +23,14 @@ from tallyhouse.sources.tables import Change, TableStore, open_tables
 from tallyhouse.streaming import intake, orders, parser_calls
 from tallyhouse.streaming.feeds import watch
 from tests import brute_force
+from tests.awkward import BANK_MARKER
 from tests.support import (
     NEW_YEAR,
     acknowledgement,
     answer,
     arrow_table,
     assert_same,
+    call,
     invoice,
     pdf,
     plant,
@@ -104,6 +106,65 @@ def test_load_survives_a_batch_delivered_twice(spark, awkward, tmp_path, crash):
     assert_same(added.read(LOAD_OUTCOMES).select("parse_id", "status"), (f.record() for f in files))
 
 
+def test_the_replayed_load_survives_a_stop_after_each_batch_and_stages_no_bank_detail(
+    spark, awkward, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tallyhouse.workspace.shared_root", lambda _: str(tmp_path / "scratch"))
+    merge, leaks = TableStore.merge_small_folders, {}
+
+    def die_after_each_new_batch(store, tables):
+        if (version := store.latest().version) not in leaks:
+            written = (pq.ParquetFile(file).read().to_pylist() for file in tmp_path.rglob("*.parquet"))
+            leaks[version] = any(BANK_MARKER in str(rows) for rows in written)
+            raise RuntimeError("made-up crash")
+        merge(store, tables)
+
+    monkeypatch.setattr(TableStore, "merge_small_folders", die_after_each_new_batch)
+    for _ in range(3):
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            streams.stream_ingest_documents(spark, awkward, tmp_path / "store")
+    result = streams.stream_ingest_documents(spark, awkward, tmp_path / "store")
+    assert_same(result, brute_force.added(brute_force.load_source(awkward, order=BY_ARRIVAL)))
+    assert list(leaks.values()) == [False] * 3
+
+
+def test_many_small_batches_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.tables.FOLDERS_PER_MERGE", 2)
+    source = write_tables(tmp_path / "tables", parsed_files=[call(n, answer(str(n % 7))) for n in range(8)])
+    assert streams.stream_ingest_documents(spark, source, tmp_path / "store", batches=4).count() == 7
+    tables = open_tables(spark, tmp_path / "store")
+    assert len(tables.paths(LOAD_OUTCOMES)) == 1 and tables.read(LOAD_OUTCOMES).count() == 8
+
+
+@pytest.mark.parametrize(
+    "job", [streams.stream_match_invoices, streams.stream_unbilled_orders, streams.stream_reconcile_orders]
+)
+def test_a_second_run_on_a_grown_source_equals_a_fresh_one(spark, awkward, tmp_path, job):
+    tables = {kind.summary.name: read_rows(awkward, kind.summary) for kind in model.DOCUMENT_TYPES}
+    halfway = median_low(row["ingested_at"] for rows in tables.values() for row in rows)
+    early = {name: [row for row in rows if row["ingested_at"] < halfway] for name, rows in tables.items()}
+    expected = run_sql(awkward, stated_sql(job))
+    assert job(spark, write_tables(tmp_path / "early", **early), tmp_path / "store").count() < len(expected)
+    assert_same(job(spark, awkward, tmp_path / "store"), expected)
+
+
+def test_a_file_that_cannot_be_read_waits_for_the_next_poll(spark, tmp_path):
+    tree = plant(tmp_path / "tree", {f"data/acme/oas/{name}.pdf": pdf(answer(name)) for name in "AB"})
+
+    def emptying_the_tree(content):
+        for path in (tmp_path / "tree").rglob("*.pdf"):
+            path.unlink()
+        return embedded_answer(content)
+
+    def ledger(parser):
+        entries = streams.stream_drop_folders(spark, "", tmp_path / "store", tree, parser, max_calls=1)
+        return [row.verdict for row in entries.collect()]
+
+    assert ledger(emptying_the_tree) == ["valid"]
+    plant(tree, {f"data/acme/oas/{name}.pdf": pdf(answer(name)) for name in "AB"})
+    assert ledger(embedded_answer) == ["valid", "valid"]
+
+
 def test_ledger(spark, source):
     expected = []
     for file in map(brute_force.read_file, brute_force.dropped_files(source)):
@@ -136,13 +197,12 @@ def test_a_growing_tree_is_parsed_once_per_file(spark, tmp_path):
 def test_a_running_watcher_picks_up_files_as_they_land(spark, tmp_path):
     store, tree = TableStore(spark, tmp_path / "store"), tmp_path / "tree"
     (tree / "data/acme/oas").mkdir(parents=True)
-    parse = partial(extract, parser=embedded_answer)
-    query = intake.watch_tree(tree, store, str(tmp_path / "checkpoint"), parse, every="1 second")
+    query = intake.watch_tree(tree, store, str(tmp_path / "checkpoint"), Extractor(), every="1 second")
     try:
         (tmp_path / "a.pdf").write_bytes(pdf(answer("A")))
         (tmp_path / "a.pdf").rename(tree / "data/acme/oas/a.pdf")
         for _ in range(120):
-            if store.latest().version or query.awaitTermination(1):
+            if store.latest().has(intake.FILE_LEDGER) or query.awaitTermination(1):
                 break
     finally:
         query.stop()
@@ -231,11 +291,12 @@ def run_out_of_step(spark, source, folder, schedule, start):
 
 @pytest.mark.parametrize("schedule", OUT_OF_STEP)
 def test_matching_when_one_stream_runs_ahead(spark, awkward, tmp_path, schedule):
-    pairs = str(tmp_path / "pairs")
+    store = TableStore(spark, tmp_path / "store")
     run_out_of_step(
-        spark, awkward, tmp_path, schedule, lambda i, o, at: orders.match_arrivals(i, o, pairs, at)
+        spark, awkward, tmp_path, schedule, lambda i, o, at: orders.match_arrivals(i, o, store, at)
     )
-    assert_same(spark.read.parquet(pairs), run_sql(awkward, stated_sql(streams.stream_match_invoices)))
+    expected = run_sql(awkward, stated_sql(streams.stream_match_invoices))
+    assert_same(store.latest().read(orders.INVOICE_MATCHES), expected)
 
 
 @pytest.mark.parametrize("schedule", OUT_OF_STEP)
