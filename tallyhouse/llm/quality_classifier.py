@@ -26,11 +26,15 @@ _BLOCK_WORDS = 1 << 16
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_examples`` and ``max_chars`` bound the labelled sample that the model is fitted on."""
+    """``max_examples`` and ``max_chars`` bound the labelled sample that the model is fitted on.
+
+    In the mean, a word or word pair counts ``word_weight`` times, lest its many n-grams drown it out.
+    """
 
     bucket_bits: int = 18
     dimensions: int = 8
     char_ngrams: tuple[int, int] = (2, 4)
+    word_weight: int = 4
     min_epochs: int = 3
     min_updates: int = 6000
     learning_rate: float = 0.5
@@ -71,13 +75,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", map_texts(score, "double"))
 
 
-def _features(text: bytes, settings: Settings) -> Iterator[np.ndarray]:
-    """The buckets of all of a text's features, repeats included."""
+def _features(text: bytes, settings: Settings) -> Iterator[tuple[np.ndarray, int]]:
+    """The buckets of all of a text's features, repeats included, in runs with the weight of each."""
     words, shift = text.split(), 32 - settings.bucket_bits
     hashes = np.fromiter(map(xxh32_intdigest, [*words, b""]), np.uint32)
     # Pairs of a word with itself share a bucket, so that stuttering is recognised for unseen words too.
     pairs = np.where(hashes[1:] == hashes[:-1], 1, hashes[:-1] * _MIX + hashes[1:])
-    yield np.concatenate([hashes, pairs * _MIX]) >> shift
+    yield np.concatenate([hashes, pairs * _MIX]) >> shift, settings.word_weight
 
     shortest, longest = settings.char_ngrams
     for start in range(0, len(words), _BLOCK_WORDS):
@@ -87,7 +91,7 @@ def _features(text: bytes, settings: Settings) -> Iterator[np.ndarray]:
         for size in range(1, longest + 1):
             rolled = (rolled[:-1] + letters[size - 1 :]) * _MIX
             if size >= shortest:
-                yield rolled >> shift
+                yield rolled >> shift, 1
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -97,16 +101,17 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _probability(text: bytes, logits: np.ndarray, settings: Settings) -> float:
     total, count = np.zeros(2), 0
-    for buckets in _features(text, settings):
-        total += np.ones(len(buckets), np.float32) @ logits.take(buckets, axis=0)
-        count += len(buckets)
+    for buckets, weight in _features(text, settings):
+        total += np.full(len(buckets), weight, np.float32) @ logits.take(buckets, axis=0)
+        count += weight * len(buckets)
     return float(_softmax(total / count)[1])
 
 
 def _fit(examples: Examples, settings: Settings) -> Arrays:
     rows = []
     for text, label in examples:
-        buckets, counts = np.unique(np.concatenate(list(_features(text.encode(), settings))), return_counts=True)
+        weighted = [run.repeat(weight) for run, weight in _features(text.encode(), settings)]
+        buckets, counts = np.unique(np.concatenate(weighted), return_counts=True)
         rows.append((buckets, (counts / counts.sum()).astype(np.float32), label))
 
     random = np.random.default_rng(settings.seed)

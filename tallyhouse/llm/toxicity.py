@@ -4,21 +4,26 @@ Names of groups occur more often in abusive text, and a plain model learns to pu
 is fitted with counterfactual logit pairing (Garg et al., 2019): each labelled sentence that names a
 group is copied with another group in its place, and any change in the score is penalised.
 
-The model is a sparse logistic regression on the presence of hashed words and stems. Its weights are
-never negative, so abuse cannot be outweighed by harmless text around it.
+The model is a sparse logistic regression. Each distinct word of a text adds the weights of its own
+hash and of its stems. No weight is negative, so harmless text cannot outweigh abuse.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache, partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
-from tallyhouse.llm.texts import map_texts
+from tallyhouse.llm.texts import map_texts, per_worker
 from tallyhouse.llm.training import Arrays, Examples, fit_on_sample
 
 # Words for groups of people; those of one line can take each other's place in a sentence.
@@ -36,6 +41,7 @@ IDENTITY_TERMS = (
 
 _WORD = re.compile(r"[^\W_]+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
+_REMEMBERED_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -46,12 +52,11 @@ class Settings:
     and 0 turns it off. ``sparsity`` is the evidence, in examples, that a feature needs to get a weight.
     """
 
-    bucket_bits: int = 22
-    stem_lengths: tuple[int, ...] = (4, 6)
+    stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     identity_terms: tuple[str, ...] = IDENTITY_TERMS
     swaps_per_sentence: int = 3
     pairing: float = 1.0
-    sparsity: float = 0.3
+    sparsity: float = 0.15
     steps: int = 400
     learning_rate: float = 0.2
     max_examples: int = 12_000
@@ -83,12 +88,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     counts. Repeated rows get equal scores, and no rows give none. Other columns stay, except one
     named ``score``.
     """
+    # The broadcast is bounded: only features of the training sample can have a weight.
+    weights = dict(zip(model.buckets.tolist(), model.weights.tolist()))
+    weigher, bias = per_worker(docs.sparkSession, partial(_weigher, settings=model.settings), weights), model.bias
 
     def score(texts: pa.Array) -> np.ndarray:
-        weights = np.zeros(1 << model.settings.bucket_bits, np.float32)
-        weights[model.buckets] = model.weights
-        sums = [weights[_features(_words(text), model.settings)].sum(dtype=float) for text in texts.to_pylist()]
-        return _sigmoid(model.bias + np.array(sums))
+        return _sigmoid(bias + np.array([math.fsum(map(weigher(), _words(text))) for text in texts.to_pylist()]))
 
     return docs.withColumn("score", map_texts(score, "double"))
 
@@ -97,25 +102,37 @@ def _words(text: str) -> set[str]:
     return set(_WORD.findall(text.lower()))
 
 
-def _features(words: set[str], settings: Settings) -> np.ndarray:
-    """The distinct buckets of the words and their stems, ascending."""
-    stems = {f"{word[:size]}-" for size in settings.stem_lengths for word in words if len(word) > size}
-    hashes = np.fromiter(map(xxh32_intdigest, map(str.encode, words | stems)), np.uint32)
-    buckets = np.sort(hashes >> 32 - settings.bucket_bits)
-    return buckets[np.diff(buckets, prepend=-1) > 0]
+def _buckets(word: str, settings: Settings) -> array:
+    forms = [word, *(f"{word[:size]}-" for size in settings.stem_lengths if len(word) > size)]
+    return array("I", [xxh32_intdigest(form.encode()) for form in forms])
+
+
+def _weigher(weights: dict[int, float], settings: Settings) -> Callable[[str], float]:
+    """What a word adds to the logit, remembered for frequent words."""
+    return lru_cache(_REMEMBERED_WORDS)(lambda word: sum(map(weights.get, _buckets(word, settings), repeat(0.0))))
+
+
+def _featurizer(settings: Settings) -> Callable[[set[str]], np.ndarray]:
+    """The buckets of all words of a set, remembered for frequent words."""
+    buckets = lru_cache(_REMEMBERED_WORDS)(lambda word: _buckets(word, settings).tobytes())
+    return lambda words: np.sort(np.frombuffer(b"".join(map(buckets, words)), np.uint32))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def _places(buckets: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Where the ascending ``columns`` hold each of the buckets that they have."""
+    at = np.searchsorted(columns, buckets)
+    return at[columns.take(at, mode="clip") == buckets] if len(columns) else at[:0]
+
+
 class _Rows:
-    """A sparse matrix of ones, from the buckets of each row, over the ascending buckets ``columns``."""
+    """A sparse matrix of counts, from the buckets of each row, over the ascending buckets ``columns``."""
 
-    def __init__(self, rows: list[np.ndarray], columns: np.ndarray, bucket_bits: int):
-        column_of = np.full(1 << bucket_bits, -1, np.int32)
-        column_of[columns] = np.arange(len(columns))
-        kept = [found[found >= 0] for found in map(column_of.take, rows)]
+    def __init__(self, rows: list[np.ndarray], columns: np.ndarray):
+        kept = [_places(row, columns) for row in rows]
         self.shape = len(rows), len(columns)
         self.row = np.repeat(np.arange(len(rows)), [len(found) for found in kept])
         self.column = np.concatenate([np.empty(0, np.int64), *kept])
@@ -128,37 +145,45 @@ class _Rows:
 
 
 def _fit(examples: Examples, settings: Settings) -> Arrays:
-    random = np.random.default_rng(settings.seed)
+    random, features = np.random.default_rng(settings.seed), _featurizer(settings)
     peers = {term: line.split() for line in settings.identity_terms for term in line.split()}
-    counts = np.zeros((2, 1 << settings.bucket_bits), np.int32)
-    texts, labels, originals, swapped = [], [], [], []
+    texts, labels, originals, swapped, seen = [], [], [], [], set()
     for text, label in examples:
         words = _words(text)
-        texts.append(_features(words, settings))
+        # Copies count once, or any word of a much copied text would look telling.
+        if (digest := (xxh64_intdigest(buckets := features(words)), label)) in seen:
+            continue
+        seen.add(digest)
+        texts.append(buckets)
         labels.append(label)
-        counts[label, texts[-1]] += 1
         for sentence in map(_words, _SENTENCE.findall(text) if words & peers.keys() else []):
             named = sorted(sentence & peers.keys())
             for _ in range(settings.swaps_per_sentence if named else 0):
                 others = {str(random.choice([peer for peer in peers[term] if peer != term])) for term in named}
-                originals.append(_features(sentence, settings))
-                swapped.append(_features(sentence.difference(named) | others, settings))
+                originals.append(features(sentence))
+                swapped.append(features(sentence.difference(named) | others))
 
-    buckets = _telling_buckets(counts, len(labels), sum(labels))
-    matrices = (_Rows(rows, buckets, settings.bucket_bits) for rows in (texts, originals, swapped))
+    buckets, harmless = _telling_buckets(texts, labels)
+    matrices = (_Rows(rows, buckets) for rows in (texts, originals, swapped))
     # A feature that harmless texts have too needs more evidence: many such would add up in a long text.
-    evidence = settings.sparsity * np.sqrt(1 + counts[0, buckets])
+    evidence = settings.sparsity * np.sqrt(1 + harmless)
     weights, bias = _descend(*matrices, np.array(labels), evidence, settings)
     return {"buckets": buckets[weights > 0], "weights": weights[weights > 0], "bias": bias}
 
 
-def _telling_buckets(counts: np.ndarray, examples: int, toxic: int) -> np.ndarray:
-    """The buckets that toxic texts fill more often than chance would have it, by a likelihood-ratio test."""
-    seen = np.flatnonzero(counts[1] >= 2)
-    observed, rate = counts[:, seen], (toxic + 1) / (examples + 2)
+def _telling_buckets(texts: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that toxic texts fill beyond chance, by a likelihood-ratio test, and how many others do."""
+    of_toxic = [np.unique(text) for text, label in zip(texts, labels) if label]
+    seen, toxic = np.unique(np.concatenate([np.empty(0, np.uint32), *of_toxic]), return_counts=True)
+    seen = seen[toxic >= 2]
+    observed = np.zeros((2, len(seen)))
+    for text, label in zip(texts, labels):
+        observed[label, _places(text, seen)] += 1
+    rate = (len(of_toxic) + 1) / (len(texts) + 2)
     expected = np.outer([1 - rate, rate], observed.sum(axis=0))
     surprise = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    return seen[(observed[1] > expected[1]) & (surprise > np.log(examples + 1) * 2)]
+    telling = (observed[1] > expected[1]) & (surprise > 2 * np.log(len(texts) + 1))
+    return seen[telling], observed[0, telling]
 
 
 def _descend(

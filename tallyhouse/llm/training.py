@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import TEXT
+from tallyhouse.operators.stored import aggregate
 
 Examples = Iterator[tuple[str, int]]
 Arrays = dict[str, np.ndarray]
@@ -39,7 +40,7 @@ def fit_on_sample(
         .orderBy("turn", "doc_id")
         .limit(max_examples)
     )
-    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("turn", "doc_id", "label").agg(F.min("text").alias("text"))
+    sample = aggregate(texts.join(F.broadcast(chosen), "doc_id"), ["turn", "doc_id", "label"], text="min(text)")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Examples:
         taken = 0
