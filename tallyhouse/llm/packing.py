@@ -98,7 +98,7 @@ def best_fit(
     placed, opened = [state.limit(0)], 0
     while (counts := _counts_by_size(state, capacity))[WAITING].any():
         needed = _sequences_needed(counts[WAITING], counts[GAP])
-        empty = spark.range(opened, opened + needed).selectExpr(f"{GAP} AS role", f"{capacity} AS size", "id AS sequence_id")
+        empty = spark.range(needed).selectExpr(f"{GAP} AS role", f"{capacity} AS size", f"id + {opened} AS sequence_id")
         counts[GAP, capacity] += needed
         opened += needed
         state = materialize(_step(union_all([state, empty]), counts))
@@ -171,10 +171,9 @@ def _step(state: DataFrame, counts: np.ndarray) -> DataFrame:
     ).where(f"role = {GAP} OR unmatched")
 
     in_gap = Window.partitionBy("role", F.coalesce("sequence_id", "item")).orderBy("item")
+    whole_gap = in_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     filled = matched.select(
-        "*",
-        F.sum("guest.size").over(in_gap).alias("so_far"),
-        F.sum("guest.size").over(in_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("taken"),
+        "*", F.sum("guest.size").over(in_gap).alias("so_far"), F.sum("guest.size").over(whole_gap).alias("taken")
     )
     outcomes = f"""stack(3,
         role = {WAITING}, {WAITING}, size, item, NULL,

@@ -84,7 +84,7 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     No rows give none. Other columns stay, unless they are named like the two results.
     """
     # Different texts that share a hash only make each other look for terms that they may not have.
-    rows = docs.select(F.struct("*").alias("row"), F.expr(f"{TEXT} AS text")).selectExpr("*", "xxhash64(text) AS text_hash")
+    rows = docs.select(F.struct("*").alias("row"), F.expr(f"{TEXT} AS text"), F.expr("xxhash64(text) AS text_hash"))
     risky = materialize(disclosing_terms(docs, rule).selectExpr("term", f"disclosure >= {rule.remove_at}D AS removed"))
     present = materialize(
         aggregate(

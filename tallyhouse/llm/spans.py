@@ -22,14 +22,17 @@ def running(numbers: str, step: str) -> str:
 
     ``step`` is an associative operation with two slots, such as ``{} + {}``.
     """
+    appended = f"array_append(_so_far, {step.format('element_at(_so_far, -1)', '_x')})"
 
     def scan(items: str) -> str:
-        return f"aggregate({items}, array(0), (_so_far, _x) -> array_append(_so_far, {step.format('element_at(_so_far, -1)', '_x')}))"
+        return f"aggregate({items}, array(0), (_so_far, _x) -> {appended})"
 
-    block = f"transform(sequence(_first, least(_first + {_BLOCK_ITEMS - 1}, size({numbers}))), _i -> coalesce(get({numbers}, _i), 0))"
+    places = f"sequence(_first, least(_first + {_BLOCK_ITEMS - 1}, size({numbers})))"
+    block = f"transform({places}, _i -> coalesce(get({numbers}, _i), 0))"
     at = f"int(_i DIV {_BLOCK_ITEMS})"
+    result = step.format(f"_before[{at}]", f"_within[{at}][_i % {_BLOCK_ITEMS}]")
     return let(
-        f"transform(sequence(0, size({numbers})), _i -> {step.format(f'_before[{at}]', f'_within[{at}][_i % {_BLOCK_ITEMS}]')})",
+        f"transform(sequence(0, size({numbers})), _i -> {result})",
         _within=f"transform(sequence(0, size({numbers}), {_BLOCK_ITEMS}), _first -> {scan(block)})",
         _before=scan("transform(_within, _block -> element_at(_block, -1))"),
     )
@@ -37,8 +40,9 @@ def running(numbers: str, step: str) -> str:
 
 def matches(text: str, pattern: str, check: str) -> str:
     """The (``start``, ``end``, ``value``) of each leftmost non-overlapping match whose ``value`` passes ``check``."""
+    span = "named_struct('start', _ends[_i + 1] - length(_v), 'end', _ends[_i + 1], 'value', _v)"
     located = let(
-        "transform(_values, (_v, _i) -> named_struct('start', _ends[_i + 1] - length(_v), 'end', _ends[_i + 1], 'value', _v))",
+        f"transform(_values, (_v, _i) -> {span})",
         _between=f"split({text}, r'{pattern}')",
         _strides="transform(_values, (_v, _i) -> length(_between[_i]) + length(_v))",
         _ends=running("_strides", "{} + {}"),
@@ -57,16 +61,19 @@ def in_blocks(text: str) -> str:
 
 def excerpt(blocks: str, start: str, end: str) -> str:
     """The text from ``start`` up to ``end``, out of the array named ``blocks``. ``end`` may lie beyond it."""
-    needed = f"transform(sequence(({start}) DIV {_BLOCK_CHARS}, ({end}) DIV {_BLOCK_CHARS}), _k -> get({blocks}, int(_k)))"
-    return f"substring(array_join({needed}, ''), ({start}) % {_BLOCK_CHARS} + 1, ({end}) - ({start}))"
+    needed = f"sequence(({start}) DIV {_BLOCK_CHARS}, ({end}) DIV {_BLOCK_CHARS})"
+    joined = f"array_join(transform({needed}, _k -> get({blocks}, int(_k))), '')"
+    return f"substring({joined}, ({start}) % {_BLOCK_CHARS} + 1, ({end}) - ({start}))"
 
 
 def masked(text: str, spans: str) -> str:
     """The text with each (``start``, ``end``, ``mask``) span replaced. Overlapping ones get the first's mask."""
     step = f"if(_span.start >= _done[_i], concat({excerpt('_blocks', '_done[_i]', '_span.start')}, _span.mask), '')"
+    rest = f"substring({text}, element_at(_done, -1) + 1)"
+    longest_first = "named_struct('start', _s.start, 'back', -_s.end, 'mask', _s.mask)"
     return let(
-        f"concat(array_join(transform(_spans, (_span, _i) -> {step}), ''), substring({text}, element_at(_done, -1) + 1))",
-        _spans=f"sort_array(transform({spans}, _s -> named_struct('start', _s.start, 'back', -_s.end, 'mask', _s.mask)))",
+        f"concat(array_join(transform(_spans, (_span, _i) -> {step}), ''), {rest})",
+        _spans=f"sort_array(transform({spans}, _s -> {longest_first}))",
         _span_ends="transform(_spans, _s -> -_s.back)",
         _done=running("_span_ends", "greatest({}, {})"),
         _blocks=in_blocks(text),

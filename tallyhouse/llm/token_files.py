@@ -56,7 +56,7 @@ class Shard(NamedTuple):
 
     @classmethod
     def open(cls, location: str) -> Shard:
-        system, path = arrow_path(location)
+        system, path = arrow_path(location, mapped=True)
         with system.open_input_file(path) as file:
             if file.read(len(MAGIC)) != MAGIC:
                 raise ValueError(f"{location} is not a token shard")

@@ -91,11 +91,12 @@ def test_copies_add_no_evidence(spark, letters):
 
 
 def test_overlaps_nulls_and_huge_texts(spark):
+    runs = "7" * 300_000 + " " + "a" * 300_000
     cases = [
         (None, None),
         ("", ""),
         ("root@10.0.0.1 +4111 1111 111", "[EMAIL] [PHONE]"),
-        ("7" * 300_000 + " " + "a" * 300_000 + " x@" + "y." * 50_000 + "z", "7" * 300_000 + " " + "a" * 300_000 + " [EMAIL]"),
+        (f"{runs} x@{'y.' * 50_000}z", f"{runs} [EMAIL]"),
         (", ".join(f"10.0.{i // 256}.{i % 256}" for i in range(20_000)), ", ".join(["[IP]"] * 20_000)),
     ]
     result = sanitise(documents(spark, enumerate(text for text, _ in cases))).sort("doc_id")

@@ -44,7 +44,8 @@ def test_the_sample_has_exactly_its_base_spans(spark, corpus):
 
 
 def test_base_spans_stay_in_texts_dense_with_near_misses(spark, tmp_path):
-    parts = ["token", "ApiKey", "ſecret", "toKen", "=", ": ", '"', " ", "\n", "\U0001f511", "AKIA", "ABCD2345", "0af3" * 3]
+    parts = ["token", "ApiKey", "ſecret", "toKen", "=", ": ", '"', " ", "\n", "\U0001f511"]
+    parts += ["AKIA", "ABCD2345", "0af3" * 3]
     draw = random.Random(0)
     rows = [(i, "".join(draw.choices(parts, k=80))) for i in range(400)]
     result = rows_of(queries.secret_scan(spark, write_corpus(tmp_path, rows)))

@@ -45,7 +45,9 @@ def test_the_report_equals_a_comparison_of_all_pairs(spark, corpus):
     assert_same(queries.simhash_dedup(spark, corpus), brute_force(read_corpus(corpus)))
 
 
-@pytest.mark.parametrize(("radius", "tile_size", "parts"), [(3, 2048, None), (3, 7, 1), (3, 5, 3), (2, 50, 8), (6, 40, 2)])
+@pytest.mark.parametrize(
+    ("radius", "tile_size", "parts"), [(3, 2048, None), (3, 7, 1), (3, 5, 3), (2, 50, 8), (6, 40, 2)]
+)
 def test_tiling_loses_no_link(spark, radius, tile_size, parts):
     draw, prints = random.Random(0), set()
     for bits in [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(60))]:
