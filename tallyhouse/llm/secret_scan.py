@@ -52,9 +52,12 @@ IDENTIFIER_WORDS = """
     validate value variable vault verify version with write your
 """.split()
 
-# A quoted string without blanks, or a run of the characters that keys are written in.
-_CANDIDATE = re.compile(r"""(?<=["'])[!#-&(-~]+(?=["'])|[A-Za-z0-9+/_-]+(?:\.[A-Za-z0-9+/_-]+)*=*""")
-_WORDS_ONLY = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+)(?:[./_-](?:[A-Z]?[a-z]+|[A-Z]+))*=*")
+# A quoted string without blanks that is no URL or pattern, or a run of the characters that keys are written in.
+_CANDIDATE = re.compile(
+    r"""(?<=["'])(?!\w+://)[!#-&(-\[\]-{}~]+(?=["'])|[A-Za-z0-9+/_-]+(?:\.[A-Za-z0-9+/_-]+)*=*"""
+)
+_UNPRONOUNCEABLE = re.compile(r"[^a-z./_=-]|[b-df-hj-np-tv-xz]{6}", re.ASCII | re.IGNORECASE)
+_HUMP = re.compile("[a-z][A-Z]")
 
 
 class Span(NamedTuple):
@@ -72,7 +75,7 @@ SPANS = "array<struct<kind: string, start: int, end: int, value_start: int, nove
 class Novelty:
     """What counts as a candidate, and as too novel.
 
-    A candidate has ``min_length`` characters, is not plain words, and starts within ``reach``
+    A candidate has ``min_length`` characters, does not read as words, and starts within ``reach``
     characters after a sensitive word or after another finding, as the lines of a key block do. It
     is reported if its marginal bytes reach ``min_ratio`` of its length. Long keys in a small
     alphabet do shrink, so ``enough_bytes`` suffice where the ratio is still ``min_long_ratio``.
@@ -83,7 +86,7 @@ class Novelty:
     surroundings: int = 2048
     min_ratio: float = 0.8
     enough_bytes: int = 32
-    min_long_ratio: float = 0.6
+    min_long_ratio: float = 0.45
     sensitive_words: tuple[str, ...] = tuple(SENSITIVE_WORDS)
     identifier_words: tuple[str, ...] = tuple(IDENTIFIER_WORDS)
 
@@ -129,6 +132,10 @@ def _masked(text: str, spans: list[Span], mask: str) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _reads_as_words(candidate: str) -> bool:
+    return not _UNPRONOUNCEABLE.search(candidate) and 5 * len(_HUMP.findall(candidate)) < len(candidate)
+
+
 class _Scanner:
     def __init__(self, novelty: Novelty):
         self.novelty = novelty
@@ -167,7 +174,7 @@ class _Scanner:
             while match and match.start() <= limit:
                 start, done = match.span()
                 size = done - start
-                if size >= rule.min_length and 0 in covered[start:done] and not _WORDS_ONLY.fullmatch(match[0]):
+                if size >= rule.min_length and 0 in covered[start:done] and not _reads_as_words(match[0]):
                     cost = self._marginal_bytes(text, start, done)
                     if cost >= max(rule.min_long_ratio * size, min(rule.min_ratio * size, rule.enough_bytes)):
                         limit = done + rule.reach

@@ -70,6 +70,7 @@ def test_every_line_of_a_key_block_is_reported(spark):
 def test_names_and_strings_outside_a_sensitive_context_are_left_alone(spark):
     texts = [
         "auth -> getDefaultAccountSettings2()",
+        "if key: raise TOMLDecodeError(self.__class__)",
         "the key is your_api_key_here_1",
         "key aaaaaaaaaaaaaaaa1111111111111111",
         f"build number {random_key(0, 32)}",
