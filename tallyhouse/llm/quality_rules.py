@@ -6,8 +6,8 @@ random data. The band sinks as texts grow, since the compressor has more history
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -141,9 +141,11 @@ def _judge(
 
 
 def _words_in_repeated_windows(words: list[bytes], width: int) -> int:
-    shifted = [words[start:] for start in range(width)]
-    counts = Counter(zip(*shifted))
-    if len(counts) == len(shifted[-1]):
-        return 0
-    starts = np.flatnonzero([counts[window] > 1 for window in zip(*shifted)])
-    return int(np.minimum(np.diff(starts), width).sum()) + width
+    """Equal windows get equal numbers, each made from those of two shorter windows, which takes little memory."""
+    numbers, covered = np.fromiter(map({}.setdefault, words, count()), np.int64, len(words)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        numbers = np.unique(numbers[:-step] * len(words) + numbers[step:], return_inverse=True)[1]
+        covered += step
+    starts = np.flatnonzero(np.bincount(numbers)[numbers] > 1)
+    return int(np.minimum(np.diff(starts, append=len(words)), width).sum())
