@@ -1,14 +1,14 @@
 """A tokenized corpus as files in which any token can be read directly.
 
-    <folder>/shards/<range>-<number>-<attempt>.dac    the ids, in ascending doc_id order
-    <folder>/index/*.parquet                          a row per shard: where it starts in the corpus
+    <folder>/tokens/<range>-<attempt>.dac    shards back to back, in ascending doc_id order
+    <folder>/index/*.parquet                 a row per shard: its place in its file and in the corpus
 
 A shard is a series of little-endian arrays, each padded to 8 bytes: the magic; the numbers of
 documents, of those without an id, and of levels; the levels' widths; the documents' ids; the offsets
 around their tokens; and the chunks, bitmap and rank directory of each level of the codes.
 
-Only shards that the index names count. Spark commits the index, and every attempt of a task writes
-under its own names, so lost or repeated tasks cannot damage the corpus.
+Only files that the index names count. Spark commits the index, and every attempt of a task writes
+under its own name, so lost or repeated tasks cannot damage the corpus.
 """
 
 from __future__ import annotations
@@ -35,31 +35,35 @@ MAGIC = b"TOKDAC01"
 SHARD_TOKENS = 4 << 20
 READ_TOKENS = 1 << 20
 
+INDEX = "file string, offset bigint, bytes bigint, start bigint, tokens bigint, documents bigint"
+
 
 class Shard(NamedTuple):
-    """One file's content. A local file is mapped into memory, so only what is asked for is read."""
+    """The tokens of a run of documents. A local file is mapped into memory, so only what is asked for is read."""
 
     doc_ids: pa.Array
     bounds: np.ndarray
     levels: list[codes.Level]
 
-    def write(self, location: str) -> int:
+    @classmethod
+    def of(cls, doc_ids: list[int | None], sizes: list[int], ids: np.ndarray, widths: Sequence[int]) -> Shard:
+        return cls(pa.array(doc_ids, pa.int64()), np.cumsum([0, *sizes]), codes.encode(ids, widths))
+
+    def write(self, file: pa.NativeFile) -> None:
         counts = np.array([len(self.doc_ids), self.doc_ids.null_count, len(self.levels)], "<i8")
         widths = np.array([level.width for level in self.levels], "u1")
         arrays = [counts, widths, self.doc_ids.drop_null().to_numpy().astype("<i8"), self.bounds.astype("<i8")]
-        system, path = arrow_path(location)
-        with system.open_output_stream(path, compression=None) as file:
-            file.write(MAGIC)
-            for array in arrays + [array for level in self.levels for array in level[1:]]:
-                file.write(array.tobytes() + bytes(-array.nbytes % 8))
-            return file.tell()
+        file.write(MAGIC)
+        for array in arrays + [array for level in self.levels for array in level[1:]]:
+            file.write(array.tobytes() + bytes(-array.nbytes % 8))
 
     @classmethod
-    def open(cls, location: str) -> Shard:
+    def open(cls, location: str, offset: int = 0) -> Shard:
         system, path = arrow_path(location, mapped=True)
         with system.open_input_file(path) as file:
+            file.seek(offset)
             if file.read(len(MAGIC)) != MAGIC:
-                raise ValueError(f"{location} is not a token shard")
+                raise ValueError(f"{location} has no token shard at byte {offset}")
 
             def take(dtype: str, count: int) -> np.ndarray:
                 size = count * np.dtype(dtype).itemsize
@@ -92,48 +96,49 @@ def write_token_files(
     folder = str(Location(spark, folder))
     if Location(spark, f"{folder}/index").exists():
         raise FileExistsError(f"{folder} holds a tokenized corpus already")
-    Location(spark, f"{folder}/shards").make_folder()
+    Location(spark, f"{folder}/tokens").make_folder()
     encoder = library_encoder(spark, tokenizer)
 
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        held, tokens = [], 0
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+        doc_ids, sizes, ids = [], [], []
         for batch in batches:
             for portion in text_portions(batch["text"]):
-                ids, bounds = encoder().encode(batch["text"][portion], end_id)
-                held.append((pa.array(batch["doc_id"][portion].to_pylist(), pa.int64()), np.diff(bounds), ids))
-                tokens += len(ids)
-                if tokens >= shard_tokens:
-                    yield held
-                    held, tokens = [], 0
-        if held:
-            yield held
+                encoded, bounds = encoder().encode(batch["text"][portion], end_id)
+                doc_ids += batch["doc_id"][portion].to_pylist()
+                sizes += np.diff(bounds).tolist()
+                ids.append(encoded)
+                if sum(map(len, ids)) >= shard_tokens:
+                    yield Shard.of(doc_ids, sizes, np.concatenate(ids), widths)
+                    doc_ids, sizes, ids = [], [], []
+        if ids:
+            yield Shard.of(doc_ids, sizes, np.concatenate(ids), widths)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, attempt, start = TaskContext.get().partitionId(), uuid.uuid4().hex[:12], 0
-        for number, held in enumerate(shards(batches)):
-            doc_ids, sizes, ids = zip(*held)
-            bounds = np.append(0, np.concatenate(sizes).cumsum())
-            shard = Shard(pa.concat_arrays(doc_ids), bounds, codes.encode(np.concatenate(ids), widths))
-            name = f"shards/{part:06d}-{number:05d}-{attempt}.dac"
-            row = {"file": name, "part": part, "start": start, "tokens": int(bounds[-1])}
-            row |= {"documents": len(shard.doc_ids), "bytes": shard.write(f"{folder}/{name}")}
-            yield pa.RecordBatch.from_pylist([row])
-            start += row["tokens"]
+        part, start, rows = TaskContext.get().partitionId(), 0, []
+        name = f"tokens/{part:06d}-{uuid.uuid4().hex[:12]}.dac"
+        system, path = arrow_path(f"{folder}/{name}")
+        with system.open_output_stream(path, compression=None) as file:
+            for shard in shards(batches):
+                offset, tokens = file.tell(), int(shard.bounds[-1])
+                shard.write(file)
+                place = {"part": part, "file": name, "offset": offset, "bytes": file.tell() - offset}
+                rows.append(place | {"start": start, "tokens": tokens, "documents": len(shard.doc_ids)})
+                start += tokens
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
     written = materialize(
         docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
         .repartitionByRange(task_count(spark), "doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
-        .mapInArrow(write, "file string, part long, start long, tokens long, documents long, bytes long")
+        .mapInArrow(write, f"part bigint, {INDEX}")
     )
     # One total per task is gathered and broadcast, however many shards there are.
     totals = sorted(written.groupBy("part").sum("tokens").collect())
     starts = np.cumsum([0, *(tokens for _, tokens in totals)])[:-1]
     before = pa.table({"part": pa.array([part for part, _ in totals], pa.int64()), "before": starts})
     index = written.join(F.broadcast(spark.createDataFrame(before)), "part")
-    index.selectExpr("file", "before + start AS start", "tokens", "documents", "bytes").write.parquet(
-        f"{folder}/index"
-    )
+    index.withColumn("start", F.expr("before + start")).drop("part", "before").write.parquet(f"{folder}/index")
     return spark.read.parquet(f"{folder}/index")
 
 
@@ -146,7 +151,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (row for batch in batches for row in batch.to_pylist()):
-            shard = Shard.open(f"{folder}/{entry['file']}")
+            shard = Shard.open(f"{folder}/{entry['file']}", entry["offset"])
             for portion in portions(np.diff(shard.bounds), READ_TOKENS):
                 bounds = shard.bounds[portion.start : portion.stop + 1]
                 ids = codes.ids_between(shard.levels, int(bounds[0]), int(bounds[-1])).astype(ID, copy=False)
@@ -159,7 +164,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     }
                 )
 
-    index = spark.read.parquet(f"{folder}/index").repartition(task_count(spark), "file")
+    index = spark.read.parquet(f"{folder}/index").repartition(task_count(spark), "start")
     return index.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
@@ -168,19 +173,20 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     spark = positions.sparkSession
     folder = str(Location(spark, folder))
     stretches = f"explode(sequence(start DIV {READ_TOKENS}, (start + tokens - 1) DIV {READ_TOKENS})) AS stretch"
-    index = spark.read.parquet(f"{folder}/index").selectExpr("file", "start", "tokens", stretches)
+    index = spark.read.parquet(f"{folder}/index").selectExpr("*", stretches)
     asked = (
         positions.selectExpr("bigint(position) AS position", f"position DIV {READ_TOKENS} AS stretch")
         .join(index, "stretch")
         .where("position >= start AND position < start + tokens")
-        .groupBy("file", "start", "stretch")
+        .groupBy("file", "offset", "start", "stretch")
         .agg(F.collect_set("position").alias("positions"))
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, start, wanted in zip(batch["file"], batch["start"], batch["positions"]):
-                levels, places = Shard.open(f"{folder}/{file}").levels, wanted.values.to_numpy() - start.as_py()
-                yield pa.record_batch({"position": wanted.values, "token": codes.ids_at(levels, places).astype("i8")})
+            for entry, wanted in zip(batch.drop_columns("positions").to_pylist(), batch["positions"]):
+                levels = Shard.open(f"{folder}/{entry['file']}", entry["offset"]).levels
+                tokens = codes.ids_at(levels, wanted.values.to_numpy() - entry["start"])
+                yield pa.record_batch({"position": wanted.values, "token": tokens.astype(np.int64)})
 
     return asked.mapInArrow(look_up, "position bigint, token bigint")

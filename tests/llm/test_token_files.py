@@ -40,7 +40,7 @@ def test_odd_rows_are_written_in_order_and_any_token_can_be_read(spark, tmp_path
     folder = str(tmp_path / "with space")
     index = write_token_files(documents(spark, ODD_ROWS), folder, end_id=50256).collect()
     # What a task that was lost after writing leaves behind.
-    shutil.copy(f"{folder}/{index[0].file}", f"{folder}/shards/000000-00000-lost.dac")
+    shutil.copy(f"{folder}/{index[0].file}", f"{folder}/tokens/000000-lost.dac")
 
     back = read_token_files(spark, folder).sort("start").collect()
     assert [row.doc_id for row in back] == [None] * 3 + sorted(i for i, _ in ODD_ROWS if i is not None)
@@ -58,9 +58,10 @@ def test_a_long_range_is_cut_into_shards_smaller_than_plain_ids(spark, tmp_path,
     settings({"spark.sql.execution.arrow.maxBytesPerBatch": "100000"})
     docs = documents(spark, [(i, prose(i, 3000)) for i in range(40)])
     index = write_token_files(docs, str(tmp_path), shard_tokens=1000).sort("start").collect()
-    assert len(index) > 4
+    assert len(index) > 4 and len({row.file for row in index}) == 2
     assert [row.start for row in index] == np.cumsum([0, *(row.tokens for row in index)])[:-1].tolist()
-    assert [i for row in index for i in Shard.open(f"{tmp_path}/{row.file}").doc_ids.to_pylist()] == list(range(40))
+    shards = [Shard.open(f"{tmp_path}/{row.file}", row.offset) for row in index]
+    assert [i for shard in shards for i in shard.doc_ids.to_pylist()] == list(range(40))
     assert sum(row.bytes for row in index) < 2 * sum(row.tokens for row in index)
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(tmp_path))
