@@ -80,6 +80,7 @@ def load_statements(store: TableStore, statement_lines: DataFrame) -> None:
         change.append({STATEMENTS: statements.where("line_count > 0")})
 
     store.update(load)
+    store.merge_small_folders(both)
 
 
 def pair_with_invoices(

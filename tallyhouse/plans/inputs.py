@@ -13,13 +13,26 @@ from tallyhouse.model import (
     PARSED_FILES,
     DocumentType,
 )
+from tallyhouse.operators.stored import union_all
 from tallyhouse.sources.folders import WaitingFiles, list_tree
 from tallyhouse.sources.tables import open_tables
 
+READERS_PER_SPLIT = "spark.tallyhouse.readersPerSplit"
+
 
 def parser_answers(spark: SparkSession, source: str) -> DataFrame:
-    """``parsed_files``. Raw answers may hold bank details, so they are decoded where they are read."""
-    return open_tables(spark, source).read(PARSED_FILES)
+    """``parsed_files``. Raw answers may hold bank details, so they are decoded where they are read.
+
+    Decoding costs far more than reading. Where the table has fewer row groups than the cluster has
+    cores, set ``READERS_PER_SPLIT``: that many tasks then read each split and share out its rows.
+    """
+    answers = open_tables(spark, source).read(PARSED_FILES)
+    readers = int(spark.conf.get(READERS_PER_SPLIT, "1"))
+    if readers == 1:
+        return answers
+    shares = union_all(answers.where(f"pmod(hash(parse_id), {readers}) = {share}") for share in range(readers))
+    # This always holds. It only keeps the optimizer from copying the long decoding into every share.
+    return shares.where("spark_partition_id() >= 0")
 
 
 def waiting_files(

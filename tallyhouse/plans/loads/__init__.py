@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import utc_midnight
 from tallyhouse.model import (
     DOCUMENT_KEY,
+    DOCUMENT_TABLES,
     DOCUMENT_TYPES,
     FIELD_MAPPINGS,
     INVOICE,
@@ -23,7 +24,7 @@ from tallyhouse.model import (
     DocumentType,
 )
 from tallyhouse.operators import loading, maintenance, review
-from tallyhouse.operators.extraction import Extractor
+from tallyhouse.operators.extraction import SAVED_ANSWERS, Extractor
 from tallyhouse.operators.reconciliation import PO_STATUS, refresh_po_status
 from tallyhouse.operators.statements import STATEMENTS, load_statements
 from tallyhouse.operators.stored import aggregate, documents, documents_with, union_all
@@ -256,13 +257,16 @@ def cross_validate_backlog(
     return review.po_overview(loaded, export_matched(loaded, store.root))
 
 
-def _target(spark: SparkSession, source: str, output: str | None) -> TableStore:
-    return maintenance.clone_tables(open_tables(spark, source), output)
+def _target(
+    spark: SparkSession, source: str, output: str | None, kinds: Sequence[DocumentType] = DOCUMENT_TYPES
+) -> TableStore:
+    store = maintenance.clone_tables(open_tables(spark, source), output, kinds)
+    store.merge_small_folders([*DOCUMENT_TABLES, loading.LOAD_OUTCOMES, SAVED_ANSWERS])
+    return store
 
 
 def _load(spark: SparkSession, source: str, output: str | None, kind: DocumentType) -> Tables:
-    store = maintenance.clone_tables(open_tables(spark, source), output, [kind])
-    return loading.load_documents(store, parser_answers(spark, source), [kind])
+    return loading.load_documents(_target(spark, source, output, [kind]), parser_answers(spark, source), [kind])
 
 
 def _named_lines(added: Tables, kind: DocumentType) -> DataFrame:

@@ -168,11 +168,12 @@ class TableStore:
 
         A row is rewritten once per generation, and files shared with a source are left alone.
         """
+        current = self.latest()
         for table in tables:
             generation = 0
-            while len(self._generation(self.latest(), table, generation)) >= FOLDERS_PER_MERGE:
+            while len(self._generation(current, table, generation)) >= FOLDERS_PER_MERGE:
                 self.update(partial(self._merge, table, generation))
-                generation += 1
+                current, generation = self.latest(), generation + 1
 
     def _generation(self, tables: Tables, table: Table, generation: int) -> list[str]:
         own = re.escape(f"{self.root}/data/{table.name}/") + "[0-9a-f]+" + "-merged" * generation
@@ -180,9 +181,10 @@ class TableStore:
 
     def _merge(self, table: Table, generation: int, change: Change) -> None:
         small = self._generation(change.base, table, generation)
-        merged = change.new_path(table.name, "-merged" * (generation + 1))
-        Tables(self.spark, {table.name: small}).read(table).write.parquet(merged)
-        change.folders[table.name] = [*(p for p in change.base.paths(table) if p not in small), merged]
+        if len(small) > 1:
+            merged = change.new_path(table.name, "-merged" * (generation + 1))
+            Tables(self.spark, {table.name: small}).read(table).write.parquet(merged)
+            change.folders[table.name] = [*(p for p in change.base.paths(table) if p not in small), merged]
 
 
 class Change:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse.model import FIELD_MAPPINGS, PARSED_FILES
 from tallyhouse.operators.documents import check_documents
 from tallyhouse.plans import answers, audits, insights, intake, loads, matching
+from tallyhouse.plans.inputs import READERS_PER_SPLIT, parser_answers
 from tallyhouse.sources.tables import open_tables
-from tests.support import answer, pdf, plant
+from tests.support import answer, assert_same, pdf, plant, rows_of
 
 
 @pytest.fixture
@@ -81,6 +82,15 @@ def test_no_raw_answer_is_shuffled_however_few_the_splits(spark, awkward, as_if_
     assert not {"payload", "answer"} & exchanged_columns(written_steps)
 
 
+def test_several_readers_share_a_split_without_a_shuffle(spark, awkward, plan_of, settings):
+    expected = rows_of(check_documents(parser_answers(spark, awkward)).select("parse_id", "verdict"))
+    settings({READERS_PER_SPLIT: "3"})
+    shared = check_documents(parser_answers(spark, awkward)).select("parse_id", "verdict")
+    assert plan_of(shared).count("parseJson") == 1 and "Exchange" not in plan_of(shared)
+    assert shared.rdd.getNumPartitions() == 3
+    assert_same(shared, expected)
+
+
 def test_totals_are_matched_in_one_shuffle_of_few_columns(spark, sample, plan_of):
     plan = plan_of(matching.reconcile_totals(spark, sample))
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "Join" not in plan
