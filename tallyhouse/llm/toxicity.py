@@ -49,7 +49,8 @@ class Settings:
     """``max_examples`` and ``max_chars`` bound the labelled sample that the model is fitted on.
 
     ``pairing`` weighs the mean squared change of the logit under a swap against the mean log loss,
-    and 0 turns it off. ``sparsity`` is the evidence, in examples, that a feature needs to get a weight.
+    and 0 turns it off. ``sparsity`` is the evidence, in examples, that a feature needs to get a weight. A
+    toxic example has to be recognised from the share ``dose`` of its abuse, so that milder cases are too.
     """
 
     stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
@@ -57,6 +58,7 @@ class Settings:
     swaps_per_sentence: int = 3
     pairing: float = 1.0
     sparsity: float = 0.15
+    dose: float = 0.5
     steps: int = 400
     learning_rate: float = 0.2
     max_examples: int = 12_000
@@ -150,8 +152,9 @@ def _fit(examples: Examples, settings: Settings) -> Arrays:
     texts, labels, originals, swapped, seen = [], [], [], [], set()
     for text, label in examples:
         words = _words(text)
+        buckets = features(words)
         # Copies count once, or any word of a much copied text would look telling.
-        if (digest := (xxh64_intdigest(buckets := features(words)), label)) in seen:
+        if (digest := (xxh64_intdigest(buckets), label)) in seen:
             continue
         seen.add(digest)
         texts.append(buckets)
@@ -172,17 +175,17 @@ def _fit(examples: Examples, settings: Settings) -> Arrays:
 
 
 def _telling_buckets(texts: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that toxic texts fill beyond chance, by a likelihood-ratio test, and how many others do."""
+    """The buckets that toxic texts fill beyond chance, by a likelihood-ratio test, and how often others do."""
     of_toxic = [np.unique(text) for text, label in zip(texts, labels) if label]
     seen, toxic = np.unique(np.concatenate([np.empty(0, np.uint32), *of_toxic]), return_counts=True)
     seen = seen[toxic >= 2]
-    observed = np.zeros((2, len(seen)))
+    observed, totals = np.zeros((2, len(seen))), np.ones(2)
     for text, label in zip(texts, labels):
-        observed[label, _places(text, seen)] += 1
-    rate = (len(of_toxic) + 1) / (len(texts) + 2)
-    expected = np.outer([1 - rate, rate], observed.sum(axis=0))
+        np.add.at(observed[label], _places(text, seen), 1)
+        totals[label] += len(text)
+    expected = np.outer(totals / totals.sum(), observed.sum(axis=0))
     surprise = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    telling = (observed[1] > expected[1]) & (surprise > 2 * np.log(len(texts) + 1))
+    telling = (observed[1] > expected[1]) & (surprise > 2.5 * np.log(len(texts) + 1))
     return seen[telling], observed[0, telling]
 
 
@@ -193,11 +196,12 @@ def _descend(
     model = np.append(np.zeros(len(evidence)), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 9)))
     mean, spread = np.zeros_like(model), np.zeros_like(model)
     pairing = 2 * settings.pairing * len(labels) / max(originals.shape[0], 1)
+    doses = np.where(labels, settings.dose, 1)
     for step in range(1, settings.steps + 1):
         weights, bias = model[:-1], model[-1]
-        error = _sigmoid(texts.per_row(weights) + bias) - labels
+        error = _sigmoid(doses * texts.per_row(weights) + bias) - labels
         change = pairing * (originals.per_row(weights) - swapped.per_row(weights))
-        slope = texts.per_column(error) + originals.per_column(change) - swapped.per_column(change) + evidence
+        slope = texts.per_column(doses * error) + originals.per_column(change) - swapped.per_column(change) + evidence
         slope = np.append(slope, error.sum())
         mean, spread = 0.9 * mean + 0.1 * slope, 0.95 * spread + 0.05 * slope**2
         rate = settings.learning_rate * (1 - step / (settings.steps + 1))
