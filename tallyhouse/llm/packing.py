@@ -140,6 +140,9 @@ def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     tokens or in places, has to come from new sequences.
     """
     capacity, sizes = len(gaps) - 1, np.arange(len(gaps))
+    # Pieces of over half a sequence go first and alone, so that all others can choose among their gaps.
+    if large := waiting[capacity // 2 + 1 :].sum():
+        return int(large)
     tokens = np.cumsum(((waiting - gaps) * sizes)[::-1]).max()
     at_least = np.cumsum(waiting[::-1])[::-1]
     by_places = (-((gaps @ (sizes // size) - at_least[size]) // (capacity // size)) for size in np.flatnonzero(waiting))
