@@ -11,13 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.spans import excerpt, in_blocks, let, masked, matches
 from tallyhouse.llm.texts import TEXT
 from tallyhouse.operators.skew import join_per_key
-from tallyhouse.operators.stored import aggregate
+from tallyhouse.operators.stored import aggregate, union_all
 from tallyhouse.workspace import materialize
 
 
@@ -51,6 +51,9 @@ FORMS = {
 }
 BASE_KINDS = tuple(FORMS)
 
+# A filter of keys has a 64-bit word for each, up to 32 MB, which bounds what is sent to the tasks.
+MAX_FILTER_WORDS = 1 << 22
+
 TERM = r"[\p{L}\p{M}\p{N}]++"
 
 # What a term is generalised to.
@@ -88,7 +91,7 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     risky = materialize(disclosing_terms(docs, rule).selectExpr("term", f"disclosure >= {rule.remove_at}D AS removed"))
     present = materialize(
         aggregate(
-            _terms(rows, "text_hash").join(risky, "term"),
+            _terms(rows, risky, "text_hash").join(risky, "term"),
             ["text_hash"],
             risky="collect_set(term)",
             removed="collect_set(if(removed, term, NULL))",
@@ -98,7 +101,8 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     entity_span = span.format("found.kind", "concat('[', upper(found.kind), ']')")
     term_span = span.format("'term'", f"if(array_contains(removed, lower(found.value)), '[REMOVED]', {_CLASS})")
     terms = matches("text", TERM, "array_contains(risky, lower(value))")
-    found = rows.join(present, "text_hash", "left").selectExpr(
+    suspect = _may_be_in(present, "text_hash")
+    found = union_all([rows.where(~suspect), rows.where(suspect).join(present, "text_hash", "left")]).selectExpr(
         "row",
         "text AS whole",
         f"""concat(transform({_entities()}, found -> {entity_span}),
@@ -121,8 +125,9 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
         .where(f"support >= {rule.min_contexts}")
     )
     entities = aggregate(mentions, ["entity"], **seen).selectExpr("entity", f"{support} / {docs.count() + 1} AS prior")
-    frequencies = aggregate(_terms(texts), ["term"], frequency="count(*)")
-    joined = join_per_key(join_per_key(pairs, entities, ["entity"]), frequencies, ["term"])
+    # Without the entity, even a word that stands beside every address has few distinct rows.
+    suspects = materialize(join_per_key(pairs, entities, ["entity"]).drop("entity").distinct())
+    joined = suspects.join(aggregate(_terms(texts, suspects), ["term"], frequency="count(*)"), "term")
     given_term = "support / (support + greatest(frequency - together, 0))"
     return aggregate(joined, ["term"], disclosure=f"max(1 - ln({given_term}) / ln(prior))").where(
         f"disclosure >= {rule.generalise_at}D"
@@ -143,9 +148,20 @@ def _terms_of(text: str) -> str:
     return f"regexp_extract_all(lower({text}), r'{TERM}', 0)"
 
 
-def _terms(texts: DataFrame, *kept: str) -> DataFrame:
-    """A row for each distinct ``term`` of each text."""
-    return texts.selectExpr(*kept, f"explode(array_distinct({_terms_of('text')})) AS term")
+def _terms(texts: DataFrame, wanted: DataFrame, *kept: str) -> DataFrame:
+    """A row for each distinct ``term`` of each text that may be among ``wanted``."""
+    terms = texts.selectExpr(*kept, f"explode(array_distinct({_terms_of('text')})) AS term")
+    return terms.where(_may_be_in(wanted, "term"))
+
+
+def _may_be_in(wanted: DataFrame, key: str) -> Column:
+    """A test by a bitmap of hashes, which every wanted key passes. It keeps most other rows out of a shuffle."""
+    words = min(wanted.count() + 1, MAX_FILTER_WORDS)
+    word, bit = f"int(pmod(xxhash64({key}), {words}))", f"int(shiftrightunsigned(xxhash64({key}), 58))"
+    filled = aggregate(wanted.selectExpr(key, f"{word} AS id"), ["id"], bits=f"bit_or(shiftleft(1L, {bit}))")
+    bitmap = wanted.sparkSession.range(words).join(filled, "id", "left")
+    bitmap = bitmap.selectExpr("sort_array(collect_list(struct(id, coalesce(bits, 0L) AS bits))).bits")
+    return F.getbit(F.get(bitmap.scalar(), F.expr(word)), F.expr(bit)) == 1
 
 
 def _mentions(texts: DataFrame, window: int) -> DataFrame:
