@@ -97,9 +97,10 @@ def find_partners(sets: DataFrame, eligible: str, min_size: int = 1, portion: in
         shelves.selectExpr("shelf.bucket", "shelf AS other_shelf", "members", "array(low, high) AS leaders"),
         ["bucket"],
     ).where("9 * least(shelf.most, other_shelf.most) >= 4 * (shelf.size + other_shelf.size)")
-    # A shelf with no eligible leader has no eligible member.
+    # Two short sets need not meet on tokens, and a shelf with no eligible leader has no eligible member.
     visits = materialize(
         members.join(neighbours, "shelf")
+        .where(f"NOT by_token OR greatest(size, other_shelf.size) > {LONGEST_SHORT_SET}")
         .selectExpr("*", "inline(array_distinct(leaders)) AS (other_owner, other_key)")
         .where(eligible)
         .select("key", "owner", "by_token", "other_shelf", "members", "other_owner", "other_key")

@@ -90,11 +90,14 @@ def watch_tree(
     """
     polls = store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
 
-    def judge(listing: DataFrame) -> DataFrame:
-        new = listing.join(store.latest().read(FILE_LEDGER), "file_path", "left_anti")
-        return _judged(WaitingFiles.of_tree(new, root), store, extractor, mappings)
+    # A repeated batch has a new listing, so here the ledger says what is done, not the batch's id.
+    def record(listing: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            new = listing.join(store.latest().read(FILE_LEDGER), "file_path", "left_anti")
+            entries = _judged(WaitingFiles.of_tree(new, root), store, extractor, mappings)
+            store.update(lambda change: _record(change, entries))
+        store.merge_small_folders([FILE_LEDGER, SAVED_ANSWERS])
 
-    record = once_per_batch(store, checkpoint, judge, _record, [FILE_LEDGER, SAVED_ANSWERS])
     return start(store.spark, route(list_tree(polls, root)).writeStream.foreachBatch(record), checkpoint, every)
 
 
