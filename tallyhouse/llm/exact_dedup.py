@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import ROW_KEY, TEXT, keep_rows
 from tallyhouse.operators.skew import with_slice
+from tallyhouse.operators.stored import aggregate
 from tallyhouse.workspace import materialize, task_count
 
-SAMPLES_PER_RANGE = 40
+SAMPLES_PER_RANGE = 200
 
-# A splitter stands for a text by its first bytes and its digest, which keeps it small. It ends with
+# A splitter stands for a text by its first bytes and a hash of all, which keeps it small. It ends with
 # the id, so that a huge group of copies is spread over many ranges.
-_PLACE = "struct(substring(content, 1, 16) AS head, text_sha256, row_key.doc_id) AS _turn"
+_PLACE = "struct(substring(content, 1, 16) AS head, xxhash64(content) AS whole, row_key.doc_id) AS _turn"
 
 # On pure ASCII, lower() gives the same as translate() and is far faster.
 _FOLDED = f"""CAST(if(length(text) = octet_length(text), lower(text),
@@ -43,7 +44,7 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", ranges: int | None
     ranged = with_slice(_contents(docs).withColumn("_cuts", _splitters(docs, ranges).scalar()), ranges)
     # Complementing the ids reverses their order, so that the first row of a group is always the one to stay.
     rank = "row_key.doc_id" if keep == "smallest" else "~row_key.doc_id"
-    ranked = ranged.selectExpr("* EXCEPT (_turn)", f"struct({rank} IS NULL AS unnamed, {rank} AS id) AS rank")
+    ranked = ranged.selectExpr("*", f"struct({rank} IS NULL AS unnamed, {rank} AS id) AS rank")
     runs = materialize(_runs(ranked.repartitionById(ranges, "_slice")))
 
     # Two runs per range at most, whatever the data: the broadcast below is bounded by that.
@@ -75,17 +76,17 @@ def _contents(docs: DataFrame) -> DataFrame:
     return (
         docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text")
         .selectExpr("row_key", f"{_FOLDED} AS content")
-        .selectExpr("*", "sha2(content, 256) AS text_sha256")
         .selectExpr("*", _PLACE)
     )
 
 
 def _splitters(docs: DataFrame, ranges: int) -> DataFrame:
-    """One row with fewer than ``ranges`` places, ascending. They steer the work, never the result."""
+    """One row with fewer than ``ranges`` places that share out the bytes. They never affect the result."""
     fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(docs.count(), 1))
-    sampled = _contents(docs.sample(fraction, seed=0)).selectExpr("sort_array(collect_list(_turn)) AS places")
-    share = f"{ranges}L DIV size(places)"
-    return materialize(sampled.selectExpr(f"filter(places, (_, i) -> i > 0 AND i * {share} > (i - 1) * {share}) cuts"))
+    sampled = _contents(docs.sample(fraction, seed=0)).selectExpr("_turn", "length(content) + 100 AS bytes")
+    before = "sum(bytes) OVER (ORDER BY _turn ROWS UNBOUNDED PRECEDING) - bytes"
+    dealt = sampled.selectExpr("_turn", f"({before}) * {ranges} DIV sum(bytes) OVER () AS part").where("part > 0")
+    return materialize(aggregate(dealt, ["part"], cut="min(_turn)").selectExpr("sort_array(collect_list(cut)) AS cuts"))
 
 
 def _runs(ranged: DataFrame) -> DataFrame:
@@ -93,14 +94,16 @@ def _runs(ranged: DataFrame) -> DataFrame:
 
     Only a range's first and last run can go on in another range, so only they keep their content.
     """
-    in_order = Window.partitionBy("_slice").orderBy("head", "text_sha256", "content", "rank", "row_key")
-    compared = ranged.withColumn("head", F.expr("substring(content, 1, 16)")).select(
-        "*",
+    in_order = Window.partitionBy("_slice").orderBy("_turn.head", "_turn.whole", "content", "rank", "row_key")
+    compared = ranged.select(
+        *("_slice", "rank", "row_key", "content"),
         (~F.lag("content").over(in_order).eqNullSafe(F.col("content"))).alias("opens_run"),
-        (~F.lead("content").over(in_order).isNotNull()).alias("ends_range"),
+        F.lead("content").over(in_order).isNull().alias("ends_range"),
         F.row_number().over(in_order).alias("position"),
     )
-    slim = compared.withColumn("content", F.expr("if(position = 1 OR ends_range, content, NULL)"))
+    slim = compared.withColumns(
+        {"text_sha256": F.sha2("content", 256), "content": F.expr("if(position = 1 OR ends_range, content, NULL)")}
+    )
     so_far = Window.partitionBy("_slice").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     run = Window.partitionBy("_slice", "run").orderBy("position")
     run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
