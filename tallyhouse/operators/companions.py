@@ -37,13 +37,8 @@ def companion_rules(held: DataFrame, min_orders: int = 5, min_percent: int = 50)
     planned = join_per_key(items, _orders_set_aside(items), PRODUCT_KEY, "left").fillna({"spare": 0})
     others = items.selectExpr("oa_id", "size", "product_code AS companion_code", "orders AS its_orders")
 
-    blocks, tile = f"ceil(size / {BLOCK_CODES})", ["oa_id", "block"]
-    met = (
-        planned.where("(size >= aside_from) IS NOT TRUE")
-        .selectExpr("* EXCEPT (size)", f"pmod(xxhash64(product_code), {blocks}) AS block")
-        .repartition(task_count(held.sparkSession), *tile)
-        .join(others.selectExpr("*", f"explode(sequence(0L, {blocks} - 1)) AS block").hint("merge"), tile)
-        .where("companion_code != product_code AND its_orders >= needed")
+    met = _within_orders(planned.where("(size >= aside_from) IS NOT TRUE"), others).where(
+        "companion_code != product_code AND its_orders >= needed"
     )
     counted = aggregate(met, [*PAIR, "orders", "its_orders", "needed", "spare"], found="count(*)")
     candidates = materialize(counted.where("found + spare >= needed"))
@@ -67,6 +62,16 @@ def companion_rules(held: DataFrame, min_orders: int = 5, min_percent: int = 50)
     )
 
 
+def _within_orders(items: DataFrame, others: DataFrame) -> DataFrame:
+    """Join on ``oa_id``, with an order's ``items`` dealt into as many blocks as its ``size`` needs."""
+    blocks, tile = f"ceil(size / {BLOCK_CODES})", ["oa_id", "block"]
+    return (
+        items.selectExpr("* EXCEPT (size)", f"pmod(xxhash64(product_code), {blocks}) AS block")
+        .repartition(task_count(items.sparkSession), *tile)
+        .join(others.selectExpr("*", f"explode(sequence(0L, {blocks} - 1)) AS block").hint("merge"), tile)
+    )
+
+
 def _orders_set_aside(items: DataFrame) -> DataFrame:
     """Per product, the order size from which its orders are set aside, and how many those are.
 

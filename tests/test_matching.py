@@ -6,9 +6,10 @@ from decimal import Decimal
 from math import comb
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import model
-from tallyhouse.operators import lump_sums
+from tallyhouse.operators import companions, lump_sums
 from tallyhouse.operators.quality import rows_under_pos
 from tallyhouse.operators.statements import ACCEPTED_LINES, REJECTED_LINES, STATEMENTS, load_statements
 from tallyhouse.plans import insights, loads, matching, streams, upkeep
@@ -139,7 +140,25 @@ def test_copies_of_an_invoice_are_counted_rather_than_listed(spark, tmp_path):
     ]
 
 
-def test_one_wide_pool_is_searched_exactly(spark, tmp_path, as_if_large):
+@pytest.fixture
+def results_of(monkeypatch):
+    """Record the DataFrames that a module's function returns."""
+
+    def record(module, name):
+        function, results = getattr(module, name), []
+        monkeypatch.setattr(module, name, lambda *arguments: results.append(function(*arguments)) or results[-1])
+        return results
+
+    return record
+
+
+def busiest_tasks_share(rows):
+    counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_one_wide_pool_is_searched_exactly_and_by_many_tasks(spark, tmp_path, results_of):
+    combinations = results_of(lump_sums, "_combinations")
     source = write_tables(
         tmp_path,
         invoice_summary=[invoice(n, order_no="S", total=n, invoice_date=MONTH_END) for n in range(1, 1001)],
@@ -150,6 +169,7 @@ def test_one_wide_pool_is_searched_exactly(spark, tmp_path, as_if_large):
         (pairs + triples, 1, 998, None),
         (1, 998, 999, 1000),
     ]
+    assert combinations[-1].count() == comb(1002, 2) and busiest_tasks_share(combinations[-1]) < 0.35
 
 
 def unlisted_by_hand(source):
@@ -236,6 +256,20 @@ def test_companions_that_meet_only_in_long_orders_are_found(spark, tmp_path):
     assert_same(job(spark, source), expected)
 
 
+def test_many_long_orders_are_paired_exactly_and_each_by_many_tasks(spark, tmp_path, results_of):
+    pairings, draw = results_of(companions, "_within_orders"), random.Random(10)
+    orders = [[-1, -2, *draw.sample(range(2000), 600)] for _ in range(20)]
+    source = write_tables(
+        tmp_path,
+        oa_summary=[acknowledgement(n) for n in range(len(orders))],
+        oa_line_items=[{"oa_id": n, "product_code": f"P{code}"} for n, codes in enumerate(orders) for code in codes],
+    )
+    job = insights.products_ordered_together
+    assert_same(job(spark, source), run_sql(source, stated_sql(job)))
+    one_order = pairings[0].withColumn("task", F.spark_partition_id()).where("oa_id = 0")
+    assert one_order.select("task").distinct().count() >= 4
+
+
 def test_statements_loaded_in_parts_equal_one_load(spark, awkward, tmp_path):
     store, lines = TableStore(spark, tmp_path), open_tables(spark, awkward).read(model.STATEMENT_LINES)
     for arrived in (lines.where("statement_line_id < 100"), lines, lines):
