@@ -94,14 +94,17 @@ def close_links(
 
     # Each pair of tiles meets once, at the later of the two.
     steps = ", ".join(f"{step}L" for step in _steps(parts, radius, base) if step >= 0)
-    visitors = (
-        tiles.selectExpr("cell", "tile AS from_tile", "own AS other", f"explode(array({steps})) AS step")
-        .withColumn("cell", F.expr("cell + step"))
+    routes = (
+        tiles.selectExpr("cell AS from_cell", "tile AS from_tile", f"explode(array({steps})) AS step")
+        .withColumn("cell", F.expr("from_cell + step"))
         .join(tiles.select("cell", "tile"), "cell")
         .where("step > 0 OR from_tile <= tile")
     )
-    tasks = task_count(distinct.sparkSession)
-    pairs = visitors.repartition(tasks, "cell", "tile").join(tiles, ["cell", "tile"])
+    pairs = (
+        routes.join(tiles.toDF("from_cell", "from_tile", "other"), ["from_cell", "from_tile"])
+        .repartition(task_count(distinct.sparkSession), "cell", "tile")
+        .join(tiles, ["cell", "tile"])
+    )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
