@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.model import DROP_FILES, PARSED_FILES
 from tallyhouse.operators import extraction
 from tallyhouse.plans.inputs import waiting_files
-from tallyhouse.sources.folders import list_tree, route
+from tallyhouse.sources.folders import describe_files, list_tree, route
 from tallyhouse.sources.parsers import DEFAULT_TIMEOUT_SECONDS, Parser, embedded_answer
 from tallyhouse.sources.tables import open_tables
 from tallyhouse.workspace import materialize
@@ -18,7 +18,7 @@ from tallyhouse.workspace import materialize
 def scan_documents(spark: SparkSession, source: str, tree: str | None = None) -> DataFrame:
     """List the waiting documents with their folder's vendor and type, in processing order."""
     if tree:
-        listing = list_tree(spark.range(1), tree)
+        listing = describe_files(route(list_tree(spark.range(1), tree)), tree)
     else:
         files = open_tables(spark, source).read(DROP_FILES)
         listing = files.selectExpr("file_path", "bigint(length(content)) AS size_bytes")

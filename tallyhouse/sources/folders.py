@@ -62,18 +62,8 @@ class WaitingFiles:
         cls, listing: DataFrame, root: str, kinds: Sequence[DocumentType] = DOCUMENT_TYPES
     ) -> WaitingFiles:
         """The documents in a ``list_tree`` of ``root``."""
-        location = _absolute(root)
-
-        def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                digests = pa.array(map(sha256_of, contents_of(batch, location)), pa.string())
-                yield batch.append_column("content_sha256", digests)
-
-        paths = route(listing.select("file_path", "modified_at"), kinds).select("file_path", "modified_at")
-        hashed = paths.repartition(task_count(listing.sparkSession), "file_path").mapInArrow(
-            digest, "file_path string, modified_at timestamp, content_sha256 string"
-        )
-        return cls(materialize(route(hashed, kinds)), root=location)
+        described = describe_files(route(listing.select("file_path"), kinds), root, hashed=True)
+        return cls(materialize(route(described.drop("size_bytes"), kinds)), root=_absolute(root))
 
     def where(self, condition: str) -> WaitingFiles:
         return replace(self, catalog=self.catalog.where(condition))
@@ -106,25 +96,26 @@ def sha256_of(content: bytes | None) -> str | None:
 
 
 def list_tree(polls: DataFrame, root: str) -> DataFrame:
-    """The ``file_path``, ``size_bytes`` and ``modified_at`` of the files in the vendors' document folders.
+    """The ``file_path`` of each file in the vendors' document folders.
 
-    The tree is listed once per row of ``polls``: one row for a batch, or a stream of ticks.
+    The tree is listed once per row of ``polls``: one row for a batch, or a stream of ticks. A folder
+    can only be listed by one task, which therefore takes just the names; ``describe_files`` does the rest.
     """
     location = _absolute(root)
 
     def vendor_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(len(batch) for batch in batches):
-            vendors = [name for name, size, _ in _entries(location, TOP_FOLDER) if size is None]
+            vendors = [name for name, is_file in _entries(location, TOP_FOLDER) if not is_file]
             found = [f"{TOP_FOLDER}/{name}/{kind.folder}" for name in vendors for kind in DOCUMENT_TYPES]
             yield pa.record_batch({"folder": pa.array(found, pa.string())})
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (
-            {"file_path": f"{folder}/{name}", "size_bytes": size, "nanos": nanos}
+            {"file_path": f"{folder}/{name}"}
             for batch in batches
             for folder in batch["folder"].to_pylist()
-            for name, size, nanos in _entries(location, folder)
-            if size is not None
+            for name, is_file in _entries(location, folder)
+            if is_file
         )
         while rows := list(islice(found, LIST_BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(rows)
@@ -132,7 +123,32 @@ def list_tree(polls: DataFrame, root: str) -> DataFrame:
     return (
         polls.mapInArrow(vendor_folders, "folder string")
         .repartition(task_count(polls.sparkSession), "folder")
-        .mapInArrow(files, "file_path string, size_bytes bigint, nanos bigint")
+        .mapInArrow(files, "file_path string")
+    )
+
+
+def describe_files(listing: DataFrame, root: str, hashed: bool = False) -> DataFrame:
+    """Each ``file_path`` with ``size_bytes``, ``modified_at`` and, if ``hashed``, ``content_sha256``."""
+    location = _absolute(root)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = arrow_path(location)
+        for batch in batches:
+            found = system.get_file_info([f"{base}/{path}" for path in batch["file_path"].to_pylist()])
+            digests = map(sha256_of, contents_of(batch, location)) if hashed else [None] * len(batch)
+            yield pa.record_batch(
+                {
+                    "file_path": batch["file_path"],
+                    "size_bytes": pa.array([file.size for file in found], pa.int64()),
+                    "nanos": pa.array([file.mtime_ns for file in found], pa.int64()),
+                    "content_sha256": pa.array(digests, pa.string()),
+                }
+            )
+
+    return (
+        listing.select("file_path")
+        .repartition(task_count(listing.sparkSession), "file_path")
+        .mapInArrow(describe, "file_path string, size_bytes bigint, nanos bigint, content_sha256 string")
         .selectExpr("* EXCEPT (nanos)", "timestamp_micros(nanos DIV 1000) AS modified_at")
     )
 
@@ -141,8 +157,8 @@ def _absolute(root: str) -> str:
     return str(root) if "://" in str(root) else os.path.abspath(root)
 
 
-def _entries(location: str, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
-    """The names in a folder, with size and time of change for files, and no size for folders."""
+def _entries(location: str, folder: str) -> Iterator[tuple[str, bool]]:
+    """The names in a folder, and whether each is a file."""
     system, base = arrow_path(location)
     if system.get_file_info(base).type != fs.FileType.Directory:
         raise FileNotFoundError(f"{location} is not a folder")
@@ -152,9 +168,6 @@ def _entries(location: str, folder: str) -> Iterator[tuple[str, int | None, int
     if isinstance(system, fs.LocalFileSystem):
         # Arrow returns a listing whole; a mount can be streamed, however full its folder is.
         with os.scandir(path) as listing:
-            for one in listing:
-                status = one.stat() if one.is_file() else None
-                yield one.name, status and status.st_size, status and status.st_mtime_ns
+            yield from ((one.name, one.is_file()) for one in listing)
     else:
-        found = system.get_file_info(fs.FileSelector(path))
-        yield from ((one.base_name, one.size, one.mtime_ns) for one in found)
+        yield from ((one.base_name, one.is_file) for one in system.get_file_info(fs.FileSelector(path)))

@@ -127,6 +127,17 @@ def test_a_new_mapping_pays_again_only_where_saved_answers_lack_its_path(spark,
     assert load(mappings=f"{source}/field_mappings.parquet") == [("parser", "stored"), ("earlier_run", "skipped")]
 
 
+def test_runs_over_a_tree_go_by_the_files_times_of_change(spark, tmp_path):
+    tree = plant(tmp_path, {f"data/acme/oas/{name}.pdf": pdf(answer("A")) for name in ("new", "old")})
+    os.utime(f"{tree}/data/acme/oas/old.pdf", (0, 0))
+    runs = loads.ingest_without_reparsing(spark, tree, tree=tree, cutoffs=["2000-01-01"]).sort("run_no", "file_path")
+    assert [(row.run_no, row.file_path[-7:], row.answer_from, row.status) for row in runs.collect()] == [
+        (1, "old.pdf", "parser", "stored"),
+        (2, "new.pdf", "earlier_run", "duplicate"),
+        (2, "old.pdf", "earlier_run", "duplicate"),
+    ]
+
+
 def test_a_trimmed_answer_reads_like_the_whole_one(source):
     paths = [path for kind in model.DOCUMENT_TYPES for path in standard_paths(kind)]
     for row in brute_force.distinct_calls(source):
