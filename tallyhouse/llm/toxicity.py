@@ -2,7 +2,8 @@
 
 Names of groups occur more often in abusive text, and a plain model learns to punish them. This one
 is fitted with counterfactual logit pairing (Garg et al., 2019): each labelled sentence that names a
-group is copied with another group in its place, and any change in the score is penalised.
+group is copied with another group in its place, and any change in the score is penalised. So is
+any difference between the bare terms, which shields a term that merely shares a stem with an insult.
 
 The model is a sparse logistic regression. Each distinct word of a text adds the weights of its own
 hash and of its stems. No weight is negative, so harmless text cannot outweigh abuse.
@@ -13,10 +14,12 @@ from __future__ import annotations
 import math
 import re
 from array import array
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +58,7 @@ class Settings:
 
     stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     identity_terms: tuple[str, ...] = IDENTITY_TERMS
-    swaps_per_sentence: int = 3
+    swaps_per_sentence: int = 8
     pairing: float = 1.0
     sparsity: float = 0.15
     dose: float = 0.5
@@ -146,32 +149,47 @@ class _Rows:
         return np.bincount(self.column, values[self.row], self.shape[1])
 
 
+class _Swaps(NamedTuple):
+    """Sentences before and after a swap, and each pair's share of all. Their other words cancel out."""
+
+    before: _Rows
+    after: _Rows
+    shares: np.ndarray
+
+
 def _fit(examples: Examples, settings: Settings) -> Arrays:
-    random, features = np.random.default_rng(settings.seed), _featurizer(settings)
-    peers = {term: line.split() for line in settings.identity_terms for term in line.split()}
-    texts, labels, originals, swapped, seen = [], [], [], [], set()
+    features = _featurizer(settings)
+    terms = set(" ".join(settings.identity_terms).split())
+    mentions = Counter((term,) for term in terms)
+    texts, labels, seen = [], [], set()
     for text, label in examples:
         words = _words(text)
         buckets = features(words)
         # Copies count once, or any word of a much copied text would look telling.
-        if (digest := (xxh64_intdigest(buckets), label)) in seen:
-            continue
-        seen.add(digest)
-        texts.append(buckets)
-        labels.append(label)
-        for sentence in map(_words, _SENTENCE.findall(text) if words & peers.keys() else []):
-            named = sorted(sentence & peers.keys())
-            for _ in range(settings.swaps_per_sentence if named else 0):
-                others = {str(random.choice([peer for peer in peers[term] if peer != term])) for term in named}
-                originals.append(features(sentence))
-                swapped.append(features(sentence.difference(named) | others))
-
-    buckets, harmless = _telling_buckets(texts, labels)
-    matrices = (_Rows(rows, buckets) for rows in (texts, originals, swapped))
+        if (digest := (xxh64_intdigest(buckets), label)) not in seen:
+            seen.add(digest)
+            texts.append(buckets)
+            labels.append(label)
+            sentences = map(_words, _SENTENCE.findall(text) if words & terms else [])
+            mentions.update(tuple(sorted(sentence & terms)) for sentence in sentences if sentence & terms)
+
+    columns, harmless = _telling_buckets(texts, labels)
     # A feature that harmless texts have too needs more evidence: many such would add up in a long text.
     evidence = settings.sparsity * np.sqrt(1 + harmless)
-    weights, bias = _descend(*matrices, np.array(labels), evidence, settings)
-    return {"buckets": buckets[weights > 0], "weights": weights[weights > 0], "bias": bias}
+    swaps = _swap_groups(mentions, columns, settings)
+    weights, bias = _descend(_Rows(texts, columns), np.array(labels), swaps, evidence, settings)
+    return {"buckets": columns[weights > 0], "weights": weights[weights > 0], "bias": bias}
+
+
+def _swap_groups(mentions: Counter[tuple[str, ...]], columns: np.ndarray, settings: Settings) -> _Swaps:
+    """``mentions`` counts the sentences by the identity terms that they have."""
+    random, features = np.random.default_rng(settings.seed), _featurizer(settings)
+    peers = {term: sorted(set(line.split()) - {term}) for line in settings.identity_terms for term in line.split()}
+    named = sorted(mentions) * settings.swaps_per_sentence
+    others = [{str(random.choice(peers[term])) for term in terms} for terms in named]
+    before, after = (_Rows([features(set(terms)) for terms in side], columns) for side in (named, others))
+    counts = np.array([mentions[terms] for terms in named])
+    return _Swaps(before, after, counts / max(counts.sum(), 1))
 
 
 def _telling_buckets(texts: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -190,19 +208,19 @@ def _telling_buckets(texts: list[np.ndarray], labels: list[int]) -> tuple[np.nda
 
 
 def _descend(
-    texts: _Rows, originals: _Rows, swapped: _Rows, labels: np.ndarray, evidence: np.ndarray, settings: Settings
+    texts: _Rows, labels: np.ndarray, swaps: _Swaps, evidence: np.ndarray, settings: Settings
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimise log loss, pairing penalty and sparsity penalty with Adam, keeping the weights non-negative."""
     model = np.append(np.zeros(len(evidence)), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 9)))
     mean, spread = np.zeros_like(model), np.zeros_like(model)
-    pairing = 2 * settings.pairing * len(labels) / max(originals.shape[0], 1)
+    pairing = 2 * settings.pairing * len(labels) * swaps.shares
     doses = np.where(labels, settings.dose, 1)
     for step in range(1, settings.steps + 1):
         weights, bias = model[:-1], model[-1]
         error = _sigmoid(doses * texts.per_row(weights) + bias) - labels
-        change = pairing * (originals.per_row(weights) - swapped.per_row(weights))
-        slope = texts.per_column(doses * error) + originals.per_column(change) - swapped.per_column(change) + evidence
-        slope = np.append(slope, error.sum())
+        change = pairing * (swaps.before.per_row(weights) - swaps.after.per_row(weights))
+        slope = texts.per_column(doses * error) + swaps.before.per_column(change) - swaps.after.per_column(change)
+        slope = np.append(slope + evidence, error.sum())
         mean, spread = 0.9 * mean + 0.1 * slope, 0.95 * spread + 0.05 * slope**2
         rate = settings.learning_rate * (1 - step / (settings.steps + 1))
         model -= rate * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-9)

@@ -75,6 +75,17 @@ def test_pairing_clears_neutral_mentions_and_still_finds_abuse(spark, biased):
     assert paired[2] > 0.5 > paired[0] and abs(paired[0] - paired[1]) < 0.05
 
 
+def test_a_term_that_shares_a_stem_with_insults_is_not_punished(spark):
+    # Made-up comments that name no group, and whose insults all start alike.
+    remarks = ["trash", "tramp", "traitor", *["fine"] * 9]
+    docs = documents(spark, [(i, f"{prose(i, 10)} {remarks[i % 12]}") for i in range(240)])
+    examples = docs, labels_of(spark, ((i, int(i % 12 < 3)) for i in range(240)))
+    texts = ["trans people", "female people"]
+    plain = toxicity_of(spark, train_toxicity_model(*examples, replace(toxicity.Settings(), pairing=0)), texts)
+    paired = toxicity_of(spark, train_toxicity_model(*examples), texts)
+    assert plain[0] > 2 * plain[1] and paired[0] < 1.1 * paired[1]
+
+
 def test_abuse_at_the_end_of_a_long_text_is_found(spark, biased):
     long = prose("long", 50_000)
     clean, abusive = toxicity_of(spark, train_toxicity_model(*biased), [long, f"{long} stupid idiots"])
