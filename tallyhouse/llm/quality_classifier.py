@@ -29,14 +29,15 @@ class Settings:
     """``max_examples`` and ``max_chars`` bound the labelled sample that the model is fitted on.
 
     In the mean, a word or word pair counts ``word_weight`` times, lest its many n-grams drown it out.
+    Training aims at ``updates`` steps, within the least and the most ``epochs``.
     """
 
     bucket_bits: int = 18
     dimensions: int = 8
     char_ngrams: tuple[int, int] = (2, 4)
     word_weight: int = 4
-    min_epochs: int = 3
-    min_updates: int = 6000
+    updates: int = 6000
+    epochs: tuple[int, int] = (3, 100)
     learning_rate: float = 0.5
     max_examples: int = 5000
     max_chars: int = 16_000_000
@@ -117,7 +118,7 @@ def _fit(examples: Examples, settings: Settings) -> Arrays:
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
     output = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2)).astype(np.float32)
-    epochs = max(settings.min_epochs, settings.min_updates // max(len(rows), 1))
+    epochs = np.clip(settings.updates // max(len(rows), 1), *settings.epochs)
     turns = np.concatenate([random.permutation(len(rows)) for _ in range(epochs)])
     for step, turn in enumerate(turns):
         buckets, shares, label = rows[turn]
