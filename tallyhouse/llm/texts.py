@@ -18,8 +18,9 @@ T = TypeVar("T")
 # The text as every operator reads it: null is empty, and bytes that are no UTF-8 become U+FFFD.
 TEXT = "coalesce(make_valid_utf8(string(text)), '')"
 
-# What tells documents apart even where ids are null or repeat.
-ROW_KEY = "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)"
+# What tells documents apart even where ids are null or repeat. It is cast to the type that it has once
+# written, or a join with a written key would shuffle the rows a second time.
+ROW_KEY = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, text_hash: bigint>)"
 
 # Python works on about this many bytes or tokens at a time, whatever the size of Arrow's batches.
 PORTION = 4 << 20
