@@ -222,9 +222,19 @@ def test_the_mirror_completes_a_partial_load_and_keeps_values_intact(spark, diff
         assert_same(database.read(table).select(*table.columns), expected)
 
 
+def test_required_texts_of_any_length_arrive_whole(spark, tmp_path):
+    long, table = "ü\U0001f600" * 20_000, model.INVOICE_SUMMARY
+    rows = frame(spark, table, [invoice(n, vendor=long, invoice_no=f"{long}{n}", po=long) for n in (1, 2)])
+    database = Database.embedded(spark, tmp_path)
+    database.create_tables()
+    database.insert_missing(table, rows)
+    assert_same(database.read(table).select(*table.columns), rows_of(rows))
+
+
 @pytest.mark.parametrize(
     ("table", "rows", "complaint"),
     [
+        (model.INVOICE_SUMMARY, [invoice(n, invoice_no="7" * 40_000) for n in (1, 2)], "duplicate key"),
         (model.INVOICE_SUMMARY, [invoice(1), invoice(2, invoice_no="I1")], "duplicate key"),
         (model.INVOICE_LINES, [{"invoice_line_id": 1, "invoice_id": 1}], "foreign key"),
     ],
