@@ -12,7 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.texts import ROW_KEY, TEXT, keep_rows
+from tallyhouse.llm.selection import ROW_KEY, keep_rows
+from tallyhouse.llm.texts import TEXT
 from tallyhouse.operators.skew import with_slice
 from tallyhouse.operators.stored import aggregate
 from tallyhouse.workspace import materialize, task_count
@@ -69,7 +70,7 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", ranges: int | None
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with exactly their own columns."""
-    return keep_rows(docs, exact_duplicates(docs, keep).where("kept"))
+    return keep_rows(docs, exact_duplicates(docs, keep))
 
 
 def _contents(docs: DataFrame) -> DataFrame:

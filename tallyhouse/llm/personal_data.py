@@ -11,9 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.selection import may_be_in
 from tallyhouse.llm.spans import excerpt, in_blocks, let, masked, matches
 from tallyhouse.llm.texts import TEXT
 from tallyhouse.operators.skew import join_per_key
@@ -51,9 +52,6 @@ FORMS = {
 }
 BASE_KINDS = tuple(FORMS)
 
-# A filter of keys has a 64-bit word for each, up to 32 MB, which bounds what is sent to the tasks.
-MAX_FILTER_WORDS = 1 << 22
-
 TERM = r"[\p{L}\p{M}\p{N}]++"
 
 # What a term is generalised to.
@@ -101,7 +99,7 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     entity_span = span.format("found.kind", "concat('[', upper(found.kind), ']')")
     term_span = span.format("'term'", f"if(array_contains(removed, lower(found.value)), '[REMOVED]', {_CLASS})")
     terms = matches("text", TERM, "array_contains(risky, lower(value))")
-    suspect = _may_be_in(present, "text_hash")
+    suspect = may_be_in(present, "text_hash")
     found = union_all([rows.where(~suspect), rows.where(suspect).join(present, "text_hash", "left")]).selectExpr(
         "row",
         "text AS whole",
@@ -151,17 +149,7 @@ def _terms_of(text: str) -> str:
 def _terms(texts: DataFrame, wanted: DataFrame, *kept: str) -> DataFrame:
     """A row for each distinct ``term`` of each text that may be among ``wanted``."""
     terms = texts.selectExpr(*kept, f"explode(array_distinct({_terms_of('text')})) AS term")
-    return terms.where(_may_be_in(wanted, "term"))
-
-
-def _may_be_in(wanted: DataFrame, key: str) -> Column:
-    """A test by a bitmap of hashes, which every wanted key passes. It keeps most other rows out of a shuffle."""
-    words = min(wanted.count() + 1, MAX_FILTER_WORDS)
-    word, bit = f"int(pmod(xxhash64({key}), {words}))", f"int(shiftrightunsigned(xxhash64({key}), 58))"
-    filled = aggregate(wanted.selectExpr(key, f"{word} AS id"), ["id"], bits=f"bit_or(shiftleft(1L, {bit}))")
-    bitmap = wanted.sparkSession.range(words).join(filled, "id", "left")
-    bitmap = bitmap.selectExpr("sort_array(collect_list(struct(id, coalesce(bits, 0L) AS bits))).bits")
-    return F.getbit(F.get(bitmap.scalar(), F.expr(word)), F.expr(bit)) == 1
+    return terms.where(may_be_in(wanted, "term"))
 
 
 def _mentions(texts: DataFrame, window: int) -> DataFrame:

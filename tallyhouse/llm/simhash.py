@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.texts import ROW_KEY, as_bytes, keep_rows, map_texts
+from tallyhouse.llm.selection import ROW_KEY, keep_rows
+from tallyhouse.llm.texts import as_bytes, map_texts
 from tallyhouse.operators.components import components
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.stored import aggregate
@@ -72,7 +73,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """One row of each group of ``near_duplicates``, that with the smallest id, with its own columns."""
-    return keep_rows(docs, near_duplicates(docs, shingle_words, radius).where("row_key = keep_key"))
+    return keep_rows(docs, near_duplicates(docs, shingle_words, radius).selectExpr("*", "row_key = keep_key AS kept"))
 
 
 def close_links(

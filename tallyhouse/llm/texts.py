@@ -1,14 +1,13 @@
-"""Reading texts in bounded portions inside tasks, and picking rows out of a corpus."""
+"""Reading texts in bounded portions inside tasks."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,10 +17,6 @@ T = TypeVar("T")
 # The text as every operator reads it: null is empty, and bytes that are no UTF-8 become U+FFFD.
 TEXT = "coalesce(make_valid_utf8(string(text)), '')"
 
-# What tells documents apart even where ids are null or repeat. It is cast to the type that it has once
-# written, or a join with a written key would shuffle the rows a second time.
-ROW_KEY = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, text_hash: bigint>)"
-
 # Python works on about this many bytes or tokens at a time, whatever the size of Arrow's batches.
 PORTION = 4 << 20
 
@@ -84,10 +79,3 @@ def per_worker(spark: SparkSession, make: Callable[..., T], *arguments: object)
         return slot["made"]
 
     return get
-
-
-def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in ``chosen``."""
-    key = f"key_{uuid.uuid4().hex}"
-    distinct = docs.withColumn(key, F.expr(ROW_KEY)).dropDuplicates([key])
-    return distinct.join(chosen.select(F.col("row_key").alias(key)), key, "left_semi").drop(key)
