@@ -20,6 +20,7 @@ from tallyhouse.llm.quality_rules import drop_low_quality
 from tallyhouse.llm.queries import read_documents
 from tallyhouse.llm.secret_scan import redact_secrets
 from tallyhouse.llm.simhash import drop_near_duplicates
+from tallyhouse.llm.tokens import LEAN
 from tallyhouse.session import get_session
 from tallyhouse.workspace import materialize
 
@@ -46,7 +47,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row, with its token ids and its place in a sequence of 2,048 tokens."""
-    return pack_documents(docs).select(
+    # The sorts of the earlier stages have filled the executors' heaps, which leaves Python little room.
+    return pack_documents(docs, memory=LEAN).select(
         *("doc_id", "piece", "start", "length"), F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import TEXT, binary_array, text_portions
-from tallyhouse.llm.tokens import library_encoder
+from tallyhouse.llm.tokens import Memory, library_encoder
 from tallyhouse.operators.stored import union_all
 from tallyhouse.workspace import materialize, task_count
 
@@ -31,14 +31,22 @@ GAP, WAITING, PLACED = range(3)
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: str | None = None, end_id: int = 0
+    docs: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    tokenizer: str | None = None,
+    end_id: int = 0,
+    memory: Memory = Memory(),
 ) -> DataFrame:
     """The pieces of ``cut_documents``, each with the ``sequence_id`` and ``offset`` of ``best_fit``."""
-    return best_fit(cut_documents(docs, capacity, tokenizer, end_id), capacity)
+    return best_fit(cut_documents(docs, capacity, tokenizer, end_id, memory), capacity)
 
 
 def cut_documents(
-    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: str | None = None, end_id: int = 0
+    docs: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    tokenizer: str | None = None,
+    end_id: int = 0,
+    memory: Memory = Memory(),
 ) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut only what exceeds ``capacity``.
 
@@ -49,11 +57,11 @@ def cut_documents(
     and repeated rows get their pieces like any other. An empty table gives no rows, and other
     columns are ignored.
     """
-    encoder = library_encoder(docs.sparkSession, tokenizer)
+    encoder = library_encoder(docs.sparkSession, tokenizer, memory.fragments)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in text_portions(batch["text"]):
+            for portion in text_portions(batch["text"], memory.portion_bytes):
                 ids, bounds = encoder().encode(batch["text"][portion], end_id)
                 counts = -(-np.diff(bounds) // capacity)
                 row = np.repeat(np.arange(len(counts)), counts)

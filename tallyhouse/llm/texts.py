@@ -48,8 +48,8 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
-    return portions(np.diff(flat_bytes(texts)[1]))
+def text_portions(texts: pa.Array, limit: int = PORTION) -> Iterator[slice]:
+    return portions(np.diff(flat_bytes(texts)[1]), limit)
 
 
 def map_texts(work: Callable[[pa.Array], object], returns: str) -> Column:

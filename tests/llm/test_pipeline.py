@@ -4,13 +4,14 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyhouse.llm.bpe import encode_and_decode
 from tallyhouse.llm.exact_dedup import exact_duplicates
-from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.packing import cut_documents, pack_documents
 from tallyhouse.llm.personal_data import sanitise
 from tallyhouse.llm.quality_classifier import score_quality, train_quality_model
 from tallyhouse.llm.quality_rules import judge_quality
 from tallyhouse.llm.secret_scan import find_secrets
 from tallyhouse.llm.simhash import near_duplicates
 from tallyhouse.llm.token_files import read_token_files, write_token_files
+from tallyhouse.llm.tokens import Memory
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyhouse.workspace import scratch_folder
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, documents, prose, write_corpus
@@ -70,6 +71,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert count_valid_sequences(packed) == -(-sum(row["length"] for row in packed) // 2048)
 
 
+def test_pieces_do_not_depend_on_the_memory_granted(spark):
+    docs = documents(spark, ODD_ROWS)
+    assert_same(cut_documents(docs, memory=Memory(portion_bytes=100, fragments=8)), rows_of(cut_documents(docs)))
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_operators_answer_every_odd_row_whatever_other_columns_there_are(spark, name):
     docs = documents(spark, ODD_ROWS)
