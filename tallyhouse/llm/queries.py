@@ -13,6 +13,7 @@ from tallyhouse.llm import personal_data as personal
 from tallyhouse.llm import secret_scan as secrets
 from tallyhouse.llm.bpe import encode_and_decode
 from tallyhouse.llm.exact_dedup import exact_duplicates
+from tallyhouse.llm.jaccard import jaccard_components
 from tallyhouse.llm.packing import best_fit, cut_documents
 from tallyhouse.llm.quality_classifier import score_quality, train_quality_model
 from tallyhouse.llm.quality_rules import FIGURES, judge_quality
@@ -44,6 +45,10 @@ def read_documents(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{source}/documents.parquet")
 
 
+def read_conversations(spark: SparkSession, source: str) -> DataFrame:
+    return spark.read.parquet(f"{source}/conversations.parquet")
+
+
 def secret_scan(spark: SparkSession, source: str) -> DataFrame:
     """Count and list the secrets in each document."""
     return _span_report(secrets.find_secrets(read_documents(spark, source)), "secrets", secrets.BASE_KINDS)
@@ -108,6 +113,11 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     return _span_report(personal.sanitise(read_documents(spark, source)), "findings", personal.BASE_KINDS)
 
 
+def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
+    """Give each document's group of texts that share four fifths of their five-word shingles."""
+    return jaccard_components(read_documents(spark, source))
+
+
 def _span_report(scanned: DataFrame, spans: str, base_kinds: Sequence[str]) -> DataFrame:
     def listed(chosen: str) -> str:
         return f"array_join(transform({chosen}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"

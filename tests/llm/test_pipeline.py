@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyhouse.llm.bpe import encode_and_decode
 from tallyhouse.llm.exact_dedup import exact_duplicates
+from tallyhouse.llm.jaccard import jaccard_components
 from tallyhouse.llm.packing import cut_documents, pack_documents
 from tallyhouse.llm.personal_data import sanitise
 from tallyhouse.llm.quality_classifier import score_quality, train_quality_model
@@ -40,6 +41,7 @@ OPERATORS = {
     "quality_classifier": lambda docs: score_quality(docs, train_quality_model(docs, parity(docs))),
     "toxicity": lambda docs: score_toxicity(docs, train_toxicity_model(docs, parity(docs))),
     "personal_data": sanitise,
+    "jaccard": jaccard_components,
 }
 
 
