@@ -5,12 +5,12 @@ A value is *ok*, *missing* (nothing usable was printed, which an optional column
 
 The cleaners get a JSON value twice: as ``text``, the VARIANT cast to a string, and as ``raw``, the
 VARIANT itself. Reading a VARIANT is slow, so ``raw`` is evaluated only for the rare text that
-leaves the JSON type in doubt. A string that starts with ``NUMBER_MARK`` is a JSON number as printed.
+leaves the JSON type in doubt. ``stand_ins`` says which strings replace a number or a long string.
 """
 
 from typing import NamedTuple
 
-from tallyhouse.functions.variants import NUMBER_MARK, is_string
+from tallyhouse.functions.variants import StandIns, is_string
 from tallyhouse.model import LINE_NUMBER
 
 # Everything that is noise in a printed number, and the remainders that mean "no number".
@@ -33,19 +33,20 @@ class Cleaned(NamedTuple):
     printed: str
 
 
-def clean_number(text: str, raw: str, data_type: str) -> Cleaned:
+def clean_number(text: str, raw: str, data_type: str, stand_ins: StandIns = StandIns()) -> Cleaned:
     """An exact number of ``data_type``: ``"$2,410.00"`` gives 2410.00, and ``"1.2.3"`` is bad.
 
     JSON numbers keep their value. Strings keep only digits, points and minus signs, so brackets
     and ``CR`` do not negate. Halves round away from zero, but to even for line numbers.
     """
     no_string = f"{text} RLIKE r'{MAYBE_NO_STRING}' AND NOT {is_string(raw)}"
-    digits = f"if({no_string}, {text}, regexp_replace({text}, '{NUMBER_NOISE}', ''))"
-    json_number = f"if({text} RLIKE '[eE]', string(try_cast({_unmarked(text)} AS DOUBLE)), {_unmarked(text)})"
+    digits = f"if({no_string}, {text}, regexp_replace({stand_ins.string(text)}, '{NUMBER_NOISE}', ''))"
+    spelled = stand_ins.number(text)
+    json_number = f"if({spelled} RLIKE '[eE]', string(try_cast({spelled} AS DOUBLE)), {spelled})"
     # A cast that fails is slow, so text without any digit is not even tried.
     number = f"""CASE
         WHEN {text} RLIKE r'{PLAIN_NUMBER}' THEN {text}
-        WHEN startswith({text}, '{NUMBER_MARK}') THEN {json_number}
+        WHEN {stand_ins.is_number(text)} THEN {json_number}
         WHEN {text} RLIKE '[0-9]' THEN {digits}
     END"""
     if data_type == LINE_NUMBER:
@@ -55,19 +56,15 @@ def clean_number(text: str, raw: str, data_type: str) -> Cleaned:
     )
 
 
-def clean_date(text: str) -> Cleaned:
+def clean_date(text: str, stand_ins: StandIns = StandIns()) -> Cleaned:
     """A date. Other forms than ``2025/07/04`` are missing; impossible days are bad."""
-    iso = f"replace(regexp_extract({text}, r'{DATE_SHAPE}', 1), '/', '-')"
+    iso = f"replace(regexp_extract({stand_ins.string(text)}, r'{DATE_SHAPE}', 1), '/', '-')"
     real_year = f"{iso} RLIKE r'\\A(?!0000).'"
     return Cleaned(f"if({real_year}, try_cast({iso} AS DATE), NULL)", f"({iso} != '')")
 
 
-def clean_text(text: str, raw: str, *, keep_empty: bool) -> Cleaned:
+def clean_text(text: str, raw: str, stand_ins: StandIns = StandIns(), *, keep_empty: bool) -> Cleaned:
     """Text exactly as printed; numbers and booleans give their JSON text, containers are bad."""
     printed = f"({text} IS NOT NULL)" if keep_empty else f"({text} != '')"
     container = f"(startswith({text}, '{{') OR startswith({text}, '[')) AND NOT {is_string(raw)}"
-    return Cleaned(f"if({printed} AND NOT ({container}), {_unmarked(text)}, NULL)", printed)
-
-
-def _unmarked(text: str) -> str:
-    return f"replace({text}, '{NUMBER_MARK}', '')"
+    return Cleaned(f"if({printed} AND NOT ({container}), {stand_ins.original(text)}, NULL)", printed)

@@ -1,13 +1,52 @@
 """Looking into parsed JSON (Spark's VARIANT type) without ever raising an error."""
 
-# Starts a string that stands for a JSON number. Both characters are reserved for such internal use.
-NUMBER_MARK = "\ufdd0\ufdd1"
+from typing import NamedTuple
 
-# The longest string that Spark's JSON reader takes is 20 million UTF-16 units; a character may need two.
-MAX_STRING_CHARS = 10_000_000
+# Spark's JSON reader refuses keys of over this many characters, and other strings from some millions.
+LONG_STRING_BYTES = 50_000
 
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+_MARK_CHARS = 17
+_LONG_PREFIX = "~0"
+
+
+class StandIns(NamedTuple):
+    """SQL for what tells the strings that stand in for something else in one parsed text.
+
+    A string that starts with the ``mark`` is a number as printed, and ``long_strings`` maps further ones
+    to the strings that were too long to parse. Both come from a hash of the whole text, which therefore
+    cannot imitate them. By default there are none.
+    """
+
+    mark: str = "string(NULL)"
+    long_strings: str = "CAST(NULL AS MAP<STRING, STRING>)"
+
+    def is_number(self, text: str) -> str:
+        return f"startswith({text}, {self.mark})"
+
+    def number(self, text: str) -> str:
+        return f"substring({text}, {_MARK_CHARS + 1})"
+
+    def string(self, text: str) -> str:
+        return f"coalesce({self.long_strings}[{text}], {text})"
+
+    def original(self, text: str) -> str:
+        return f"if({self.is_number(text)}, {self.number(text)}, {self.string(text)})"
+
+    def in_json(self, json_text: str) -> str:
+        """JSON text with its long strings back in place."""
+        size = len(_LONG_PREFIX) + 64
+        spelled = let("listed", "to_json(array(found))", "substring(listed, 3, length(listed) - 4)")
+        restored = f"if(found IS NULL, part, {spelled} || substring(part, {size + 1}))"
+        part = let("found", f"{self.long_strings}[left(part, {size})]", restored)
+        parts = f"transform(split({json_text}, '(?={_LONG_PREFIX})'), part -> {part})"
+        return f"if({self.long_strings} IS NULL, {json_text}, array_join({parts}, ''))"
+
+
+def mark_of(json_text: str) -> str:
+    return f"lpad(hex(xxhash64({json_text})), {_MARK_CHARS}, '#')"
+
 
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and call it ``name`` in ``body``.
@@ -30,25 +69,37 @@ def without_lone_surrogates(json_text: str) -> str:
     return f"if({suspect}, {mended}, {json_text})"
 
 
-def with_printed_numbers(json_text: str) -> str:
-    """JSON text in which each number but a plain integer has become ``NUMBER_MARK`` and its spelling.
+def with_printed_numbers(json_text: str, mark: str) -> str:
+    """JSON text in which each number but a plain integer has become a string of ``mark`` and its spelling.
 
     Parsing would lose the difference between ``4711.10`` and ``4711.1``. Invalid text stays invalid.
     """
     skipped = rf'(?:{JSON_STRING}|[^"0-9-]++|(?:0|-?[1-9][0-9]{{0,17}}+)(?![0-9.eE]))*+'
     number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+(?:[,\]}]|\z))"
-    return rf"""regexp_replace({json_text}, r'\G({skipped})({number})', '$1"{NUMBER_MARK}$2"')"""
+    return rf"""regexp_replace({json_text}, r'\G({skipped})({number})', '$1"' || {mark} || '$2"')"""
 
 
-def without_huge_strings(json_text: str) -> str:
-    """JSON text in which each string of over ``MAX_STRING_CHARS`` has become ``[""]``.
+def lift_long_strings(json_text: str, mark: str) -> str:
+    """A struct of the ``text`` with a short stand-in for each long string or key, and those ``strings`` by stand-in.
 
-    The rest of the answer can then be read, and a column that wants such a string finds it bad.
+    It is null for a text without any. Invalid text stays invalid, as a faulty string is left in place.
     """
-    character = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
-    skipped = rf'(?:[^"]++|"{character}{{0,{MAX_STRING_CHARS}}}+")*+'
-    mended = rf"""regexp_replace({json_text}, r'\G({skipped})"{character}++"', '$1[""]')"""
-    return f"if(octet_length({json_text}) > {MAX_STRING_CHARS}, {mended}, {json_text})"
+    # A string that is never closed matches too, which keeps the search linear.
+    token, long = f"r'(?s){JSON_STRING}?'", f"octet_length(token) > {LONG_STRING_BYTES}"
+    value = f"from_json('[' || token || ']', 'array<string>', map('maxStringLen', '{2**31 - 1}'))"
+
+    def stand_in(string: str) -> str:
+        return f"'{_LONG_PREFIX}' || sha2({mark} || {string}, 256)"
+
+    spelled = f"""coalesce('"' || {stand_in("get(strings, i)")} || '"', get(tokens, i), '')"""
+    lifted = f"""struct(
+        array_join(transform(split({json_text}, {token}), (gap, i) -> gap || {spelled}), '') AS text,
+        map_from_entries(transform(array_distinct(array_compact(strings)), one -> struct({stand_in("one")}, one)))
+            AS strings)"""
+    lifted = let("strings", f"transform(tokens, token -> if({long}, get({value}, 0), NULL))", lifted)
+    tokens = f"regexp_extract_all({json_text}, {token}, 0)"
+    if_any = let("tokens", tokens, f"if(exists(tokens, token -> {long}), {lifted}, NULL)")
+    return f"if(octet_length({json_text}) > {LONG_STRING_BYTES}, {if_any}, NULL)"
 
 
 def path_steps(dotted: str) -> str:
@@ -94,7 +145,7 @@ def json_type(value: str) -> str:
     END"""
 
 
-def leaves(value: str) -> str:
+def leaves(value: str, stand_ins: StandIns) -> str:
     """All scalars in an object, as ``array<struct<key_path, text>>``; null for other values.
 
     A key path joins keys with '.' and adds '[]' per array, as in ``lineItems[].qty``. The tree is
@@ -107,7 +158,8 @@ def leaves(value: str) -> str:
 
     def members(content: str, prefix: str) -> str:
         entries = f"map_entries(try_cast({content} AS MAP<STRING, VARIANT>))"
-        return f"transform({entries}, entry -> {node(prefix + ' || entry.key', 'entry.value')})"
+        key_path = f"{prefix} || {stand_ins.string('entry.key')}"
+        return f"transform({entries}, entry -> {node(key_path, 'entry.value')})"
 
     of_object = members("parent.content", "parent.key_path || '.'")
     element = node("parent.key_path || '[]'", "item")
@@ -122,4 +174,5 @@ def leaves(value: str) -> str:
     while_open = "aggregate({}, {}, (tree, steps) -> if(array_size(tree.open) > 0, {}, tree))"
     lap = while_open.format("sequence(1, steps)", "tree", step)
     walked = while_open.format("array(2, 6, 30, 1000)", start, lap)
-    return f"transform({walked}.done, leaf -> struct(leaf.key_path, string(leaf.content) AS text))"
+    text = stand_ins.string("string(leaf.content)")
+    return f"transform({walked}.done, leaf -> struct(leaf.key_path, {text} AS text))"

@@ -8,7 +8,7 @@ from tallyhouse.functions.cleaning import DATE_SHAPE, NUMBER_NOISE
 from tallyhouse.functions.variants import leaves
 from tallyhouse.model import DATE, DOCUMENT_TYPES, LINE_LIST, TEXT, Field
 from tallyhouse.operators.layout import HEADER, LINE, LINE_LIST_TARGET, mapped_key_paths
-from tallyhouse.operators.payloads import decode, once_per_call
+from tallyhouse.operators.payloads import STAND_INS, decode, once_per_call
 from tallyhouse.operators.stored import aggregate, union_all
 from tallyhouse.sources.tables import Tables
 from tallyhouse.workspace import materialize
@@ -136,7 +136,7 @@ def _answer_looks(parsed: DataFrame) -> DataFrame:
         path -> named_struct('key_path', path, 'text', string(NULL)))"""
     found = (
         decode(parsed)
-        .selectExpr("parse_id", *PROFILE, f"{leaves('answer')} AS leaves")
+        .selectExpr("parse_id", *PROFILE, f"{leaves('answer', STAND_INS)} AS leaves")
         .selectExpr("parse_id", *PROFILE, f"{sightings} AS sightings")
     )
     digits = f"if(text RLIKE r'{PRINTED_NUMBER}', regexp_replace(text, '{NUMBER_NOISE}', ''), NULL)"

@@ -18,7 +18,7 @@ from tallyhouse.operators.layout import (
     targets,
     with_own_paths,
 )
-from tallyhouse.operators.payloads import decode, once_per_call
+from tallyhouse.operators.payloads import STAND_INS, decode, once_per_call
 
 
 def check_documents(
@@ -95,7 +95,7 @@ def clean_fields(
     ``mappings`` rows replace standard paths for single vendors. In place of the payload come:
 
     - ``readable``;
-    - ``printed`` and ``items``, the header's and the lines' values as uncleaned strings;
+    - ``printed`` and ``items``, the header's and the lines' values as uncleaned strings, and their ``STAND_INS``;
     - ``header``, a struct of values that are null unless ok, and ``bad_header``, an array of names;
     - ``lines``, such a struct with ``line_pos`` per element of the line list;
     - ``line_faults``, per element its bad columns joined by commas, or 'lines' if it is no object;
@@ -108,8 +108,8 @@ def clean_fields(
     if mappings is not None:
         answers = with_own_paths(answers, mappings)
 
-    of_header = {t.name: t.clean(f"printed.{t.name}", find.raw(t)) for t in header}
-    of_line = {t.name: t.clean(find.item_text(t), find.raw(t)) for t in line}
+    of_header = {t.name: t.clean(f"printed.{t.name}", find.raw(t), STAND_INS) for t in header}
+    of_line = {t.name: t.clean(find.item_text(t), find.raw(t), STAND_INS) for t in line}
     line_values = {"line_no": "int(NULL)", "line_pos": "index + 1"}
     line_values.update({name: cleaned.value for name, cleaned in of_line.items()})
     line_faults = [f"if(item IS NULL, '{LINE_LIST_TARGET}', NULL)"] + [
@@ -129,7 +129,7 @@ def clean_fields(
         .selectExpr(
             *carried,
             "answer IS NOT NULL AS readable",
-            *("printed", "items", "header"),
+            *("printed", "items", *STAND_INS, "header"),
             f"{_names_where(bad_header)} AS bad_header",
             "lines",
             _per_item(f"array_join(array({', '.join(line_faults)}), ',')") + " AS line_faults",

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.cleaning import Cleaned, clean_date, clean_number, clean_text
-from tallyhouse.functions.variants import path_steps
+from tallyhouse.functions.variants import StandIns, path_steps
 from tallyhouse.model import DATE, DOCUMENT_TYPES, LINE_LIST, TEXT, DocumentType, Field
 from tallyhouse.operators.stored import aggregate
 
@@ -47,12 +47,12 @@ class Target:
         """SQL that fills ``template`` with the standard path for the row's document type."""
         return by_type({k: f and f.path and template.format(f.path) for k, f in self.per_type.items()})
 
-    def clean(self, text: str, raw: str) -> Cleaned:
+    def clean(self, text: str, raw: str, stand_ins: StandIns) -> Cleaned:
         if self.field.data_type == DATE:
-            return clean_date(text)
+            return clean_date(text, stand_ins)
         if self.field.data_type == TEXT:
-            return clean_text(text, raw, keep_empty=self.grain == LINE)
-        return clean_number(text, raw, self.field.data_type)
+            return clean_text(text, raw, stand_ins, keep_empty=self.grain == LINE)
+        return clean_number(text, raw, self.field.data_type, stand_ins)
 
 
 def targets(

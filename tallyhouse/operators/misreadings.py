@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import utc_day
-from tallyhouse.functions.variants import NUMBER_MARK
 from tallyhouse.model import Field
 from tallyhouse.operators.documents import clean_fields
 from tallyhouse.operators.layout import HEADER, LINE, targets, with_loaded_paths
-from tallyhouse.operators.payloads import key_paths
+from tallyhouse.operators.payloads import STAND_INS, key_paths
 from tallyhouse.operators.stored import aggregate
 
 # A number with regular digit groups, and around it at most a sign and a currency or unit.
@@ -42,8 +41,8 @@ def misread_amounts(parsed: DataFrame) -> DataFrame:
 
     def suspects(position: str, values: str, texts: dict[str, str]) -> str:
         flagged = (
-            f"""if({values}.{name} IS NOT NULL AND {text} RLIKE r'[^0-9.]', named_struct(
-                'line_pos', {position}, 'column_name', '{name}', 'printed', {text},
+            f"""if({values}.{name} IS NOT NULL AND {text} RLIKE r'[^0-9.]' AND NOT {STAND_INS.is_number(text)},
+                named_struct('line_pos', {position}, 'column_name', '{name}', 'printed', {STAND_INS.string(text)},
                 'clean_value', CAST({values}.{name} AS DECIMAL(14, 4))), NULL)"""
             for name, text in texts.items()
         )
@@ -61,7 +60,6 @@ def misread_amounts(parsed: DataFrame) -> DataFrame:
             f"""inline({in_header}
                 || flatten(transform(coalesce(items, array()), (item, index) -> {in_line})))""",
         )
-        .where(f"NOT startswith(printed, '{NUMBER_MARK}')")
         .selectExpr("* EXCEPT (printed)", f"CASE {forms} END AS form")
         .where("form IS NOT NULL")
         .distinct()

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.variants import (
     JSON_STRING,
+    StandIns,
     is_container,
     is_object,
     json_type,
     leaves,
     let,
+    lift_long_strings,
+    mark_of,
     with_printed_numbers,
-    without_huge_strings,
     without_lone_surrogates,
 )
 from tallyhouse.model import DOCUMENT_TYPES, LINE_LIST, DocumentType
@@ -27,23 +29,27 @@ BYTE_ORDER_MARK = "X'EFBBBF'"
 BANKING_KEY = r'[{,]"(?:bankingInformation|remitTo)":'
 JSON_LEAF = r"[^\[\]{},]+"
 
+# The columns by which ``decode`` explains the stand-ins in an answer.
+STAND_INS = StandIns("mark", "long_strings")
+
 
 def decode(answers: DataFrame, numbers_as_printed: bool = False) -> DataFrame:
-    """Replace ``payload`` and ``parser_error`` by ``had_bom``, ``answer`` and ``decode_status``.
+    """Replace ``payload`` and ``parser_error`` by ``had_bom``, ``answer``, ``decode_status`` and ``STAND_INS``.
 
     ``answer`` is the parsed JSON, or null unless the status is ``ok``. No input fails a task.
-    Where an object repeats a key the last value counts, which takes a session setting. With
-    ``numbers_as_printed``, numbers are marked strings, which only the cleaners understand.
+    Where an object repeats a key the last value counts, which takes a session setting. Long strings
+    travel beside the answer, which holds short ones in their place. With ``numbers_as_printed``,
+    strings stand in for numbers too.
     """
     answers.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     had_bom = f"coalesce(substring(payload, 1, 3) = {BYTE_ORDER_MARK}, false)"
     text = f"try_validate_utf8(CAST(if({had_bom}, substring(payload, 4), payload) AS STRING))"
     # Spark stops reading after the first JSON value and would accept '{} junk'. So the text is
-    # parsed as [text, seal], with a seal that the text cannot contain: its own hash.
-    body = without_huge_strings("mended")
-    body = with_printed_numbers(body) if numbers_as_printed else body
-    sealed = f"try_parse_json('[' || {body} || ',' || xxhash64(text) || ']')"
-    intact = "answered AND try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(text)"
+    # parsed as [text, seal], with a seal that the text cannot contain: the mark of its own hash.
+    body = "coalesce(lifted.text, mended)"
+    body = with_printed_numbers(body, "mark") if numbers_as_printed else body
+    sealed = f"""try_parse_json('[' || {body} || ',"' || mark || '"]')"""
+    intact = "answered AND try_variant_get(sealed, '$[1]', 'string') = mark"
     return (
         answers.selectExpr(
             "* EXCEPT (payload, parser_error)",
@@ -51,8 +57,9 @@ def decode(answers: DataFrame, numbers_as_printed: bool = False) -> DataFrame:
             f"{had_bom} AS had_bom",
             f"{text} AS text",
         )
-        .selectExpr("*", f"{without_lone_surrogates('text')} AS mended")
-        .selectExpr("* EXCEPT (mended)", f"{sealed} AS sealed")
+        .selectExpr("*", f"{without_lone_surrogates('text')} AS mended", f"{mark_of('text')} AS mark")
+        .selectExpr("*", f"{lift_long_strings('mended', 'mark')} AS lifted")
+        .selectExpr("* EXCEPT (mended, lifted)", "lifted.strings AS long_strings", f"{sealed} AS sealed")
         .selectExpr("* EXCEPT (sealed)", f"if({intact}, variant_get(sealed, '$[0]'), NULL) AS answer")
         .selectExpr(
             "* EXCEPT (answered, text)",
@@ -85,7 +92,7 @@ def key_paths(parsed: DataFrame) -> DataFrame:
     """Per call whose answer is an object: its distinct ``key_paths`` and ``filled_paths``."""
     found = (
         decode(parsed)
-        .selectExpr("parse_id", "vendor", "doc_type", "parsed_at", f"{leaves('answer')} AS leaves")
+        .selectExpr("parse_id", "vendor", "doc_type", "parsed_at", f"{leaves('answer', STAND_INS)} AS leaves")
         .selectExpr(
             "* EXCEPT (leaves)",
             "array_distinct(leaves.key_path) AS key_paths",
@@ -131,6 +138,7 @@ def cut_to_mapped_fields(parsed: DataFrame) -> DataFrame:
         decode(parsed)
         .selectExpr(
             "parse_id",
+            STAND_INS.long_strings,
             f"if({is_object('answer')}, to_json(answer), NULL) AS whole",
             f"CASE doc_type {archived} END AS archived",
         )
@@ -139,7 +147,7 @@ def cut_to_mapped_fields(parsed: DataFrame) -> DataFrame:
             f"whole RLIKE r'{BANKING_KEY}' AS had_banking",
             f"{_leaf_count('archived')} AS kept_leaves",
             f"{_leaf_count('whole')} AS all_leaves",
-            "archived",
+            f"{STAND_INS.in_json('archived')} AS archived",
         )
     )
     return (

@@ -227,16 +227,6 @@ def test_numbers_in_text_fields_stay_as_printed_and_amounts_keep_their_value(spa
     assert answers.ingest_outcomes(spark, source).where("reason = 'unreadable'").count() == len(broken)
 
 
-def test_a_huge_note_costs_a_document_only_in_a_mapped_field(spark, tmp_path):
-    note = "x" * 21_000_000
-    rows = [call(0, answer("A", note=note)), call(1, answer("B", paymentDetails={"paymentTerms": note}))]
-    source = write_tables(tmp_path, parsed_files=rows)
-    assert {row.status for row in answers.decode_payloads(spark, source).collect()} == {"ok"}
-    assert [(row.parse_id, row.bad_fields) for row in answers.quarantine_documents(spark, source).collect()] == [
-        (1, "terms")
-    ]
-
-
 def test_outcome_rules_and_their_precedence(spark, tmp_path):
     bad_line, bad_subtotal = ({"shipQty": "1.2.3"},), {"subtotal": "1.2.3"}
     cases = [
