@@ -31,12 +31,14 @@ def document_types(names: str) -> list[DocumentType]:
 OPTIONS = {
     "output": (str, "table store to write to (default: a new folder in spark.checkpoint.dir)"),
     "tree": (str, "folder holding data/<vendor>/<invoices|oas>, instead of the drop_files table"),
+    "manifest": (str, "Parquet table with the file_path of each file in the tree, instead of listing it"),
     "parser": (pkgutil.resolve_name, "module:function that turns a file's bytes into JSON bytes"),
     "receiver": (pkgutil.resolve_name, "module:function that books one invoice and returns a receipt"),
     "kinds": (document_types, "invoice, oa, or both with a comma between"),
     "mappings": (str, "Parquet table of vendors' own field paths"),
     "cutoffs": (lambda days: days.split(",") if days else [], "days, as yyyy-mm-dd with commas between"),
-    "max_calls": (int, "most parser calls at a time"),
+    "pos": (lambda pos: pos.split(","), "purchase orders with commas between, instead of the po_requests table"),
+    "max_calls": (int, "parser or receiver calls at a time"),
     "url": (str, "JDBC URL of the database"),
     "properties": (json_file, "JSON file of JDBC properties, such as user and password"),
     "line_columns": (json_file, "JSON file from stored to exported column names"),

@@ -34,11 +34,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A declared schema. With an ``upsert_key``, a newer row supersedes older ones of its key."""
+    """A declared schema. With an ``upsert_key``, a newer row supersedes older ones of its key.
+
+    The columns that it is ``looked_up_by`` are written with Bloom filters.
+    """
 
     name: str
     fields: tuple[Field, ...]
     upsert_key: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, name: str, /, upsert_key: tuple[str, ...] = (), **types: str) -> Table:
@@ -110,6 +114,7 @@ INVOICE_SUMMARY = Table(
         Field("source_file", TEXT),
         Field("ingested_at", INSTANT, required=True),
     ),
+    looked_up_by=("po", "invoice_id", "invoice_no"),
 )
 
 INVOICE_LINES = Table(
@@ -129,6 +134,7 @@ INVOICE_LINES = Table(
         Field("net_price", PRICE, "netPrice"),
         Field("extension", MONEY, "extension"),
     ),
+    looked_up_by=("po", "invoice_id"),
 )
 
 # The parser takes every document for an invoice, so an acknowledgement's number and date arrive
@@ -155,6 +161,7 @@ OA_SUMMARY = Table(
         Field("source_file", TEXT),
         Field("ingested_at", INSTANT, required=True),
     ),
+    looked_up_by=("po", "oa_id", "order_no"),
 )
 
 OA_LINES = Table(
@@ -173,6 +180,7 @@ OA_LINES = Table(
         Field("net_price", PRICE, "netPrice"),
         Field("extension", MONEY, "extension"),
     ),
+    looked_up_by=("po", "oa_id"),
 )
 
 INVOICE = DocumentType(

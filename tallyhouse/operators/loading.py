@@ -90,13 +90,18 @@ def checked_batch(checked: DataFrame, kinds: Sequence[DocumentType], order: Sequ
 
 def record_outcomes(change: Change, batch: Batch) -> DataFrame:
     """Decide each file against the tables as they stand in ``change``, and write the outcomes."""
+    decided = decide(batch.files, documents(change.result(), batch.kinds), batch.order)
+    return change.append({LOAD_OUTCOMES: with_new_ids(change, decided)}).read(LOAD_OUTCOMES)
+
+
+def with_new_ids(change: Change, decided: DataFrame) -> DataFrame:
+    """Add ``loaded_at`` to files with a ``slot`` and a ``status``, and a ``doc_id`` to those to be stored."""
     first_id = change.notes.get("last_doc_id", 0) + 1
-    decided = decide(batch.files, documents(change.result(), batch.kinds), batch.order).selectExpr(
+    return decided.selectExpr(
         "*",
         f"if(status = 'stored', {first_id}L + slot, NULL) AS doc_id",
         f"TIMESTAMP '{datetime.now(timezone.utc).isoformat()}' AS loaded_at",
     )
-    return change.append({LOAD_OUTCOMES: decided}).read(LOAD_OUTCOMES)
 
 
 def new_rows(change: Change, batch: Batch, outcomes: DataFrame) -> dict[Table, DataFrame]:
@@ -118,9 +123,13 @@ def new_rows(change: Change, batch: Batch, outcomes: DataFrame) -> dict[Table, D
 
 def append_batch(change: Change, batch: Batch) -> None:
     """Write a batch's outcomes, summaries and lines into ``change``."""
-    if not batch.slots:
-        return
-    change.append(new_rows(change, batch, record_outcomes(change, batch)))
+    if batch.slots:
+        store_documents(change, batch, record_outcomes(change, batch))
+
+
+def store_documents(change: Change, batch: Batch, outcomes: DataFrame) -> None:
+    """Append the ``new_rows``, and use up the batch's ids."""
+    change.append(new_rows(change, batch, outcomes))
     for counter, used in {"last_doc_id": 1, "last_line_id": batch.longest}.items():
         change.notes[counter] = change.notes.get(counter, 0) + batch.slots * used
 

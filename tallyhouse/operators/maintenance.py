@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.model import DOCUMENT_KEY, DOCUMENT_TYPES, DocumentType
-from tallyhouse.operators.stored import documents, lines, sorted_by_po, union_all
+from tallyhouse.operators.stored import documents, lines, sorted_by_po, union_all, with_line_figures
+from tallyhouse.sources.data_files import Keys, remove_rows
 from tallyhouse.sources.tables import Change, Tables, TableStore
 from tallyhouse.workspace import materialize
 
@@ -49,24 +50,34 @@ def named_documents(tables: Tables, requests: DataFrame) -> DataFrame:
 
     They are materialized: with their size known, a few are broadcast past the large tables.
     """
-    named = documents(tables).join(requests.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY)
+    keys = requests.select(*DOCUMENT_KEY).distinct()
+    named = Keys(requests.select("doc_no")).narrow(documents(tables)).join(keys, DOCUMENT_KEY)
     return materialize(named.select(*DOCUMENT_KEY, "doc_id", "po", "total", "source_file"))
 
 
-def delete_documents(change: Change, requests: DataFrame) -> None:
-    """Rewrite the tables that hold requested documents, without them and their lines.
+def with_line_counts(tables: Tables, named: DataFrame) -> DataFrame:
+    """Add ``line_count`` to some of the stored documents."""
+    return with_line_figures(named, Keys(named.select("doc_id")).pick(lines(tables)), "line_count")
 
-    Lines that had no parent before stay, and deleted ids are never handed out again.
+
+def delete_documents(change: Change, requests: DataFrame) -> DataFrame:
+    """``remove_documents`` for the ``named_documents`` of some requests, which are returned."""
+    doomed = named_documents(change.result(), requests)
+    remove_documents(change, doomed)
+    return doomed
+
+
+def remove_documents(change: Change, doomed: DataFrame) -> None:
+    """Take out the documents with some ``doc_type`` and ``doc_id``, and their lines.
+
+    Only the files that hold any are rewritten. Lines that had no parent before stay, and deleted ids
+    are never handed out again.
     """
-    tables = change.result()
-    doomed = named_documents(tables, requests)
-    affected = {row.doc_type for row in doomed.select("doc_type").distinct().collect()}
-    remaining = {}
-    for kind in (kind for kind in DOCUMENT_TYPES if kind.name in affected):
-        ids = doomed.where(f"doc_type = '{kind.name}'").selectExpr(f"doc_id AS {kind.doc_id}")
-        for table in kind.tables:
-            remaining[table] = tables.read(table).join(ids, kind.doc_id, "left_anti")
-    change.replace(remaining)
+    keys = {}
+    for kind in DOCUMENT_TYPES:
+        ids = Keys(doomed.where(f"doc_type = '{kind.name}'").selectExpr(f"doc_id AS {kind.doc_id}"))
+        keys |= dict.fromkeys(kind.tables, ids)
+    remove_rows(change, keys)
 
 
 def _to_copy(source: Tables, change: Change, kinds: Sequence[DocumentType]) -> list[DocumentType]:

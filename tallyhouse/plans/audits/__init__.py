@@ -1,9 +1,11 @@
 """Jobs that check the stored tables and fetch rows for a person to look at."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import PO_REQUESTS
-from tallyhouse.operators import quality
+from tallyhouse.operators import arranging, quality
 from tallyhouse.operators.stored import documents_with
 from tallyhouse.plans.inputs import parser_answers
 from tallyhouse.sources.tables import open_tables
@@ -27,10 +29,10 @@ def load_spot_check(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def lookup_by_po(spark: SparkSession, source: str) -> DataFrame:
-    """Fetch everything stored under the POs in ``po_requests``."""
+def lookup_by_po(spark: SparkSession, source: str, pos: Sequence[str] = ()) -> DataFrame:
+    """Fetch everything stored under the given ``pos``, or else under those in ``po_requests``."""
     tables = open_tables(spark, source)
-    return quality.rows_under_pos(tables, tables.read(PO_REQUESTS))
+    return arranging.rows_under_pos(tables, pos or tables.read(PO_REQUESTS))
 
 
 def check_line_arithmetic(spark: SparkSession, source: str) -> DataFrame:

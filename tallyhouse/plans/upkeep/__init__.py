@@ -10,21 +10,15 @@ from tallyhouse.model import (
     DOCUMENT_KEY,
     DOCUMENT_TABLES,
     DOCUMENT_TYPES,
+    FIELD_MAPPINGS,
     ID,
     MONEY,
     MONEY_SUM,
     TEXT,
     Table,
 )
-from tallyhouse.operators import loading, maintenance, quality
-from tallyhouse.operators.stored import (
-    DOCUMENT_ID,
-    aggregate,
-    documents_with,
-    lines,
-    union_all,
-    with_line_figures,
-)
+from tallyhouse.operators import arranging, loading, maintenance, quality, remapping
+from tallyhouse.operators.stored import aggregate, documents_with, union_all
 from tallyhouse.plans.inputs import own_layouts, parser_answers
 from tallyhouse.sources import deliveries, exports
 from tallyhouse.sources.database import Database, mirror
@@ -42,13 +36,36 @@ def create_document_tables(spark: SparkSession, source: str, output: str | None
     return quality.column_census(created)
 
 
+def compact_store(
+    spark: SparkSession, source: str, output: str | None = None, max_file_rows: int = arranging.MAX_FILE_ROWS
+) -> DataFrame:
+    """Sort what loads and deletions have added to a store into files of narrow PO ranges, and describe those.
+
+    For an existing store, give it as both source and ``output``.
+    """
+    store = maintenance.clone_tables(open_tables(spark, source), output)
+    arranging.arrange(store, max_file_rows)
+    return arranging.describe_runs(store.latest())
+
+
+def index_store_by_po(
+    spark: SparkSession, source: str, output: str | None = None, mappings: str | None = None
+) -> DataFrame:
+    """Keep a store arranged by PO across a load, and show how many rows a look-up of each PO then reads."""
+    store = maintenance.clone_tables(open_tables(spark, source), output)
+    arranging.arrange(store)
+    loading.load_documents(store, parser_answers(spark, source), mappings=own_layouts(spark, mappings))
+    arranging.arrange(store)
+    return arranging.lookup_costs(store.latest())
+
+
 def cascade_delete(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Delete the requested documents with their lines, and count what went and what is left."""
     tables = open_tables(spark, source)
     store, requests = maintenance.clone_tables(tables, output), tables.read(DELETE_REQUESTS)
-    before = store.latest()
-    store.update(lambda change: maintenance.delete_documents(change, requests))
-    gone = _requested(before, requests).selectExpr("doc_type", "vendor", "line_count AS lines_gone")
+    attempts = []
+    store.update(lambda change: attempts.append((change.base, maintenance.delete_documents(change, requests))))
+    gone = maintenance.with_line_counts(*attempts[-1]).selectExpr("doc_type", "vendor", "line_count AS lines_gone")
     return aggregate(
         union_all([gone, documents_with(store.latest(), "line_count")]),
         ["doc_type", "vendor"],
@@ -91,6 +108,27 @@ def replace_documents(
     )
 
 
+def repair_documents(
+    spark: SparkSession, source: str, output: str | None = None, mappings: str | None = None
+) -> DataFrame:
+    """Read the answers that a store has loaded again by new mappings, repair it, and show what changed.
+
+    The mappings are those of ``field_mappings``, unless another table is named.
+    """
+    tables = open_tables(spark, source)
+    store, layouts = maintenance.clone_tables(tables, output), own_layouts(spark, mappings)
+    return remapping.remap_documents(store, parser_answers(spark, source), layouts or tables.read(FIELD_MAPPINGS))
+
+
+def remap_loaded_documents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load a new store by the standard layout, repair it by ``field_mappings``, and return all its repairs."""
+    store = maintenance.clone_tables(open_tables(spark, source), output)
+    if not store.latest().has(loading.LOAD_OUTCOMES):
+        loading.load_documents(store, parser_answers(spark, source))
+    repair_documents(spark, source, store.root)
+    return store.latest().read(remapping.REPAIRS)
+
+
 def load_relational_database(
     spark: SparkSession,
     source: str,
@@ -156,10 +194,13 @@ def feed_business_system(
 
     There is a run for the documents loaded before each cutoff day, and one for all. On an existing
     ledger, the latest run only catches up with new invoices; ``retries`` further runs then send the
-    refused ones again. Without a ``receiver`` this is a rehearsal.
+    refused ones again. Without a ``receiver`` this is a rehearsal, whose ledger is kept apart in
+    ``<output>/rehearsal``, so that it marks nothing as delivered for the real receiver.
     """
     tables, store = open_tables(spark, source), TableStore(spark, output)
-    receiver = receiver or deliveries.trial_receiver(header_columns, line_columns)
+    if not receiver:
+        receiver = deliveries.trial_receiver(header_columns, line_columns)
+        store = TableStore(spark, f"{store.root}/rehearsal")
     feed = deliveries.Feed(receiver, header_columns, line_columns, scale, max_calls)
     finished = deliveries.last_run(store)
     for run_no, day in list(enumerate(cutoffs, start=1))[finished:]:
@@ -172,5 +213,4 @@ def feed_business_system(
 
 def _requested(tables: Tables, requests: DataFrame) -> DataFrame:
     """The documents that ``requests`` name, with their line counts."""
-    named = maintenance.named_documents(tables, requests)
-    return with_line_figures(named, lines(tables).join(named, DOCUMENT_ID, "semi"), "line_count")
+    return maintenance.with_line_counts(tables, maintenance.named_documents(tables, requests))

@@ -15,7 +15,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from urllib.parse import unquote
@@ -55,9 +55,9 @@ class Tables:
         """Paths that will always hold just the table's present rows. A store's folders never change."""
         return self.paths(table)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never written."""
-        paths = self.paths(table)
+    def read(self, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some ``paths`` of it; none if it was never written."""
+        paths = self.paths(table) if paths is None else paths
         if not paths:
             nulls = (F.lit(None).cast(f.data_type).alias(f.name) for f in table.fields)
             return self.spark.range(0).select(*nulls).limit(0)
@@ -182,8 +182,7 @@ class TableStore:
     def _merge(self, table: Table, generation: int, change: Change) -> None:
         small = self._generation(change.base, table, generation)
         if len(small) > 1:
-            merged = change.new_path(table.name, "-merged" * (generation + 1))
-            Tables(self.spark, {table.name: small}).read(table).write.parquet(merged)
+            merged = change.write(table, change.base.read(table, small), "-merged" * (generation + 1))
             change.folders[table.name] = [*(p for p in change.base.paths(table) if p not in small), merged]
 
 
@@ -200,10 +199,15 @@ class Change:
         self.notes = dict(base.notes)
         self._made: list[str] = []
 
-    def new_path(self, name: str, suffix: str = "") -> str:
-        """A folder for this change alone to write to."""
-        path = f"{self.store.root}/data/{name}/{uuid.uuid4().hex}{suffix}"
+    def write(self, table: Table, rows: DataFrame, suffix: str = "") -> str:
+        """Write rows to a new folder, which is not part of the table until it is put into ``folders``."""
+        typed = conform(rows, table)
+        if table.upsert_key:
+            typed = typed.selectExpr("*", f"{self.base.version + 1}L AS row_version")
+        path = f"{self.store.root}/data/{table.name}/{uuid.uuid4().hex}{suffix}"
         self._made.append(path)
+        filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in table.looked_up_by}
+        typed.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", "true").parquet(path)
         return path
 
     def append(self, rows: Mapping[Table, DataFrame]) -> Tables:
@@ -239,17 +243,9 @@ class Change:
 
     def _write(self, rows: Mapping[Table, DataFrame]) -> Tables:
         spark = self.base.spark
-        paths = concurrently(spark, (partial(self._write_table, *item) for item in rows.items()))
+        paths = concurrently(spark, (partial(self.write, *item) for item in rows.items()))
         return Tables(spark, {table.name: [path] for table, path in zip(rows, paths)})
 
-    def _write_table(self, table: Table, rows: DataFrame) -> str:
-        typed = conform(rows, table)
-        if table.upsert_key:
-            typed = typed.selectExpr("*", f"{self.base.version + 1}L AS row_version")
-        path = self.new_path(table.name)
-        typed.write.parquet(path)
-        return path
-
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Keep exactly the table's columns and types; a null in a required column fails the action."""

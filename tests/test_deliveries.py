@@ -84,3 +84,11 @@ def test_retries_and_stops_keep_the_reference_and_spare_delivered_invoices(spark
     assert feed(retries=1) == [(1, "delivered"), (2, "delivered")] and received() == {"I2": sent["I2"]}
     tables["invoice_summary"].append(invoice(3))
     assert feed() == [(1, "reopened"), (2, "reopened")] and not received()
+
+
+def test_a_rehearsal_does_not_keep_an_invoice_from_the_real_receiver(spark, tmp_path):
+    tables = {"invoice_summary": [invoice(1, invoice_date=date(2025, 1, 1))], "oa_summary": [acknowledgement(1)]}
+    source, store = write_tables(tmp_path / "tables", **tables), tmp_path / "store"
+    assert feed_business_system(spark, source, store, cutoffs=()).first().status == "delivered"
+    ledger = feed_business_system(spark, source, store, lambda message: Receipt(7, Decimal(0)), cutoffs=())
+    assert ledger.select("attempts", "lines_received").collect() == [(1, 7)]

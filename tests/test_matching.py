@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import model
 from tallyhouse.operators import companions, lump_sums
-from tallyhouse.operators.quality import rows_under_pos
+from tallyhouse.operators.arranging import rows_under_pos
 from tallyhouse.operators.statements import ACCEPTED_LINES, REJECTED_LINES, STATEMENTS, load_statements
 from tallyhouse.plans import insights, loads, matching, streams, upkeep
 from tallyhouse.plans.catalog import stated_sql
