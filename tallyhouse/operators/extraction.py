@@ -5,84 +5,109 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import utc_day
-from tallyhouse.model import DOCUMENT_TYPES, TEXT, Table
+from tallyhouse.model import DOCUMENT_TYPES, ID, TEXT, Table
 from tallyhouse.operators.layout import quoted, standard_paths, with_loaded_paths
 from tallyhouse.operators.payloads import ANSWERED
 from tallyhouse.operators.skew import along, join_per_key, rows_before
 from tallyhouse.operators.stored import aggregate, union_all
-from tallyhouse.sources.folders import WaitingFiles, contents_of, sha256_of
+from tallyhouse.sources.contents import Reader
+from tallyhouse.sources.folders import WaitingFiles, sha256_of
+from tallyhouse.sources.journal import AnswerJournal, open_journal
 from tallyhouse.sources.parsers import (
     DEFAULT_TIMEOUT_SECONDS,
-    IsolatedParser,
     Parser,
+    ParserPool,
+    Reply,
     embedded_answer,
     trimmed_answer,
 )
 from tallyhouse.sources.tables import TableStore
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, scratch_folder, task_count
 
 CONTENT = ["content_sha256"]
 
 NOT_READ = "file could not be read"
 
 # Answers that were paid for, trimmed to the standard paths of all types and to ``extra_paths``.
-SAVED_ANSWERS = Table.of("saved_answers", content_sha256=TEXT, extra_paths="array<string>", answer="binary")
+SAVED_ANSWERS = Table.of(
+    "saved_answers",
+    content_sha256=TEXT,
+    extra_paths="array<string>",
+    answer="binary",
+    payload_bytes=ID,
+    payload_sha256=TEXT,
+)
 
 _STANDARD_PATHS = sorted({path for kind in DOCUMENT_TYPES for path in standard_paths(kind)})
 
+_ANSWERS_PER_BATCH = 256
+
 
 @dataclass(frozen=True)
 class Extractor:
-    """A parser, how many calls of it may run at a time, and how many seconds one may take."""
+    """A parser, how many calls of it run at a time, and how many seconds one may take.
+
+    Without ``max_calls``, each core makes one call at a time. A higher number than there are cores suits
+    a parser that mostly waits for a service: each task then keeps several calls in flight.
+    """
 
     parser: Parser = embedded_answer
     max_calls: int | None = None
     timeout: float = DEFAULT_TIMEOUT_SECONDS
 
-    def call(self, files: WaitingFiles, chosen: DataFrame) -> DataFrame:
-        """Parse the ``chosen`` files, given as ``file_path``, ``content_sha256`` and ``extra_paths``.
+    def call(self, files: WaitingFiles, chosen: DataFrame, journal: AnswerJournal) -> DataFrame:
+        """Parse the ``chosen`` files, given by address, ``file_path``, ``content_sha256`` and ``extra_paths``.
 
         The task that reads a file also parses it and trims the ``answer``, so neither the file nor
-        the raw answer goes any further. Every action on the result calls the parser anew.
+        the raw answer goes any further. Each result is in the journal before the next call takes its place.
         """
-        parser, timeout, root = self.parser, self.timeout, files.root
-        returns = f"""sent_path string, {SAVED_ANSWERS.schema},
-            payload_bytes bigint, payload_sha256 string, parser_error string"""
-        results = pa.schema(
-            {
-                "answer": pa.binary(),
-                "payload_bytes": pa.int64(),
-                "payload_sha256": pa.string(),
-                "parser_error": pa.string(),
-            }
-        )
+        spark, read = chosen.sparkSession, files.reader
+        calls = self.max_calls or task_count(spark)
+        tasks = min(calls, spark.sparkContext.defaultParallelism) if self.max_calls else calls
+        returns = f"sent_path string, {SAVED_ANSWERS.schema}, parser_error string, answer_from string"
+        schema = to_arrow_schema(StructType.fromDDL(returns))
 
         def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(IsolatedParser(parser, timeout)) as isolated:
-                for batch in batches:
-                    asked = batch.select(["content_sha256", "extra_paths"])
-                    rows = zip(contents_of(batch, root), asked.to_pylist())
-                    got = pa.RecordBatch.from_pylist([_call(isolated, c, **row) for c, row in rows], results)
-                    columns = [batch["file_path"], *asked.columns, *got.columns]
-                    yield pa.record_batch(columns, ["sent_path", *asked.schema.names, *results.names])
+            own_calls = len(range(TaskContext.get().partitionId(), calls, tasks))
+            with closing(ParserPool(self.parser, self.timeout, own_calls)) as pool:
+                results = _results((file for batch in batches for file in batch.to_pylist()), read, pool, journal)
+                while rows := list(islice(results, _ANSWERS_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(rows, schema)
 
-        wanted = chosen.select("file_path", *CONTENT, "extra_paths")
-        return files.for_reading(wanted, self.max_calls).mapInArrow(parse, returns)
+        return files.dealt(chosen, tasks).mapInArrow(parse, returns)
 
 
-def _call(parser: IsolatedParser, content: bytes | None, content_sha256: str, extra_paths: list[str]) -> dict:
+def _results(files: Iterator[dict], read: Reader, pool: ParserPool, journal: AnswerJournal) -> Iterator[dict]:
     """A file that has changed since it was hashed is left for the next run."""
-    payload, error = parser.call(content) if sha256_of(content) == content_sha256 else (None, NOT_READ)
-    if payload is None:
-        return {"parser_error": error}
-    answer = trimmed_answer(payload, _STANDARD_PATHS + extra_paths)
-    return {"answer": answer, "payload_bytes": len(payload), "payload_sha256": sha256_of(payload)}
+
+    def saved(reply: Reply) -> dict:
+        result = reply.file | {"parser_error": reply.error}
+        if (payload := reply.payload) is not None:
+            answer = trimmed_answer(payload, _STANDARD_PATHS + result["extra_paths"]).decode()
+            result |= {"answer": answer, "payload_bytes": len(payload), "payload_sha256": sha256_of(payload)}
+        journal.save(result)
+        return result
+
+    for file in files:
+        digest, paths, sent = file["content_sha256"], file["extra_paths"], {"sent_path": file["file_path"]}
+        asked = sent | {"content_sha256": digest, "extra_paths": paths, "answer_from": "parser"}
+        if known := journal.find(digest, paths):
+            yield known | sent
+        elif sha256_of(content := read(file)) == digest:
+            yield from map(saved, pool.submit(asked, content))
+        else:
+            yield asked | {"parser_error": NOT_READ}
+    yield from map(saved, pool.finish())
 
 
 def processing_order(files: DataFrame) -> DataFrame:
@@ -91,9 +116,17 @@ def processing_order(files: DataFrame) -> DataFrame:
     return numbered.selectExpr("* EXCEPT (rank)", "rank + 1 AS run_order")
 
 
-def extraction_report(files: WaitingFiles, extractor: Extractor) -> DataFrame:
-    """Parse each distinct content once, and give per file its answer's size and digest, or the error."""
-    figures = materialize(extractor.call(files, _contents(files, None)).drop("answer"))
+def extraction_report(files: WaitingFiles, extractor: Extractor, store: TableStore | None = None) -> DataFrame:
+    """Parse each distinct content once, and give per file its answer's size and digest, or the error.
+
+    A ``store`` keeps the answers, so that neither a restart nor a later load pays for them again.
+    """
+    waiting, spark = _contents(files, None), files.catalog.sparkSession
+    if store:
+        figures = _saved_or_parsed(files, waiting, extractor, store)
+    else:
+        with open_journal(spark, scratch_folder(spark, "journal")) as journal:
+            figures = materialize(extractor.call(files, waiting, journal).drop("answer"))
     return files.catalog.join(figures, CONTENT, "left").selectExpr(
         "file_path",
         "content_sha256",
@@ -115,22 +148,14 @@ def answers_for(
 
     ``answer_from`` is the first that applies: ``history`` if a past call in that table was answered,
     ``earlier_run`` if the store has saved an answer with all paths that are needed now, ``parser``
-    for the first file of its content, and else ``copy``. New answers are saved at once, whatever
-    they hold. A failure is no answer, and is tried again by the next run.
+    for the first file of its content, and else ``copy``. New answers are saved as they come, whatever
+    they hold, so a stop costs only the calls in flight. A failure is no answer, and the next run tries again.
     """
     waiting, found = _contents(files, mappings), []
     if history is not None:
         found.append(materialize(_from_history(waiting, history)))
         waiting = waiting.join(found[-1], CONTENT, "left_anti")
-    if (tables := store.latest()).has(SAVED_ANSWERS):
-        found.append(materialize(_from_saved(waiting, tables.read(SAVED_ANSWERS))))
-        waiting = waiting.join(found[-1], CONTENT, "left_anti")
-
-    new = materialize(extractor.call(files, waiting))
-    if not (paid_for := new.where("answer IS NOT NULL")).isEmpty():
-        store.update(lambda change: change.append({SAVED_ANSWERS: paid_for}))
-
-    answers = union_all([*found, new.selectExpr("*", "'parser' AS answer_from")])
+    answers = union_all([*found, _saved_or_parsed(files, waiting, extractor, store)])
     return files.catalog.join(answers, CONTENT, "left").selectExpr(
         *files.catalog.columns,
         "if(answer_from = 'parser' AND file_path != sent_path, 'copy', answer_from) AS answer_from",
@@ -139,6 +164,18 @@ def answers_for(
     )
 
 
+def _saved_or_parsed(files: WaitingFiles, waiting: DataFrame, extractor: Extractor, store: TableStore) -> DataFrame:
+    found = []
+    if (tables := store.latest()).has(SAVED_ANSWERS):
+        found.append(materialize(_from_saved(waiting, tables.read(SAVED_ANSWERS))))
+        waiting = waiting.join(found[-1], CONTENT, "left_anti")
+    with open_journal(store.spark, f"{store.root}/answer_journal") as journal:
+        new = materialize(extractor.call(files, waiting, journal))
+        if not (paid_for := new.where("answer IS NOT NULL")).isEmpty():
+            store.update(lambda change: change.append({SAVED_ANSWERS: paid_for}))
+    return union_all([*found, new])
+
+
 def _contents(files: WaitingFiles, mappings: DataFrame | None) -> DataFrame:
     """Each distinct content, its first file, and the paths beyond the standard that its files are read by."""
     readable = with_loaded_paths(files.catalog.where("content_sha256 IS NOT NULL"), mappings)
@@ -146,9 +183,9 @@ def _contents(files: WaitingFiles, mappings: DataFrame | None) -> DataFrame:
     return aggregate(
         readable,
         CONTENT,
-        file_path="min(file_path)",
+        first=f"min(struct({', '.join(dict.fromkeys(['file_path', *files.address]))}))",
         extra_paths=f"sort_array(array_distinct(flatten(collect_set({extra}))))",
-    )
+    ).select(*CONTENT, "extra_paths", "first.*")
 
 
 def _from_history(waiting: DataFrame, history: DataFrame) -> DataFrame:
@@ -168,7 +205,8 @@ def _from_saved(waiting: DataFrame, saved: DataFrame) -> DataFrame:
     usable = saved.join(waiting.withColumnRenamed("extra_paths", "needed"), CONTENT).where(
         "size(array_except(needed, extra_paths)) = 0"
     )
-    return aggregate(usable, CONTENT, answer="first(answer)", answer_from="'earlier_run'")
+    one = aggregate(usable, CONTENT, saved="first(struct(answer, payload_bytes, payload_sha256))")
+    return one.selectExpr(*CONTENT, "saved.*", "'earlier_run' AS answer_from")
 
 
 def plan_extractions(files: WaitingFiles, parsed: DataFrame) -> DataFrame:

@@ -14,21 +14,28 @@ from tallyhouse.model import (
     DocumentType,
 )
 from tallyhouse.operators.stored import union_all
-from tallyhouse.sources.folders import WaitingFiles, list_tree
+from tallyhouse.sources.filesystem import arrow_can_open
+from tallyhouse.sources.folders import WaitingFiles, list_tree, listed_in, parquet_catalog
 from tallyhouse.sources.tables import open_tables
 
 READERS_PER_SPLIT = "spark.tallyhouse.readersPerSplit"
 
+# Spark makes no split of less than the first size, though the second is enough answers to keep a task busy.
+SMALLEST_SPLIT_BYTES = 4 << 20
+BYTES_PER_READER = 1 << 19
+
 
 def parser_answers(spark: SparkSession, source: str) -> DataFrame:
     """``parsed_files``. Raw answers may hold bank details, so they are decoded where they are read.
 
-    Decoding costs far more than reading. Where the table has fewer row groups than the cluster has
-    cores, set ``READERS_PER_SPLIT``: that many tasks then read each split and share out its rows.
+    Decoding costs far more than reading. So where a table is too small to give every core a split, several
+    tasks read each split and share out its rows. ``READERS_PER_SPLIT`` overrides how many do.
     """
     answers = open_tables(spark, source).read(PARSED_FILES)
-    readers = int(spark.conf.get(READERS_PER_SPLIT, "1"))
-    if readers == 1:
+    size = int(str(answers._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    tasks = min(size // BYTES_PER_READER, spark.sparkContext.defaultParallelism)
+    readers = int(spark.conf.get(READERS_PER_SPLIT, None) or tasks // (size // SMALLEST_SPLIT_BYTES + 1))
+    if readers <= 1:
         return answers
     shares = union_all(answers.where(f"pmod(hash(parse_id), {readers}) = {share}") for share in range(readers))
     # This always holds. It only keeps the optimizer from copying the long decoding into every share.
@@ -36,12 +43,24 @@ def parser_answers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def waiting_files(
-    spark: SparkSession, source: str, tree: str | None, kinds: Sequence[DocumentType] = DOCUMENT_TYPES
+    spark: SparkSession,
+    source: str,
+    tree: str | None,
+    manifest: str | None = None,
+    kinds: Sequence[DocumentType] = DOCUMENT_TYPES,
 ) -> WaitingFiles:
     """The files of the real folder ``tree`` if there is one, else those in ``drop_files``."""
-    if tree:
-        return WaitingFiles.of_tree(list_tree(spark.range(1), tree), tree, kinds)
-    return WaitingFiles.of_table(open_tables(spark, source).read(DROP_FILES), kinds)
+    if tree or manifest:
+        return WaitingFiles.of_tree(tree_listing(spark, tree, manifest), tree, kinds)
+    tables = open_tables(spark, source)
+    if any(map(arrow_can_open, tables.paths(DROP_FILES))):
+        return WaitingFiles.in_parquet(parquet_catalog(tables.read(DROP_FILES), kinds))
+    return WaitingFiles.of_table(tables.read(DROP_FILES), kinds)
+
+
+def tree_listing(spark: SparkSession, tree: str | None, manifest: str | None) -> DataFrame:
+    """The paths in ``tree``: by the Parquet table ``manifest`` if a job was given one, else by listing its folders."""
+    return listed_in(spark.read.parquet(str(manifest)), tree) if manifest else list_tree(spark.range(1), tree)
 
 
 def own_layouts(spark: SparkSession, mappings: str | None) -> DataFrame | None:

@@ -1,24 +1,25 @@
 """Jobs about the files in the drop folders and the parser calls spent on them.
 
 Where a job takes ``tree``, that is a real folder holding ``data/<vendor>/<invoices|oas>``, to be
-used instead of the ``drop_files`` table.
+used instead of the ``drop_files`` table. A ``manifest`` is a Parquet table with the ``file_path`` of each
+of the tree's files, such as a storage inventory; with one, no folder is listed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import DROP_FILES, PARSED_FILES
 from tallyhouse.operators import extraction
-from tallyhouse.plans.inputs import waiting_files
-from tallyhouse.sources.folders import describe_files, list_tree, route
+from tallyhouse.plans.inputs import tree_listing, waiting_files
+from tallyhouse.sources.folders import describe_files, route
 from tallyhouse.sources.parsers import DEFAULT_TIMEOUT_SECONDS, Parser, embedded_answer
-from tallyhouse.sources.tables import open_tables
+from tallyhouse.sources.tables import TableStore, open_tables
 from tallyhouse.workspace import materialize
 
 
-def scan_documents(spark: SparkSession, source: str, tree: str | None = None) -> DataFrame:
+def scan_documents(spark: SparkSession, source: str, tree: str | None = None, manifest: str | None = None) -> DataFrame:
     """List the waiting documents with their folder's vendor and type, in processing order."""
-    if tree:
-        listing = describe_files(route(list_tree(spark.range(1), tree)), tree)
+    if tree or manifest:
+        listing = describe_files(route(tree_listing(spark, tree, manifest)), tree)
     else:
         files = open_tables(spark, source).read(DROP_FILES)
         listing = files.selectExpr("file_path", "bigint(length(content)) AS size_bytes")
@@ -33,15 +34,22 @@ def extract_documents(
     parser: Parser = embedded_answer,
     max_calls: int | None = None,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
+    manifest: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Run each waiting file through the parser, and report its answer's digest or its failure."""
-    extractor = extraction.Extractor(parser, max_calls, timeout)
-    return extraction.extraction_report(waiting_files(spark, source, tree), extractor)
+    """Run each waiting file through the parser, and report its answer's digest or its failure.
 
+    With an ``output``, the trimmed answers are saved there as they come, for a restart or a later load.
+    """
+    files, extractor = waiting_files(spark, source, tree, manifest), extraction.Extractor(parser, max_calls, timeout)
+    return extraction.extraction_report(files, extractor, TableStore(spark, output) if output else None)
 
-def plan_extractions(spark: SparkSession, source: str, tree: str | None = None) -> DataFrame:
+
+def plan_extractions(
+    spark: SparkSession, source: str, tree: str | None = None, manifest: str | None = None
+) -> DataFrame:
     """Say which waiting files need a paid parser call, and which can borrow another's answer."""
-    files = waiting_files(spark, source, tree)
+    files = waiting_files(spark, source, tree, manifest)
     return extraction.plan_extractions(files, open_tables(spark, source).read(PARSED_FILES))
 
 

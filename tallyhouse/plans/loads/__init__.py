@@ -4,9 +4,12 @@ Each loads into the table store ``output``. A new store starts as a copy of the
 tables; an existing one is added to, so any of these jobs can simply be run again.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import utc_midnight
@@ -24,12 +27,15 @@ from tallyhouse.model import (
     DocumentType,
 )
 from tallyhouse.operators import loading, maintenance, review
-from tallyhouse.operators.extraction import SAVED_ANSWERS, Extractor
+from tallyhouse.operators.extraction import CONTENT, SAVED_ANSWERS, Extractor, extraction_report
 from tallyhouse.operators.reconciliation import PO_STATUS, refresh_po_status
+from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.statements import STATEMENTS, load_statements
 from tallyhouse.operators.stored import aggregate, documents, documents_with, union_all
 from tallyhouse.plans.inputs import own_layouts, parser_answers, waiting_files
 from tallyhouse.sources.exports import export_matched
+from tallyhouse.sources.folders import WaitingFiles
+from tallyhouse.sources.metering import Meter
 from tallyhouse.sources.parsers import DEFAULT_TIMEOUT_SECONDS, Parser, embedded_answer
 from tallyhouse.sources.tables import Tables, TableStore, open_tables
 from tallyhouse.workspace import concurrently
@@ -67,13 +73,14 @@ def ingest_drop_folders(
     max_calls: int | None = None,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
     mappings: str | None = None,
+    manifest: str | None = None,
 ) -> DataFrame:
     """Find, parse, check and store the waiting files, and return the documents that were added.
 
-    The files are those of the folder ``tree``, or else of ``drop_files``. All are read by the
-    standard layout, unless ``mappings`` names a Parquet table of vendors' own paths.
+    The files are those of the folder ``tree`` or its ``manifest``, or else of ``drop_files``. All are read
+    by the standard layout, unless ``mappings`` names a Parquet table of vendors' own paths.
     """
-    store, files = _target(spark, source, output), waiting_files(spark, source, tree, kinds)
+    store, files = _target(spark, source, output), waiting_files(spark, source, tree, manifest, kinds)
     extractor = Extractor(parser, max_calls, timeout)
     added = loading.load_files(store, files, extractor, kinds, own_layouts(spark, mappings))
     figures = ("line_count", "line_total")
@@ -92,6 +99,7 @@ def ingest_without_reparsing(
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
     mappings: str | None = None,
     cutoffs: Sequence[str] = ("2026-04-08",),
+    manifest: str | None = None,
 ) -> DataFrame:
     """Load a growing folder tree, paying for no answer twice, and say where each file's answer came from.
 
@@ -99,7 +107,7 @@ def ingest_without_reparsing(
     saved answers, those in the source's ``parsed_files`` are reused.
     """
     tables, store = open_tables(spark, source), _target(spark, source, output)
-    files, extractor = waiting_files(spark, source, tree), Extractor(parser, max_calls, timeout)
+    files, extractor = waiting_files(spark, source, tree, manifest), Extractor(parser, max_calls, timeout)
     load = partial(
         loading.load_files,
         mappings=own_layouts(spark, mappings),
@@ -205,6 +213,43 @@ def resume_interrupted_ingest(
     )
 
 
+def resume_interrupted_parsing(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    tree: str | None = None,
+    parser: Parser = embedded_answer,
+    max_calls: int = 16,
+    timeout: float = DEFAULT_TIMEOUT_SECONDS,
+    manifest: str | None = None,
+    stop_at: float = 0.25,
+) -> DataFrame:
+    """A recovery drill: kill a load while it parses, run it again, and show what each file cost.
+
+    The first attempt's tasks are killed once the share ``stop_at`` of the contents is answered, so Spark logs
+    crashed workers. ``paid_calls`` and ``answered_in`` come from a record that the parser keeps itself, in
+    the store, which must therefore be on a shared mount.
+    """
+    store, files = _target(spark, source, output), waiting_files(spark, source, tree, manifest)
+    meter = Meter(f"{store.root}/parser_record")
+    stop_after = 0 if store.latest().has(loading.LOAD_OUTCOMES) else math.ceil(stop_at * _answerable(files, parser))
+    if not meter.has_given(stop_after):
+        try:
+            loading.load_files(store, files, Extractor(meter.metered(parser, 1, stop_after), max_calls, timeout))
+        except (Py4JJavaError, PySparkException):
+            if not meter.has_given(stop_after):
+                raise
+
+    restarted = TableStore(spark, store.root)
+    loading.load_files(restarted, files, Extractor(meter.metered(parser, 2), max_calls, timeout))
+    file = "struct(file_path, content_sha256) AS file"
+    outcomes = loading.final_outcomes(restarted.latest()).selectExpr("*", file)
+    paid = aggregate(meter.answers(spark), CONTENT, paid_calls="int(count(*))", answered_in="max(attempt)")
+    return join_per_key(outcomes.join(files.catalog.selectExpr(file), "file"), paid, CONTENT, "left").selectExpr(
+        "file_path", *CONTENT, "coalesce(paid_calls, 0) AS paid_calls", "answered_in", "doc_no", "status", "reason"
+    )
+
+
 def ingest_and_reconcile(
     spark: SparkSession, source: str, output: str | None = None, mappings: str | None = None
 ) -> DataFrame:
@@ -241,6 +286,7 @@ def cross_validate_backlog(
     parser: Parser = embedded_answer,
     max_calls: int | None = None,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
+    manifest: str | None = None,
 ) -> DataFrame:
     """Run the whole chain on one store: load everything, match three ways, report, and export.
 
@@ -250,7 +296,7 @@ def cross_validate_backlog(
     tables, store = open_tables(spark, source), _target(spark, source, output)
     mappings, extractor = tables.read(FIELD_MAPPINGS), Extractor(parser, max_calls, timeout)
     loading.load_documents(store, parser_answers(spark, source), mappings=mappings)
-    loading.load_files(store, waiting_files(spark, source, tree), extractor, mappings=mappings)
+    loading.load_files(store, waiting_files(spark, source, tree, manifest), extractor, mappings=mappings)
     load_statements(store, tables.read(STATEMENT_LINES))
     store.update(review.write_review_tables)
     loaded = store.latest()
@@ -265,6 +311,14 @@ def _target(
     return store
 
 
+def _answerable(files: WaitingFiles, parser: Parser) -> int:
+    """The distinct contents that will get an answer. Only the built-in parser can be asked for free."""
+    contents = files.catalog
+    if parser is embedded_answer:
+        contents = extraction_report(files, Extractor()).where("status = 'ok'")
+    return contents.select(*CONTENT).distinct().count()
+
+
 def _load(spark: SparkSession, source: str, output: str | None, kind: DocumentType) -> Tables:
     return loading.load_documents(_target(spark, source, output, [kind]), parser_answers(spark, source), [kind])
 

@@ -21,6 +21,15 @@ def arrow_path(location: str, mapped: bool = False) -> tuple[fs.FileSystem, str]
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
 
 
+def arrow_can_open(location: str) -> bool:
+    """False for the file systems that only Spark's own readers know."""
+    try:
+        system, path = arrow_path(location)
+        return system.get_file_info(path).type != fs.FileType.NotFound
+    except (OSError, ValueError):
+        return False
+
+
 class Location:
     """A path, resolved with the session's Hadoop configuration."""
 
@@ -35,6 +44,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def names(self) -> list[str]:
+        """What a small folder holds; nothing if it does not exist."""
+        return sorted(one.getPath().getName() for one in self._fs.listStatus(self._path)) if self.exists() else []
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -2,7 +2,8 @@
 
 Real trees are listed and read by executors through Arrow's file systems (a shared mount, HDFS,
 S3 or GCS). Spark's ``binaryFile`` source would gather the whole listing on one machine, and it
-hides empty files and names that start with ``.`` or ``_``, which must get an outcome too.
+hides empty files and names that start with ``.`` or ``_``, which must get an outcome too. Where one
+folder is too full for a task to list, a *manifest*, a table of paths, takes the place of the listing.
 """
 
 from __future__ import annotations
@@ -12,18 +13,23 @@ import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.model import DOCUMENT_TYPES, DocumentType
+from tallyhouse.sources.contents import ParquetReader, Reader, TreeReader
 from tallyhouse.sources.filesystem import arrow_path
 from tallyhouse.workspace import materialize, task_count
 
 TOP_FOLDER = "data"
 LIST_BATCH_ROWS = 10_000
 
+_HASHED = ("* EXCEPT (content)", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS content_sha256")
+
 
 def route(files: DataFrame, kinds: Sequence[DocumentType] = DOCUMENT_TYPES) -> DataFrame:
     """Keep the documents among ``file_path`` rows; add ``vendor``, ``doc_type``, ``source_file``."""
@@ -42,53 +48,48 @@ def route(files: DataFrame, kinds: Sequence[DocumentType] = DOCUMENT_TYPES) -> D
 class WaitingFiles:
     """Documents waiting to be parsed. Jobs work on the small ``catalog``, and leave the bytes in place.
 
-    The catalog is materialized. It has the columns of ``route``, ``modified_at``, and
-    ``content_sha256``, which is null for a file that could not be read. The bytes are in ``table``,
-    or else in real files under ``root``.
+    The catalog is materialized. It has the columns of ``route``, ``size_bytes``, ``modified_at``, and
+    ``content_sha256``, which is null for a file that could not be read. A task fetches a file's bytes
+    with the ``reader``, by the catalog's ``address`` columns. Only those of a ``table`` have to be sent to it.
     """
 
     catalog: DataFrame
+    reader: Reader
+    address: Sequence[str] = ("file_path",)
     table: DataFrame | None = None
-    root: str | None = None
 
     @classmethod
     def of_table(cls, table: DataFrame, kinds: Sequence[DocumentType] = DOCUMENT_TYPES) -> WaitingFiles:
-        """The documents among rows of ``file_path``, ``modified_at`` and ``content``."""
-        hashed = route(table, kinds).selectExpr("* EXCEPT (content)", "sha2(content, 256) AS content_sha256")
-        return cls(materialize(hashed), table=table)
+        """The documents among any rows of ``file_path``, ``modified_at`` and ``content``."""
+        return cls(materialize(route(table, kinds).selectExpr(*_HASHED)), itemgetter("content"), table=table)
+
+    @classmethod
+    def in_parquet(cls, catalog: DataFrame) -> WaitingFiles:
+        """The documents in rows of ``parquet_catalog``."""
+        return cls(materialize(catalog), ParquetReader(), ("data_file", "row_index"))
 
     @classmethod
     def of_tree(
         cls, listing: DataFrame, root: str, kinds: Sequence[DocumentType] = DOCUMENT_TYPES
     ) -> WaitingFiles:
-        """The documents in a ``list_tree`` of ``root``."""
+        """The documents in a ``list_tree`` or a ``listed_in`` of ``root``."""
         described = describe_files(route(listing.select("file_path"), kinds), root, hashed=True)
-        return cls(materialize(route(described.drop("size_bytes"), kinds)), root=_absolute(root))
+        return cls(materialize(route(described, kinds)), TreeReader(_absolute(root)))
 
     def where(self, condition: str) -> WaitingFiles:
         return replace(self, catalog=self.catalog.where(condition))
 
-    def for_reading(self, chosen: DataFrame, tasks: int | None = None) -> DataFrame:
-        """Rows with a ``file_path``, in at most ``tasks`` partitions whose batches suit ``contents_of``."""
-        if self.table is None:
-            return chosen.repartition(tasks or task_count(chosen.sparkSession), "file_path")
-        rows = self.table.select("file_path", "content").join(materialize(chosen), "file_path")
-        return rows.coalesce(tasks) if tasks else rows
+    def dealt(self, chosen: DataFrame, tasks: int) -> DataFrame:
+        """Rows with an address, shared evenly among ``tasks`` partitions in the order that suits the reader."""
+        if self.table is not None:
+            chosen = self.table.select("file_path", "content").join(materialize(chosen), "file_path")
+        return chosen.repartitionByRange(tasks, *self.address).sortWithinPartitions(*self.address)
 
 
-def contents_of(batch: pa.RecordBatch, root: str | None) -> Iterator[bytes | None]:
-    """In a task, each row's bytes in turn, from ``content`` or from under ``root``; None if unreadable."""
-    if root is None:
-        yield from (content.as_py() for content in batch["content"])
-        return
-    system, base = arrow_path(root)
-    for path in batch["file_path"].to_pylist():
-        try:
-            with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                content = stream.read()
-        except OSError:
-            content = None
-        yield content
+def parquet_catalog(scan: DataFrame, kinds: Sequence[DocumentType] = DOCUMENT_TYPES) -> DataFrame:
+    """The documents in a scan of Parquet files, each with the place of its ``content`` instead of the bytes."""
+    placed = scan.selectExpr("*", "_metadata.file_path AS data_file", "_metadata.row_index AS row_index")
+    return route(placed, kinds).selectExpr(*_HASHED)
 
 
 def sha256_of(content: bytes | None) -> str | None:
@@ -127,23 +128,34 @@ def list_tree(polls: DataFrame, root: str) -> DataFrame:
     )
 
 
+def listed_in(manifest: DataFrame, root: str) -> DataFrame:
+    """Each ``file_path`` of a manifest once, relative to ``root`` even if the manifest spells that out."""
+    if not root:
+        raise ValueError("a manifest needs the tree whose files it lists")
+    prefix, path = f"{_absolute(root).rstrip('/')}/", F.col("file_path")
+    relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+    return manifest.select(relative.alias("file_path")).distinct()
+
+
 def describe_files(listing: DataFrame, root: str, hashed: bool = False) -> DataFrame:
-    """Each ``file_path`` with ``size_bytes``, ``modified_at`` and, if ``hashed``, ``content_sha256``."""
+    """Each ``file_path`` with ``size_bytes``, ``modified_at`` and, if ``hashed``, ``content_sha256``.
+
+    Paths at which there is no file, as in a manifest that is out of date, are left out.
+    """
     location = _absolute(root)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = arrow_path(location)
+        (system, base), read = arrow_path(location), TreeReader(location)
         for batch in batches:
             found = system.get_file_info([f"{base}/{path}" for path in batch["file_path"].to_pylist()])
-            digests = map(sha256_of, contents_of(batch, location)) if hashed else [None] * len(batch)
-            yield pa.record_batch(
-                {
-                    "file_path": batch["file_path"],
-                    "size_bytes": pa.array([file.size for file in found], pa.int64()),
-                    "nanos": pa.array([file.mtime_ns for file in found], pa.int64()),
-                    "content_sha256": pa.array(digests, pa.string()),
-                }
-            )
+            digests = [sha256_of(read(row)) for row in batch.to_pylist()] if hashed else [None] * len(batch)
+            described = {
+                "file_path": batch["file_path"],
+                "size_bytes": pa.array([file.size for file in found], pa.int64()),
+                "nanos": pa.array([file.mtime_ns for file in found], pa.int64()),
+                "content_sha256": pa.array(digests, pa.string()),
+            }
+            yield pa.record_batch(described).filter(pa.array([file.is_file for file in found], pa.bool_()))
 
     return (
         listing.select("file_path")

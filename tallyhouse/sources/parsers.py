@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import multiprocessing
-from collections.abc import Callable, Iterable
-from multiprocessing.connection import Connection
+import time
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from multiprocessing.connection import Connection, wait
+from typing import NamedTuple
 
 # From a file's bytes to the JSON answer's bytes. Any exception means failure for that file.
 Parser = Callable[[bytes], bytes]
@@ -55,51 +58,89 @@ def _trimmed(node: object, paths: list[list[str]]) -> str:
     return node.decode() if isinstance(node, bytes) else json.dumps(node)
 
 
-class IsolatedParser:
-    """Runs a parser in a child process, one call at a time.
+class Reply(NamedTuple):
+    """How the call for ``file`` ended: with an answer and no error, or the other way round."""
+
+    file: object
+    payload: bytes | None
+    error: str | None
+
+
+class ParserPool:
+    """Runs up to ``size`` calls of a parser side by side, each in a child process.
 
     A call that hangs or crashes, even in native code, costs only that child; the next call gets
     a new one. Errors name the exception's type alone, since its text might quote the document.
+    A child gets no new call until its reply has been taken, so a stop loses at most ``size`` answers.
     """
 
-    def __init__(self, parser: Parser, timeout: float):
-        self._parser = parser
-        self._timeout = timeout
-        self._child = self._pipe = None
+    def __init__(self, parser: Parser, timeout: float, size: int = 1):
+        self._parser, self._timeout, self._size = parser, timeout, size
+        self._children: dict[Connection, multiprocessing.Process] = {}
+        self._calls: dict[Connection, tuple[object, float]] = {}
+
+    def submit(self, file: object, content: bytes) -> Iterator[Reply]:
+        """Start a call as soon as there is room, giving the replies that have come by then."""
+        yield from self._replies(patience=0)
+        while len(self._calls) >= self._size:
+            yield from self._replies(self._timeout)
+        pipe = next((pipe for pipe in self._children if pipe not in self._calls), None) or self._start()
+        self._calls[pipe] = file, time.monotonic() + self._timeout
+        # A child that has died shows as the end of its pipe, like one that dies of the call.
+        with suppress(OSError):
+            pipe.send_bytes(content)
+
+    def finish(self) -> Iterator[Reply]:
+        """The replies to all calls that are still running."""
+        while self._calls:
+            yield from self._replies(self._timeout)
 
-    def call(self, content: bytes) -> tuple[bytes | None, str | None]:
-        """The answer and no error, or no answer and an error."""
-        if self._child is None:
-            self._start()
+    def close(self) -> None:
+        for pipe in list(self._children):
+            self._stop(pipe)
+
+    def _replies(self, patience: float) -> Iterator[Reply]:
+        until_due = [deadline - time.monotonic() for _, deadline in self._calls.values()]
+        ready, now = wait(list(self._calls), max(0, min([patience, *until_due]))), time.monotonic()
+        for pipe, (file, deadline) in list(self._calls.items()):
+            if pipe in ready or deadline <= now:
+                del self._calls[pipe]
+                yield Reply(file, *self._receive(pipe))
+
+    def _receive(self, pipe: Connection) -> tuple[bytes | None, str | None]:
         try:
-            self._pipe.send_bytes(content)
-            if self._pipe.poll(self._timeout):
-                return self._pipe.recv()
+            if pipe.poll():
+                return pipe.recv()
             error = f"parser gave no answer within {self._timeout} seconds"
         except (EOFError, OSError):
             error = "parser process ended unexpectedly"
-        self.close()
+        self._stop(pipe)
         return None, error
 
-    def close(self) -> None:
-        if self._child is not None:
-            self._child.kill()
-            self._child.join()
-            self._pipe.close()
-            self._child = None
-
-    def _start(self) -> None:
+    def _start(self) -> Connection:
         context = multiprocessing.get_context("fork")
-        self._pipe, far_end = context.Pipe()
-        self._child = context.Process(target=self._answer_calls, args=(far_end,))
-        self._child.start()
+        pipe, far_end = context.Pipe()
+        self._children[pipe] = context.Process(target=self._answer_calls, args=(far_end,))
+        self._children[pipe].start()
         far_end.close()
+        return pipe
+
+    def _stop(self, pipe: Connection) -> None:
+        child = self._children.pop(pipe)
+        child.kill()
+        child.join()
+        pipe.close()
 
     def _answer_calls(self, pipe: Connection) -> None:
-        self._pipe.close()
-        while True:
-            content = pipe.recv_bytes()
-            try:
-                pipe.send((bytes(memoryview(self._parser(content))), None))
-            except Exception as failure:
-                pipe.send((None, f"parser raised {type(failure).__name__}"))
+        # With the inherited ends closed, every child notices when its parent is gone.
+        for inherited in self._children:
+            inherited.close()
+        with suppress(EOFError, OSError):
+            while True:
+                pipe.send(self._attempt(pipe.recv_bytes()))
+
+    def _attempt(self, content: bytes) -> tuple[bytes | None, str | None]:
+        try:
+            return bytes(memoryview(self._parser(content))), None
+        except Exception as failure:
+            return None, f"parser raised {type(failure).__name__}"

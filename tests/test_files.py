@@ -4,9 +4,10 @@ import hashlib
 import json
 import os
 import time
-from contextlib import closing
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import model
@@ -16,7 +17,7 @@ from tallyhouse.operators.loading import LOAD_OUTCOMES
 from tallyhouse.operators.maintenance import delete_documents
 from tallyhouse.plans import intake, loads
 from tallyhouse.sources.folders import WaitingFiles
-from tallyhouse.sources.parsers import IsolatedParser, embedded_answer, trimmed_answer
+from tallyhouse.sources.parsers import embedded_answer, trimmed_answer
 from tallyhouse.sources.tables import TableStore, open_tables
 from tests import brute_force
 from tests.support import answer, assert_same, frame, pdf, plant, read_rows, rows_of, write_tables
@@ -47,6 +48,15 @@ def test_a_real_tree_gives_what_the_table_gives(spark, source, tmp_path, job):
     assert_same(job(spark, source, tree=tree), rows_of(job(spark, source)))
 
 
+@pytest.mark.parametrize("job", [intake.scan_documents, intake.extract_documents])
+def test_a_manifest_gives_what_listing_gives_despite_repeats_and_stale_rows(spark, awkward, tmp_path, job):
+    files = {row["file_path"]: row["content"] for row in read_rows(awkward, model.DROP_FILES)}
+    tree = plant(tmp_path / "drop 100% #1", files | {"data/acme/oas/not announced.pdf": b""})
+    named = [*list(files)[::2], *(f"{tree}/{path}" for path in list(files)[1:]), None, "data/acme/oas/gone.pdf"]
+    pq.write_table(pa.table({"file_path": named}), tmp_path / "manifest.parquet")
+    assert_same(job(spark, awkward, tree=tree, manifest=tmp_path / "manifest.parquet"), rows_of(job(spark, awkward)))
+
+
 def test_an_empty_tree_is_no_failure_but_a_missing_one_is(spark, tmp_path):
     source, tree = write_tables(tmp_path / "tables"), tmp_path / "tree"
     (tree / "data/acme/invoices").mkdir(parents=True)
@@ -148,23 +158,6 @@ def test_a_trimmed_answer_reads_like_the_whole_one(source):
             assert all(brute_force.key_path(trail) in paths for trail, value in kept if value)
 
 
-def test_a_parser_can_hang_crash_or_raise_without_harming_other_files():
-    def moody(content):
-        if content == b"hang":
-            time.sleep(60)
-        if content == b"crash":
-            os._exit(1)
-        if content == b"raise":
-            raise KeyError(content)
-        return None if content == b"nothing" else content.upper()
-
-    with closing(IsolatedParser(moody, timeout=2)) as parser:
-        for content in (b"hang", b"crash", b"raise", b"nothing"):
-            payload, error = parser.call(content)
-            assert payload is None and error and repr(content) not in error
-            assert parser.call(b"fine") == (b"FINE", None)
-
-
 def test_equal_content_is_parsed_once_and_calls_are_limited(spark, tmp_path):
     log = str(tmp_path / "calls")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse.model import FIELD_MAPPINGS, PARSED_FILES
 from tallyhouse.operators.documents import check_documents
 from tallyhouse.plans import answers, audits, insights, intake, loads, matching
-from tallyhouse.plans.inputs import READERS_PER_SPLIT, parser_answers
+from tallyhouse.plans.inputs import READERS_PER_SPLIT, parser_answers, waiting_files
 from tallyhouse.sources.tables import open_tables
 from tests.support import answer, assert_same, pdf, plant, rows_of
 
@@ -75,6 +75,21 @@ def test_a_tree_is_listed_once_and_no_file_or_raw_answer_moves(spark, tmp_path,
     assert not {"content", "payload"} & exchanged_columns(written_steps)
 
 
+def test_only_addresses_are_dealt_out_for_files_in_a_table(spark, awkward, as_if_large, written_steps):
+    loads.ingest_drop_folders(spark, awkward, max_calls=16)
+    assert "row_index" in exchanged_columns(written_steps)
+    assert not {"content", "payload"} & exchanged_columns(written_steps)
+
+
+def test_with_a_manifest_no_folder_is_listed_and_many_tasks_catalogue_one(spark, tmp_path, written_steps):
+    tree = plant(tmp_path / "tree", {f"data/acme/oas/{n}.pdf": b"" for n in range(400)})
+    spark.range(400).selectExpr("'data/acme/oas/' || id || '.pdf' AS file_path").write.parquet(f"{tmp_path}/manifest")
+    catalog = waiting_files(spark, tree, tree, tmp_path / "manifest").catalog
+    shares = [row[1] for row in catalog.groupBy("_metadata.file_name").count().collect()]
+    assert sum(shares) == 400 and max(shares) < 100
+    assert ("MapInArrow", {"folder"}) not in written_steps
+
+
 @pytest.mark.parametrize("job", [loads.ingest_invoices, answers.exclude_banking_fields])
 def test_no_raw_answer_is_shuffled_however_few_the_splits(spark, awkward, as_if_large, written_steps, job):
     job(spark, awkward)
