@@ -1,25 +1,27 @@
 """Jobs that run a stream over the source's rows until it has caught up, and return its table.
 
-Rows of stored tables, and rows whose order matters, are replayed; otherwise the source's own files
-are the stream. Run again with the same ``output``, a job resumes and takes up what the source has
-gained. ``tallyhouse.streaming`` runs the same work on live feeds.
+Rows of stored tables, and rows whose order matters, are replayed; otherwise the stream follows the
+source's files. Run again with the same ``output``, a job resumes and takes up what the source has
+gained, in new files or in replaced ones. ``tallyhouse.streaming`` runs the same work on live feeds.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import DOCUMENT_KEY, DOCUMENT_TYPES, DROP_FILES, ORDER_KEY, PARSED_FILES, PO_KEY
+from tallyhouse.model import DELETE_REQUESTS, DOCUMENT_KEY, DOCUMENT_TYPES, DROP_FILES, ORDER_KEY, PARSED_FILES, PO_KEY
+from tallyhouse.operators.changes import CHANGE_LOG
 from tallyhouse.operators.documents import check_documents
 from tallyhouse.operators.extraction import Extractor
 from tallyhouse.operators.maintenance import clone_tables
 from tallyhouse.operators.statements import read_statement_lines
 from tallyhouse.operators.stored import documents, lines, with_line_figures
 from tallyhouse.plans.inputs import own_layouts, parser_answers, summaries
+from tallyhouse.sources.folders import WaitingFiles, listed_in, parquet_catalog
 from tallyhouse.sources.parsers import DEFAULT_TIMEOUT_SECONDS, Parser, embedded_answer
 from tallyhouse.sources.tables import TableStore, open_tables
 from tallyhouse.streaming import intake, orders, parser_calls
-from tallyhouse.streaming.feeds import replay, stream_in_place
+from tallyhouse.streaming.feeds import follow, replay
 from tallyhouse.workspace import materialize, scratch_scope
 
 
@@ -41,6 +43,22 @@ def stream_ingest_documents(
     )
 
 
+def stream_document_changes(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = 3, mappings: str | None = None
+) -> DataFrame:
+    """Apply arriving answers and deletion requests to the store in time order, and return the log of changes."""
+    tables = open_tables(spark, source)
+    store = clone_tables(tables, output)
+    checked = check_documents(parser_answers(spark, source), mappings=own_layouts(spark, mappings))
+    with scratch_scope():
+        feeds = [
+            materialize(checked).selectExpr("*", "parsed_at AS arrived_at"),
+            tables.read(DELETE_REQUESTS).selectExpr("*", "requested_at AS arrived_at"),
+        ]
+        replay(feeds, "arrived_at", _checkpoint(store, "changes"), partial(intake.apply_changes, store=store), batches)
+    return store.latest().read(CHANGE_LOG)
+
+
 def stream_drop_folders(
     spark: SparkSession,
     source: str,
@@ -50,32 +68,40 @@ def stream_drop_folders(
     max_calls: int | None = None,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
     mappings: str | None = None,
+    manifest: str | None = None,
 ) -> DataFrame:
-    """Parse and judge each file as it lands, and return the ledger of what is fit to load."""
+    """Parse and judge each file as it lands or is replaced, and return the ledger of what is fit to load.
+
+    With a ``manifest`` of the tree, the stream follows that table and lists no folder.
+    """
     store = TableStore(spark, output)
-    reading = Extractor(parser, max_calls, timeout), own_layouts(spark, mappings)
-    if tree:
-        query = intake.watch_tree(tree, store, _checkpoint(store, "tree_ledger"), *reading)
+    extractor, layouts = Extractor(parser, max_calls, timeout), own_layouts(spark, mappings)
+    judging = {"store": store, "extractor": extractor, "mappings": layouts}
+    if manifest:
+        job, named = partial(intake.keep_tree_ledger, root=tree, **judging), partial(listed_in, root=tree)
+        follow(spark, [str(manifest)], "file_path string", named, _checkpoint(store, "manifest_ledger"), job)
+    elif tree:
+        intake.watch_tree(tree, checkpoint=_checkpoint(store, "tree_ledger"), **judging).awaitTermination()
     else:
-        files = stream_in_place(open_tables(spark, source), DROP_FILES)
-        query = intake.keep_ledger(files, store, _checkpoint(store, "file_ledger"), *reading)
-    query.awaitTermination()
-    return store.latest().read(intake.FILE_LEDGER)
+        job = partial(intake.keep_ledger, waiting=WaitingFiles.in_parquet, **judging)
+        paths = open_tables(spark, source).paths(DROP_FILES)
+        follow(spark, paths, DROP_FILES.schema, parquet_catalog, _checkpoint(store, "file_ledger"), job)
+    return store.latest().read(intake.FILE_LEDGER).drop(*intake.FILE_STATE)
 
 
 def stream_parser_health(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Follow the parser's failures and waiting times per day, and flag the bad days."""
-    store = TableStore(spark, output)
-    answers = stream_in_place(open_tables(spark, source), PARSED_FILES)
-    parser_calls.track_health(answers, store, _checkpoint(store, "health")).awaitTermination()
+    store, paths = TableStore(spark, output), open_tables(spark, source).paths(PARSED_FILES)
+    job = partial(parser_calls.track_health, store=store)
+    follow(spark, paths, PARSED_FILES.schema, parser_calls.decoded_calls, _checkpoint(store, "health"), job)
     return store.latest().read(parser_calls.PARSER_HEALTH)
 
 
 def stream_repeat_uploads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep a table of the file contents that have been paid for more than once."""
-    store = TableStore(spark, output)
-    answers = stream_in_place(open_tables(spark, source), PARSED_FILES)
-    parser_calls.track_repeats(answers, store, _checkpoint(store, "repeats")).awaitTermination()
+    store, paths = TableStore(spark, output), open_tables(spark, source).paths(PARSED_FILES)
+    job = partial(parser_calls.track_repeats, store=store)
+    follow(spark, paths, PARSED_FILES.schema, parser_calls.paid_calls, _checkpoint(store, "repeats"), job)
     return store.latest().read(parser_calls.REPEAT_UPLOADS)
 
 

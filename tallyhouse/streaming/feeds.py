@@ -5,19 +5,21 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.model import Table
+from tallyhouse.model import TEXT, Table
 from tallyhouse.operators.stored import union_all
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.tables import Change, Tables, TableStore
+from tallyhouse.sources.tables import Change, TableStore
 from tallyhouse.workspace import concurrently, materialize, scratch_scope, task_count
 
 T = TypeVar("T")
@@ -33,6 +35,11 @@ STREAM_DEFAULTS = {
 }
 
 BYTES_PER_CORE_AND_BATCH = 256 * 1024 * 1024
+FILES_PER_BATCH = 10_000
+
+# The states of a table's files that a stream has taken in. A file that is replaced has a new state.
+FILES_TAKEN = Table.of("files_taken", state=TEXT)
+_FILE_STATE = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
 
 # A stream copies the session's settings as it starts, so two must not start at once.
 _settings_lock = threading.Lock()
@@ -91,23 +98,59 @@ def once_per_batch(
     return apply
 
 
-def watch(
-    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = None
-) -> DataFrame:
+def watch(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that appear at ``path``, however old their modification times."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "100000d")
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
-
-
-def stream_in_place(tables: Tables, table: Table) -> DataFrame:
-    """A plain table's own files as a stream, in no particular order and in batches of bounded size."""
-    if len(paths := tables.paths(table)) != 1:
-        raise FileNotFoundError(f"the source has no plain table {table.name}")
-    batch_bytes = BYTES_PER_CORE_AND_BATCH * tables.spark.sparkContext.defaultParallelism
-    # A stream's path must be a folder or a pattern, and a table may be a single file.
-    return watch(tables.spark, f"{paths[0][:-1]}[{paths[0][-1]}]", table.schema, batch_bytes)
+    return spark.readStream.schema(schema).option("maxFileAge", "100000d").parquet(path)
+
+
+def follow(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: str,
+    staged: Callable[[DataFrame], DataFrame],
+    folder: str,
+    job: Callable[..., StreamingQuery],
+) -> None:
+    """Feed a streaming job the rows of a table's new and replaced Parquet files, in batches of bounded size.
+
+    Spark's file source knows a file by its path alone, and a table of one file can only grow by being
+    replaced. Here a file counts as new if its size or time has changed. What ``staged`` makes of its rows
+    goes to ``folder/arrived``, from where ``job(stream, checkpoint=...)`` reads. Unchanged files are not opened.
+
+    A replaced file or a stop delivers rows again, so the job must know repeats by their key.
+    """
+    if not paths:
+        raise FileNotFoundError("the source does not have the table to be followed")
+    memory = TableStore(spark, f"{folder}/memory")
+    listed = spark.read.load(list(paths), "binaryFile").selectExpr(f"{_FILE_STATE} AS state", "_metadata.file_size")
+    changed = listed.join(memory.latest().read(FILES_TAKEN), "state", "left_anti").collect()
+    rows = spark.read.schema(schema).parquet(*paths)
+
+    def catch_up() -> None:
+        stream = watch(spark, f"{folder}/arrived/*", staged(rows).schema)
+        job(stream, checkpoint=f"{folder}/checkpoint").awaitTermination()
+
+    # What a stop left over may describe files as they no longer are, and must not mix with their new rows.
+    if Location(spark, f"{folder}/arrived").exists():
+        catch_up()
+    for states in _in_batches(changed, BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism):
+        chosen = F.expr(_FILE_STATE).isin(states)
+        staged(rows.where(chosen)).write.parquet(f"{folder}/arrived/{uuid.uuid4().hex}")
+        catch_up()
+        memory.update(partial(Change.append, rows={FILES_TAKEN: spark.createDataFrame(pa.table({"state": states}))}))
+        memory.merge_small_folders([FILES_TAKEN])
+
+
+def _in_batches(files: Iterable[Row], most_bytes: int) -> Iterator[list[str]]:
+    states, size = [], 0
+    for file in files:
+        if states and (size + file.file_size > most_bytes or len(states) == FILES_PER_BATCH):
+            yield states
+            states, size = [], 0
+        states.append(file.state)
+        size += file.file_size
+    if states:
+        yield states
 
 
 def replay(

@@ -6,24 +6,31 @@ tables themselves say what is done.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.model import DOCUMENT_TABLES, DOCUMENT_TYPES, MONEY, TEXT, Table
+from tallyhouse.model import DOCUMENT_TABLES, DOCUMENT_TYPES, ID, INSTANT, MONEY, TEXT, Table
+from tallyhouse.operators.changes import BY_TIME, CHANGE_LOG, EVENT_OUTCOMES, apply_events, as_events
 from tallyhouse.operators.documents import check_documents
 from tallyhouse.operators.extraction import NOT_READ, SAVED_ANSWERS, Extractor, answers_for
 from tallyhouse.operators.loading import LOAD_OUTCOMES, Batch, append_batch, checked_batch
 from tallyhouse.operators.outcomes import BY_ARRIVAL
-from tallyhouse.sources.folders import WaitingFiles, list_tree, route
-from tallyhouse.sources.tables import Change, Tables, TableStore
+from tallyhouse.sources.folders import WaitingFiles, describe_files, list_tree, route
+from tallyhouse.sources.tables import Tables, TableStore
 from tallyhouse.streaming.feeds import once_per_batch, start
 from tallyhouse.workspace import materialize, scratch_scope
 
+# What a file was like when it was judged. One that is replaced is judged again.
+FILE_STATE = {"content_sha256": TEXT, "size_bytes": ID, "modified_at": INSTANT}
+
 FILE_LEDGER = Table.of(
     "file_ledger",
+    upsert_key=("file_path",),
     file_path=TEXT,
     vendor=TEXT,
     doc_type=TEXT,
@@ -32,6 +39,7 @@ FILE_LEDGER = Table.of(
     po=TEXT,
     total=MONEY,
     lines_seen="int",
+    **FILE_STATE,
 )
 
 
@@ -58,6 +66,18 @@ def load_checked(
     return start(store.spark, files.writeStream.foreachBatch(load), checkpoint, every)
 
 
+def apply_changes(
+    files: DataFrame, requests: DataFrame, store: TableStore, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Apply a stream of ``check_documents`` rows and one of ``delete_requests`` in time order, and log each change.
+
+    The two streams should keep pace, as events are ordered within a batch.
+    """
+    prepare = partial(checked_batch, kinds=DOCUMENT_TYPES, order=BY_TIME)
+    apply = once_per_batch(store, checkpoint, prepare, apply_events, [CHANGE_LOG, EVENT_OUTCOMES, *DOCUMENT_TABLES])
+    return start(store.spark, as_events(files, requests).writeStream.foreachBatch(apply), checkpoint, every)
+
+
 def keep_ledger(
     files: DataFrame,
     store: TableStore,
@@ -65,17 +85,23 @@ def keep_ledger(
     extractor: Extractor,
     mappings: DataFrame | None = None,
     every: str | None = None,
+    waiting: Callable[[DataFrame], WaitingFiles] = WaitingFiles.of_table,
 ) -> StreamingQuery:
-    """Judge each file in a stream of ``file_path`` and ``content``, and record its verdict."""
+    """Judge each file in a stream of ``file_path`` and ``content``, or of whatever ``waiting`` takes.
+
+    The ledger says what is done: a file that comes again is judged again only if its content has changed.
+    """
 
-    def judge(batch: DataFrame) -> DataFrame:
-        return _judged(WaitingFiles.of_table(batch), store, extractor, mappings)
+    def unjudged(batch: DataFrame, ledger: DataFrame) -> WaitingFiles:
+        arrived = waiting(batch)
+        new = arrived.catalog.join(ledger, ["file_path", "content_sha256"], "left_anti")
+        return replace(arrived, catalog=materialize(new.dropDuplicates(["file_path"])))
 
-    record = once_per_batch(store, checkpoint, judge, _record, [FILE_LEDGER, SAVED_ANSWERS])
-    return start(store.spark, files.writeStream.foreachBatch(record), checkpoint, every)
+    return _judge_stream(files, unjudged, store, checkpoint, extractor, mappings, every)
 
 
-def watch_tree(
+def keep_tree_ledger(
+    listing: DataFrame,
     root: str,
     store: TableStore,
     checkpoint: str,
@@ -83,22 +109,49 @@ def watch_tree(
     mappings: DataFrame | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Like ``keep_ledger``, over a real, growing folder tree that each batch lists anew.
+    """Like ``keep_ledger``, for a stream that names real files under ``root`` by their ``file_path``.
 
-    A file that cannot be read just now waits for the next batch. Files should be moved into the tree
-    whole: one whose copying has stalled is judged as it is.
+    A file is read only if its size or time is not the ledger's, so one that was judged while its copying
+    had stalled is judged again. One that cannot be read just now waits until it is named again.
     """
+
+    def unjudged(batch: DataFrame, ledger: DataFrame) -> WaitingFiles:
+        present = describe_files(route(batch).select("file_path").distinct(), root)
+        return WaitingFiles.of_tree(present.join(ledger, ["file_path", "size_bytes", "modified_at"], "left_anti"), root)
+
+    return _judge_stream(listing, unjudged, store, checkpoint, extractor, mappings, every)
+
+
+def watch_tree(
+    root: str,
+    store: TableStore,
+    checkpoint: str,
+    extractor: Extractor,
+    mappings: DataFrame | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """``keep_tree_ledger`` over a growing folder tree that each batch lists anew."""
     polls = store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return keep_tree_ledger(list_tree(polls, root), root, store, checkpoint, extractor, mappings, every)
 
-    # A repeated batch has a new listing, so here the ledger says what is done, not the batch's id.
-    def record(listing: DataFrame, _batch_id: int) -> None:
+
+def _judge_stream(
+    rows: DataFrame,
+    unjudged: Callable[[DataFrame, DataFrame], WaitingFiles],
+    store: TableStore,
+    checkpoint: str,
+    extractor: Extractor,
+    mappings: DataFrame | None,
+    every: str | None,
+) -> StreamingQuery:
+    def record(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope():
-            new = listing.join(store.latest().read(FILE_LEDGER), "file_path", "left_anti")
-            entries = _judged(WaitingFiles.of_tree(new, root), store, extractor, mappings)
-            store.update(lambda change: _record(change, entries))
-        store.merge_small_folders([FILE_LEDGER, SAVED_ANSWERS])
+            entries = _judged(unjudged(batch, store.latest().read(FILE_LEDGER)), store, extractor, mappings)
+            if not entries.isEmpty():
+                store.update(lambda change: change.append({FILE_LEDGER: entries}))
+        store.merge_small_folders([SAVED_ANSWERS])
 
-    return start(store.spark, route(list_tree(polls, root)).writeStream.foreachBatch(record), checkpoint, every)
+    return start(store.spark, rows.writeStream.foreachBatch(record), checkpoint, every)
 
 
 def _judged(files: WaitingFiles, store: TableStore, extractor: Extractor, mappings: DataFrame | None) -> DataFrame:
@@ -112,11 +165,6 @@ def _judged(files: WaitingFiles, store: TableStore, extractor: Extractor, mappin
     )
 
 
-def _record(change: Change, entries: DataFrame) -> None:
-    if not entries.isEmpty():
-        change.append({FILE_LEDGER: entries})
-
-
 def _without_recorded_calls(batch: Batch, tables: Tables) -> Batch:
     """A call's row may come again in a later batch. Ids rise, so their range skips most of the history."""
     if not (batch.slots and tables.has(LOAD_OUTCOMES)):

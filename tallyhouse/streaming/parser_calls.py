@@ -36,17 +36,26 @@ REPEAT_UPLOADS = Table.of(
 )
 
 
+def decoded_calls(answers: DataFrame) -> DataFrame:
+    """What ``track_health`` needs of a table or stream of parser answers. No payload is left in it."""
+    return decode(answers).selectExpr(
+        "parse_id", f"{utc_day('parsed_at')} AS parse_day", "doc_type", "decode_status", "wait_seconds"
+    )
+
+
+def paid_calls(answers: DataFrame) -> DataFrame:
+    """What ``track_repeats`` needs of a table or stream of parser answers. No payload is left in it."""
+    return answers.where(ANSWERED).select("content_sha256", "parse_id", "parsed_at", "source_file")
+
+
 def track_health(
-    answers: DataFrame,
+    calls: DataFrame,
     store: TableStore,
     checkpoint: str,
     alert_percent: int = 20,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep daily figures per type, flagging days on which too many calls gave nothing readable."""
-    calls = decode(answers).selectExpr(
-        "parse_id", f"{utc_day('parsed_at')} AS parse_day", "doc_type", "decode_status", "wait_seconds"
-    )
+    """Keep daily figures per type of ``decoded_calls``, flagging days on which too many gave nothing readable."""
     days = aggregate(
         calls.dropDuplicates(["parse_id"]),
         PARSER_HEALTH.upsert_key,
@@ -59,14 +68,13 @@ def track_health(
 
 
 def track_repeats(
-    answers: DataFrame, store: TableStore, checkpoint: str, every: str | None = None
+    paid: DataFrame, store: TableStore, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of the contents that were paid for more than once.
+    """Keep a table of the contents that a stream of ``paid_calls`` has paid for more than once.
 
     Calls and file names are each deduplicated under their own keys, so the state of a content
     stays a few counters however many names it has.
     """
-    paid = answers.where(ANSWERED)
     sightings = union_all(
         [
             paid.select("content_sha256", "parse_id", "parsed_at"),

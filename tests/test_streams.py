@@ -165,13 +165,38 @@ def test_a_file_that_cannot_be_read_waits_for_the_next_poll(spark, tmp_path):
     assert ledger(embedded_answer) == ["valid", "valid"]
 
 
-def test_ledger(spark, source):
-    expected = []
+def expected_ledger(source):
     for file in map(brute_force.read_file, brute_force.dropped_files(source)):
         entry = file.record() | {"verdict": file.verdict, "lines_seen": len(file.items)}
-        blank = dict.fromkeys(("doc_no", "po", "total", "lines_seen"))
-        expected.append(entry if file.verdict == "valid" else entry | blank)
-    assert_same(streams.stream_drop_folders(spark, source), expected)
+        yield entry if file.verdict == "valid" else entry | dict.fromkeys(("doc_no", "po", "total", "lines_seen"))
+
+
+def test_ledger(spark, source):
+    assert_same(streams.stream_drop_folders(spark, source), expected_ledger(source))
+
+
+@pytest.mark.parametrize("stored_as", ["table", "tree", "manifest"])
+def test_a_file_that_is_replaced_is_judged_again_and_no_other(spark, tmp_path, stored_as):
+    log, files = tmp_path / "calls", {"data/acme/oas/a.pdf": b"%PDF-", "data/acme/oas/b.pdf": b"no pdf"}
+
+    def counting(content):
+        with log.open("a") as calls:
+            calls.write("+")
+        return embedded_answer(content)
+
+    def catch_up():
+        rows = [{"file_path": path, "content": content} for path, content in files.items()]
+        source = write_tables(tmp_path / "tables", drop_files=rows)
+        tree = tmp_path / "tree" if stored_as != "table" else None
+        manifest = f"{source}/drop_files.parquet" if stored_as == "manifest" else None
+        ledger = streams.stream_drop_folders(spark, source, tmp_path / "store", tree, counting, manifest=manifest)
+        return [row.verdict for row in sorted(ledger.collect())], log.read_text()
+
+    plant(tmp_path / "tree", files)
+    assert catch_up() == (["unreadable", "unreadable"], "++")
+    files |= (whole := {"data/acme/oas/a.pdf": pdf(answer("A"))})
+    plant(tmp_path / "tree", whole)
+    assert catch_up() == (["valid", "unreadable"], "+++")
 
 
 def test_a_growing_tree_is_parsed_once_per_file(spark, tmp_path):
@@ -235,17 +260,47 @@ def test_parser_health(spark, sample):
 
 
 @pytest.mark.parametrize(
-    ("track", "table", "expected"),
+    ("job", "table", "expected"),
+    [
+        (streams.stream_drop_folders, model.DROP_FILES, expected_ledger),
+        (streams.stream_parser_health, model.PARSED_FILES, expected_health),
+        (streams.stream_repeat_uploads, model.PARSED_FILES, expected_repeats),
+    ],
+)
+@pytest.mark.parametrize("in_a_folder", [False, True])
+def test_a_grown_file_gives_what_a_fresh_run_gives(spark, awkward, tmp_path, job, table, expected, in_a_folder):
+    source, rows = tmp_path / "100% source", read_rows(awkward, table)
+    growing = source / f"{table.name}.parquet"
+    source.mkdir()
+    if in_a_folder:
+        growing.mkdir()
+        steady, growing = growing / "steady.parquet", growing / "growing.parquet"
+        pq.write_table(arrow_table(table, rows[:5]), steady)
+        del rows[:5]
+
+    pq.write_table(arrow_table(table, rows[::2]), growing)
+    job(spark, source, tmp_path / "store")
+    pq.write_table(arrow_table(table, rows), growing)
+    if in_a_folder:
+        # Made-up damage that keeps the size and the time: opening this file again would fail.
+        state = steady.stat()
+        steady.write_bytes(bytes(state.st_size))
+        os.utime(steady, ns=(state.st_atime_ns, state.st_mtime_ns))
+    assert_same(job(spark, source, tmp_path / "store"), expected(awkward))
+
+
+@pytest.mark.parametrize(
+    ("calls", "track", "table", "expected"),
     [
-        (parser_calls.track_health, parser_calls.PARSER_HEALTH, expected_health),
-        (parser_calls.track_repeats, parser_calls.REPEAT_UPLOADS, expected_repeats),
+        (parser_calls.decoded_calls, parser_calls.track_health, parser_calls.PARSER_HEALTH, expected_health),
+        (parser_calls.paid_calls, parser_calls.track_repeats, parser_calls.REPEAT_UPLOADS, expected_repeats),
     ],
 )
-def test_calls_in_any_order_with_restarts(spark, awkward, tmp_path, crash, track, table, expected):
+def test_calls_in_any_order_with_restarts(spark, awkward, tmp_path, crash, calls, track, table, expected):
     feed, store = Feed(spark, tmp_path, awkward, model.PARSED_FILES), TableStore(spark, tmp_path / "s")
 
     def start():
-        return track(feed.stream, store, str(tmp_path / "checkpoint"))
+        return track(calls(feed.stream), store, str(tmp_path / "checkpoint"))
 
     feed.deliver_up_to(0.3)
     start().awaitTermination()
