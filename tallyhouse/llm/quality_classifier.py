@@ -84,15 +84,17 @@ def _features(text: bytes, settings: Settings) -> Iterator[tuple[np.ndarray, int
     pairs = np.where(hashes[1:] == hashes[:-1], 1, hashes[:-1] * _MIX + hashes[1:])
     yield np.concatenate([hashes, pairs * _MIX]) >> shift, settings.word_weight
 
-    shortest, longest = settings.char_ngrams
+    (shortest, longest), carried = settings.char_ngrams, ""
     for start in range(0, len(words), _BLOCK_WORDS):
-        spaced = b" ".join([b"", *words[start : start + _BLOCK_WORDS], b""])
-        letters = np.frombuffer(spaced.decode().encode("utf-32-le"), "<u4")
+        spaced = (carried if start else " ") + b" ".join([*words[start : start + _BLOCK_WORDS], b""]).decode()
+        letters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
         rolled = np.zeros(len(letters) + 1, np.uint32)
         for size in range(1, longest + 1):
             rolled = (rolled[:-1] + letters[size - 1 :]) * _MIX
             if size >= shortest:
-                yield rolled >> shift, 1
+                yield rolled[max(len(carried) - size + 1, 0) :] >> shift, 1
+        # The next block starts with these letters again, for the n-grams that reach into it.
+        carried = spaced[max(len(spaced) - longest + 1, 0) :]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -108,6 +110,13 @@ def _probability(text: bytes, logits: np.ndarray, settings: Settings) -> float:
     return float(_softmax(total / count)[1])
 
 
+def _slopes(document: np.ndarray, output: np.ndarray, label: int) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of one example's log loss, by its mean vector and by the output layer."""
+    error = _softmax(document @ output)
+    error[label] -= 1
+    return output @ error, np.outer(document, error)
+
+
 def _fit(examples: Examples, settings: Settings) -> Arrays:
     rows = []
     for text, label in examples:
@@ -124,10 +133,9 @@ def _fit(examples: Examples, settings: Settings) -> Arrays:
         buckets, shares, label = rows[turn]
         vectors = embeddings.take(buckets, axis=0)
         document = shares @ vectors
-        error = _softmax(document @ output)
-        error[label] -= 1
+        by_document, by_output = _slopes(document, output, label)
         rate = settings.learning_rate * (1 - step / len(turns))
         # Dividing by the squared shares moves a long document's mean as fast as a short one's.
-        embeddings[buckets] = vectors - np.outer(shares * (rate / (shares @ shares)), output @ error)
-        output -= np.outer(document, error) * (rate / (1 + document @ document) / settings.dimensions)
+        embeddings[buckets] = vectors - np.outer(shares * (rate / (shares @ shares)), by_document)
+        output -= by_output * (rate / (1 + document @ document) / settings.dimensions)
     return {"embeddings": embeddings, "output": output}
