@@ -6,7 +6,8 @@ group is copied with another group in its place, and any change in the score is
 any difference between the bare terms, which shields a term that merely shares a stem with an insult.
 
 The model is a sparse logistic regression. Each distinct word of a text adds the weights of its own
-hash and of its stems. No weight is negative, so harmless text cannot outweigh abuse.
+hash and of its stems. No weight is negative, so harmless text cannot outweigh abuse. A long text is
+as toxic as its worst window, so faint evidence cannot pile up over its length either.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import math
 import re
 from array import array
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import repeat
@@ -54,6 +55,7 @@ class Settings:
     ``pairing`` weighs the mean squared change of the logit under a swap against the mean log loss,
     and 0 turns it off. ``sparsity`` is the evidence, in examples, that a feature needs to get a weight. A
     toxic example has to be recognised from the share ``dose`` of its abuse, so that milder cases are too.
+    Texts are scored in windows of ``window_words``, each of which starts halfway through the one before.
     """
 
     stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
@@ -62,6 +64,7 @@ class Settings:
     pairing: float = 1.0
     sparsity: float = 0.15
     dose: float = 0.5
+    window_words: int = 2048
     steps: int = 400
     learning_rate: float = 0.2
     max_examples: int = 12_000
@@ -89,16 +92,18 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Settings
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, which depends on the text alone.
 
-    Null and empty texts get the lowest score that the model gives. Every word of a long text
-    counts. Repeated rows get equal scores, and no rows give none. Other columns stay, except one
-    named ``score``.
+    Null and empty texts get the lowest score that the model gives. A long text is covered whole by
+    windows, and gets their highest score. Repeated rows get equal scores, and no rows give none. Other
+    columns stay, except one named ``score``.
     """
     # The broadcast is bounded: only features of the training sample can have a weight.
     weights = dict(zip(model.buckets.tolist(), model.weights.tolist()))
     weigher, bias = per_worker(docs.sparkSession, partial(_weigher, settings=model.settings), weights), model.bias
+    width = model.settings.window_words
 
     def score(texts: pa.Array) -> np.ndarray:
-        return _sigmoid(bias + np.array([math.fsum(map(weigher(), _words(text))) for text in texts.to_pylist()]))
+        worst = [max(math.fsum(map(weigher(), words)) for words in _windows(text, width)) for text in texts.to_pylist()]
+        return _sigmoid(bias + np.array(worst))
 
     return docs.withColumn("score", map_texts(score, "double"))
 
@@ -107,6 +112,11 @@ def _words(text: str) -> set[str]:
     return set(_WORD.findall(text.lower()))
 
 
+def _windows(text: str, width: int) -> Iterator[set[str]]:
+    words, stride = _WORD.findall(text.lower()), max(width // 2, 1)
+    return (set(words[start : start + width]) for start in range(0, max(len(words) - width + stride, 1), stride))
+
+
 def _buckets(word: str, settings: Settings) -> array:
     forms = [word, *(f"{word[:size]}-" for size in settings.stem_lengths if len(word) > size)]
     return array("I", [xxh32_intdigest(form.encode()) for form in forms])
@@ -213,16 +223,22 @@ def _descend(
     """Minimise log loss, pairing penalty and sparsity penalty with Adam, keeping the weights non-negative."""
     model = np.append(np.zeros(len(evidence)), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 9)))
     mean, spread = np.zeros_like(model), np.zeros_like(model)
-    pairing = 2 * settings.pairing * len(labels) * swaps.shares
-    doses = np.where(labels, settings.dose, 1)
     for step in range(1, settings.steps + 1):
-        weights, bias = model[:-1], model[-1]
-        error = _sigmoid(doses * texts.per_row(weights) + bias) - labels
-        change = pairing * (swaps.before.per_row(weights) - swaps.after.per_row(weights))
-        slope = texts.per_column(doses * error) + swaps.before.per_column(change) - swaps.after.per_column(change)
-        slope = np.append(slope + evidence, error.sum())
+        slope = _slope(model, texts, labels, swaps, evidence, settings)
         mean, spread = 0.9 * mean + 0.1 * slope, 0.95 * spread + 0.05 * slope**2
         rate = settings.learning_rate * (1 - step / (settings.steps + 1))
         model -= rate * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-9)
-        np.maximum(weights, 0, out=weights)
+        np.maximum(model[:-1], 0, out=model[:-1])
     return model[:-1], model[-1]
+
+
+def _slope(
+    model: np.ndarray, texts: _Rows, labels: np.ndarray, swaps: _Swaps, evidence: np.ndarray, settings: Settings
+) -> np.ndarray:
+    """The gradient of the three terms together, by the weights and lastly the bias."""
+    weights, doses = model[:-1], np.where(labels, settings.dose, 1)
+    error = _sigmoid(doses * texts.per_row(weights) + model[-1]) - labels
+    pairing = 2 * settings.pairing * len(labels) * swaps.shares
+    change = pairing * (swaps.before.per_row(weights) - swaps.after.per_row(weights))
+    slope = texts.per_column(doses * error) + swaps.before.per_column(change) - swaps.after.per_column(change)
+    return np.append(slope + evidence, error.sum())
