@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.selection import may_be_in
-from tallyhouse.llm.spans import excerpt, in_blocks, let, masked, matches
+from tallyhouse.llm.spans import excerpt, in_blocks, let, masked, matches, running
 from tallyhouse.llm.texts import TEXT
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.stored import aggregate, union_all
@@ -63,8 +63,8 @@ _CLASS = r"""CASE WHEN found.value RLIKE r'\A\p{N}+\z' THEN '[NUMBER]'
 class Disclosure:
     """When a term gives an entity away.
 
-    A term co-occurs with an entity if it is among the ``window`` terms on either side. Copies of a
-    context count once, and a pair needs ``min_contexts`` of them, in as many documents. A term is
+    A term co-occurs with an entity if it is among the ``window`` terms on either side, however far off.
+    Copies of a text or a context count once, and a pair needs ``min_contexts`` of both. A term is
     generalised from ``generalise_at`` of an entity's information, and removed from ``remove_at``.
     """
 
@@ -113,7 +113,8 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
 
 def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """The lower-cased ``term``s to hide, each with the highest share of an entity, ``disclosure``, that it reveals."""
-    texts = docs.selectExpr(f"{TEXT} AS text")
+    texts = docs.selectExpr(f"{TEXT} AS text").selectExpr("text", "xxhash64(text) AS document")
+    distinct = materialize(aggregate(texts, ["document"], copies="count(*)"))
     mentions = materialize(_mentions(texts, rule.window))
     seen = {"documents": "count(DISTINCT document)", "contexts": "count(DISTINCT context_hash)"}
     support = "least(documents, contexts)"
@@ -122,10 +123,11 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
         .selectExpr("entity", "term", "documents AS together", f"{support} AS support")
         .where(f"support >= {rule.min_contexts}")
     )
-    entities = aggregate(mentions, ["entity"], **seen).selectExpr("entity", f"{support} / {docs.count() + 1} AS prior")
+    prior = f"{support} / {distinct.count() + 1} AS prior"
+    entities = aggregate(mentions, ["entity"], **seen).selectExpr("entity", prior)
     # Without the entity, even a word that stands beside every address has few distinct rows.
     suspects = materialize(join_per_key(pairs, entities, ["entity"]).drop("entity").distinct())
-    joined = suspects.join(aggregate(_terms(texts, suspects), ["term"], frequency="count(*)"), "term")
+    joined = suspects.join(_frequencies(texts, suspects, distinct.where("copies > 1")), "term")
     given_term = "support / (support + greatest(frequency - together, 0))"
     return aggregate(joined, ["term"], disclosure=f"max(1 - ln({given_term}) / ln(prior))").where(
         f"disclosure >= {rule.generalise_at}D"
@@ -152,17 +154,38 @@ def _terms(texts: DataFrame, wanted: DataFrame, *kept: str) -> DataFrame:
     return terms.where(may_be_in(wanted, "term"))
 
 
+def _frequencies(texts: DataFrame, wanted: DataFrame, copied: DataFrame) -> DataFrame:
+    """In how many distinct texts each wanted term occurs. Only texts that may have copies have to be told apart."""
+    named = texts.withColumn("document", F.when(may_be_in(copied, "document"), F.col("document")))
+    counted = aggregate(_terms(named, wanted, "document"), ["term", "document"], rows="count(*)")
+    return aggregate(counted, ["term"], frequency="sum(if(document IS NULL, rows, 1))")
+
+
 def _mentions(texts: DataFrame, window: int) -> DataFrame:
-    """A row per mention of an ``entity``, which is known by a digest only, with the terms around it."""
-    reach = 32 * window
-    before = _terms_of(excerpt("blocks", f"greatest(found.start - {reach}, 0)", "found.start"))
-    after = _terms_of(excerpt("blocks", "found.end", f"found.end + {reach}"))
+    """A row per mention of an ``entity``, which is known by a digest only, with the terms around it.
+
+    A text is cut at the borders of its entities. Counting the terms of each part then tells how many lie
+    before each border.
+    """
+
+    def terms_from(first: str) -> str:
+        return f"transform(sequence({first}, {first} + {window - 1}), place -> get(terms, place))"
+
+    around = f"concat({terms_from(f'passed[2 * i] - {window}')}, {terms_from('passed[2 * i + 1]')})"
     spelling = "if(found.kind IN ('card', 'phone'), regexp_replace(found.value, '[^0-9]', ''), lower(found.value))"
-    mention = f"""named_struct('entity', unhex(sha2({spelling}, 256)),
-        'context', concat(slice(reverse({before}), 1, {window}), slice({after}, 1, {window})))"""
-    quoted = let(f"transform(entities, found -> {mention})", blocks=in_blocks("text"))
-    return (
-        texts.selectExpr("text", "monotonically_increasing_id() AS document")
-        .selectExpr("document", f"inline({let(f'if(size(entities) = 0, NULL, {quoted})', entities=_entities())})")
-        .selectExpr("*", "xxhash64(context) AS context_hash")
+    mention = f"named_struct('entity', unhex(sha2({spelling}, 256)), 'context', array_compact({around}))"
+    both_borders = "array(struct(found.start AS at, 2 * i AS number), struct(found.end AS at, 2 * i + 1 AS number))"
+    text_end = "struct(length(text) AS at, 2 * size(entities) AS number)"
+    part = excerpt("blocks", "coalesce(get(borders, i - 1).at, 0)", "border.at")
+    quoted = let(
+        f"transform(entities, (found, i) -> {mention})",
+        blocks=in_blocks("text"),
+        borders=f"sort_array(array_append(flatten(transform(entities, (found, i) -> {both_borders})), {text_end}))",
+        parts=f"transform(borders, (border, i) -> {_terms_of(part)})",
+        terms="flatten(parts)",
+        sizes="transform(parts, part -> size(part))",
+        so_far=running("sizes", "{} + {}"),
+        passed="sort_array(transform(borders, (border, i) -> struct(border.number, so_far[i + 1] AS count))).count",
     )
+    mentions = let(f"if(size(entities) = 0, NULL, {quoted})", entities=_entities())
+    return texts.selectExpr("document", f"inline({mentions})").selectExpr("*", "xxhash64(context) AS context_hash")
