@@ -58,6 +58,7 @@ _CANDIDATE = re.compile(
 )
 _UNPRONOUNCEABLE = re.compile(r"[^a-z./_=-]|[b-df-hj-np-tv-xz]{6}", re.ASCII | re.IGNORECASE)
 _HUMP = re.compile("[a-z][A-Z]")
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Span(NamedTuple):
@@ -75,10 +76,11 @@ SPANS = "array<struct<kind: string, start: int, end: int, value_start: int, nove
 class Novelty:
     """What counts as a candidate, and as too novel.
 
-    A candidate has ``min_length`` characters, does not read as words, and starts within ``reach``
-    characters after a sensitive word or after another finding, as the lines of a key block do. It
-    is reported if its marginal bytes reach ``min_ratio`` of its length. Long keys in a small
-    alphabet do shrink, so ``enough_bytes`` suffice where the ratio is still ``min_long_ratio``.
+    A candidate has ``min_length`` characters, and starts within ``reach`` characters after a sensitive
+    word or after another finding, as the lines of a key block do. It is reported if its marginal bytes
+    reach ``min_ratio`` of its length. Long keys in a small alphabet do shrink, so ``enough_bytes`` suffice
+    where the ratio is still ``min_long_ratio``. An unfamiliar word costs its full length too, so what
+    reads as words must cost ``bytes_per_word`` for each of them.
     """
 
     min_length: int = 12
@@ -87,6 +89,7 @@ class Novelty:
     min_ratio: float = 0.8
     enough_bytes: int = 32
     min_long_ratio: float = 0.45
+    bytes_per_word: int = 18
     sensitive_words: tuple[str, ...] = tuple(SENSITIVE_WORDS)
     identifier_words: tuple[str, ...] = tuple(IDENTIFIER_WORDS)
 
@@ -132,8 +135,10 @@ def _masked(text: str, spans: list[Span], mask: str) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _reads_as_words(candidate: str) -> bool:
-    return not _UNPRONOUNCEABLE.search(candidate) and 5 * len(_HUMP.findall(candidate)) < len(candidate)
+def _words_in(candidate: str) -> int:
+    """How many words the candidate reads as, if it reads as words at all."""
+    readable = not _UNPRONOUNCEABLE.search(candidate) and 5 * len(_HUMP.findall(candidate)) < len(candidate)
+    return len(_WORD.findall(candidate)) if readable else 0
 
 
 class _Scanner:
@@ -174,12 +179,15 @@ class _Scanner:
             while match and match.start() <= limit:
                 start, done = match.span()
                 size = done - start
-                if size >= rule.min_length and 0 in covered[start:done] and not _reads_as_words(match[0]):
+                if size >= rule.min_length and 0 in covered[start:done]:
                     cost = self._marginal_bytes(text, start, done)
-                    if cost >= max(rule.min_long_ratio * size, min(rule.min_ratio * size, rule.enough_bytes)):
+                    by_length = max(rule.min_long_ratio * size, min(rule.min_ratio * size, rule.enough_bytes))
+                    if cost >= max(by_length, rule.bytes_per_word * _words_in(match[0])):
                         limit = done + rule.reach
                         yield Span("novel", start, done, start, cost / size)
                 match = _CANDIDATE.search(text, done)
+            if not match:
+                return
 
     def _marginal_bytes(self, text: str, start: int, end: int) -> int:
         """What a candidate adds to a frame. Its own repeats are left out, lest it explain itself."""
