@@ -120,7 +120,8 @@ def _in_rows(ordered: DataFrame, conversations: DataFrame, row_turns: int) -> Da
     roots = conversations.selectExpr("bigint(conv_id) AS conv_id").dropna().distinct()
     turns = union_all([ordered, roots.selectExpr("conv_id", "0L AS depth", f"{_NO_NAME} AS digest", "0L AS size")])
     # A row's first turn also tells the row before it that the conversation goes on.
-    rows = f"if(depth > 0 AND depth % {row_turns} = 0, array(depth, depth - {row_turns}), array(depth - depth % {row_turns}))"
+    own = f"depth - depth % {row_turns}"
+    rows = f"if(depth > 0 AND depth = {own}, array(depth, depth - {row_turns}), array({own}))"
     gathered = aggregate(
         turns.selectExpr("*", f"explode({rows}) AS start"),
         ["conv_id", "start"],

@@ -28,7 +28,7 @@ from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.stored import aggregate
 from tallyhouse.workspace import materialize, task_count
 
-WORD = r"[A-Za-zÀ-ÿ]+"
+WORD = "[A-Za-zÀ-ÿ]+"
 
 BLOCK_WORDS = 512
 
@@ -55,7 +55,8 @@ def word_occurrences(docs: DataFrame, word: str = WORD) -> DataFrame:
     a null id is carried along. An empty table gives no rows, and other columns are ignored.
     """
     # On pure ASCII, lower() gives the same as translate() and is far faster.
-    folded = f"if(length(run) = octet_length(run), lower(run), translate(run, '{ascii_uppercase}', '{ascii_lowercase}'))"
+    translated = f"translate(run, '{ascii_uppercase}', '{ascii_lowercase}')"
+    folded = f"if(length(run) = octet_length(run), lower(run), {translated})"
     runs = F.explode(F.regexp_extract_all(F.expr(TEXT), F.lit(word), 0))
     return docs.select("doc_id", runs.alias("run")).selectExpr("doc_id", f"{folded} AS word")
 

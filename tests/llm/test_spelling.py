@@ -65,7 +65,8 @@ def test_blocks_lose_no_pair_even_among_anagrams(spark, as_if_large, block_words
 def test_ties_the_doubling_rule_and_long_chains(spark):
     counts = {"horse": 3, "house": 6, "Éorse": 6, "morse": 6, "table": 4, "cable": 7, "tabel": 3, "rarer": 2, None: 5}
     counts |= {"x" * (5 + step): 3 << step for step in range(10)}
-    found = {row.word: (row.form, row.root, row.n_near) for row in group_spellings(occurrences(spark, counts)).collect()}
+    grouped = group_spellings(occurrences(spark, counts)).collect()
+    found = {row.word: (row.form, row.root, row.n_near) for row in grouped}
     assert found["horse"] == ("house", "house", 3)
     assert found["table"] == (None, "table", 1) and found["tabel"] == (None, "tabel", 0)
     assert found["xxxxx"] == ("xxxxxx", "x" * 14, 1)
