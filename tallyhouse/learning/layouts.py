@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import utc_midnight
+from tallyhouse.learning.sparse_kmeans import kmeans
 from tallyhouse.operators.payloads import key_paths
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.stored import aggregate
-from tallyhouse.workspace import concurrently, materialize
+from tallyhouse.workspace import materialize
 
 PROFILE = ["vendor", "doc_type"]
 
-# One start can end in a poor local optimum, so several run side by side.
-KMEANS_STARTS = 3
-
 
 def score_document_types(parsed: DataFrame, train_before: str) -> DataFrame:
     """Rate the answers from ``train_before`` on as invoices, going by the earlier ones' folders.
@@ -60,17 +54,18 @@ def score_document_types(parsed: DataFrame, train_before: str) -> DataFrame:
 def cluster_layouts(parsed: DataFrame, groups: int = 10, seed: int = 0) -> DataFrame:
     """Group vendors' document types by the share of their answers that carry each key.
 
-    K-means has a dimension for every key that profiles share. ``distance``, to the group's mean, is
-    measured from the keys that a profile has.
+    Every key is a dimension, and a profile costs only the keys that it has. So does ``distance``, to
+    its group's mean.
     """
     seen = key_paths(parsed).selectExpr(*PROFILE, "explode(array_append(key_paths, NULL)) key_path")
     counts = materialize(aggregate(seen, [*PROFILE, "key_path"], n="count(*)"))
     sizes = counts.where("key_path IS NULL").selectExpr(*PROFILE, "n AS files")
     # The row with a null path stays, with a share of 0, so that an empty profile has one too.
     shares = counts.join(sizes, PROFILE).selectExpr(
-        *PROFILE, "files", "key_path", "if(key_path IS NULL, 0, n / files) AS share"
+        "*", "struct(vendor, doc_type) AS point", "if(key_path IS NULL, 0, n / files) AS share"
     )
-    members = materialize(shares.join(_assign_layouts(shares, groups, seed), PROFILE))
+    layouts = kmeans(shares.selectExpr("point", "xxhash64(key_path) | 1 AS axis", "share AS value"), groups, seed)
+    members = materialize(shares.join(layouts.toDF("point", "layout_id"), "point"))
 
     layout, coordinate = ["layout_id"], ["layout_id", "key_path"]
     layout_sizes = aggregate(members, layout, profiles="count_if(key_path IS NULL)")
@@ -87,29 +82,3 @@ def cluster_layouts(parsed: DataFrame, groups: int = 10, seed: int = 0) -> DataF
     return join_per_key(own, aggregate(means, layout, whole=squares), layout).selectExpr(
         *PROFILE, "files", "layout_id", "sqrt(on_own_keys + greatest(whole - covered, 0)) AS distance"
     )
-
-
-def _assign_layouts(shares: DataFrame, groups: int, seed: int) -> DataFrame:
-    # Keys that a single profile has lie along one direction, so one dimension holds them without loss.
-    carriers = aggregate(shares, ["key_path"], carriers="count(*)")
-    axis = "if(carriers = 1, xxhash64(vendor, doc_type), xxhash64(key_path)) AS axis"
-    placed = aggregate(
-        join_per_key(shares, carriers, ["key_path"], "left").selectExpr("*", axis),
-        [*PROFILE, "axis"],
-        value="sqrt(sum(CAST(share * share AS DECIMAL(18, 16))))",
-    )
-    axes = placed.selectExpr("sort_array(collect_set(axis))").scalar()
-    profiles = aggregate(placed, PROFILE, own="map_from_entries(collect_list(struct(axis, value)))")
-    dense = "transform(axes, axis -> coalesce(own[axis], 0D)) AS point"
-    points = materialize(profiles.withColumn("axes", axes).selectExpr(*PROFILE, dense))
-    if points.isEmpty():
-        return points.selectExpr(*PROFILE, "0 AS layout_id")
-    vectors = points.withColumn("features", array_to_vector("point"))
-    # Only the row solver copes with fewer different points than groups.
-    learners = [
-        KMeans(k=groups, seed=seed + start, solver="row", predictionCol="layout_id")
-        for start in range(KMEANS_STARTS)
-    ]
-    models = concurrently(shares.sparkSession, (partial(one.fit, vectors) for one in learners))
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(vectors).select(*PROFILE, "layout_id")

@@ -4,8 +4,9 @@ The search is exact. Sets meet in buckets, and every reported pair is measured o
 
 - A short set enters a bucket for each subset that lacks at most a fifth of it. Two similar short
   sets share such a subset, and any other member of the same size there is as good a partner.
-- A long set enters a bucket for each token in its rarest fifth, where the rarest token that it shares
-  with a partner must lie (Xiao et al., 2008). They cannot share more than the tokens from there on.
+- A long set enters a bucket for each triple of its rarest tokens that fall into one of c classes. Among
+  the 2c + 1 rarest tokens that it shares with a partner there must be such a triple (Wang et al., 2016),
+  and they cannot share more than the tokens from there on. Triples stay rare even in a small catalogue.
 
 Sets of one size and one such limit form a *shelf* of the bucket, and shelves that cannot be similar
 never meet. A set first tries a shelf's leaders, and then the rest in growing portions until it has
@@ -84,7 +85,7 @@ def find_partners(sets: DataFrame, eligible: str, min_size: int = 1, portion: in
             tokens="first(tokens)",
         )
     )
-    posts = materialize(union_all([_subsets(unique), _rare_tokens(unique)]))
+    posts = materialize(union_all([_subsets(unique), _rare_triples(unique)]))
     crowds = aggregate(posts, ["bucket"], members="count(*)").where("members > 1")
     members = materialize(
         join_per_key(posts, crowds, ["bucket"], "left_semi").selectExpr("*", "struct(bucket, size, most) AS shelf")
@@ -144,14 +145,26 @@ def _subsets(unique: DataFrame) -> DataFrame:
     )
 
 
-def _rare_tokens(unique: DataFrame) -> DataFrame:
+def _rare_triples(unique: DataFrame) -> DataFrame:
+    """Longer sets have more classes, which keeps their triples linear. A pair meets in the classes of the longer."""
+
+    def classes(size: str) -> str:
+        return f"shiftleft(1, length(bin({size} DIV 16)) - 1)"
+
     long = _described(unique).where(f"size >= {SHORTEST_LONG_SET}")
-    held = long.selectExpr("* EXCEPT (tokens)", "explode(tokens) AS bucket")
-    place = "row_number() OVER (PARTITION BY key ORDER BY holders, bucket)"
+    held = long.selectExpr("* EXCEPT (tokens)", "explode(tokens) AS token")
+    shared = aggregate(held, ["token"], holders="count(*)").where("holders > 1")
+    in_class = "PARTITION BY key, classes, pmod(token, classes) ORDER BY from_here DESC"
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    triples = "flatten(transform(rarer, (two, i) -> transform(slice(rarer, 1, i), one -> xxhash64(one, two, token))))"
     return (
-        join_per_key(held, aggregate(held, ["bucket"], holders="count(*)"), ["bucket"])
-        .selectExpr("* EXCEPT (holders)", f"size + 1 - {place} AS most", "true AS by_token")
+        join_per_key(held, shared, ["token"])
+        .selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY holders DESC, token) AS from_here")
+        .selectExpr("*", f"explode(array_distinct(array({classes('size')}, {classes('size * 5 DIV 4')}))) AS classes")
+        .selectExpr("*", "least(from_here + 2 * classes, size) AS most")
         .where("5 * most >= 4 * size")
+        .selectExpr("*", f"collect_list(token) OVER ({in_class} {earlier}) AS rarer")
+        .selectExpr("key", "owner", "top", "size", "most", "true AS by_token", f"explode({triples}) AS bucket")
     )
 
 

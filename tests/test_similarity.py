@@ -91,15 +91,31 @@ def test_families_around_the_threshold(spark, condition, eligible):
     check(found, sets, eligible)
 
 
-@pytest.mark.parametrize(("common", "with_partner"), [(16, 0), (18, 99_999)])
-def test_many_sets_with_a_common_core_give_few_candidates(spark, monkeypatch, common, with_partner):
-    candidates, verified = [], similarity._verified
+@pytest.fixture
+def candidates(monkeypatch):
+    counts, verified = [], similarity._verified
 
     def counting(pairs, *arguments):
-        candidates.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *arguments)
 
     monkeypatch.setattr(similarity, "_verified", counting)
+    return counts
+
+
+def test_sets_from_a_small_catalogue_give_few_candidates_and_lose_no_partner(spark, candidates):
+    draw = random.Random(0)
+    sets = {n: set(draw.sample(range(300), 20 if n < 2000 else 28 + n % 45)) for n in range(2090)}
+    sets |= {n + 200: set(draw.sample(sorted(sets[n]), -(-4 * len(sets[n]) // 5))) for n in range(1980, 2090)}
+    rows = spark.createDataFrame([(n, list(items)) for n, items in sets.items()], "id int, items array<int>")
+    hashed = rows.selectExpr("id", "id AS owner", "transform(items, item -> xxhash64(item)) AS tokens")
+    found = {row.id: (row.other, row.similarity) for row in find_partners(hashed, "other_owner < owner").collect()}
+    check(found, sets, lambda own, other: other < own)
+    assert sum(candidates) < 0.01 * len(sets) ** 2 / 2
+
+
+@pytest.mark.parametrize(("common", "with_partner"), [(16, 0), (18, 99_999)])
+def test_many_sets_with_a_common_core_give_few_candidates(spark, candidates, common, with_partner):
     tokens = f"transform(sequence(1, 20), item -> xxhash64(item, if(item <= {common}, -1, id))) AS tokens"
     sets = spark.range(100_000).selectExpr("id", "id AS owner", tokens)
     assert find_partners(sets, "other_owner < owner").count() == with_partner
