@@ -104,7 +104,11 @@ def test_a_copy_does_not_change_when_its_source_grows(spark, tmp_path):
 def test_a_type_that_loses_no_document_is_not_rewritten(spark, tmp_path):
     request = {"vendor": "ACME", "doc_type": "invoice", "doc_no": "I1"}
     source = write_tables(
-        tmp_path / "tables", invoice_summary=[invoice(1)], oa_summary=[acknowledgement(1)], delete_requests=[request]
+        tmp_path / "tables",
+        invoice_summary=[invoice(1)],
+        invoice_line_items=[{"invoice_line_id": 1, "invoice_id": 1}],
+        oa_summary=[acknowledgement(1)],
+        delete_requests=[request],
     )
     upkeep.cascade_delete(spark, source, tmp_path / "store")
     assert {path.name for path in (tmp_path / "store/data").iterdir()} == {t.name for t in INVOICE.tables}
