@@ -16,7 +16,8 @@ from tallyhouse.model import (
 from tallyhouse.operators.stored import union_all
 from tallyhouse.sources.filesystem import arrow_can_open
 from tallyhouse.sources.folders import WaitingFiles, list_tree, listed_in, parquet_catalog
-from tallyhouse.sources.tables import open_tables
+from tallyhouse.sources.tables import Tables, open_tables
+from tallyhouse.workspace import materialize
 
 READERS_PER_SPLIT = "spark.tallyhouse.readersPerSplit"
 
@@ -53,9 +54,14 @@ def waiting_files(
     if tree or manifest:
         return WaitingFiles.of_tree(tree_listing(spark, tree, manifest), tree, kinds)
     tables = open_tables(spark, source)
+    return in_drop_files(tables, parquet_catalog(tables.read(DROP_FILES), kinds))
+
+
+def in_drop_files(tables: Tables, catalog: DataFrame) -> WaitingFiles:
+    """The files in a ``parquet_catalog`` of ``drop_files``. Their bytes move only if tasks cannot fetch them."""
     if any(map(arrow_can_open, tables.paths(DROP_FILES))):
-        return WaitingFiles.in_parquet(parquet_catalog(tables.read(DROP_FILES), kinds))
-    return WaitingFiles.of_table(tables.read(DROP_FILES), kinds)
+        return WaitingFiles.in_parquet(catalog)
+    return WaitingFiles(materialize(catalog), table=tables.read(DROP_FILES))
 
 
 def tree_listing(spark: SparkSession, tree: str | None, manifest: str | None) -> DataFrame:

@@ -228,7 +228,7 @@ def resume_interrupted_parsing(
 
     The first attempt's tasks are killed once the share ``stop_at`` of the contents is answered, so Spark logs
     crashed workers. ``paid_calls`` and ``answered_in`` come from a record that the parser keeps itself, in
-    the store, which must therefore be on a shared mount.
+    the store, which must therefore be on a shared mount. A store that has been loaded gets only the second attempt.
     """
     store, files = _target(spark, source, output), waiting_files(spark, source, tree, manifest)
     meter = Meter(f"{store.root}/parser_record")

@@ -16,8 +16,8 @@ from tallyhouse.operators.extraction import Extractor
 from tallyhouse.operators.maintenance import clone_tables
 from tallyhouse.operators.statements import read_statement_lines
 from tallyhouse.operators.stored import documents, lines, with_line_figures
-from tallyhouse.plans.inputs import own_layouts, parser_answers, summaries
-from tallyhouse.sources.folders import WaitingFiles, listed_in, parquet_catalog
+from tallyhouse.plans.inputs import in_drop_files, own_layouts, parser_answers, summaries
+from tallyhouse.sources.folders import listed_in, parquet_catalog
 from tallyhouse.sources.parsers import DEFAULT_TIMEOUT_SECONDS, Parser, embedded_answer
 from tallyhouse.sources.tables import TableStore, open_tables
 from tallyhouse.streaming import intake, orders, parser_calls
@@ -83,9 +83,9 @@ def stream_drop_folders(
     elif tree:
         intake.watch_tree(tree, checkpoint=_checkpoint(store, "tree_ledger"), **judging).awaitTermination()
     else:
-        job = partial(intake.keep_ledger, waiting=WaitingFiles.in_parquet, **judging)
-        paths = open_tables(spark, source).paths(DROP_FILES)
-        follow(spark, paths, DROP_FILES.schema, parquet_catalog, _checkpoint(store, "file_ledger"), job)
+        tables, folder = open_tables(spark, source), _checkpoint(store, "file_ledger")
+        job = partial(intake.keep_ledger, waiting=partial(in_drop_files, tables), **judging)
+        follow(spark, tables.paths(DROP_FILES), DROP_FILES.schema, parquet_catalog, folder, job)
     return store.latest().read(intake.FILE_LEDGER).drop(*intake.FILE_STATE)
 
 

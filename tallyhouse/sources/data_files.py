@@ -60,22 +60,19 @@ def remove_rows(change: Change, doomed: Mapping[Table, Keys]) -> None:
     change.folders.update((table.name, paths) for table, paths in zip(asked, left))
 
 
-def folder_of(file: str) -> str:
-    return file.rpartition("/")[0]
-
-
 def _paths_without(change: Change, tables: Tables, table: Table, keys: Keys) -> list[str]:
     holders = keys.pick(tables.read(table).select(keys.column, "_metadata.file_path")).select("file_path").distinct()
     hit = {_plain(unquote(row.file_path)) for row in holders.collect()}
     if not hit:
         return tables.paths(table)
-    hit_folders, kept = set(map(folder_of, hit)), []
+    hit_folders, paths = {file.rpartition("/")[0] for file in hit}, []
     for path in tables.paths(table):
-        if _plain(path) in hit_folders:
-            kept += sorted({_plain(unquote(file)) for file in tables.read(table, [path]).inputFiles()} - hit)
-        elif _plain(path) not in hit:
-            kept.append(path)
-    return [*kept, change.write(table, keys.omit(tables.read(table, sorted(hit))), "-rest")]
+        opened = _plain(path) in hit_folders
+        paths += sorted(_plain(unquote(file)) for file in tables.read(table, [path]).inputFiles()) if opened else [path]
+    if unknown := hit - set(map(_plain, paths)):
+        raise FileNotFoundError(f"{min(unknown)} was read, but is not among the files of {table.name}")
+    rest = change.write(table, keys.omit(tables.read(table, sorted(hit))), "-rest")
+    return [*(path for path in paths if _plain(path) not in hit), rest]
 
 
 def _plain(path: str) -> str:

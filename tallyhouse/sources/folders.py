@@ -54,14 +54,14 @@ class WaitingFiles:
     """
 
     catalog: DataFrame
-    reader: Reader
+    reader: Reader = itemgetter("content")
     address: Sequence[str] = ("file_path",)
     table: DataFrame | None = None
 
     @classmethod
     def of_table(cls, table: DataFrame, kinds: Sequence[DocumentType] = DOCUMENT_TYPES) -> WaitingFiles:
         """The documents among any rows of ``file_path``, ``modified_at`` and ``content``."""
-        return cls(materialize(route(table, kinds).selectExpr(*_HASHED)), itemgetter("content"), table=table)
+        return cls(materialize(route(table, kinds).selectExpr(*_HASHED)), table=table)
 
     @classmethod
     def in_parquet(cls, catalog: DataFrame) -> WaitingFiles:

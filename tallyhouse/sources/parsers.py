@@ -80,15 +80,15 @@ class ParserPool:
         self._calls: dict[Connection, tuple[object, float]] = {}
 
     def submit(self, file: object, content: bytes) -> Iterator[Reply]:
-        """Start a call as soon as there is room, giving the replies that have come by then."""
-        yield from self._replies(patience=0)
-        while len(self._calls) >= self._size:
-            yield from self._replies(self._timeout)
+        """Start a call, and give the replies that come until there is room for another."""
         pipe = next((pipe for pipe in self._children if pipe not in self._calls), None) or self._start()
         self._calls[pipe] = file, time.monotonic() + self._timeout
         # A child that has died shows as the end of its pipe, like one that dies of the call.
         with suppress(OSError):
             pipe.send_bytes(content)
+        yield from self._replies(patience=0)
+        while len(self._calls) >= self._size:
+            yield from self._replies(self._timeout)
 
     def finish(self) -> Iterator[Reply]:
         """The replies to all calls that are still running."""

@@ -16,6 +16,7 @@ from tallyhouse.operators.outcomes import BY_PATH
 from tallyhouse.operators.stored import documents_with
 from tallyhouse.plans import intake, loads
 from tallyhouse.sources.contents import ParquetReader
+from tallyhouse.sources.filesystem import arrow_can_open
 from tallyhouse.sources.folders import sha256_of
 from tallyhouse.sources.journal import AnswerJournal
 from tallyhouse.sources.parsers import ParserPool, embedded_answer
@@ -147,6 +148,13 @@ def test_a_killed_load_ends_like_an_undisturbed_one_and_pays_twice_only_for_call
     assert_same(loads.resume_interrupted_parsing(spark, source, tmp_path), rows)
 
 
+def test_a_table_that_only_spark_can_open_gives_the_same_report(spark, awkward, monkeypatch):
+    expected = rows_of(intake.extract_documents(spark, awkward))
+    assert arrow_can_open(f"file:{awkward}") and not arrow_can_open("madeup://bucket/drop_files.parquet")
+    monkeypatch.setattr("tallyhouse.plans.inputs.arrow_can_open", lambda _: False)
+    assert_same(intake.extract_documents(spark, awkward), expected)
+
+
 def test_a_load_does_not_pay_for_what_an_extraction_saved(spark, tmp_path):
     def unaffordable(content):
         raise PermissionError
