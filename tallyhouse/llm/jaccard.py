@@ -99,10 +99,9 @@ def jaccard_components(docs: DataFrame, rule: Similarity = Similarity(), tile_se
     nodes = materialize(
         aggregate(rows.where("size > 0"), ["digest"], node="min(row)", least="min(row_key.doc_id)", copies="count(*)")
     )
-    sets = rows.withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
-    labels = _connect(docs, _cell_members(sets), rule, tile_sets)
-
-    labelled = _with_component(nodes, labels)
+    named, copied = rows.withColumnRenamed("row", "node"), may_be_in(nodes.where("copies > 1"), "digest")
+    sets = union_all([named.where(~copied), named.where(copied).join(nodes, "node", "left_semi")])
+    labelled = _connected(nodes, docs, _cell_members(sets), rule, tile_sets)
     groups = aggregate(labelled, ["component"], component_id="min(least)", group_size="sum(copies)")
     grouped = join_per_key(labelled.select("digest", "component"), groups, ["component"])
     return join_per_key(rows, grouped, ["digest"], "left").selectExpr(
@@ -150,7 +149,7 @@ def _cell_members(sets: DataFrame) -> DataFrame:
     ranked = aggregate(
         join_per_key(held.where(may_be_in(shared, "shingle")), shared, ["shingle"]),
         ["node"],
-        anchors="sort_array(collect_list(struct(holders, shingle, anchor))).anchor",
+        anchors="sort_array(collect_list(struct(holders, anchor))).anchor",
     )
     members = (
         sets.join(ranked, "node")
@@ -163,8 +162,8 @@ def _cell_members(sets: DataFrame) -> DataFrame:
     return materialize(join_per_key(members, crowded, ["cell"], "left_semi"))
 
 
-def _connect(docs: DataFrame, members: DataFrame, rule: Similarity, tile_sets: int) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link."""
+def _connected(nodes: DataFrame, docs: DataFrame, members: DataFrame, rule: Similarity, tile_sets: int) -> DataFrame:
+    """Add each node's ``component``."""
     signed = _signed_sets(docs, members, rule)
 
     def links(guests_and_hosts: DataFrame, visiting: str, nearest_only: bool) -> DataFrame:
@@ -185,11 +184,18 @@ def _connect(docs: DataFrame, members: DataFrame, rule: Similarity, tile_sets: i
     unsettled = join_per_key(labelled, split.where("parts > 1"), ["cell"])
     unsettled = materialize(unsettled.selectExpr("*", "component != largest AS host"))
     further = materialize(links(unsettled, "tile < host_tiles", False))
-    return labels if further.isEmpty() else components(union_all([labels.toDF("a", "b"), further]))
+    for end in "ab":
+        further = _relabelled(further, end, labels)
+    return _relabelled(_with_component(nodes, labels), "component", components(further))
 
 
 def _with_component(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return _relabelled(nodes.withColumn("component", F.col("node")), "component", labels)
+
+
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    joined = join_per_key(rows, labels.toDF(column, "label"), [column], "left")
+    return joined.withColumn(column, F.coalesce("label", column)).drop("label")
 
 
 def _signed_sets(docs: DataFrame, members: DataFrame, rule: Similarity) -> DataFrame:
@@ -200,8 +206,9 @@ def _signed_sets(docs: DataFrame, members: DataFrame, rule: Similarity) -> DataF
 
     wanted = materialize(members.select("row_key", "node").distinct())
     texts = docs.select(F.expr(ROW_KEY).alias("row_key"), "text").where(may_be_in(wanted, "row_key"))
-    signed = texts.select("row_key", map_texts(sign, "struct<shingles: binary, bitmap: binary>").alias("signed"))
-    return materialize(signed.dropDuplicates(["row_key"]).join(wanted, "row_key").select("node", "signed.*"))
+    texts = texts.dropDuplicates(["row_key"]).join(wanted, "row_key")
+    signed = texts.select("node", map_texts(sign, "struct<shingles: binary, bitmap: binary>").alias("signed"))
+    return materialize(signed.select("node", "signed.*"))
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], rule: Similarity, nearest_only: bool) -> Iterator[pa.RecordBatch]:
@@ -254,6 +261,7 @@ def _verified(candidates: DataFrame, signed: DataFrame, rule: Similarity) -> Dat
         counts = np.fromiter((shared(a.as_buffer(), b.as_buffer()) for a, b in zip(ones, others)), np.int64)
         return pa.array(rule.reached(counts, np.diff(flat_bytes(ones)[1] + flat_bytes(others)[1]) // 8))
 
+    signed = signed.where(may_be_in(candidates.selectExpr("explode(array(a, b)) AS node"), "node"))
     for end in "ab":
         candidates = join_per_key(candidates, signed.selectExpr(f"node AS {end}", f"shingles AS of_{end}"), [end])
     return candidates.where(linked("of_a", "of_b")).select("a", "b")

@@ -48,8 +48,13 @@ def tile_pairs(tiles: DataFrame, visiting: str = "tile < host_tiles") -> DataFra
     """
     tiles = materialize(tiles)
     visitors, tasks = tiles.where(visiting), task_count(tiles.sparkSession)
-    visits = visitors.where("tile + 1 < tiles").selectExpr(
-        "cell", "explode(sequence(tile + 1, tiles - 1)) AS tile", "items AS first"
+    # A tile is copied in two steps, so that no one task has to send it to all of a huge cell.
+    visits = (
+        visitors.where("tile + 1 < tiles")
+        .selectExpr("*", "ceil(sqrt(tiles)) AS stride")
+        .selectExpr("*", "explode(sequence(tile + 1, tiles - 1, stride)) AS start")
+        .repartition("cell", "start")
+        .selectExpr("cell", "explode(sequence(start, least(start + stride, tiles) - 1)) AS tile", "items AS first")
     )
     visited = tiles.where("tile > 0").selectExpr("cell", "tile", "items AS second")
     alone = visitors.repartition(tasks, "cell", "tile").selectExpr("items AS first")
