@@ -70,13 +70,15 @@ def without_lone_surrogates(json_text: str) -> str:
 
 
 def with_printed_numbers(json_text: str, mark: str) -> str:
-    """JSON text in which each number but a plain integer has become a string of ``mark`` and its spelling.
+    """JSON text in which each member's number but a plain integer is a string of ``mark`` and its spelling.
 
     Parsing would lose the difference between ``4711.10`` and ``4711.1``. Invalid text stays invalid.
     """
     skipped = rf'(?:{JSON_STRING}|[^"0-9-]++|(?:0|-?[1-9][0-9]{{0,17}}+)(?![0-9.eE]))*+'
     number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+(?:[,\]}]|\z))"
-    return rf"""regexp_replace({json_text}, r'\G({skipped})({number})', '$1"' || {mark} || '$2"')"""
+    marked = rf"""regexp_replace({json_text}, r'\G({skipped})({number})', '$1"' || {mark} || '$2"')"""
+    # Most answers print their amounts as strings, and a glance at the colons costs far less than the rewriting.
+    return rf"if({json_text} RLIKE r':\s*+(?:-0|-?[0-9]++[.eE]|-?[0-9]{{19}})', {marked}, {json_text})"
 
 
 def lift_long_strings(json_text: str, mark: str) -> str:

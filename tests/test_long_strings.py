@@ -81,8 +81,9 @@ def test_long_keys_count_and_faulty_long_strings_stay_faulty(spark, tmp_path):
 
 def test_no_text_is_taken_for_a_stand_in(spark, tmp_path):
     long = "x" * 60_000
-    other = decode(frame(spark, model.PARSED_FILES, [call(0, [1.5, long])]), numbers_as_printed=True)
-    texts = [*json.loads(other.selectExpr("to_json(answer)").first()[0]), "\ufdd0\ufdd11.5", "A\ufdd0\ufdd1B", long]
+    other = decode(frame(spark, model.PARSED_FILES, [call(0, {"a": 1.5, "b": long})]), numbers_as_printed=True)
+    stand_ins = json.loads(other.selectExpr("to_json(answer)").first()[0]).values()
+    texts = [*stand_ins, "\ufdd0\ufdd11.5", "A\ufdd0\ufdd1B", long]
     source = write_tables(tmp_path, parsed_files=[call(1, answer(lines=[{"description": text} for text in texts]))])
     fields = answers.extract_text_fields(spark, source).where("column_name = 'description'")
     assert [row.clean_value for row in sorted(fields.collect())] == texts
