@@ -156,7 +156,9 @@ def answers_for(
         found.append(materialize(_from_history(waiting, history)))
         waiting = waiting.join(found[-1], CONTENT, "left_anti")
     answers = union_all([*found, _saved_or_parsed(files, waiting, extractor, store)])
-    return files.catalog.join(answers, CONTENT, "left").selectExpr(
+    # The catalog's rows are small, but reading the answer of each is not.
+    spread = files.catalog.repartition(task_count(store.spark), "file_path")
+    return spread.join(answers, CONTENT, "left").selectExpr(
         *files.catalog.columns,
         "if(answer_from = 'parser' AND file_path != sent_path, 'copy', answer_from) AS answer_from",
         "answer AS payload",

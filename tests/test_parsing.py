@@ -128,7 +128,7 @@ def test_calls_reach_their_limit_and_never_exceed_it(spark, tmp_path, stored_as,
     assert events.count("+") == len(FILES)
 
 
-def test_a_killed_load_ends_like_an_undisturbed_one_and_pays_twice_only_for_calls_in_flight(spark, source, tmp_path):
+def test_a_killed_load_pays_twice_only_for_calls_in_flight(spark, source, tmp_path):
     held = brute_force.stored_documents(source)
     files = brute_force.load(brute_force.dropped_files(source), held, BY_PATH)
     rows = rows_of(loads.resume_interrupted_parsing(spark, source, tmp_path))
