@@ -103,6 +103,9 @@ def _results(files: Iterator[dict], read: Reader, pool: ParserPool, journal: Ans
         asked = sent | {"content_sha256": digest, "extra_paths": paths, "answer_from": "parser"}
         if known := journal.find(digest, paths):
             yield known | sent
+        elif not journal.is_running():
+            yield from list(map(saved, pool.finish()))
+            raise InterruptedError("the run was stopped, or this executor cannot see its journal")
         elif sha256_of(content := read(file)) == digest:
             yield from map(saved, pool.submit(asked, content))
         else:

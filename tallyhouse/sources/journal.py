@@ -46,6 +46,11 @@ class AnswerJournal:
         with system.open_output_stream(path, compression=None) as stream:
             stream.write(json.dumps(entry).encode())
 
+    def is_running(self) -> bool:
+        """Spark leaves a cancelled task's Python worker at work until it next writes, so it has to ask."""
+        system, base = self._root
+        return system.get_file_info(f"{base}/{self.run}/running").is_file
+
     def _read(self, run: str, content_sha256: str) -> dict | None:
         """An entry whose writing was cut off is no JSON, and counts as absent."""
         system, path = self._place(run, content_sha256)
@@ -68,7 +73,10 @@ class AnswerJournal:
 def open_journal(spark: SparkSession, folder: str) -> Iterator[AnswerJournal]:
     """A journal for one run. Its own entries go when the block ends well, and stay after any kind of stop."""
     journal = AnswerJournal(str(Location(spark, folder)), uuid.uuid4().hex, Location(spark, folder).names())
-    own = Location(spark, f"{folder}/{journal.run}")
-    own.make_folder()
-    yield journal
-    own.remove()
+    running = Location(spark, f"{folder}/{journal.run}/running")
+    running.create_once("")
+    try:
+        yield journal
+    finally:
+        running.remove()
+    Location(spark, f"{folder}/{journal.run}").remove()

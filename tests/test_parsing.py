@@ -3,6 +3,7 @@
 import os
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from itertools import islice
 from operator import itemgetter
@@ -48,7 +49,7 @@ def task(tmp_path):
 
     def run(rows, run, unfinished=(), stop_after=None):
         log.write_text("")
-        journal = AnswerJournal(str(tmp_path / "journal"), run, unfinished)
+        journal = AnswerJournal(plant(tmp_path / "journal", {f"{run}/running": b""}), run, unfinished)
         with closing(ParserPool(counting, timeout=60, size=4)) as pool:
             results = list(islice(extraction._results(rows, itemgetter("content"), pool, journal), stop_after))
         return results, len(log.read_text())
@@ -148,6 +149,34 @@ def test_a_killed_load_pays_twice_only_for_calls_in_flight(spark, source, tmp_pa
     assert_same(loads.resume_interrupted_parsing(spark, source, tmp_path), rows)
 
 
+def test_a_cancelled_run_stops_calling_and_the_next_pays_only_for_the_rest(spark, tmp_path):
+    log, store = tmp_path / "calls", tmp_path / "store"
+    tree = plant(tmp_path / "tree", {f"data/acme/oas/{n}.pdf": pdf(answer(str(n))) for n in range(120)})
+    log.touch()
+
+    def slow(content):
+        time.sleep(0.2)
+        with log.open("a") as calls:
+            calls.write(f"{sha256_of(content)}\n")
+        return embedded_answer(content)
+
+    def extract():
+        return rows_of(intake.extract_documents(spark, tree, tree, slow, max_calls=4, output=store))
+
+    with ThreadPoolExecutor(1) as pool:
+        cancelled = pool.submit(extract)
+        while len(log.read_text().split()) < 12 and not cancelled.done():
+            time.sleep(0.05)
+        spark.sparkContext.cancelAllJobs()
+        assert "cancelled" in str(cancelled.exception())
+    at_the_stop = len(log.read_text().split())
+    time.sleep(2)
+    assert len(log.read_text().split()) <= at_the_stop + 4 < 120
+
+    assert [row["status"] for row in extract()] == ["ok"] * 120
+    assert len(log.read_text().split()) <= 120 + 4
+
+
 def test_a_table_that_only_spark_can_open_gives_the_same_report(spark, awkward, monkeypatch):
     expected = rows_of(intake.extract_documents(spark, awkward))
     assert arrow_can_open(f"file:{awkward}") and not arrow_can_open("madeup://bucket/drop_files.parquet")
