@@ -86,13 +86,13 @@ def jaccard_components(docs: DataFrame, rule: Similarity = Similarity(), tile_se
     exactly on the threshold links. Repeated rows share their group. A null id names a group only if it
     has no other. An empty table gives no rows, and other columns are ignored.
     """
-    survey = map_texts(
-        lambda texts: [_survey(shingle_set(text, rule.words), rule) for text in as_bytes(texts)],
+    outline = map_texts(
+        lambda texts: [_outline(shingle_set(text, rule.words), rule) for text in as_bytes(texts)],
         "struct<digest: binary, size: bigint, band: int, counted: array<bigint>, spare: int>",
     )
     rows = materialize(
-        docs.select(F.expr(ROW_KEY).alias("row_key"), survey.alias("survey")).selectExpr(
-            "monotonically_increasing_id() AS row", "row_key", "survey.*"
+        docs.select(F.expr(ROW_KEY).alias("row_key"), outline.alias("outline")).selectExpr(
+            "monotonically_increasing_id() AS row", "row_key", "outline.*"
         )
     )
     # Equal sets are one ``node``, which is the row of the first of them.
@@ -130,7 +130,7 @@ def bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits) & 1).tobytes()
 
 
-def _survey(shingles: np.ndarray, rule: Similarity) -> tuple:
+def _outline(shingles: np.ndarray, rule: Similarity) -> tuple:
     """All sets count the same range of hashes, so they agree on which of its shingles are rare.
 
     A partner cannot lack ``needed`` shingles of the set. One with fewer in the range takes the next above it.
@@ -147,7 +147,7 @@ def _cell_members(sets: DataFrame) -> DataFrame:
     held = sets.selectExpr("node", "explode(counted) AS shingle")
     shared = materialize(aggregate(held, ["shingle"], holders="count(*)", anchor="min(node)").where("holders > 1"))
     ranked = aggregate(
-        join_per_key(held.where(may_be_in(shared, "shingle")), shared, ["shingle"]),
+        held.join(shared, "shingle"),
         ["node"],
         anchors="sort_array(collect_list(struct(holders, anchor))).anchor",
     )
