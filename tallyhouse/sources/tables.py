@@ -2,7 +2,7 @@
 
 Parquet cannot append to two tables in one step, yet a summary must never be seen without its
 lines. So a job writes new folders that nobody reads yet, then publishes one small numbered file
-that lists the folders of every table. A job that stops earlier leaves no visible trace, and of
+that lists the paths of every table. A job that stops earlier leaves no visible trace, and of
 two jobs that want the same number one has to decide again.
 
     <root>/data/<table>/<id>/*.parquet
