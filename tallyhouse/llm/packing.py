@@ -12,7 +12,7 @@ within a fraction of a percent of sequential best-fit-decreasing, on any number
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import TEXT, binary_array, text_portions
 from tallyhouse.llm.tokens import Memory, library_encoder
+from tallyhouse.operators.skew import along, rows_before
 from tallyhouse.operators.stored import union_all
 from tallyhouse.workspace import materialize, task_count
 
@@ -81,14 +82,13 @@ def cut_documents(
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def best_fit(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, names: Sequence[str] = ("doc_id", "piece")
-) -> DataFrame:
+def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 
     Every row is placed once, and each sequence is filled without holes from offset 0. Pieces of
-    equal length take their turn by a hash of ``names``, so the result does not depend on the
-    partitioning. Other columns stay, unless they are named like the two results.
+    equal length take their turn by a hash of the whole row and of its number among equal rows, so copies
+    spread out and the result does not depend on the partitioning. Other columns stay, unless they are
+    named like the two results.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
@@ -96,12 +96,14 @@ def best_fit(
         pieces.select(
             F.struct("*").alias("piece"),
             F.monotonically_increasing_id().alias("item"),
-            F.xxhash64(*names).alias("turn"),
+            F.xxhash64("*").alias("content"),
             F.col("length").cast("int").alias("size"),
         )
     )
-    state = numbered.selectExpr(
-        f"{WAITING} AS role", "size", "turn", "item", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset"
+    copies = materialize(along(numbered.drop("piece"), ["content"], ["item"], copy=rows_before()))
+    state = copies.selectExpr(
+        *(f"{WAITING} AS role", "size", "xxhash64(content, copy) AS turn", "item"),
+        *("bigint(NULL) AS sequence_id", "bigint(NULL) AS offset"),
     )
     placed, opened = [state.limit(0)], 0
     while (counts := _counts_by_size(state, capacity))[WAITING].any():
@@ -167,9 +169,10 @@ def _step(state: DataFrame, counts: np.ndarray) -> DataFrame:
     roomy = counts[GAP] * (sizes >= largest)
     most = next((n for n in sizes[1:] if roomy @ np.minimum(places, n) >= counts[WAITING].sum()), capacity)
     offers = state.where(f"role = {GAP} AND size >= {smallest}").selectExpr(
-        *("role", "size", "sequence_id", "xxhash64(sequence_id) AS turn"),
-        f"explode(sequence(1L, greatest(1L, least(size DIV {largest}, {most}L)))) AS item",
+        *("role", "size", "sequence_id"),
+        f"explode(sequence(1L, greatest(1L, least(size DIV {largest}, {most}L)))) AS item"
     )
+    offers = offers.withColumn("turn", F.xxhash64("sequence_id", "item"))
     rows = union_all([offers, state.where(f"role = {WAITING}").drop("offset")])
     swept = _with_depth(rows, np.stack([counts[GAP] * np.minimum(places, most), counts[WAITING]]))
 

@@ -1,12 +1,12 @@
 import bisect
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import packing, queries
 from tallyhouse.llm.packing import assemble_sequences, best_fit, pack_documents
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, read_corpus
 from tests.support import assert_same, rows_of
@@ -81,6 +81,20 @@ def test_the_result_does_not_depend_on_the_partitioning(spark, settings):
     assert_same(best_fit(pieces.repartition(5), 16), expected)
 
 
+def test_equal_rows_and_the_places_of_one_gap_are_spread_over_tasks(spark, monkeypatch):
+    loads, with_depth = [], packing._with_depth
+
+    def measuring(rows, counts):
+        swept = with_depth(rows, counts)
+        loads.append(Counter(swept.selectExpr("spark_partition_id()").collect()).values())
+        return swept
+
+    monkeypatch.setattr(packing, "_with_depth", measuring)
+    pieces = spark.range(4096).selectExpr("bigint(NULL) AS doc_id", "0 AS piece", "1L AS length")
+    assert count_valid_sequences(rows_of(best_fit(pieces))) == 2
+    assert all(len(tasks) >= 8 and max(tasks) < 1.5 * min(tasks) for tasks in loads)
+
+
 @pytest.mark.parametrize("length", [0, 17, None])
 def test_impossible_lengths_are_refused(spark, length):
     with pytest.raises(ValueError, match="between 1 and 16"):
