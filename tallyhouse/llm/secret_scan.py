@@ -60,6 +60,12 @@ _UNPRONOUNCEABLE = re.compile(r"[^a-z./_=-]|[b-df-hj-np-tv-xz]{6}", re.ASCII | r
 _HUMP = re.compile("[a-z][A-Z]")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
+# The consonants that can open and close a syllable in English and its neighbours.
+_OPENING = "(?:[a-z]|[bcfgkp][lr]|[dtvw]r|[dstz]w|[cprstw]hr?|s[cpt]r|spl|s[cklmnpqt]|sch[lmnrw]?|[gk]n|p[fs])?"
+_CLOSING = "(?:[lmnrw]?(?:[bdglmnrtvwz]|[cfkpsx]t?|[cgpst]ht?|ck|[st]ch|tz|ff)s?)?"
+_FIRST, _BETWEEN, _LAST = map(re.compile, (_OPENING, _CLOSING + _OPENING, _CLOSING))
+_VOWELS = re.compile("[aeiouy]+")
+
 
 class Span(NamedTuple):
     kind: str
@@ -138,7 +144,16 @@ def _masked(text: str, spans: list[Span], mask: str) -> str:
 def _words_in(candidate: str) -> int:
     """How many words the candidate reads as, if it reads as words at all."""
     readable = not _UNPRONOUNCEABLE.search(candidate) and 5 * len(_HUMP.findall(candidate)) < len(candidate)
-    return len(_WORD.findall(candidate)) if readable else 0
+    words = _WORD.findall(candidate) if readable else []
+    return 0 if words == [candidate] and not _has_syllables(candidate.lower()) else len(words)
+
+
+def _has_syllables(word: str) -> bool:
+    """Nothing else tells an unbroken run of letters from a key. The short parts of a name may be abbreviations."""
+    first, *others = _VOWELS.split(word)
+    return bool(
+        others and _FIRST.fullmatch(first) and _LAST.fullmatch(others[-1]) and all(map(_BETWEEN.fullmatch, others[:-1]))
+    )
 
 
 class _Scanner:

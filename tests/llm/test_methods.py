@@ -215,6 +215,23 @@ def test_keys_of_nothing_but_lower_case_letters_are_found(spark):
     assert sum(values == [key] for values, key in zip(found, keys)) >= 0.95 * len(keys)
 
 
+@pytest.mark.parametrize("size", [12, 14, 16])
+def test_short_keys_in_a_single_case_are_found(spark, size):
+    draw = random.Random(size)
+    keys = ["".join(draw.choices(ascii_lowercase, k=size)) for _ in range(100)]
+    keys += map(str.upper, keys[:50])
+    found = novel_values(spark, [f"Authorization: Bearer {key}" for key in keys])
+    assert sum(values == [key] for values, key in zip(found, keys)) >= 0.9 * len(keys)
+
+
+def test_long_words_after_a_sensitive_word_are_left_alone(spark):
+    words = """
+        straightforward acknowledgements notwithstanding strengthening psychologically breakthroughs
+        Geschwindigkeit developpement responsabilidades ACCOMPLISHMENTS startswithprefix synchronizing
+    """.split()
+    assert novel_values(spark, [f"the key {word}" for word in words]) == [[]] * len(words)
+
+
 def test_a_megabyte_of_sensitive_words_and_blanks_is_scanned_in_linear_time():
     started = time.process_time()
     assert secret_scan._Scanner(secret_scan.Novelty()).scan(pa.array(["key_" * 140_000 + " " * 440_000])) == [[]]
