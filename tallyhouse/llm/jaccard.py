@@ -9,8 +9,8 @@ Two things keep the tiles from growing with the square of the corpus, and neithe
 
 - A band is cut into *cells*. Two linked sets share one of their rarest shingles (Chaudhuri et al.,
   2006), so a set enters only the cells of those shingles' first holders. Most sets enter none.
-- Sets first meet just their cell's first tile. That connects a large group of near copies in linear
-  time, and its members then need not meet one another.
+- Where only the groups are wanted, sets first meet just their cell's first tile. That connects a large
+  group of near copies in linear time, and its members then need not meet one another.
 """
 
 from __future__ import annotations
@@ -20,15 +20,16 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallyhouse.llm.selection import ROW_KEY, may_be_in
-from tallyhouse.llm.texts import as_bytes, flat_bytes, map_texts
+from tallyhouse.llm.texts import as_bytes, map_texts
 from tallyhouse.llm.tiles import cut_into_tiles, paired_items, tile_pairs
 from tallyhouse.operators.components import components
 from tallyhouse.operators.skew import join_per_key
@@ -59,7 +60,7 @@ class Similarity:
         if self.words < 1 or not 0 < self.percent < 100:
             raise ValueError("a shingle needs a word, and the percentage must lie between 1 and 99")
 
-    def reached(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def reached(self, shared: np.ndarray | Column, sizes: np.ndarray | Column) -> np.ndarray | Column:
         """Whether two sets link that have ``shared`` shingles in common and ``sizes`` between them."""
         return (100 + self.percent) * shared >= self.percent * sizes
 
@@ -75,6 +76,13 @@ class Similarity:
         return starts
 
 
+class JaccardJoin(NamedTuple):
+    """The two tables of ``jaccard_links``."""
+
+    members: DataFrame
+    links: DataFrame
+
+
 def jaccard_components(docs: DataFrame, rule: Similarity = Similarity(), tile_sets: int = TILE_SETS) -> DataFrame:
     """Group the documents that are chained by links. ``tile_sets`` never changes the result.
 
@@ -86,6 +94,55 @@ def jaccard_components(docs: DataFrame, rule: Similarity = Similarity(), tile_se
     exactly on the threshold links. Repeated rows share their group. A null id names a group only if it
     has no other. An empty table gives no rows, and other columns are ignored.
     """
+    rows, nodes, sets = _distinct_sets(docs, rule)
+    labelled = _connected(nodes, docs, _cell_members(sets), rule, tile_sets)
+    groups = aggregate(labelled, ["component"], component_id="min(least)", group_size="sum(copies)")
+    grouped = join_per_key(labelled.select("digest", "component"), groups, ["component"])
+    return join_per_key(rows, grouped, ["digest"], "left").selectExpr(
+        "row_key.doc_id",
+        "size AS n_shingles",
+        "if(size = 0, row_key.doc_id, component_id) AS component_id",
+        "coalesce(group_size, 1) AS group_size",
+    )
+
+
+def jaccard_links(docs: DataFrame, rule: Similarity = Similarity(), tile_sets: int = TILE_SETS) -> JaccardJoin:
+    """Every link with its exact similarity. Documents with equal sets are one class, named by its smallest id.
+
+    - ``members``, a row per input row: ``doc_id``, ``n_shingles``, ``class_id``, and ``n_links``, the other
+      rows that it links with, those of its own class included;
+    - ``links``, a row per two linked classes: ``class_id``, the higher ``other_id``, ``n_shared`` and ``n_union``.
+
+    Copies cost no pairs, but a group of near copies has a link between any two of its texts. For the
+    groups alone, ``jaccard_components`` is far cheaper. Texts and odd rows are treated as there. Different
+    texts under a repeated id, or without any, are different classes of the same name.
+    """
+    rows, nodes, sets = _distinct_sets(docs, rule)
+    in_cells = _cell_members(sets)
+    signed = _signed_sets(docs, in_cells, rule)
+    candidates = _meet(_unconnected(in_cells), signed, rule, tile_sets, "tile < host_tiles", nearest_only=False)
+    linked = materialize(_overlaps(candidates, signed)).where(rule.reached(F.col("shared"), F.col("sizes")))
+    for end in "ab":
+        named = nodes.selectExpr(f"node AS {end}", f"least AS {end}_id", f"copies AS {end}_copies")
+        linked = join_per_key(linked, named, [end])
+    linked = materialize(linked)
+
+    both_ends = linked.selectExpr("stack(2, a, b_copies, b, a_copies) AS (node, copies)")
+    classes = nodes.join(aggregate(both_ends, ["node"], partners="sum(copies)"), "node", "left")
+    members = join_per_key(rows, classes, ["digest"], "left").selectExpr(
+        "row_key.doc_id",
+        "size AS n_shingles",
+        "if(size = 0, row_key.doc_id, least) AS class_id",
+        "coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links",
+    )
+    links = linked.selectExpr("*", "array_sort(array(a_id, b_id)) AS ids").selectExpr(
+        "ids[0] AS class_id", "ids[1] AS other_id", "shared AS n_shared", "sizes - shared AS n_union"
+    )
+    return JaccardJoin(members, links)
+
+
+def _distinct_sets(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The outline of every row, the ``node`` of every distinct set, and the outline of each such node."""
     outline = map_texts(
         lambda texts: [_outline(shingle_set(text, rule.words), rule) for text in as_bytes(texts)],
         "struct<digest: binary, size: bigint, band: int, counted: array<bigint>, spare: int>",
@@ -100,16 +157,7 @@ def jaccard_components(docs: DataFrame, rule: Similarity = Similarity(), tile_se
         aggregate(rows.where("size > 0"), ["digest"], node="min(row)", least="min(row_key.doc_id)", copies="count(*)")
     )
     named, copied = rows.withColumnRenamed("row", "node"), may_be_in(nodes.where("copies > 1"), "digest")
-    sets = union_all([named.where(~copied), named.where(copied).join(nodes, "node", "left_semi")])
-    labelled = _connected(nodes, docs, _cell_members(sets), rule, tile_sets)
-    groups = aggregate(labelled, ["component"], component_id="min(least)", group_size="sum(copies)")
-    grouped = join_per_key(labelled.select("digest", "component"), groups, ["component"])
-    return join_per_key(rows, grouped, ["digest"], "left").selectExpr(
-        "row_key.doc_id",
-        "size AS n_shingles",
-        "if(size = 0, row_key.doc_id, component_id) AS component_id",
-        "coalesce(group_size, 1) AS group_size",
-    )
+    return rows, nodes, union_all([named.where(~copied), named.where(copied).join(nodes, "node", "left_semi")])
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -167,15 +215,10 @@ def _connected(nodes: DataFrame, docs: DataFrame, members: DataFrame, rule: Simi
     signed = _signed_sets(docs, members, rule)
 
     def links(guests_and_hosts: DataFrame, visiting: str, nearest_only: bool) -> DataFrame:
-        dealt = guests_and_hosts.join(signed.select("node", "bitmap"), "node").selectExpr(
-            *("cell", "host", "struct(node, component, size, bitmap) AS item", "xxhash64(node) AS turn"),
-            f"least(greatest(1 / {tile_sets}, size / {_TILE_SHINGLES}), 1) AS share",
-        )
-        compare = partial(_candidates, rule=rule, nearest_only=nearest_only)
-        candidates = tile_pairs(cut_into_tiles(dealt), visiting).mapInArrow(compare, "a bigint, b bigint")
-        return _verified(materialize(candidates.distinct()), signed, rule)
+        overlaps = _overlaps(_meet(guests_and_hosts, signed, rule, tile_sets, visiting, nearest_only), signed)
+        return overlaps.where(rule.reached(F.col("shared"), F.col("sizes"))).select("a", "b")
 
-    labels = components(links(members.selectExpr("*", "node AS component", "true AS host"), "tile = 0", True))
+    labels = components(links(_unconnected(members), "tile = 0", True))
 
     # The largest component of each cell is now its guests.
     labelled = _with_component(members, labels)
@@ -189,6 +232,22 @@ def _connected(nodes: DataFrame, docs: DataFrame, members: DataFrame, rule: Simi
     return _relabelled(_with_component(nodes, labels), "component", components(further))
 
 
+def _unconnected(members: DataFrame) -> DataFrame:
+    return members.selectExpr("*", "node AS component", "true AS host")
+
+
+def _meet(
+    members: DataFrame, signed: DataFrame, rule: Similarity, tile_sets: int, visiting: str, nearest_only: bool
+) -> DataFrame:
+    """The distinct ``_candidates`` that the ``visiting`` tiles of each cell find."""
+    dealt = members.join(signed.select("node", "bitmap"), "node").selectExpr(
+        *("cell", "host", "struct(node, component, size, bitmap) AS item", "xxhash64(node) AS turn"),
+        f"least(greatest(1 / {tile_sets}, size / {_TILE_SHINGLES}), 1) AS share",
+    )
+    compare = partial(_candidates, rule=rule, nearest_only=nearest_only)
+    return materialize(tile_pairs(cut_into_tiles(dealt), visiting).mapInArrow(compare, "a bigint, b bigint").distinct())
+
+
 def _with_component(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return _relabelled(nodes.withColumn("component", F.col("node")), "component", labels)
 
@@ -249,19 +308,19 @@ def differing_bits(firsts: list[np.ndarray], seconds: list[np.ndarray]) -> np.nd
     return np.concatenate([np.bitwise_count(strip[:, None] ^ second).sum(axis=2, dtype=np.int32) for strip in strips])
 
 
-def _verified(candidates: DataFrame, signed: DataFrame, rule: Similarity) -> DataFrame:
-    """The candidates (``a``, ``b``) that link, by the exact intersection of their sorted shingles."""
+def _overlaps(candidates: DataFrame, signed: DataFrame) -> DataFrame:
+    """Per candidate (``a``, ``b``), the sum of their ``sizes`` and what is ``shared`` by their sorted shingles."""
 
     def shared(one: bytes, other: bytes) -> int:
         first, second = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
         return np.count_nonzero(first.take(np.searchsorted(first, second), mode="clip") == second)
 
-    @F.arrow_udf("boolean")
-    def linked(ones: pa.Array, others: pa.Array) -> pa.Array:
-        counts = np.fromiter((shared(a.as_buffer(), b.as_buffer()) for a, b in zip(ones, others)), np.int64)
-        return pa.array(rule.reached(counts, np.diff(flat_bytes(ones)[1] + flat_bytes(others)[1]) // 8))
+    @F.arrow_udf("bigint")
+    def intersect(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(np.fromiter((shared(a.as_buffer(), b.as_buffer()) for a, b in zip(ones, others)), np.int64))
 
     signed = signed.where(may_be_in(candidates.selectExpr("explode(array(a, b)) AS node"), "node"))
     for end in "ab":
         candidates = join_per_key(candidates, signed.selectExpr(f"node AS {end}", f"shingles AS of_{end}"), [end])
-    return candidates.where(linked("of_a", "of_b")).select("a", "b")
+    sizes = F.expr("length(of_a) DIV 8 + length(of_b) DIV 8 AS sizes")
+    return candidates.select("a", "b", sizes, intersect("of_a", "of_b").alias("shared"))

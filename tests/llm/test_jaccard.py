@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import jaccard, queries
-from tallyhouse.llm.jaccard import Similarity, bitmap, differing_bits, jaccard_components
+from tallyhouse.llm.jaccard import Similarity, bitmap, differing_bits, jaccard_components, jaccard_links
 from tests.llm.corpus import ODD_ROWS, documents, prose, read_corpus
 from tests.llm.test_simhash import classes
 from tests.support import assert_same
@@ -34,6 +34,30 @@ def brute_force(rows, rule=Similarity()):
         yield {"doc_id": doc_id, "n_shingles": size, "component_id": smallest, "group_size": len(joined[place])}
 
 
+def all_links(rows, rule):
+    def linked(a, b):
+        return not a.isdisjoint(b) and 100 * len(a & b) >= rule.percent * len(a | b)
+
+    sets = [(doc_id, frozenset(shingles(text, rule.words))) for doc_id, text in rows]
+    names = {own: min({i for i, other in sets if other == own} - {None}, default=None) for _, own in sets if own}
+    members = [
+        {
+            "doc_id": doc_id,
+            "n_shingles": len(own),
+            "class_id": names.get(own, doc_id),
+            "n_links": sum(linked(own, other) for _, other in sets) - bool(own),
+        }
+        for doc_id, own in sets
+    ]
+    in_order = sorted(names, key=lambda own: (names[own] is None, names[own]))
+    links = [
+        {"class_id": names[a], "other_id": names[b], "n_shared": len(a & b), "n_union": len(a | b)}
+        for a, b in combinations(in_order, 2)
+        if linked(a, b)
+    ]
+    return members, links
+
+
 def edited(draw, words, edits):
     words = list(words)
     for _ in range(edits):
@@ -46,14 +70,14 @@ def edited(draw, words, edits):
 def compared(monkeypatch):
     """How many pairs of tiles met, and how many pairs of sets were intersected."""
     counts = {"tiles": 0, "sets": 0}
-    tile_pairs, verified = jaccard.tile_pairs, jaccard._verified
+    tile_pairs, overlaps = jaccard.tile_pairs, jaccard._overlaps
 
     def counted(name, rows):
         counts[name] += rows.count()
         return rows
 
     monkeypatch.setattr(jaccard, "tile_pairs", lambda *given: counted("tiles", tile_pairs(*given)))
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: verified(counted("sets", pairs), *rest))
+    monkeypatch.setattr(jaccard, "_overlaps", lambda pairs, *rest: overlaps(counted("sets", pairs), *rest))
     return counts
 
 
@@ -73,6 +97,32 @@ def test_chains_of_texts_around_the_threshold_lose_no_link(spark, as_if_large, r
     assert_same(jaccard_components(documents(spark, rows), rule, tile_sets), brute_force(rows, rule))
 
 
+@pytest.mark.parametrize(("rule", "tile_sets"), [(Similarity(), 1024), (Similarity(2, 50), 3)])
+def test_every_link_is_listed_and_counted(spark, rule, tile_sets):
+    draw, texts = random.Random(tile_sets), []
+    for length in [9, 50, 65, 260]:
+        family = [prose(length, length).split()]
+        for _ in range(25):
+            family.append(edited(draw, draw.choice(family), draw.randint(0, 1 + length // 60)))
+        texts += map(" ".join, family)
+    rows = [*ODD_ROWS, *enumerate(draw.sample(texts, len(texts)), start=100)]
+    found = jaccard_links(documents(spark, rows).selectExpr("*", "1 AS node", "2 AS n_links"), rule, tile_sets)
+    members, links = all_links(rows, rule)
+    assert len(links) > 40
+    assert_same(found.members, members)
+    assert_same(found.links, links)
+
+
+def test_copies_are_counted_without_being_paired(spark, compared):
+    found = jaccard_links(documents(spark, [(i, prose(0, 100) + " more" * (i % 2)) for i in range(3000)]))
+    assert found.members.select("class_id", "n_links").distinct().sort("class_id").collect() == [(0, 2999), (1, 2999)]
+    assert found.links.count() == compared["sets"] == 1
+
+
+def test_an_empty_table_has_no_members_and_no_links(spark):
+    assert all(table.isEmpty() for table in jaccard_links(documents(spark, [])))
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     def text(name, size):
         return " ".join(f"{name}{i}" for i in range(size + 4))
