@@ -98,18 +98,23 @@ def _results(files: Iterator[dict], read: Reader, pool: ParserPool, journal: Ans
         journal.save(result)
         return result
 
-    for file in files:
-        digest, paths, sent = file["content_sha256"], file["extra_paths"], {"sent_path": file["file_path"]}
-        asked = sent | {"content_sha256": digest, "extra_paths": paths, "answer_from": "parser"}
-        if known := journal.find(digest, paths):
-            yield known | sent
-        elif not journal.is_running():
-            yield from list(map(saved, pool.finish()))
-            raise InterruptedError("the run was stopped, or this executor cannot see its journal")
-        elif sha256_of(content := read(file)) == digest:
-            yield from map(saved, pool.submit(asked, content))
-        else:
-            yield asked | {"parser_error": NOT_READ}
+    try:
+        for file in files:
+            digest, paths, sent = file["content_sha256"], file["extra_paths"], {"sent_path": file["file_path"]}
+            asked = sent | {"content_sha256": digest, "extra_paths": paths, "answer_from": "parser"}
+            if known := journal.find(digest, paths):
+                yield known | sent
+            elif not journal.is_running():
+                raise InterruptedError("the run was stopped, or this executor cannot see its journal")
+            elif sha256_of(content := read(file)) == digest:
+                yield from map(saved, pool.submit(asked, content))
+            else:
+                yield asked | {"parser_error": NOT_READ}
+    except Exception:
+        # The calls in flight are paid for either way, so the next attempt should find their answers.
+        for reply in pool.finish():
+            saved(reply)
+        raise
     yield from map(saved, pool.finish())
 
 

@@ -81,9 +81,9 @@ class ParserPool:
 
     def submit(self, file: object, content: bytes) -> Iterator[Reply]:
         """Start a call, and give the replies that come until there is room for another."""
-        pipe = next((pipe for pipe in self._children if pipe not in self._calls), None) or self._start()
+        pipe = self._idle() or self._start()
         self._calls[pipe] = file, time.monotonic() + self._timeout
-        # A child that has died shows as the end of its pipe, like one that dies of the call.
+        # A child that dies just now shows as the end of its pipe, like one that dies of the call.
         with suppress(OSError):
             pipe.send_bytes(content)
         yield from self._replies(patience=0)
@@ -117,6 +117,14 @@ class ParserPool:
         self._stop(pipe)
         return None, error
 
+    def _idle(self) -> Connection | None:
+        """A living child without a call. One that was killed while it waited must not fail the next file."""
+        for pipe in [pipe for pipe in self._children if pipe not in self._calls]:
+            if self._children[pipe].is_alive():
+                return pipe
+            self._stop(pipe)
+        return None
+
     def _start(self) -> Connection:
         context = multiprocessing.get_context("fork")
         pipe, far_end = context.Pipe()

@@ -1,6 +1,7 @@
 """Parser calls run side by side, and a stop or a retry repeats only those in flight."""
 
 import os
+import signal
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -86,6 +87,37 @@ def test_a_retried_task_repeats_only_its_calls_in_flight(task):
     assert len(results) == len(contents) and {result["answer_from"] for result in results} == {"parser"}
 
 
+def test_a_task_that_fails_saves_its_calls_in_flight_first(tmp_path):
+    contents, failed = list(islice(FILES.values(), 4)), tmp_path / "failed"
+
+    def answering_after_the_failure(content):
+        while not failed.exists():
+            time.sleep(0.01)
+        return embedded_answer(content)
+
+    def read(file):
+        if file["content"] == contents[-1]:
+            failed.touch()
+            raise ConnectionResetError
+        return file["content"]
+
+    journal = AnswerJournal(plant(tmp_path / "journal", {"run/running": b""}), "run", ())
+    with closing(ParserPool(answering_after_the_failure, timeout=60, size=4)) as pool:
+        with pytest.raises(ConnectionResetError):
+            list(extraction._results(task_rows(contents), read, pool, journal))
+    saved = [journal.find(sha256_of(content), []) or {} for content in contents]
+    assert ["answer" in entry for entry in saved] == [True, True, True, False]
+
+
+def test_a_parser_process_that_died_while_idle_fails_no_file():
+    with closing(ParserPool(lambda content: b"%d" % os.getpid(), timeout=60)) as pool:
+        [first] = pool.submit("first", b"")
+        os.kill(int(first.payload), signal.SIGKILL)
+        os.waitid(os.P_PID, int(first.payload), os.WEXITED | os.WNOWAIT)
+        [second] = pool.submit("second", b"")
+    assert second.error is None and second.payload != first.payload
+
+
 def test_a_later_run_takes_whole_answers_that_have_its_paths_and_retries_the_rest(task, tmp_path):
     contents = [b"no pdf", *islice(FILES.values(), 3)]
     task(task_rows(contents), "stopped")
