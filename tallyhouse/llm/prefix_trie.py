@@ -38,6 +38,13 @@ _NODE = ["name", "parent", "depth"]
 _TOTALS = {"n_leaves": "sum(n_leaves)", "saved_tokens": "sum(saved_tokens)"}
 
 
+class Trie(NamedTuple):
+    """The two tables of ``trie_tables``."""
+
+    nodes: DataFrame
+    members: DataFrame
+
+
 class _Forest(NamedTuple):
     """A row per turn, a row per node, and the amounts that add up to each node's totals within its tree."""
 
@@ -88,13 +95,39 @@ def build_trie(ordered: DataFrame, conversations: DataFrame, row_bits: int = ROW
     Repeated ids count once and null ones not at all. Without conversations there is no row, not even the
     root. ``row_bits`` never changes the result.
     """
+    return _described(_whole_forest(ordered, conversations, row_bits), row_bits)
+
+
+def trie_tables(ordered: DataFrame, conversations: DataFrame, row_bits: int = ROW_BITS) -> Trie:
+    """The ``nodes`` of ``build_trie`` and, from the same build, the path of each conversation through them.
+
+    ``members`` has a row per ``conv_id`` and ``depth``, from the root to the node where it ``ends``:
+
+    - ``node_conv_id`` names the node together with the depth, and ``n_convs`` counts its members;
+    - ``saved_tokens`` is the turn's size, but 0 for the node's smallest member, which fills the cache.
+
+    Conversations with the same node at some depth share their opening up to there, and can be batched
+    together. One without turns ends in the root. Odd rows are treated as in ``build_trie``.
+    """
+    forest = _whole_forest(ordered, conversations, row_bits)
+    named = forest.nodes.selectExpr("name", "conv_id AS node_conv_id", "n_convs")
+    members = join_per_key(forest.steps, named, ["name"]).selectExpr(
+        *("conv_id", "depth", "node_conv_id", "n_convs", "ends"), "if(conv_id = node_conv_id, 0, size) AS saved_tokens"
+    )
+    return Trie(_described(forest, row_bits), members)
+
+
+def _whole_forest(ordered: DataFrame, conversations: DataFrame, row_bits: int) -> _Forest:
     pieces = materialize(_in_rows(ordered, conversations, 1 << row_bits))
     longest = pieces.selectExpr("coalesce(max(depth + size(sizes)), 0)").first()[0]
     named = pieces.selectExpr(
         "*", f"{_NO_NAME} AS top", "binary(NULL) AS bottom", "CAST(map() AS map<bigint, binary>) AS cuts"
     )
-    steps, nodes, amounts = _build(named, 1 << longest.bit_length(), 1 << row_bits)
+    return _build(named, 1 << longest.bit_length(), 1 << row_bits)
+
 
+def _described(forest: _Forest, row_bits: int) -> DataFrame:
+    steps, nodes, amounts = forest
     parts = [
         nodes.select(*_NODE, "conv_id", "n_convs", "n_ends"),
         nodes.where("depth > 0").selectExpr("parent AS name", "1 AS child"),

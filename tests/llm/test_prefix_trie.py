@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.prefix_trie import build_trie, order_turns, prefix_trie
+from tallyhouse.llm.prefix_trie import build_trie, order_turns, prefix_trie, trie_tables
 from tests.llm.corpus import CLASHING_NAMES
 from tests.support import assert_same
 
@@ -67,6 +67,28 @@ def test_a_trie_worked_by_hand(spark):
     ]
 
 
+def test_each_conversation_has_its_path_through_the_nodes(spark):
+    draw = random.Random(5)
+    rows = [
+        (conv_id, draw.choice([None, turn, turn, 0]), draw.choice([None, "user"]), draw.choice([None, "", "héllo"]))
+        for conv_id in [None, *range(-3, 40)]
+        for turn in range(draw.randint(1, 3))
+    ]
+    said = sequences(rows) | {99: []}
+    ids = spark.range(1).select(F.explode(F.lit([*said, *said, None])).alias("conv_id"))
+    trie = trie_tables(order_turns(turn_table(spark, rows)), ids)
+
+    expected = []
+    for conv_id, turns in said.items():
+        for depth in range(len(turns) + 1):
+            sharing = [other for other in said if said[other][:depth] == turns[:depth]]
+            saved = len(turns[depth - 1][1].encode()) if depth and conv_id > min(sharing) else 0
+            expected.append((conv_id, depth, min(sharing), len(sharing), depth == len(turns), saved))
+    assert any(saved for *_, saved in expected)
+    assert sorted(map(tuple, trie.members.collect())) == sorted(expected)
+    assert_same(trie.nodes, brute_force(said))
+
+
 def test_the_sample_equals_a_trie_of_tuples(spark, sample):
     rows = read_turns(sample)
     assert_same(prefix_trie(turn_table(spark, rows)), brute_force(sequences(rows)))
