@@ -18,6 +18,7 @@ NUMBER_NOISE = "[^0-9.-]"
 BLANK_NUMBERS = "'', '-', '.'"
 
 PLAIN_NUMBER = r"\A[0-9]+\.?[0-9]*\z"
+SMALL_INTEGER = r"\A[0-9]{1,9}\z"
 
 # How containers and floating-point numbers can look once cast to a string.
 MAYBE_NO_STRING = r"\A[\[{]|[0-9]E|Infinity"
@@ -49,11 +50,11 @@ def clean_number(text: str, raw: str, data_type: str, stand_ins: StandIns = Stan
         WHEN {stand_ins.is_number(text)} THEN {json_number}
         WHEN {text} RLIKE '[0-9]' THEN {digits}
     END"""
+    value = f"try_cast({number} AS {data_type})"
     if data_type == LINE_NUMBER:
-        number = f"bround(try_cast({number} AS DECIMAL(38, 27)))"
-    return Cleaned(
-        f"try_cast({number} AS {data_type})", f"({text} != '' AND {digits} NOT IN ({BLANK_NUMBERS}))"
-    )
+        rounded = f"try_cast(bround(try_cast({number} AS DECIMAL(38, 27))) AS {data_type})"
+        value = f"if({text} RLIKE r'{SMALL_INTEGER}', try_cast({text} AS {data_type}), {rounded})"
+    return Cleaned(value, f"({text} != '' AND {digits} NOT IN ({BLANK_NUMBERS}))")
 
 
 def clean_date(text: str, stand_ins: StandIns = StandIns()) -> Cleaned:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.cleaning import Cleaned
 from tallyhouse.functions.variants import let
 from tallyhouse.model import DOCUMENT_TYPES, LINE_LIST, DocumentType, Field
 from tallyhouse.operators.layout import (
@@ -18,7 +19,7 @@ from tallyhouse.operators.layout import (
     targets,
     with_own_paths,
 )
-from tallyhouse.operators.payloads import STAND_INS, decode, once_per_call
+from tallyhouse.operators.payloads import STAND_INS, once_per_call, parse_bodies, with_bodies, with_fitted
 
 
 def check_documents(
@@ -109,30 +110,24 @@ def clean_fields(
         answers = with_own_paths(answers, mappings)
 
     of_header = {t.name: t.clean(f"printed.{t.name}", find.raw(t), STAND_INS) for t in header}
-    of_line = {t.name: t.clean(find.item_text(t), find.raw(t), STAND_INS) for t in line}
-    line_values = {"line_no": "int(NULL)", "line_pos": "index + 1"}
-    line_values.update({name: cleaned.value for name, cleaned in of_line.items()})
-    line_faults = [f"if(item IS NULL, '{LINE_LIST_TARGET}', NULL)"] + [
-        f"if(lines[index].{name} IS NULL AND {cleaned.printed}, '{name}', NULL)"
-        for name, cleaned in of_line.items()
-    ]
+    # Spark interprets the body of a lambda, so the type is told once per answer and not once per value.
+    lines = by_type({kind.name: _line_values(kind, line, find) for kind in kinds})
+    line_faults = by_type({kind.name: _line_faults(kind, line, find) for kind in kinds})
     bad_header = {name: f"header.{name} IS NULL AND {c.printed}" for name, c in of_header.items()}
     other_list = f"coalesce(to_json(try_variant_get(answer, {find.list_path})), '{{}}')"
     return (
-        decode(answers, numbers_as_printed=True)
-        .selectExpr("*", f"{find.header_texts(header)} AS printed", f"{find.items(line)} AS items")
+        _with_texts(answers, header, line, find)
         .selectExpr(
             "*",
             f"{_struct({name: cleaned.value for name, cleaned in of_header.items()})} AS header",
-            f"{_per_item(_struct(line_values))} AS lines",
+            f"{_with_root(lines)} AS lines",
         )
         .selectExpr(
             *carried,
-            "answer IS NOT NULL AS readable",
-            *("printed", "items", *STAND_INS, "header"),
+            *("readable", "printed", "items", *STAND_INS, "header"),
             f"{_names_where(bad_header)} AS bad_header",
             "lines",
-            _per_item(f"array_join(array({', '.join(line_faults)}), ',')") + " AS line_faults",
+            f"{_with_root(line_faults)} AS line_faults",
             f"""items IS NULL AND {other_list} NOT IN ('{{}}', '""') AS bad_list""",
         )
     )
@@ -185,6 +180,46 @@ def document_number(kinds: Sequence[DocumentType]) -> str:
     return by_type({kind.name: f"header.{kind.number}" for kind in kinds})
 
 
+def _with_texts(answers: DataFrame, header: Sequence[Target], line: Sequence[Target], find: _Finder) -> DataFrame:
+    """Decode answers, and add ``readable``, ``printed`` and ``items``.
+
+    Most answers are ``plain``: they have the standard layout, a line list, and nothing like a container
+    where a value belongs. Their strings say all there is to know, so only the others get an ``answer``.
+    """
+    paths = list(dict.fromkeys(f.path for t in header for f in t.per_type.values() if f and f.path))
+    members = ", ".join([*_members(paths), f"{LINE_LIST}: {_list_type(line)}"])
+    values = [f"fitted.{path}" for path in paths] + [f"fitted.{LINE_LIST}.{key}" for key in _line_keys(line)]
+    joined = f"concat_ws('|', {', '.join([quoted(['']), *values])})"
+    scalars = f"NOT contains(replace({joined}, '|[', '|{{'), '|{{')"
+    bodies = with_bodies(answers, numbers_as_printed=True)
+    sorted_out = with_fitted(bodies, members, "own_paths IS NULL" if find.remapped else "true").selectExpr(
+        "*", f"fitted.{LINE_LIST} IS NOT NULL AND {scalars} AS plain"
+    )
+    plain_header = _struct({t.name: f"string({t.standard('fitted.{}')})" for t in header})
+    return parse_bodies(sorted_out, "NOT plain").selectExpr(
+        "* EXCEPT (fitted, plain)",
+        "plain OR answer IS NOT NULL AS readable",
+        f"if(plain, {plain_header}, {find.header_texts(header)}) AS printed",
+        f"if(plain, fitted.{LINE_LIST}, {find.items(line)}) AS items",
+    )
+
+
+def _members(paths: Sequence[str]) -> list[str]:
+    """The members of a struct type that has a string at each dotted path."""
+    below: dict[str, list[str]] = {}
+    for key, _, rest in (path.partition(".") for path in paths):
+        below.setdefault(key, []).extend([rest] if rest else [])
+    return [f"{key}: " + (f"struct<{', '.join(_members(rest))}>" if rest else "string") for key, rest in below.items()]
+
+
+def _line_keys(line: Sequence[Target]) -> dict[str, Target]:
+    return {field.path: t for t in line for field in t.per_type.values() if field}
+
+
+def _list_type(line: Sequence[Target]) -> str:
+    return f"array<struct<{', '.join(f'{key}: string' for key in _line_keys(line))}>>"
+
+
 class _Finder:
     """SQL that finds values in ``answer``, heeding the row's ``own_paths`` if it is remapped."""
 
@@ -192,48 +227,72 @@ class _Finder:
         self.remapped = remapped
         self.list_path = "'$' || " + self._steps(HEADER, LINE_LIST_TARGET, f"'.{LINE_LIST}'")
 
-    def raw(self, target: Target, as_type: str = "variant") -> str:
-        """The target's value. A line column's is for use inside ``_per_item``."""
-        steps = self._steps(target.grain, target.name, target.standard("'.{}'"))
-        if target.grain == HEADER:
-            return f"try_variant_get(answer, '$' || {steps}, '{as_type}')"
-        return f"try_variant_get(root, {self.list_path} || '[' || index || ']' || {steps}, '{as_type}')"
+    def raw(self, target: Target) -> str:
+        """A VARIANT that tells whether the target's text was a string. In a plain answer, any doubtful text was."""
+        return f"coalesce({self._value(target, 'variant')}, CAST('' AS VARIANT))"
 
     def header_texts(self, header: Sequence[Target]) -> str:
         """A struct of the header values as strings."""
-        standard = "try_variant_get(answer, '$.{}', 'string')"
-        return _struct({t.name: self._text(t, t.standard(standard)) for t in header})
+        standard = "try_variant_get(root, '$.{}', 'string')"
+        return _with_root(_struct({t.name: self._text(t, t.standard(standard)) for t in header}))
 
     def items(self, line: Sequence[Target]) -> str:
-        """The line list as structs of strings, made in one cast; null if it is no array."""
-        keys = dict.fromkeys(f"{f.path}: string" for t in line for f in t.per_type.values() if f)
-        items = f"try_variant_get(answer, {self.list_path}, 'array<struct<{', '.join(keys)}>>')"
+        """The line list as structs of strings under the standard keys, made in one cast; null if it is no array."""
+        keys, as_type = _line_keys(line), f"'{_list_type(line)}'"
+        standard = f"try_variant_get(answer, '$.{LINE_LIST}', {as_type})"
         if not self.remapped:
-            return items
-        texts = _struct({t.name: self._text(t, t.standard("item.{}")) for t in line})
-        return _per_item(f"if(item IS NULL, NULL, {texts})", items)
-
-    def item_text(self, target: Target) -> str:
-        """The target's string in ``item``, an element of ``items``."""
-        return f"item.{target.name}" if self.remapped else target.standard("item.{}")
+            return standard
+        texts = _struct({key: self._text(t, f"item.{key}") for key, t in keys.items()})
+        moved = f"try_variant_get(root, {self.list_path}, {as_type})"
+        own = _with_root(f"transform({moved}, (item, index) -> if(item IS NULL, NULL, {texts}))")
+        return f"if(own_paths IS NULL, {standard}, {own})"
 
     def _text(self, target: Target, standard: str) -> str:
         """A path that varies by row is parsed for every value, so only own paths are read so."""
         if not self.remapped:
             return standard
         own = f"own_paths['{target.grain}.{target.name}']"
-        return f"if({own} IS NULL, {standard}, {self.raw(target, 'string')})"
+        return f"if({own} IS NULL, {standard}, {self._value(target, 'string')})"
+
+    def _value(self, target: Target, as_type: str) -> str:
+        """The target's value. A line column's needs the line's ``index``, inside ``_with_root``."""
+        steps = self._steps(target.grain, target.name, target.standard("'.{}'"))
+        if target.grain == HEADER:
+            return f"try_variant_get(answer, '$' || {steps}, '{as_type}')"
+        return f"try_variant_get(root, {self.list_path} || '[' || index || ']' || {steps}, '{as_type}')"
 
     def _steps(self, grain: str, name: str, standard: str) -> str:
         return f"coalesce(own_paths['{grain}.{name}'], {standard})" if self.remapped else standard
 
 
-def _per_item(body: str, items: str = "coalesce(items, array())") -> str:
-    """``body`` for each ``item`` and its ``index``, with the whole answer at hand as ``root``.
+def _line_values(kind: DocumentType, line: Sequence[Target], find: _Finder) -> str:
+    """The cleaned ``items`` of one type's answer. The columns of other types are null."""
+    values = {"line_no": "int(NULL)", "line_pos": "index + 1"}
+    values |= {t.name: f"CAST(NULL AS {t.field.data_type})" for t in line}
+    values |= {name: cleaned.value for name, cleaned in _cleaned(kind, line, find, "item").items()}
+    return f"transform(coalesce(items, array()), (item, index) -> {_struct(values)})"
+
+
+def _line_faults(kind: DocumentType, line: Sequence[Target], find: _Finder) -> str:
+    """The bad columns in each of ``lines``. Only where a value is null is its text looked at again."""
+    faults = [f"if(items[index] IS NULL, '{LINE_LIST_TARGET}', NULL)"] + [
+        f"if(line.{name} IS NULL AND {cleaned.printed}, '{name}', NULL)"
+        for name, cleaned in _cleaned(kind, line, find, "items[index]").items()
+    ]
+    return f"transform(lines, (line, index) -> concat_ws(',', {', '.join(faults)}))"
+
+
+def _cleaned(kind: DocumentType, line: Sequence[Target], find: _Finder, item: str) -> dict[str, Cleaned]:
+    fields = ((t, t.per_type[kind.name]) for t in line)
+    return {t.name: t.clean(f"{item}.{field.path}", find.raw(t), STAND_INS) for t, field in fields if field}
+
+
+def _with_root(body: str) -> str:
+    """``body`` with the whole answer at hand as ``root``.
 
     Each use of the ``answer`` column itself would copy it, which is quadratic in a long document.
     """
-    return let("root", "answer", f"transform({items}, (item, index) -> {body})")
+    return let("root", "answer", body)
 
 
 def _struct(members: Mapping[str, str]) -> str:

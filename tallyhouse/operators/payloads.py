@@ -41,15 +41,15 @@ def decode(answers: DataFrame, numbers_as_printed: bool = False) -> DataFrame:
     travel beside the answer, which holds short ones in their place. With ``numbers_as_printed``,
     strings stand in for numbers too.
     """
-    answers.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return parse_bodies(with_bodies(answers, numbers_as_printed))
+
+
+def with_bodies(answers: DataFrame, numbers_as_printed: bool) -> DataFrame:
+    """The first half of ``decode``: each payload as the JSON text ``body``, with its stand-ins in place."""
     had_bom = f"coalesce(substring(payload, 1, 3) = {BYTE_ORDER_MARK}, false)"
     text = f"try_validate_utf8(CAST(if({had_bom}, substring(payload, 4), payload) AS STRING))"
-    # Spark stops reading after the first JSON value and would accept '{} junk'. So the text is
-    # parsed as [text, seal], with a seal that the text cannot contain: the mark of its own hash.
     body = "coalesce(lifted.text, mended)"
     body = with_printed_numbers(body, "mark") if numbers_as_printed else body
-    sealed = f"""try_parse_json('[' || {body} || ',"' || mark || '"]')"""
-    intact = "answered AND try_variant_get(sealed, '$[1]', 'string') = mark"
     return (
         answers.selectExpr(
             "* EXCEPT (payload, parser_error)",
@@ -57,15 +57,28 @@ def decode(answers: DataFrame, numbers_as_printed: bool = False) -> DataFrame:
             f"{had_bom} AS had_bom",
             f"{text} AS text",
         )
-        .selectExpr("*", f"{without_lone_surrogates('text')} AS mended", f"{mark_of('text')} AS mark")
+        .selectExpr("* EXCEPT (text)", f"{without_lone_surrogates('text')} AS mended", f"{mark_of('text')} AS mark")
         .selectExpr("*", f"{lift_long_strings('mended', 'mark')} AS lifted")
-        .selectExpr("* EXCEPT (mended, lifted)", "lifted.strings AS long_strings", f"{sealed} AS sealed")
+        .selectExpr("* EXCEPT (lifted)", "lifted.strings AS long_strings", f"{body} AS body")
+    )
+
+
+def parse_bodies(bodies: DataFrame, wanted: str = "true") -> DataFrame:
+    """The second half of ``decode``. Rows that are not ``wanted`` get no ``answer`` and no ``decode_status``."""
+    bodies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark stops reading after the first JSON value and would accept '{} junk'. So the text is
+    # parsed as [text, seal], with a seal that the text cannot contain: the mark of its own hash.
+    sealed = f"""if({wanted}, try_parse_json('[' || body || ',"' || mark || '"]'), NULL)"""
+    intact = "answered AND try_variant_get(sealed, '$[1]', 'string') = mark"
+    return (
+        bodies.selectExpr("* EXCEPT (body)", f"{sealed} AS sealed")
         .selectExpr("* EXCEPT (sealed)", f"if({intact}, variant_get(sealed, '$[0]'), NULL) AS answer")
         .selectExpr(
-            "* EXCEPT (answered, text)",
-            """CASE
+            "* EXCEPT (answered, mended)",
+            f"""CASE
+                WHEN NOT ({wanted}) THEN NULL
                 WHEN NOT answered THEN 'parser_failed'
-                WHEN text IS NULL THEN 'bad_utf8'
+                WHEN mended IS NULL THEN 'bad_utf8'
                 WHEN answer IS NULL THEN 'bad_json'
                 ELSE 'ok'
             END AS decode_status""",
@@ -73,6 +86,23 @@ def decode(answers: DataFrame, numbers_as_printed: bool = False) -> DataFrame:
     )
 
 
+def with_fitted(bodies: DataFrame, members: str, wanted: str = "true") -> DataFrame:
+    """Add ``fitted``, a ``wanted`` body as a struct of ``members``; null unless it is one JSON object of that shape.
+
+    This skips all other members, and costs a fraction of building a VARIANT and looking into it.
+    """
+    seal = """'{"_seal":"' || mark || '"}'"""
+    # Only exactly one JSON value leaves both seals in one array with one element between them.
+    sealed = f"""'{{"parts":[' || {seal} || ',' || body || ',' || {seal} || ']}}'"""
+    shape = f"parts array<struct<_seal: string, {members}>>, misfit string"
+    strict = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit'"
+    read = f"from_json(if(answered AND {wanted}, {sealed}, NULL), '{shape}', map({strict}))"
+    intact = "read.misfit IS NULL AND get(read.parts, 0)._seal = mark AND get(read.parts, 2)._seal = mark"
+    return bodies.selectExpr("*", f"{read} AS read").selectExpr(
+        "* EXCEPT (read)", f"if({intact}, get(read.parts, 1), NULL) AS fitted"
+    )
+
+
 def describe_decoding(parsed: DataFrame) -> DataFrame:
     """Per parser call, whether its answer can be read and what its root is."""
     return (

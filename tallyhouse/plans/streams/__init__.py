@@ -50,12 +50,11 @@ def stream_document_changes(
     tables = open_tables(spark, source)
     store = clone_tables(tables, output)
     checked = check_documents(parser_answers(spark, source), mappings=own_layouts(spark, mappings))
-    with scratch_scope():
-        feeds = [
-            materialize(checked).selectExpr("*", "parsed_at AS arrived_at"),
-            tables.read(DELETE_REQUESTS).selectExpr("*", "requested_at AS arrived_at"),
-        ]
-        replay(feeds, "arrived_at", _checkpoint(store, "changes"), partial(intake.apply_changes, store=store), batches)
+    feeds = [
+        checked.selectExpr("*", "parsed_at AS arrived_at"),
+        tables.read(DELETE_REQUESTS).selectExpr("*", "requested_at AS arrived_at"),
+    ]
+    replay(feeds, "arrived_at", _checkpoint(store, "changes"), partial(intake.apply_changes, store=store), batches)
     return store.latest().read(CHANGE_LOG)
 
 

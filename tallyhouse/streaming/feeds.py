@@ -166,6 +166,8 @@ def replay(
     equal batches, which move from ``folder/waiting`` to ``folder/arrived`` one at a time. For each,
     ``job(*streams, checkpoint=...)`` catches up. Run again with the same folder, a replay first
     finishes what a stop left over, and then delivers whatever the tables have gained.
+
+    Only ``arrived_at`` is computed twice, so costly rows need not be materialized first.
     """
     spark, streams = history[0].sparkSession, []
     for feed, rows in enumerate(history):
@@ -200,7 +202,8 @@ def replay(
 
 def _undelivered(rows: DataFrame, arrived: str) -> DataFrame:
     delivered = rows.sparkSession.read.schema(rows.schema).parquet(arrived, recursiveFileLookup=True)
-    return materialize(rows.join(delivered, rows.columns[0], "left_anti"))
+    # Spark would move the join ahead of what makes the rows, and shuffle their input, such as raw answers.
+    return materialize(materialize(rows).join(delivered, rows.columns[0], "left_anti"))
 
 
 def _cut_into_batches(
