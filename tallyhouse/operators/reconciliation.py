@@ -138,8 +138,12 @@ def match_lines(
     Lines pair up by product, since line numbers mean nothing across documents. ``free`` marks
     groups whose acknowledged lines all have an extension of 0.
     """
-    billed = lines_with_parent(tables, INVOICE, *PO_KEY).selectExpr(
-        *PO_KEY, "product_code", "true AS billed", "ship_qty AS quantity", "net_price"
+    invoices = tables.read(INVOICE_SUMMARY)
+    mixed = aggregate(invoices, PO_KEY, mixed_currencies="min(currency) != max(currency)").where("mixed_currencies")
+    # The lines learn this from their invoices, which are far fewer to shuffle than the products.
+    parents = join_per_key(invoices.select("invoice_id", *PO_KEY), mixed, PO_KEY, "left")
+    billed = tables.read(INVOICE.lines).drop("po").join(parents, "invoice_id").selectExpr(
+        *PO_KEY, "product_code", "true AS billed", "ship_qty AS quantity", "net_price", "mixed_currencies"
     )
     confirmed = lines_with_parent(tables, OA, *PO_KEY).selectExpr(
         *PO_KEY, "product_code", "false AS billed", "qty AS quantity", "net_price", "extension"
@@ -157,10 +161,8 @@ def match_lines(
         oa_max_price="max(if(billed, NULL, net_price))",
         has_gaps="bool_or(quantity IS NULL OR net_price IS NULL)",
         free="bool_and(billed OR extension <=> 0)",
+        mixed_currencies="bool_or(mixed_currencies)",
     )
-    mixed = aggregate(
-        tables.read(INVOICE_SUMMARY), PO_KEY, mixed_currencies="min(currency) != max(currency)"
-    ).where("mixed_currencies")
     status = f"""CASE
         WHEN oa_lines = 0 THEN 'invoice_only'
         WHEN invoice_lines = 0 THEN 'oa_only'
@@ -170,9 +172,7 @@ def match_lines(
           OR {_apart("invoice_max_price", "oa_max_price", price_tolerance)} THEN 'price_mismatch'
         ELSE 'match'
     END"""
-    return join_per_key(products, mixed, PO_KEY, "left").selectExpr(
-        "* EXCEPT (has_gaps, mixed_currencies)", f"{status} AS status"
-    )
+    return products.selectExpr("* EXCEPT (has_gaps, mixed_currencies)", f"{status} AS status")
 
 
 def mismatches(three_ways: DataFrame, by_product: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.model import INVOICE_SUMMARY, OA_SUMMARY, PO_KEY, Table
+from tallyhouse.model import ID, INVOICE_SUMMARY, MONEY_SUM, OA_SUMMARY, PO_KEY, TEXT, Table
 from tallyhouse.operators.loading import LOAD_OUTCOMES, final_outcomes
 from tallyhouse.operators.outcomes import rejected
 from tallyhouse.operators.reconciliation import MISMATCH_REPORT, match_lines, match_three_ways, mismatches
@@ -15,17 +15,32 @@ from tallyhouse.sources.tables import Change, Tables
 
 REJECTED_FILES = Table("file_quarantine", LOAD_OUTCOMES.fields)
 
+# The rows of ``match_three_ways`` that the saved mismatch report was made from.
+PO_MATCHES = Table.of(
+    "po_matches",
+    vendor=TEXT,
+    po=TEXT,
+    invoice_count=ID,
+    oa_count=ID,
+    statement_count=ID,
+    invoice_total=MONEY_SUM,
+    oa_total=MONEY_SUM,
+    statement_total=MONEY_SUM,
+    totals_status=TEXT,
+    status=TEXT,
+)
+
 
 def write_review_tables(change: Change) -> None:
-    """Reduce the outcomes to one per file, and replace the file quarantine and the mismatch report."""
+    """Reduce the outcomes to one per file, and replace the file quarantine, the matches and the mismatch report."""
     tables = change.base
-    outcomes = final_outcomes(tables)
-    report = mismatches(_three_ways(tables), match_lines(tables))
-    change.replace({LOAD_OUTCOMES: outcomes, REJECTED_FILES: rejected(outcomes), MISMATCH_REPORT: report})
+    saved = change.replace({LOAD_OUTCOMES: final_outcomes(tables), PO_MATCHES: _three_ways(tables)})
+    report = mismatches(saved.read(PO_MATCHES), match_lines(tables))
+    change.replace({REJECTED_FILES: rejected(saved.read(LOAD_OUTCOMES)), MISMATCH_REPORT: report})
 
 
 def po_overview(tables: Tables, exported_lines: DataFrame) -> DataFrame:
-    """Each PO's three-way match, with its number of rows in the saved report and in the line export."""
+    """Each PO's saved three-way match, with its number of rows in the saved report and in the line export."""
     exported = exported_lines.selectExpr(*(f"{LINE_COLUMNS[name]} AS {name}" for name in PO_KEY))
     written = aggregate(
         union_all([tables.read(MISMATCH_REPORT), exported]),
@@ -33,7 +48,7 @@ def po_overview(tables: Tables, exported_lines: DataFrame) -> DataFrame:
         findings="count(check_level)",
         exported_lines="count_if(check_level IS NULL)",
     )
-    return _three_ways(tables).join(written, PO_KEY, "left").selectExpr(
+    return tables.read(PO_MATCHES).join(written, PO_KEY, "left").selectExpr(
         *PO_KEY,
         "invoice_count + oa_count AS documents",
         *("invoice_total", "oa_total", "statement_total", "statement_count", "status"),

@@ -7,6 +7,8 @@ import multiprocessing
 import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
+from dataclasses import dataclass, field
+from functools import lru_cache
 from multiprocessing.connection import Connection, wait
 from typing import NamedTuple
 
@@ -40,20 +42,37 @@ def trimmed_answer(payload: bytes, key_paths: Iterable[str]) -> bytes:
         root = json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
     except (ValueError, RecursionError):
         return b""
-    return _trimmed(root, [path.replace("[].", ".[].").split(".") for path in key_paths]).encode()
+    return _trimmed(root, _path_tree(tuple(key_paths))).encode()
 
 
-def _trimmed(node: object, paths: list[list[str]]) -> str:
-    below: dict[str, list[list[str]]] = {}
-    for step, *rest in filter(None, paths):
-        below.setdefault(step, []).append(rest)
+@dataclass
+class _Wanted:
+    """A place on some key paths: whether one ends here, and the steps by which others go on."""
+
+    is_end: bool = False
+    below: dict[str, _Wanted] = field(default_factory=dict)
+
+
+@lru_cache(maxsize=1024)
+def _path_tree(key_paths: tuple[str, ...]) -> _Wanted:
+    root = _Wanted()
+    for path in key_paths:
+        place = root
+        for step in path.replace("[].", ".[].").split("."):
+            place = place.below.setdefault(step, _Wanted())
+        place.is_end = True
+    return root
+
+
+def _trimmed(node: object, wanted: _Wanted) -> str:
+    below = wanted.below
     if isinstance(node, dict):
         members = [f"{json.dumps(key)}:{_trimmed(node[key], below[key])}" for key in below if key in node]
         # In place of a line list, only an empty object means "no lines".
         return "{" + ",".join(members or ['"":null'] * bool(node and "[]" in below)) + "}"
     if isinstance(node, list):
         return "[" + ",".join(_trimmed(item, below["[]"]) for item in node if "[]" in below) + "]"
-    if [] not in paths and node != "":
+    if not wanted.is_end and node != "":
         return "null"
     return node.decode() if isinstance(node, bytes) else json.dumps(node)
 
